@@ -86,7 +86,9 @@ def hot_identifiers(staged_ratings: DataFrame, share: float = HOT_SHARE) -> Data
         .groupBy(F.spark_partition_id() % _MERGE_GROUPS)
         .agg(F.expr(f"approx_top_k_accumulate(identifier, {tracked})").alias("sketch"), F.count("*").alias("total_rows"))
     )
-    merged = partial.agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), *sums("total_rows"))
+    combined = F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch")
+    # Grouping by a constant gives no row for no input, where a global aggregate would fail to combine nothing.
+    merged = partial.groupBy(F.lit("all")).agg(combined, *sums("total_rows"))
     counts = merged.select(F.expr(f"inline(approx_top_k_estimate(sketch, {reported}))"), "total_rows")
     hot = counts.where(F.col("count") >= F.col("total_rows") * 0.75 * share)
     return hot.toDF("book_identifier", "estimated_rows", "total_rows")

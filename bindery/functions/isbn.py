@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from bindery.functions.text import matches
@@ -21,8 +19,15 @@ def is_shop_code(identifier: Column | str) -> Column:
 
 
 def check_character(digits: Column) -> Column:
-    """The ISBN-10 check character that belongs to the first nine digits."""
-    return F.lit("0123456789X").substr(F.pmod(_weighted_sum(digits, range(1, 10)), 11) + 1, F.lit(1))
+    """The ISBN-10 check character for the first nine digits: it tops up their sum, weighted 10 to 2, to 0 mod 11.
+
+    This runs on every staged row, so it reads the digits in one go. Digit d is "3d" in hex, which spaces the
+    digits out in base 100. As 100^k = 1 + 99k (mod 99 * 11), that number, moved up two places, leaves the
+    plain digit sum, which is below 99, plus 99 times the weighted sum.
+    """
+    spaced = F.hex(F.substring(digits, 1, 9)).try_cast("bigint") - int("30" * 9)
+    weighted_sum = F.floor(spaced % (99 * 11) * 100**2 % (99 * 11) / 99).cast("int")
+    return F.substring(F.lit("0X987654321"), weighted_sum + 1, 1)
 
 
 def is_valid_isbn10(identifier: Column | str) -> Column:
@@ -35,6 +40,19 @@ def is_valid_isbn10(identifier: Column | str) -> Column:
     return F.when(matches(text, "[0-9]{9}[0-9Xx]"), checks_out).otherwise(False)
 
 
+def register_isbn_function(spark: SparkSession) -> None:
+    """Offer the check to ``spark.sql`` in this session, as ``is_valid_isbn10(text)``."""
+    spark.sql(
+        r"""
+        CREATE OR REPLACE TEMPORARY FUNCTION is_valid_isbn10(text STRING) RETURNS BOOLEAN
+        RETURN text IS NOT NULL AND trim(text) RLIKE r'^[0-9]{9}[0-9Xx]\z' AND aggregate(
+            sequence(1, 10), 0,
+            (total, place) -> total + place * (instr('0123456789X', upper(substr(trim(text), place, 1))) - 1)
+        ) % 11 = 0
+        """
+    )
+
+
 def book_id_of(isbn10: Column | str) -> Column:
     """The id of a valid ISBN-10: its nine digits plus one. It is unique, stable and needs no lookup."""
     return F.substring(isbn10, 1, 9).try_cast("bigint") + 1
@@ -52,7 +70,7 @@ def repaired_isbn10(identifier: Column | str) -> Column:
     The repairs drop punctuation, convert a 978 ISBN-13, and restore zeros lost to a numeric column.
     """
     compact = F.translate(F.upper(identifier), "- \t", "")
-    is_isbn13 = matches(compact, "978[0-9]{10}") & (_weighted_sum(compact, (1, 3) * 6 + (1,)) % 10 == 0)
+    is_isbn13 = matches(compact, "978[0-9]{10}") & _isbn13_checks_out(compact)
     body = F.substring(compact, 4, 9)
     padded = F.lpad(compact, 10, "0")
 
@@ -67,7 +85,6 @@ def repaired_isbn10(identifier: Column | str) -> Column:
     )
 
 
-def _weighted_sum(digits: Column, weights: Sequence[int]) -> Column:
-    """Weighted sum of the leading digits. It works on character codes, so no input can fail a cast."""
-    codes = (F.ascii(F.substring(digits, place, 1)) * weight for place, weight in enumerate(weights, start=1))
-    return sum(codes, F.lit(-ord("0") * sum(weights)))
+def _isbn13_checks_out(digits: Column) -> Column:
+    terms = (F.substring(digits, place + 1, 1).try_cast("int") * (3 if place % 2 else 1) for place in range(13))
+    return sum(terms) % 10 == 0

@@ -1,7 +1,7 @@
 """Exact score arithmetic.
 
 Scores are summed as whole tenths. Such sums can be merged in any order and cannot overflow, and a mean
-made from them is rounded once; ``round(avg(score), 2)`` rounds twice and can be off by 0.01.
+made from them is rounded once; ``round(avg(score), 2)`` is rounded twice and can be off by 0.01.
 """
 
 from __future__ import annotations

@@ -30,8 +30,7 @@ def modularity_communities(
     reached = -1.0
     for _ in range(max_passes if graph.size else 0):
         via_labels = checkpoint(graph.follow(labels, node, via))
-        # A written table also resets the planner's size estimates, which would compound from pass to pass.
-        labels = write_table(graph.follow(via_labels, via, node), "communities")
+        labels = checkpoint(graph.follow(via_labels, via, node))
         traffic = checkpoint(graph.traffic(labels, via_labels))
         modularity = graph.modularity(traffic)
         if modularity < reached + min_gain:

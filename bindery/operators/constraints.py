@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -15,11 +16,11 @@ Tables = Callable[[str], DataFrame]
 
 @dataclass(frozen=True, eq=False)
 class Check:
-    """A condition on each row. Rows for which it is false count; null passes."""
+    """A condition on each row, as a column or as SQL text. Rows for which it is false count; null passes."""
 
     name: str
     table: str
-    holds: Column
+    holds: Column | str
     kind: str = "check"
 
 
@@ -35,7 +36,7 @@ class Unique:
 
 @dataclass(frozen=True, eq=False)
 class ForeignKey:
-    """An id that must occur in the parent table, by default under the same name. Rows count; null passes."""
+    """An id that the parent table must have, with the same type and by default name. Rows count; null passes."""
 
     name: str
     table: str
@@ -58,51 +59,74 @@ class ConstraintError(Exception):
 
 def not_null(table: str, *columns: str) -> list[Check]:
     """One not-null constraint for each column."""
-    return [Check(f"{table}.{column}", table, F.col(column).isNotNull(), "not_null") for column in columns]
+    return [Check(f"{table}.{column}", table, f"{column} IS NOT NULL", "not_null") for column in columns]
+
+
+def max_length(table: str, column: str, characters: int) -> Check:
+    return Check(f"{table}.{column}", table, f"length({column}) <= {characters}")
+
+
+def one_of(table: str, column: str, values: Sequence[str]) -> Check:
+    return Check(f"{table}.{column}", table, F.col(column).isin(*values))
+
+
+def primary_key(table: str, column: str) -> list[Constraint]:
+    return [*not_null(table, column), Unique(f"{table}.{column}", table, [column])]
 
 
 def count_violations(tables: Tables, constraints: Sequence[Constraint]) -> DataFrame:
     """``kind``, ``constraint_name`` and ``violation_count`` of every constraint, zero included.
 
-    All row checks of a table share one scan. Keys are counted before they are shuffled or joined, so a
-    value that fills a third of a table costs one row per task.
+    The row checks of a table share one scan, and all key constraints share one shuffle. Keys are counted
+    before it, so a value that fills a third of a table costs one row per task.
     """
-    findings = []
-    row_checks: dict[str, list[Column]] = {}
-    for number, constraint in enumerate(constraints):
-        if isinstance(constraint, Check):
-            row_checks.setdefault(constraint.table, []).append(F.when(~constraint.holds, number))
-        else:
-            count = _repeated_keys if isinstance(constraint, Unique) else _orphaned_rows
-            findings.append(count(tables, constraint).withColumn("number", F.lit(number)))
-    for table, checks in row_checks.items():
-        failed = tables(table).select(F.explode(F.array(*checks)).alias("number")).dropna()
-        findings.append(failed.withColumn("found", F.lit(1)))
-
-    spark = findings[0].sparkSession
-    zeros = small_table(spark, [(number, 0) for number in range(len(constraints))], "number int, found bigint")
-    totals = union_all([zeros, *findings]).groupBy("number").agg(F.sum("found").alias("violation_count"))
-    return totals.select(
-        F.lit([constraint.kind for constraint in constraints])[F.col("number")].alias("kind"),
-        F.lit([constraint.name for constraint in constraints])[F.col("number")].alias("constraint_name"),
-        "violation_count",
-    )
+    numbered = list(enumerate(constraints))
+    findings = _broken_rows(tables, [(number, rule) for number, rule in numbered if isinstance(rule, Check)])
+    findings += _broken_keys(tables, [(number, rule) for number, rule in numbered if not isinstance(rule, Check)])
+    totals = union_all(findings).groupBy("number").agg(F.sum("found").alias("violation_count"))
+
+    declared = [(number, rule.kind, rule.name) for number, rule in numbered]
+    names = small_table(totals.sparkSession, declared, "number int, kind string, constraint_name string")
+    return names.join(totals, "number", "left").drop("number").fillna(0)
 
 
 def enforce(violation_counts: DataFrame) -> None:
     """The verdict on the result of ``count_violations``: raises ``ConstraintError`` unless all are zero."""
-    broken = violation_counts.where(F.col("violation_count") > 0).collect()
+    broken = violation_counts.where("violation_count > 0").collect()
     if broken:
         raise ConstraintError({(row.kind, row.constraint_name): row.violation_count for row in broken})
 
 
-def _repeated_keys(tables: Tables, unique: Unique) -> DataFrame:
-    names = [f"key_{place}" for place in range(len(unique.key))]
-    keys = tables(unique.table).select(*unique.key).toDF(*names)
-    return keys.groupBy(*names).count().where(F.col("count") > 1).dropna().select(F.lit(1).alias("found"))
+def _broken_rows(tables: Tables, checks: Sequence[tuple[int, Check]]) -> list[DataFrame]:
+    by_table = defaultdict(list)
+    for number, check in checks:
+        holds = F.expr(check.holds) if isinstance(check.holds, str) else check.holds
+        by_table[check.table].append(F.when(~holds, number))
+    return [
+        tables(table).select(F.explode(F.array(*numbers))).dropna().selectExpr("col AS number", "1L AS found")
+        for table, numbers in by_table.items()
+    ]
 
 
-def _orphaned_rows(tables: Tables, link: ForeignKey) -> DataFrame:
-    used = tables(link.table).groupBy(link.column).agg(F.count(link.column).alias("found"))
-    known = tables(link.parent).select(F.col(link.parent_column or link.column).alias(link.column))
-    return used.join(known, link.column, "left_anti").select("found")
+def _broken_keys(tables: Tables, constraints: Sequence[tuple[int, Unique | ForeignKey]]) -> list[DataFrame]:
+    """Group the keys of all constraints at once; a parent table marks the ids that it has as ``known``."""
+    keys = []
+    for number, constraint in constraints:
+        if isinstance(constraint, Unique):
+            keys.append(_tagged(tables(constraint.table).select(*constraint.key), number, "null"))
+        else:
+            parent_ids = tables(constraint.parent).select(constraint.parent_column or constraint.column)
+            keys.append(_tagged(tables(constraint.table).select(constraint.column), number, "false"))
+            keys.append(_tagged(parent_ids, number, "true"))
+    if not keys:
+        return []
+    stacked = union_all(keys, allow_missing=True)
+    groups = stacked.groupBy(*stacked.drop("known").columns).agg(F.count("*").alias("rows"), F.max("known").alias("known"))
+    broken = groups.where("coalesce(NOT known, rows > 1)")
+    return [broken.selectExpr("number", "if(known IS NULL, 1, rows) AS found")]
+
+
+def _tagged(keys: DataFrame, number: int, known: str) -> DataFrame:
+    """Whole keys under names made of their type and place, so that keys of all kinds fit one table."""
+    slots = [f"`{name}` AS `{kind}_{place}`" for place, (name, kind) in enumerate(keys.dtypes)]
+    return keys.dropna().selectExpr(f"{number} AS number", f"boolean({known}) AS known", *slots)

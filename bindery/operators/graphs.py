@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from bindery.operators.joins import HotKeys, lookup_join
 from bindery.session import shuffle_partitions
-from bindery.sources.scratch import checkpoint, write_table
+from bindery.sources.scratch import checkpoint
 from bindery.sources.tables import union_all
 
 _STEPS_PER_CHECKPOINT = 2
@@ -71,7 +71,7 @@ def hop_distances(edges: DataFrame, node: str, via: str, start: int | None) -> D
     found = [frontier.withColumn("hops", F.lit(0))]
     for hops in count(1):
         entered = hot[node].join(edges, frontier, via, "left_semi").select(via, F.lit(True).alias("used")).distinct()
-        marked = write_table(hot[via].join(edges, entered, node, "left"), "search")
+        marked = checkpoint(hot[via].join(edges, entered, node, "left"))
         used = marked.where("used").select(node)
         if used.isEmpty():
             return union_all(found).groupBy(node).agg(F.min("hops").alias("hops"))
@@ -110,7 +110,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     for attempt in count():
         both_ways = F.inline(F.array(_edge("node", "neighbour"), _edge("neighbour", "node")))
-        edges = write_table(edges.where(F.col("node") != F.col("neighbour")).select(both_ways).distinct(), "edges")
+        edges = checkpoint(edges.where(F.col("node") != F.col("neighbour")).select(both_ways).distinct())
         if edges.isEmpty():
             break
         first = F.min(F.least(_priority("node", attempt), _priority("neighbour", attempt)))

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
+from bindery.sources.scratch import estimated_bytes
+
 ROWS_PER_SHARD_SETTING = "spark.bindery.rowsPerShard"
 _DEFAULT_ROWS_PER_SHARD = 50_000
 _SAMPLED_ROWS_PER_SHARD = 100
@@ -25,7 +26,7 @@ def fits_broadcast(table: DataFrame) -> bool:
     limit = _broadcast_limit(table.sparkSession)
     if limit <= 0:
         return False
-    if table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit:
+    if estimated_bytes(table) <= limit:
         return True
     row_bytes = F.lit(8 * len(table.columns))
     for field in table.schema:
@@ -72,7 +73,7 @@ class HotKeys:
         hottest = (
             rows.select(*keys)
             .sample(fraction, seed=0)
-            .groupBy(*keys)
+            .groupBy(F.struct(*keys).alias("_key"))
             .agg(F.ceil(F.count("*") / (fraction * rows_per_shard)).alias("_shards"))
             .where(F.col("_shards") > 1)
             .orderBy(F.desc("_shards"))
@@ -107,7 +108,9 @@ class HotKeys:
         return self.spread(rows, spread_by).join(self.replicate(table), self.join_columns, how).drop("_shard")
 
     def _with_shards(self, rows: DataFrame) -> DataFrame:
-        return rows.join(F.broadcast(self.shard_counts), list(self.keys), "left").fillna(1, ["_shards"])
+        # Null is often the hottest key of all, and unlike a plain null, a struct that holds one equals itself.
+        listed = rows.join(F.broadcast(self.shard_counts), F.struct(*self.keys) == F.col("_key"), "left")
+        return listed.drop("_key").fillna(1, ["_shards"])
 
 
 def _broadcast_limit(spark: SparkSession) -> int:

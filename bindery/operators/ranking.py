@@ -43,19 +43,19 @@ def rank_in_groups(rows: DataFrame, keys: Sequence[str], order: Keys, id_column:
         return _ranked(rows, keys, order, id_column)
 
     ordered = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order)
-    slice_keys = [*keys, "_slice"]
-    ranked = _ranked(checkpoint(ordered.withColumn("_slice", F.spark_partition_id())), slice_keys, order, id_column)
-    slices = Window.partitionBy(*keys).orderBy("_slice")
+    sliced = checkpoint(ordered.withColumn("_slice", F.struct(*keys, F.spark_partition_id().alias("_number"))))
+    ranked = _ranked(sliced, ["_slice"], order, id_column)
+    slices = Window.partitionBy(*(f"_slice.{key}" for key in keys)).orderBy("_slice._number")
     offsets = (
-        ranked.groupBy(*slice_keys)
+        ranked.groupBy("_slice")
         .agg(F.count("*").alias("size"), F.min("first_id").alias("first_id"))
         .select(
-            *slice_keys,
+            "_slice",
             (F.sum("size").over(slices) - F.col("size")).alias("_before"),
             F.first("first_id").over(slices).alias("first_id"),
         )
     )
-    shifted = ranked.drop("first_id").join(offsets, slice_keys)
+    shifted = ranked.drop("first_id").join(offsets, "_slice")
     return shifted.select(*rows.columns, (F.col("rank") + F.col("_before")).alias("rank"), "first_id")
 
 

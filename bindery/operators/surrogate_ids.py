@@ -36,8 +36,6 @@ def attach_ids(rows: DataFrame, entities: DataFrame, key: str, id_column: str, h
     """Add to each row the id that ``assign_ids`` gave its key in ``entities``; null for a null key."""
     displaced = entities.where(F.col(id_column) % _KEYS_PER_HASH != 0).select(key, id_column)
     own_id = F.when(F.col(key).isNotNull(), _first_id(F.col(key), hash_bits))
-    if displaced.isEmpty():
-        return rows.withColumn(id_column, own_id)
     return rows.join(broadcast_if_small(displaced), key, "left").withColumn(id_column, F.coalesce(id_column, own_id))
 
 

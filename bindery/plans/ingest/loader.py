@@ -10,7 +10,7 @@ from functools import cache, partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bindery.schemas import INGESTION_RUN, Feed
+from bindery.schemas import INGESTION_RUN, SHA256_PATTERN, Feed
 from bindery.session import run_together
 from bindery.sources.audit import Run, RunLog
 from bindery.sources.csv_feeds import CsvDialect, read_delivery
@@ -31,7 +31,7 @@ class Delivery:
     sha256: str | None = None
 
     def __post_init__(self) -> None:
-        if self.sha256 is not None and not re.fullmatch("[0-9a-fA-F]{64}", self.sha256):
+        if self.sha256 is not None and not re.fullmatch(SHA256_PATTERN, self.sha256):
             raise ValueError("A SHA-256 digest has 64 hexadecimal digits")
 
 

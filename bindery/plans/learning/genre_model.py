@@ -20,7 +20,7 @@ class GenreModel:
     words: DataFrame
 
     @classmethod
-    def fit(cls, books: DataFrame, labels: DataFrame, smoothing: float = 5.0, min_lift: float = 1.5) -> GenreModel:
+    def fit(cls, books: DataFrame, labels: DataFrame, smoothing: float = 20.0, min_lift: float = 2.0) -> GenreModel:
         """Learn from books and their ``labels`` (``book_id``, ``canonical_genre``).
 
         A word's weight is the logarithm of how much likelier it makes the genre, estimated as if

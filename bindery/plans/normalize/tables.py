@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import cache, partial
+from collections.abc import Callable, Container
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,16 +21,32 @@ from bindery.session import run_together
 from bindery.sources.tables import Model
 
 
-def write_model(resolution: Resolution, write: Callable[[str, DataFrame], DataFrame]) -> None:
-    """Build all eight tables and hand each to ``write``, which stores it and returns it as stored."""
-    model = _model_on_demand(resolution, write)
-    users_of_ids = ("rating", "book", "book_author", "book_genre")
-    run_together(resolution.books.sparkSession, [partial(model.table, name) for name in users_of_ids])
+def write_model(
+    resolution: Resolution, write: Callable[[str, DataFrame], DataFrame], only: Container[str] = MODEL_TABLES
+) -> Model:
+    """Build the tables and hand each to ``write``, which stores it and returns it as stored.
 
+    With ``only``, just the pairs that hold one of the named tables are built.
+    """
+    books, ratings = eligible(resolution.books), resolution.accepted_ratings()
+    pairs = [
+        (ratings, "reader", reader_table, "rating", rating_table),
+        (books, "publisher", publisher_table, "book", book_table),
+        (books, "author", author_table, "book_author", book_author_table),
+        (books, "genre", genre_table, "book_genre", book_genre_table),
+    ]
+    stored = {}
+
+    def store(name: str, rows: DataFrame) -> None:
+        stored[name] = write(name, rows.select(*StructType.fromDDL(MODEL_TABLES[name]).names))
+
+    def build(source: DataFrame, first: str, build_first: Callable, second: str, build_second: Callable) -> None:
+        if first in only or second in only:
+            store(first, build_first(source))
+            store(second, build_second(source, stored[first]))
 
-def unpublished_model(resolution: Resolution) -> Model:
-    """The model that a refresh would publish, as views: only what a query reads of it is computed."""
-    return _model_on_demand(resolution, lambda name, rows: rows)
+    run_together(books.sparkSession, [partial(build, *pair) for pair in pairs])
+    return Model(stored.__getitem__)
 
 
 def publisher_table(books: DataFrame) -> DataFrame:
@@ -106,26 +122,6 @@ def rating_table(ratings: DataFrame, readers: DataFrame) -> DataFrame:
     )
 
 
-def _model_on_demand(resolution: Resolution, keep: Callable[[str, DataFrame], DataFrame]) -> Model:
-    books, ratings = eligible(resolution.books), resolution.accepted_ratings()
-    recipes = {
-        "publisher": lambda: publisher_table(books),
-        "book": lambda: book_table(books, table("publisher")),
-        "author": lambda: author_table(books),
-        "book_author": lambda: book_author_table(books, table("author")),
-        "genre": lambda: genre_table(books),
-        "book_genre": lambda: book_genre_table(books, table("genre")),
-        "reader": lambda: reader_table(ratings),
-        "rating": lambda: rating_table(ratings, table("reader")),
-    }
-
-    @cache
-    def table(name: str) -> DataFrame:
-        return keep(name, recipes[name]().select(*StructType.fromDDL(MODEL_TABLES[name]).names))
-
-    return Model(table)
-
-
 def _with_ids(mentions: DataFrame, table: DataFrame, label_column: str, id_column: str) -> DataFrame:
     known = table.withColumn("name_key", match_key(label_column))
     return attach_ids(mentions, known, "name_key", id_column).withColumn("book_id", book_id_of("isbn10"))

@@ -2,12 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bindery.functions.isbn import is_valid_isbn10
 from bindery.functions.text import is_blank, joined_or_null, match_key
-from bindery.operators.constraints import Check, Constraint, ForeignKey, Unique, count_violations, not_null
+from bindery.operators.constraints import (
+    Check,
+    Constraint,
+    ForeignKey,
+    Unique,
+    count_violations,
+    max_length,
+    not_null,
+    one_of,
+    primary_key,
+)
 from bindery.operators.joins import lookup_join
 from bindery.operators.ranking import first_per_group
 from bindery.plans.resolve.ratings import newest_first
@@ -32,9 +42,13 @@ from bindery.sources.scratch import checkpoint
 from bindery.sources.snapshots import Draft
 from bindery.sources.tables import Model
 
-# The tables that link two others, each with its two parents. A parent's id column is ``<parent>_id``.
+# The tables with an id column of their own, ``<table>_id``, and those that link two of them.
+ENTITIES = ("publisher", "author", "genre", "reader", "book")
 LINKS = {"rating": ("book", "reader"), "book_author": ("book", "author"), "book_genre": ("book", "genre")}
 
+_SCORE_IN_RANGE = f"score BETWEEN {MIN_SCORE} AND {MAX_SCORE}"
+_VOTES_AGREE = "helpful_yes <= helpful_total"
+
 
 def content_constraints() -> list[Constraint]:
     """The constraints on business values and links, which any copy of the serving tables must meet."""
@@ -46,13 +60,13 @@ def content_constraints() -> list[Constraint]:
         _unique_name("author", "author_key"),
         _unique_name("genre", "genre_name"),
         *(Unique(f"{table}.pair", table, [f"{parent}_id" for parent in parents]) for table, parents in LINKS.items()),
-        Check("book.isbn10", "book", F.length("isbn10") == 10),
-        _at_most("book", "title", MAX_TITLE_LENGTH),
-        _at_most("reader", "source_user_id", MAX_USER_ID_LENGTH),
-        Check("book.published_year", "book", F.col("published_year").between(MIN_YEAR, MAX_YEAR)),
-        Check("book.metadata_source", "book", F.col("metadata_source").isin(*METADATA_SOURCES)),
-        Check("rating.score", "rating", _score_in_range()),
-        Check("rating.helpful_yes", "rating", _votes_agree()),
+        Check("book.isbn10", "book", "length(isbn10) = 10"),
+        max_length("book", "title", MAX_TITLE_LENGTH),
+        max_length("reader", "source_user_id", MAX_USER_ID_LENGTH),
+        Check("book.published_year", "book", f"published_year BETWEEN {MIN_YEAR} AND {MAX_YEAR}"),
+        one_of("book", "metadata_source", METADATA_SOURCES),
+        Check("rating.score", "rating", _SCORE_IN_RANGE),
+        Check("rating.helpful_yes", "rating", _VOTES_AGREE),
         *_foreign_keys("{table}.{parent}_id"),
     ]
 
@@ -60,27 +74,23 @@ def content_constraints() -> list[Constraint]:
 def structure_constraints() -> list[Constraint]:
     """The rest of the schema: ids, required columns, widths, the publisher table and lineage to staging."""
     return [
-        *not_null("publisher", "publisher_id", "publisher_name", "publisher_key"),
-        *not_null("author", "author_id", "author_name", "author_key"),
-        *not_null("genre", "genre_id", "genre_name", "canonical_genre"),
-        *not_null("reader", "reader_id"),
-        *not_null("book", "book_id", "isbn10", "metadata_source"),
-        *not_null("rating", "book_id", "reader_id", "score", RATING_ID),
+        *(key for table in ENTITIES for key in primary_key(table, f"{table}_id")),
+        *primary_key("rating", RATING_ID),
+        *not_null("publisher", "publisher_name", "publisher_key"),
+        *not_null("author", "author_name", "author_key"),
+        *not_null("genre", "genre_name", "canonical_genre"),
+        *not_null("book", "isbn10", "metadata_source"),
+        *not_null("rating", "book_id", "reader_id", "score"),
         *not_null("book_author", "book_id", "author_id"),
         *not_null("book_genre", "book_id", "genre_id"),
-        *(
-            Unique(f"{table}.{table}_id", table, [f"{table}_id"])
-            for table in ("publisher", "author", "genre", "reader", "book")
-        ),
         _unique_name("publisher", "publisher_key"),
-        Unique(f"rating.{RATING_ID}", "rating", [RATING_ID]),
-        _at_most("publisher", "publisher_name", MAX_NAME_LENGTH),
-        _at_most("author", "author_name", MAX_NAME_LENGTH),
-        _at_most("genre", "genre_name", MAX_GENRE_LENGTH),
-        _at_most("genre", "canonical_genre", MAX_CANONICAL_GENRE_LENGTH),
-        _at_most("book", "language_code", MAX_LANGUAGE_LENGTH),
-        Check("rating.helpful_yes_range", "rating", F.col("helpful_yes").between(0, MAX_VOTES)),
-        Check("rating.helpful_total_range", "rating", F.col("helpful_total").between(0, MAX_VOTES)),
+        max_length("publisher", "publisher_name", MAX_NAME_LENGTH),
+        max_length("author", "author_name", MAX_NAME_LENGTH),
+        max_length("genre", "genre_name", MAX_GENRE_LENGTH),
+        max_length("genre", "canonical_genre", MAX_CANONICAL_GENRE_LENGTH),
+        max_length("book", "language_code", MAX_LANGUAGE_LENGTH),
+        Check("rating.helpful_yes_range", "rating", f"helpful_yes BETWEEN 0 AND {MAX_VOTES}"),
+        Check("rating.helpful_total_range", "rating", f"helpful_total BETWEEN 0 AND {MAX_VOTES}"),
         ForeignKey("book.publisher_id", "book", "publisher_id", "publisher"),
         ForeignKey(f"rating.{RATING_ID}", "rating", RATING_ID, RATINGS.staging_table, RATINGS.id_column),
     ]
@@ -107,8 +117,8 @@ def count_domain_violations(model: Model) -> DataFrame:
         [
             Check("invalid_isbn10", "book", is_valid_isbn10("isbn10")),
             Check("missing_or_long_title", "book", ~is_blank("title") & (F.length("title") <= MAX_TITLE_LENGTH)),
-            Check("invalid_rating_score", "rating", _score_in_range()),
-            Check("invalid_helpfulness", "rating", _votes_agree()),
+            Check("invalid_rating_score", "rating", _SCORE_IN_RANGE),
+            Check("invalid_helpfulness", "rating", _VOTES_AGREE),
             Unique(DUPLICATE_RATING.code, "rating", ["book_id", "reader_id"]),
         ],
     )
@@ -129,8 +139,8 @@ def write_guarded_ratings(offered: DataFrame, model: Model, draft: Draft) -> Non
     faults = {
         "missing_book": F.col("missing_book"),
         "missing_reader": F.col("missing_reader"),
-        "invalid_rating_score": ~_score_in_range(),
-        "invalid_helpfulness": ~_votes_agree(),
+        "invalid_rating_score": ~F.expr(_SCORE_IN_RANGE),
+        "invalid_helpfulness": ~F.expr(_VOTES_AGREE),
     }
     reasons = joined_or_null(",", *(F.when(applies, code) for code, applies in faults.items()))
     judged = judged.select(*offered.columns, reasons.alias("reasons"))
@@ -155,15 +165,3 @@ def _foreign_keys(name: str) -> list[Constraint]:
 
 def _unique_name(table: str, column: str) -> Unique:
     return Unique(f"{table}.{column}", table, [match_key(column).alias(column)])
-
-
-def _at_most(table: str, column: str, characters: int) -> Check:
-    return Check(f"{table}.{column}", table, F.length(column) <= characters)
-
-
-def _score_in_range() -> Column:
-    return F.col("score").between(MIN_SCORE, MAX_SCORE)
-
-
-def _votes_agree() -> Column:
-    return F.col("helpful_yes") <= F.col("helpful_total")

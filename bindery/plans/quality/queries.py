@@ -5,11 +5,14 @@ Queries that store tables put them under ``target``, or in scratch space if it i
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bindery.operators.constraints import count_violations, enforce
+from bindery.operators.constraints import ConstraintError, count_violations, enforce
 from bindery.plans.normalize.tables import rating_table, reader_table
+from bindery.plans.quality.audit_trail import check_staging
 from bindery.plans.quality.integrity import (
     content_constraints,
     count_domain_violations,
@@ -25,6 +28,8 @@ from bindery.sources.scratch import checkpoint, new_folder, write_table
 from bindery.sources.snapshots import open_snapshot
 from bindery.sources.tables import EXPORT_YEAR, read_model, read_staging, union_all
 
+_log = logging.getLogger(__name__)
+
 
 def orphan_checks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Count the ratings and links that point to a missing book, reader, author or genre."""
@@ -47,14 +52,25 @@ def snapshot_signatures(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def constraint_violations(spark: SparkSession, sf_dir: str, strict: bool = False) -> DataFrame:
-    """Count the violations of each constraint. With ``strict``, any at all raises ``ConstraintError``."""
-    counts = count_violations(read_model(spark, sf_dir).table, content_constraints())
-    if strict:
-        counts = checkpoint(counts)
+    """Count the violations of each constraint of the model. Any at all makes it unfit to publish.
+
+    That verdict is logged as a warning, or with ``strict`` raised as ``ConstraintError``, as a refresh does.
+    """
+    counts = checkpoint(count_violations(read_model(spark, sf_dir).table, content_constraints()))
+    try:
         enforce(counts)
+    except ConstraintError as verdict:
+        if strict:
+            raise
+        _log.warning("The model in %s is unfit to publish: %s", sf_dir, verdict)
     return counts
 
 
+def staging_constraint_violations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Count the violations of each constraint of the ingestion audit and the staging tables."""
+    return check_staging(read_staging(spark, sf_dir))
+
+
 def guarded_rating_write(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
     """Rewrite the ratings under the model's constraints; tell for each row whether it went in, or why not."""
     model = read_model(spark, sf_dir)

@@ -39,6 +39,11 @@ def compare_signatures(first: DataFrame, second: DataFrame) -> DataFrame:
     return both.withColumn("matches", F.col("first_run") == F.col("second_run"))
 
 
+def mismatches(comparison: DataFrame) -> list[str]:
+    """The names of the metrics that differ in a result of ``compare_signatures``."""
+    return sorted(row.metric for row in comparison.where(~F.col("matches")).collect())
+
+
 def _signature(model: Model, name: str) -> DataFrame:
     rows = model[name]
     parents = LINKS.get(name, ())

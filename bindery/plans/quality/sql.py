@@ -3,7 +3,7 @@
 from bindery.functions.sql import clean, crc32, fold, is_isbn10, labelled
 from bindery.plans.ingest.sql import loaded_run
 from bindery.plans.normalize.sql import CURRENT_MODEL
-from bindery.schemas import RATINGS
+from bindery.schemas import FEEDS, RATINGS
 
 _LINKS = [
     ("rating", "book"),
@@ -78,6 +78,40 @@ _CONSTRAINTS = {
     },
     "foreign_key": {f"{table}.{parent}_id": _orphans(table, parent) for table, parent in _LINKS},
 }
+_STAGING_IDS = {"ingestion_run": "ingestion_run_id", **{feed.staging_table: feed.id_column for feed in FEEDS}}
+_REQUIRED = [
+    *_STAGING_IDS.items(),
+    *((feed.staging_table, "ingestion_run_id") for feed in FEEDS),
+    *(("ingestion_run", column) for column in ("source_name", "source_file", "started_at", "status")),
+]
+_STAGING_CONSTRAINTS = {
+    "not_null": {f"{table}.{column}": f"SELECT count(*) - count({column}) FROM {table}" for table, column in _REQUIRED},
+    "unique": {
+        f"{table}.{column}": f"SELECT count(id) FROM (SELECT {column} AS id FROM {table} GROUP BY 1 HAVING count(*) > 1)"
+        for table, column in _STAGING_IDS.items()
+    },
+    "check": {
+        f"ingestion_run.{column}": f"SELECT count(*) FROM ingestion_run WHERE {breach}"
+        for column, breach in {
+            "status": "status NOT IN ('loading', 'loaded', 'failed')",
+            "source_sha256": "NOT regexp_full_match(lower(source_sha256), '[0-9a-f]{64}')",
+            "error_message": "length(error_message) > 1000",
+        }.items()
+    },
+    "foreign_key": {
+        f"{feed.staging_table}.ingestion_run_id": f"""
+            SELECT count(ingestion_run_id) FROM {feed.staging_table}
+            ANTI JOIN (FROM ingestion_run WHERE source_name = '{feed.source_name}') USING (ingestion_run_id)"""
+        for feed in FEEDS
+    },
+}
+
+
+def _violations(constraints: dict[str, dict[str, str]]) -> str:
+    return " UNION ALL ".join(
+        f"SELECT '{kind}' AS kind, * FROM ({labelled('constraint_name', 'violation_count', counts)})"
+        for kind, counts in constraints.items()
+    )
 
 
 def _coverage(prefix: str, key: str, publisher: str) -> str:
@@ -111,10 +145,8 @@ FROM issues GROUP BY ALL
 ORPHAN_CHECKS = labelled("check_name", "violation_count", _ORPHANS)
 DOMAIN_CHECKS = labelled("check_name", "violation_count", _DOMAIN)
 METADATA_COVERAGE = _coverage("core_", "book_id", "publisher_id")
-CONSTRAINT_VIOLATIONS = " UNION ALL ".join(
-    f"SELECT '{kind}' AS kind, * FROM ({labelled('constraint_name', 'violation_count', counts)})"
-    for kind, counts in _CONSTRAINTS.items()
-)
+CONSTRAINT_VIOLATIONS = _violations(_CONSTRAINTS)
+STAGING_CONSTRAINT_VIOLATIONS = _violations(_STAGING_CONSTRAINTS)
 SNAPSHOT_SIGNATURES = signatures(
     "core_",
     {

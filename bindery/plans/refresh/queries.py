@@ -5,6 +5,7 @@ Each query publishes under ``target``, or in scratch space if it is not given.
 
 from __future__ import annotations
 
+import warnings
 from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,13 +14,13 @@ from pyspark.sql import functions as F
 from bindery.functions.scores import mean_score, score_totals
 from bindery.plans.drills import DrillInterruption, interrupt_after
 from bindery.plans.ingest.queries import unpack_feeds
-from bindery.plans.quality.signatures import compare_signatures, model_signatures
+from bindery.plans.quality.signatures import compare_signatures, mismatches, model_signatures
 from bindery.plans.refresh.end_to_end import load_and_refresh
 from bindery.plans.refresh.issue_log import ISSUE_TABLE, audit_with_counts, count_rows, replace_issues
 from bindery.plans.refresh.store import ModelStore
 from bindery.plans.resolve.resolution import resolve_feeds
 from bindery.schemas import FEEDS, MODEL_TABLES, RATINGS
-from bindery.sources.scratch import new_folder, write_table
+from bindery.sources.scratch import checkpoint, new_folder, write_table
 from bindery.sources.snapshots import open_snapshot
 from bindery.sources.tables import EXPORT_YEAR, read_staging, small_table, union_all
 
@@ -75,12 +76,18 @@ def refresh_restart_after_failure(spark: SparkSession, sf_dir: str, target: str
 
 
 def refresh_repeatability(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
-    """Refresh twice from the same runs and compare the signatures of the two published models."""
+    """Refresh twice from the same runs and compare the signatures of the two published models.
+
+    A metric that differs has ``matches`` false, and the caller also gets a ``RuntimeWarning`` that names it.
+    """
     store = ModelStore(spark, target or new_folder(spark, "warehouse"))
     staging = read_staging(spark, sf_dir)
     first = store.refresh(staging, current_year=EXPORT_YEAR)
     second = store.refresh(staging, current_year=EXPORT_YEAR)
-    return compare_signatures(model_signatures(first.model), model_signatures(second.model))
+    comparison = checkpoint(compare_signatures(model_signatures(first.model), model_signatures(second.model)))
+    if differing := mismatches(comparison):
+        warnings.warn(f"Two refreshes of the same runs differ in {', '.join(differing)}", RuntimeWarning, stacklevel=2)
+    return comparison
 
 
 def replace_issue_log(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:

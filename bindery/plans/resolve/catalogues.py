@@ -6,12 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bindery.functions.isbn import is_valid_isbn10, normalized_identifier
-from bindery.functions.text import is_blank, match_key
-from bindery.operators.joins import lookup_join
+from bindery.functions.text import is_blank, match_key, trimmed
+from bindery.operators.joins import HotKeys
 from bindery.operators.ranking import first_per_group
 from bindery.plans.validate.feed_rules import type_amazon_books, type_bx_books
 from bindery.schemas import AMAZON_BOOKS, BX_BOOKS, RATINGS, Feed
-from bindery.sources.scratch import checkpoint
 
 # For each field of a book, the feeds that may supply it, most trusted first.
 PRECEDENCE = {
@@ -57,9 +56,9 @@ def map_titles(staged_ratings: DataFrame) -> DataFrame:
 
 def link_titles(staged_books: DataFrame, title_map: DataFrame) -> DataFrame:
     """Every row of the title-keyed catalogue with the ``isbn10`` and ``identifier_count`` of its title."""
-    keyed = staged_books.withColumn("title_match", match_key(F.trim(F.coalesce("title_raw", F.lit("")))))
-    known = checkpoint(title_map.where(F.col("title_match") != "").select("title_match", "isbn10", "identifier_count"))
-    return lookup_join(keyed, known, "title_match", spread_by=AMAZON_BOOKS.id_column, how="left")
+    keyed = staged_books.withColumn("title_match", match_key(trimmed("title_raw")))
+    known = title_map.select("title_match", "isbn10", "identifier_count")
+    return HotKeys.find(keyed, "title_match").join(keyed, known, spread_by=AMAZON_BOOKS.id_column, how="left")
 
 
 def choose_bx_records(staged_books: DataFrame, current_year: int) -> DataFrame:

@@ -21,7 +21,7 @@ from bindery.plans.validate import reasons
 from bindery.plans.validate.feed_rules import amazon_book_rules, bx_book_rules
 from bindery.schemas import AMAZON_BOOKS, BX_BOOKS, MAX_TITLE_LENGTH, RATINGS, Feed
 from bindery.session import run_together
-from bindery.sources.scratch import write_table
+from bindery.sources.scratch import checkpoint, write_table
 from bindery.sources.tables import FeedRows
 
 
@@ -50,7 +50,7 @@ def resolve_feeds(feeds: FeedRows, current_year: int) -> Resolution:
         feeds[RATINGS].sparkSession,
         [
             lambda: write_table(surviving_ratings(feeds[RATINGS]), "surviving_ratings"),
-            lambda: link_titles(feeds[AMAZON_BOOKS], map_titles(feeds[RATINGS])),
+            lambda: link_titles(feeds[AMAZON_BOOKS], checkpoint(map_titles(feeds[RATINGS]).drop("title_key"))),
         ],
     )
     books = write_table(_books(survivors, linked, feeds[BX_BOOKS], current_year), "resolved_books")

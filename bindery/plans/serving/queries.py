@@ -7,12 +7,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bindery.plans.normalize.tables import unpublished_model
+from bindery.plans.normalize.tables import write_model
 from bindery.plans.resolve.queries import resolve_current_runs
 from bindery.plans.serving import summaries
 from bindery.plans.serving.also_liked import also_liked, most_rated_book
 from bindery.plans.serving.views import register_views
-from bindery.sources.scratch import write_table
+from bindery.sources.scratch import checkpoint, write_table
 from bindery.sources.tables import read_model
 
 
@@ -24,7 +24,11 @@ def book_cooccurrence(spark: SparkSession, sf_dir: str, seed_isbn10: str | None
 
 def refresh_and_serve_cooccurrence(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The also-liked list of the most rated book, straight from the raw staged feeds."""
-    model = unpublished_model(resolve_current_runs(spark, sf_dir))
+    model = write_model(
+        resolve_current_runs(spark, sf_dir),
+        lambda name, rows: checkpoint(rows.drop("description", "review_summary")),
+        only=("rating", "book", "book_genre"),
+    )
     return also_liked(model, most_rated_book(model))
 
 

@@ -114,4 +114,5 @@ MAX_ERROR_LENGTH = 1000
 MAX_VOTES = 4_294_967_295
 MIN_SCORE, MAX_SCORE = 1, 5
 MIN_YEAR, MAX_YEAR = 1450, 2200
+SHA256_PATTERN = "[0-9a-fA-F]{64}"
 METADATA_SOURCES = ("ratings", "amazon_metadata", "bx_metadata", "combined")

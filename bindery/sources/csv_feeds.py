@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from bindery.functions.text import matches
 from bindery.operators.joins import broadcast_if_small, lookup_join
 from bindery.schemas import Feed
+from bindery.session import shuffle_partitions
 from bindery.sources.scratch import checkpoint, write_table
 
-RECORDS_PER_PART = 250_000
+RECORDS_PER_PART = 50_000
 
 
 @dataclass(frozen=True)
@@ -28,15 +29,15 @@ class CsvDialect:
     ``multi_line`` says that quoted fields hold the line end itself; such files cannot be split.
     """
 
-    escape: str = "\\"
+    escape: str | None = None
     line_end: str | None = None
     multi_line: bool | None = None
 
     def reader_options(self) -> dict[str, str | bool]:
-        """Options of Spark's CSV source. Open points fall to CRLF and to reading files whole."""
+        """Options of Spark's CSV source. Open points fall to backslash, CRLF and reading files whole."""
         return {
             "header": True,
-            "escape": self.escape,
+            "escape": self.escape or "\\",
             "nullValue": "\\N",
             "lineSep": self.line_end or "\r\n",
             "multiLine": self.multi_line is not False,
@@ -45,8 +46,12 @@ class CsvDialect:
         }
 
 
+# The dialect of the files that ``unpack_delivery`` writes.
+PACKED_DIALECT = CsvDialect(escape="\\", line_end="\r\n")
+
+
 def detect_dialect(spark: SparkSession, location: str, dialect: CsvDialect = CsvDialect()) -> CsvDialect:
-    """Settle the line end from a header, and whether it is safe to split the files among tasks."""
+    """Settle the line end from a header, and the escape and the safety of splitting from one scan of all lines."""
 
     def lines(line_end: str) -> DataFrame:
         return spark.read.text(location, lineSep=line_end, recursiveFileLookup=True)
@@ -54,10 +59,14 @@ def detect_dialect(spark: SparkSession, location: str, dialect: CsvDialect = Csv
     if dialect.line_end is None:
         header = lines("\n").where("_metadata.file_block_start = 0").first()
         dialect = replace(dialect, line_end="\n" if header and not header.value.endswith("\r") else "\r\n")
-    if dialect.multi_line is None:
-        unsplittable = lines(dialect.line_end).where(_needs_whole_file("value", dialect.escape))
-        dialect = replace(dialect, multi_line=unsplittable.count() > 0)
-    return dialect
+    if dialect.escape is not None and dialect.multi_line is not None:
+        return dialect
+
+    # Each escape is tried on every line; the one under which fewer lines are irregular wins.
+    escapes = [dialect.escape] if dialect.escape else ["\\", '"']
+    counts = lines(dialect.line_end).agg(*(F.count_if(~_is_whole_record("value", escape)) for escape in escapes)).first()
+    escape, irregular = min(zip(escapes, counts), key=lambda trial: trial[1])
+    return replace(dialect, escape=escape, multi_line=irregular > 0 if dialect.multi_line is None else dialect.multi_line)
 
 
 def read_delivery(spark: SparkSession, feed: Feed, location: str, dialect: CsvDialect = CsvDialect()) -> DataFrame:
@@ -117,12 +126,14 @@ def unpack_delivery(records: DataFrame, folder: str, records_per_part: int = REC
 def cut_into_parts(records: DataFrame, records_per_part: int = RECORDS_PER_PART, min_parts: int = 1) -> DataFrame:
     """Give each record the ``part`` of its file, and each part a copy of the header.
 
-    Parts are equal ranges of record ids, so that no task has to write or read a large file whole.
+    Parts are equal ranges of record ids, so that no task has to write or read a large file whole. They grow
+    beyond ``records_per_part`` once a file has as many as the session has shuffle partitions.
     """
+    wanted = F.least(F.ceil(F.count("*") / records_per_part), F.lit(shuffle_partitions(records.sparkSession)))
     files = records.groupBy("source_file").agg(
         F.min("record_id").alias("header_id"),
         (F.max("record_id").cast("double") - F.min("record_id") + 1).alias("id_span"),
-        F.greatest(F.ceil(F.count("*") / records_per_part), F.lit(min_parts)).alias("parts"),
+        F.greatest(wanted, F.lit(min_parts)).alias("parts"),
     )
     last_part = F.col("parts") - 1
     progress = (F.col("record_id").cast("double") - F.col("header_id")) / F.col("id_span")
@@ -141,15 +152,16 @@ def write_parts(parts: DataFrame, folder: str) -> None:
         .select("source_file", "part", "record_text")
         .write.partitionBy("source_file", "part")
         .option("maxRecordsPerFile", 0)
-        .text(folder, lineSep="\r\n")
+        .text(folder, lineSep=PACKED_DIALECT.line_end)
     )
 
 
-def _needs_whole_file(line: str, escape: str) -> Column:
-    """Whether a line ends inside quotes or is all white space; the splitting reader gets both wrong."""
-    content = r'(?:[^"]++|"")*+' if escape == '"' else rf'(?:[^"\x{ord(escape):02x}]++|\x{ord(escape):02x}.|"")*+'
-    field = f'(?:"{content}"[^,]*+|[^",][^,]*+)?+'
-    return matches(line, rf'(?s)(?:{field},)*+"{content}[^"]?|[\x00-\x20]+')
+def _is_whole_record(line: str, escape: str) -> Column:
+    """Whether a line can be parsed on its own: its quotes are closed, and it is not just white space."""
+    mark = rf"\x{ord(escape):02x}"
+    escaped = '""' if escape == '"' else f"{mark}."
+    field = f'(?:"(?:[^"{mark}]++|{escaped})*+"|[^",][^,]*+)?+'
+    return matches(line, rf"(?s)(?![\x00-\x20]+\z){field}(?:,{field})*+")
 
 
 def _unescaped(path: Column) -> Column:

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bindery.sources.files import Folder
 
+_RUNAWAY_ESTIMATE = 10**60
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without the setting."""
@@ -29,7 +31,13 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute narrow rows once and cut their lineage."""
+    """Compute narrow rows once and cut their lineage.
+
+    The planner multiplies size estimates at every join, and a checkpoint inherits them, so in a loop they
+    would grow until planning stalls. Rows whose estimate has run away are written as a table instead.
+    """
+    if estimated_bytes(rows) > _RUNAWAY_ESTIMATE:
+        return write_table(rows, "checkpoint")
     context = rows.sparkSession.sparkContext
     if not context.getCheckpointDir():
         context.setCheckpointDir(shared_folder(rows.sparkSession))
@@ -48,6 +56,11 @@ def write_table(rows: DataFrame, name: str, target: str | None = None) -> DataFr
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's estimate of a table's size, which it derives from file sizes."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 @cache
 def _application_folder(shared: str) -> str:
     return Folder(SparkSession.active(), shared).create_temporary("bindery")

@@ -20,6 +20,10 @@ from bindery.sources.files import Folder
 WriteListener = Callable[[str], None]
 
 
+class NotPublishedError(LookupError):
+    """A table or a version was asked for that no job has published."""
+
+
 class Snapshot:
     """One version of a set of tables. Version 0 is the empty state before anything is published."""
 
@@ -40,7 +44,7 @@ class Snapshot:
 
     def read(self, name: str) -> DataFrame:
         if name not in self:
-            raise LookupError(f"No table {name} has been published in {self.root}")
+            raise NotPublishedError(f"No table {name} has been published in {self.root}")
         return self.spark.read.schema(StructType.fromJson(self._tables[name]["schema"])).parquet(*self.paths(name))
 
     def draft(self, on_written: WriteListener | None = None) -> Draft:
@@ -82,7 +86,9 @@ class Draft(Snapshot):
 def open_snapshot(spark: SparkSession, root: str, version: int | None = None) -> Snapshot:
     """The version in service under ``root``, or an earlier one by number."""
     manifests = _manifests(spark, root)
-    names = manifests.json_files() if version is None else [f"{version:010d}.json"]
+    names = [name for name in manifests.json_files() if version is None or name == f"{version:010d}.json"]
+    if version and not names:
+        raise NotPublishedError(f"No version {version} has been published in {root}")
     manifest = manifests.read_json(names[-1]) if names else {"version": 0, "properties": {}, "tables": {}}
     return Snapshot(spark, root, manifest)
 

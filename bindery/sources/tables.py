@@ -97,9 +97,9 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> Data
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def union_all(tables: Iterable[DataFrame]) -> DataFrame:
-    """The rows of all tables, matched by column name."""
-    return reduce(DataFrame.unionByName, tables)
+def union_all(tables: Iterable[DataFrame], allow_missing: bool = False) -> DataFrame:
+    """The rows of all tables, matched by column name; with ``allow_missing``, absent columns are null."""
+    return reduce(lambda first, second: first.unionByName(second, allow_missing), tables)
 
 
 def _read(spark: SparkSession, folder: str, name: str, schema: str) -> DataFrame:

@@ -5,6 +5,8 @@ The jobs are returned as writers, so the caller chooses the trigger: ``catch_up`
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -44,12 +46,12 @@ def validate_ratings(staged: DataFrame, root: str) -> list[DataStreamWriter]:
     ]
 
 
-def keep_latest_ratings(staged: DataFrame, loaded_runs: DataFrame, root: str) -> DataStreamWriter:
-    """Keep ``LATEST_RATINGS`` current from a stream of staged ratings, of which only loaded runs count.
+def keep_latest_ratings(staged: DataFrame, run_ids: Sequence[int], root: str) -> DataStreamWriter:
+    """Keep ``LATEST_RATINGS`` current from a stream of staged ratings, of which only the given runs count.
 
     The state holds one small row per book and user. There is no watermark: a row may be years late.
     """
-    ratings = with_user_key(type_ratings(staged.join(loaded_runs, "ingestion_run_id", "left_semi")))
+    ratings = with_user_key(type_ratings(staged.where(F.col("ingestion_run_id").isin(*run_ids))))
     # Structs compare field by field with null lowest, which is the order of precedence among ratings.
     newest = F.max(F.struct("review_time", "staging_rating_id", "source_user_id", "score"))
     pairs = ratings.groupBy(*RATING_KEY).agg(newest.alias("newest"), F.count("*").alias("versions"))

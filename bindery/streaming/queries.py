@@ -59,7 +59,8 @@ def stream_latest_ratings(spark: SparkSession, sf_dir: str, target: str | None =
     """Each user's latest rating per book over all loaded runs, with the number of its versions."""
     root = target or new_folder(spark, "stream")
     staging = read_staging(spark, sf_dir)
-    loaded = staging.loaded_runs(RATINGS)
+    # One id per load is a short list, and unlike a join on the run id, a filter cannot be skewed by a large run.
+    loaded = [run.ingestion_run_id for run in staging.loaded_runs(RATINGS).collect()]
     replay_table(
         staging.table(RATINGS), RATINGS.id_column, lambda stream: [intake.keep_latest_ratings(stream, loaded, root)]
     )

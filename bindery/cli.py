@@ -114,7 +114,9 @@ def _parser() -> argparse.ArgumentParser:
 
     loading, refreshing, running = add("load", load), add("refresh", refresh), add("run", run)
     for feed, option in _FEED_OPTIONS.items():
-        refreshing.add_argument(f"--{option}-run", dest=feed.source_name, type=int, metavar="ID", help="default: latest")
+        refreshing.add_argument(
+            f"--{option}-run", dest=feed.source_name, type=int, metavar="ID", help="default: the latest loaded run"
+        )
         for sub in (loading, running):
             sub.add_argument(f"--{option}", dest=feed.source_name, metavar="PATH", help="CSV file or folder")
     for sub in (loading, running):

@@ -7,7 +7,7 @@ and between turns whole communities merge where that raises modularity too.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bindery.operators.joins import HotKeys, lookup_join
@@ -55,15 +55,16 @@ class _Graph:
         """Put each ``target`` node in the community to which it has most edges beyond those expected."""
         volumes = labels.groupBy("community").agg(F.sum("degree").alias("volume"))
         weighted = lookup_join(labels.drop("degree"), volumes, "community", spread_by=source)
-        votes = (
-            self._hot[source]
-            .join(self._edges, weighted, target)
-            .groupBy(target, F.col(f"{target}_degree").alias("degree"), "community", "volume")
-            .count()
-        )
         gain = F.col("count") - F.col("degree") * (F.col("volume") / self.size)
-        best = first_per_group(votes, [target], [gain.desc(), F.xxhash64("community")])
-        return best.select(target, "degree", "community")
+
+        def choose(votes: DataFrame) -> DataFrame:
+            counted = votes.groupBy(*votes.columns).count()
+            best = F.max_by("community", gain + _jitter(F.col("community"))).alias("community")
+            return counted.groupBy(target, "degree").agg(best)
+
+        votes = self._hot[source].join(self._edges, weighted, target)
+        votes = votes.select(target, F.col(f"{target}_degree").alias("degree"), "community", "volume")
+        return self._hot[target].summarize(votes, choose)
 
     def traffic(self, labels: DataFrame, via_labels: DataFrame) -> DataFrame:
         """The number of edge ``ends`` in each ``community`` whose other end lies in ``partner``."""
@@ -71,7 +72,7 @@ class _Graph:
         for side, other, of_side in ((self._node, self._via, labels), (self._via, self._node, via_labels)):
             edges = self._hot[side].join(edges, of_side.select(side, F.col("community").alias(f"{side}_in")), other)
         here, there = F.col(f"{self._node}_in"), F.col(f"{self._via}_in")
-        ends = (F.struct(own.alias("community"), other.alias("partner")) for own, other in ((here, there), (there, here)))
+        ends = [F.struct(one.alias("community"), two.alias("partner")) for one, two in ((here, there), (there, here))]
         return edges.select(F.inline(F.array(*ends))).groupBy("community", "partner").agg(F.count("*").alias("ends"))
 
     def modularity(self, traffic: DataFrame) -> float:
@@ -93,3 +94,8 @@ class _Graph:
         moves = checkpoint(best.where(upward).select("community", "partner"))
         movers = moves.select(F.col("community").alias("partner"))
         return checkpoint(lookup_join(moves, movers, "partner", spread_by="community", how="left_anti"))
+
+
+def _jitter(community: Column) -> Column:
+    """A tiny fixed amount per community, so that all nodes break ties the same way."""
+    return F.xxhash64(community) / 2.0**63 * 1e-7

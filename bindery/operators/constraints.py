@@ -121,7 +121,9 @@ def _broken_keys(tables: Tables, constraints: Sequence[tuple[int, Unique | Forei
     if not keys:
         return []
     stacked = union_all(keys, allow_missing=True)
-    groups = stacked.groupBy(*stacked.drop("known").columns).agg(F.count("*").alias("rows"), F.max("known").alias("known"))
+    groups = stacked.groupBy(*stacked.drop("known").columns).agg(
+        F.count("*").alias("rows"), F.max("known").alias("known")
+    )
     broken = groups.where("coalesce(NOT known, rows > 1)")
     return [broken.selectExpr("number", "if(known IS NULL, 1, rows) AS found")]
 

@@ -86,7 +86,7 @@ def dense_core(edges: DataFrame, min_degree: int) -> DataFrame:
     their two columns become the values of ``side``.
     """
     left, right = edges.columns
-    ends = F.inline(F.array(*(F.struct(F.lit(side).alias("side"), F.col(side).alias("node")) for side in (left, right))))
+    ends = F.inline(F.array([F.struct(F.lit(side).alias("side"), F.col(side).alias("node")) for side in edges.columns]))
     while True:
         edges = checkpoint(edges)
         degrees = checkpoint(edges.select(ends).groupBy("side", "node").agg(F.count("*").alias("degree")))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -107,10 +108,23 @@ class HotKeys:
         """Join on the keys, shard by shard."""
         return self.spread(rows, spread_by).join(self.replicate(table), self.join_columns, how).drop("_shard")
 
+    def summarize(self, rows: DataFrame, steps: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Apply aggregates and windows that all group by the keys, the first ones by further columns too.
+
+        Ordinary keys are brought together once, which spares every step its own shuffle. Hot keys go
+        through the steps apart, spread by those further columns and pre-aggregated.
+        """
+        if not self:
+            return steps(rows.repartition(*self.keys))
+        ordinary, hot = (self._listed(rows, how) for how in ("left_anti", "left_semi"))
+        return steps(ordinary.repartition(*self.keys)).unionByName(steps(hot))
+
     def _with_shards(self, rows: DataFrame) -> DataFrame:
+        return self._listed(rows, "left").drop("_key").fillna(1, ["_shards"])
+
+    def _listed(self, rows: DataFrame, how: str) -> DataFrame:
         # Null is often the hottest key of all, and unlike a plain null, a struct that holds one equals itself.
-        listed = rows.join(F.broadcast(self.shard_counts), F.struct(*self.keys) == F.col("_key"), "left")
-        return listed.drop("_key").fillna(1, ["_shards"])
+        return rows.join(F.broadcast(self.shard_counts), F.struct(*self.keys) == F.col("_key"), how)
 
 
 def _broadcast_limit(spark: SparkSession) -> int:

@@ -1,13 +1,11 @@
 """Exact overlaps between the member sets of items, such as the readers of books.
 
-Listing every pair of items for each member costs the square of the member's size, so the giants among
-the members must not take part. Two things keep the result exact without them:
-
-* Each item carries a bit mask of its giants. The giants that a pair shares are counted by one AND.
-* Prefix filtering (Chaudhuri, Ganti and Kaushik, ICDE 2006) finds the pairs: if a pair needs ``n`` shared
-  members, it still shares one after each item has set aside its ``n - 1`` largest.
-
-What remains of any member is cut into tiles of bounded size, which are spread over the cluster.
+Listing every pair of items for each member costs the square of the member's size, so busy members must be
+kept out of it. As in prefix filtering (Chaudhuri, Ganti and Kaushik, ICDE 2006), an item that needs ``n``
+shared members sets its ``n - 1`` busiest aside, in a short array. Two items meet through a member only if at
+least one of them has not set it aside, and every pair with enough overlap still does. The members that both
+have set aside are counted by intersecting the arrays. The very busiest members therefore cause no meetings
+at all, and the meetings of any other are cut into tiles of bounded size, which spread over the cluster.
 """
 
 from __future__ import annotations
@@ -18,13 +16,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bindery.operators.joins import lookup_join
-from bindery.operators.ranking import top_rows
+from bindery.operators.ranking import top_per_group
 from bindery.session import shuffle_partitions
 from bindery.sources.scratch import checkpoint
 from bindery.sources.tables import union_all
 
-TILE_SIZE = 128
-_MASK_BITS = 63
+# These three tune the cost only; the result is the same for any values.
+BUSY_ABOVE = 32
+MAX_ASIDE = 16
+TILE_SIZE = 256
 
 
 def overlapping_pairs(
@@ -32,7 +32,6 @@ def overlapping_pairs(
     min_size: int,
     min_shared: Callable[[Column], Column] | None = None,
     totals: Sequence[str] = (),
-    tile_size: int = TILE_SIZE,
 ) -> DataFrame:
     """The pairs of items that share enough members, once in each direction.
 
@@ -42,48 +41,40 @@ def overlapping_pairs(
     ``item``, ``other``, ``size``, ``other_size`` and ``shared``. Each bigint column in ``totals`` is summed
     over the links between ``other`` and the shared members.
     """
-    flagged = links.join(F.broadcast(_giants(links, tile_size)), "member", "left").fillna(0, ["flag"])
-    items = (
-        flagged.groupBy("item")
-        .agg(F.count("*").alias("size"), F.bit_or("flag").alias("mask"))
-        .where(F.col("size") >= min_size)
-    )
 
     def needed(size: str) -> Column:
         return min_shared(F.col(size)) if min_shared else F.lit(min_size)
 
-    larger_giants = F.bit_count(F.col("mask").bitwiseAND(F.col("flag") - 1))
-    described = lookup_join(flagged, checkpoint(items), "item", spread_by="member")
-    probes = checkpoint(described.where((F.col("flag") == 0) | (larger_giants >= needed("size") - 1)))
-
-    ordinary = F.col("a.flag") == 0
+    items = checkpoint(_items(links, min_size, needed("size") - 1, totals))
+    briefs = items.select("item", "size", F.col("aside_links.member").alias("aside"))
+    described = lookup_join(links, briefs, "item", spread_by="member")
+    meetings = _meetings(checkpoint(described.withColumn("is_aside", F.array_contains("aside", F.col("member")))))
+
+    in_order = F.col("a.item") < F.col("b.item")
+    sides = [
+        F.when(in_order, F.col(f"{first}.{name}")).otherwise(F.col(f"{second}.{name}")).alias(f"{name}_{first}")
+        for first, second in ("ab", "ba")
+        for name in ("item", "size", *totals)
+    ]
+    side_totals = [F.sum(f"{name}_{side}").alias(f"{name}_{side}") for side in "ab" for name in totals]
     pairs = (
-        _meetings(probes, tile_size)
-        .where((F.col("a.size") >= needed("b.size")) & (F.col("b.size") >= needed("a.size")))
-        .groupBy(F.col("a.item").alias("item_a"), F.col("b.item").alias("item_b"))
-        .agg(
-            F.count_if(ordinary).alias("ordinary"),
-            F.max(F.col("a.mask").bitwiseAND(F.col("b.mask"))).alias("giants"),
-            *(F.max(f"{side}.size").alias(f"size_{side}") for side in "ab"),
-            *(
-                F.sum(F.when(ordinary, F.col(f"{side}.{name}")).otherwise(0)).alias(f"{name}_{side}")
-                for side in "ab"
-                for name in totals
-            ),
-        )
-        .withColumn("shared", F.col("ordinary") + F.bit_count("giants"))
+        meetings.where((F.col("a.size") >= needed("b.size")) & (F.col("b.size") >= needed("a.size")))
+        .select(*sides, F.array_intersect("a.aside", "b.aside").alias("both_aside"))
+        .groupBy("item_a", "item_b", "size_a", "size_b", "both_aside")
+        .agg((F.count("*") + F.size("both_aside")).alias("shared"), *side_totals)
         .where(F.col("shared") >= F.greatest(needed("size_a"), needed("size_b")))
     )
-    return _add_giant_totals(_both_directions(pairs, totals), flagged, totals)
+    directed = _both_directions(pairs, totals)
+    return (_add_aside_totals(directed, items, links, totals) if totals else directed).drop("both_aside")
 
 
-def frequent_sets(links: DataFrame, min_shared: int, max_size: int, tile_size: int = TILE_SIZE) -> DataFrame:
+def frequent_sets(links: DataFrame, min_shared: int, max_size: int) -> DataFrame:
     """Every set of 2 to ``max_size`` items (``items``, sorted) with at least ``min_shared`` members in common.
 
     A set grows only by a commoner item that is known to go with it, and only the set's own members are
     tested for that item. The subsets of a member's items are never listed.
     """
-    pairs = overlapping_pairs(links, min_shared, tile_size=tile_size)
+    pairs = overlapping_pairs(links, min_shared)
     rarer_first = F.array("size", "item") < F.array("other_size", "other")
     steps = checkpoint(pairs.where(rarer_first).select(F.col("item").alias("last"), "other", "shared"))
 
@@ -105,28 +96,38 @@ def frequent_sets(links: DataFrame, min_shared: int, max_size: int, tile_size: i
     return union_all(levels).withColumn("items", F.sort_array("items"))
 
 
-def _giants(links: DataFrame, tile_size: int) -> DataFrame:
-    """The largest members, at most 63, each with its own bit as ``flag``; the largest has the lowest bit."""
-    large = links.groupBy("member").count().where(F.col("count") > tile_size)
-    largest = top_rows(large, [F.desc("count"), "member"], _MASK_BITS)
-    return checkpoint(largest.select("member", F.expr("shiftleft(1L, place - 1)").alias("flag")))
+def _items(links: DataFrame, min_size: int, may_set_aside: Column, totals: Sequence[str]) -> DataFrame:
+    """Each item with its ``size`` and the ``aside_links`` to its busiest members, sorted by member."""
+    busy = checkpoint(links.groupBy("member").count().where(F.col("count") > BUSY_ABOVE))
+    busy_links = lookup_join(links, busy, "member", spread_by="item")
+    busiest = top_per_group(busy_links, ["item"], [F.desc("count"), "member"], MAX_ASIDE)
+    sizes = links.groupBy("item").agg(F.count("*").alias("size")).where(F.col("size") >= min_size)
+    aside = F.collect_list(F.when(F.col("place") <= may_set_aside, F.struct("member", *totals)))
+    return sizes.join(busiest, "item", "left").groupBy("item", "size").agg(F.sort_array(aside).alias("aside_links"))
 
 
-def _meetings(links: DataFrame, tile_size: int) -> DataFrame:
-    """Links ``a`` and ``b`` of one member, lower item first. No join key has more than about a tile of them."""
-    large = links.groupBy("member").agg(F.ceil(F.count("*") / tile_size).alias("strips")).where(F.col("strips") > 1)
-    cut = lookup_join(links, large, "member", spread_by="item", how="left").fillna(1, ["strips"])
+def _meetings(links: DataFrame) -> DataFrame:
+    """Each two links ``a`` and ``b`` of one member, once, unless both are set aside."""
+    strips = (
+        links.groupBy("member")
+        .agg(F.count_if(~F.col("is_aside")).alias("a"), F.count("*").alias("b"))
+        .where(F.col("b") > TILE_SIZE)
+        .select("member", *(F.ceil(F.col(side) / TILE_SIZE).alias(f"strips_{side}") for side in "ab"))
+    )
+    cut = lookup_join(links, checkpoint(strips), "member", spread_by="item", how="left")
+    cut = cut.fillna(1, ["strips_a", "strips_b"]).where(F.col("strips_a") > 0)
     tile = ["member", "strip_a", "strip_b"]
 
-    def side(own: str, other: str) -> DataFrame:
-        strips = {
-            f"strip_{own}": F.pmod(F.xxhash64("item"), "strips"),
-            f"strip_{other}": F.explode(F.sequence(F.lit(0), F.col("strips") - 1)),
+    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
+        places = {
+            f"strip_{own}": F.pmod(F.xxhash64("item"), f"strips_{own}"),
+            f"strip_{other}": F.explode(F.sequence(F.lit(0), F.col(f"strips_{other}") - 1)),
         }
         # The join multiplies its input, so the partitions must not be merged for being small.
-        return cut.withColumns(strips).repartition(shuffle_partitions(links.sparkSession), *tile).alias(own)
+        return rows.withColumns(places).repartition(shuffle_partitions(links.sparkSession), *tile).alias(own)
 
-    return side("a", "b").join(side("b", "a").hint("merge"), tile).where(F.col("a.item") < F.col("b.item"))
+    met = tiled(cut.where(~F.col("is_aside")), "a", "b").join(tiled(cut, "b", "a").hint("merge"), tile)
+    return met.where(F.col("b.is_aside") | (F.col("a.item") < F.col("b.item")))
 
 
 def _both_directions(pairs: DataFrame, totals: Sequence[str]) -> DataFrame:
@@ -139,19 +140,13 @@ def _both_directions(pairs: DataFrame, totals: Sequence[str]) -> DataFrame:
             *(F.col(f"{name}_{other}").alias(name) for name in totals),
         )
 
-    return pairs.select(F.inline(F.array(seen_from("a", "b"), seen_from("b", "a"))), "shared", "giants")
+    return pairs.select(F.inline(F.array(seen_from("a", "b"), seen_from("b", "a"))), "shared", "both_aside")
 
 
-def _add_giant_totals(pairs: DataFrame, flagged: DataFrame, totals: Sequence[str]) -> DataFrame:
-    """Complete the totals with the links of the shared giants, of which an item has at most 63."""
-    if not totals:
-        return pairs.drop("giants")
-    giant_links = (
-        flagged.where(F.col("flag") != 0)
-        .groupBy(F.col("item").alias("other"))
-        .agg(F.collect_list(F.struct("flag", *totals)).alias("giant_links"))
-    )
-    shared_links = F.filter(F.coalesce("giant_links", F.array()), lambda link: link.flag.bitwiseAND(F.col("giants")) != 0)
-    completed = {name: F.aggregate(shared_links[name], F.col(name), lambda total, part: total + part) for name in totals}
-    joined = lookup_join(pairs, giant_links, "other", spread_by="item", how="left", like=flagged.withColumnRenamed("item", "other"))
-    return joined.withColumns(completed).drop("giants", "giant_links")
+def _add_aside_totals(pairs: DataFrame, items: DataFrame, links: DataFrame, totals: Sequence[str]) -> DataFrame:
+    """Complete the totals with the members that both items have set aside."""
+    others = items.where(F.size("aside_links") > 0).select(F.col("item").alias("other"), "aside_links")
+    joined = lookup_join(pairs, others, "other", "item", "left", like=links.withColumnRenamed("item", "other"))
+    shared = F.filter(F.coalesce("aside_links", F.array()), lambda link: F.array_contains("both_aside", link.member))
+    completed = {name: F.aggregate(shared[name], F.col(name), lambda total, part: total + part) for name in totals}
+    return joined.withColumns(completed).drop("aside_links")

@@ -9,11 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bindery.functions.scores import is_positive, mean_score, score_totals
-from bindery.operators.joins import lookup_join
+from bindery.operators.joins import HotKeys, lookup_join
+from bindery.operators.offers import best_offers, offer, veto
 from bindery.operators.overlaps import frequent_sets, overlapping_pairs
 from bindery.operators.ranking import top_per_group
 from bindery.plans.serving.also_liked import LIST_LENGTH, MINIMUM_SHARED_READERS, best_candidate_first
-from bindery.plans.serving.views import book_genres, likes
+from bindery.plans.serving.views import book_genres
 from bindery.schemas import RATING_ID
 from bindery.sources.scratch import checkpoint
 from bindery.sources.tables import Model
@@ -41,17 +42,25 @@ def also_liked_lists(
 
 def recommend_from_lists(ratings: DataFrame, lists: DataFrame, limit: int = LIST_LENGTH) -> DataFrame:
     """For each reader, the unrated books that the also-liked lists of their liked books support most."""
-    listings = lists.select(
-        F.col("seed_book_id").alias("book_id"), F.col("book_id").alias("candidate"), "shared_positive_readers"
+    history = checkpoint(reading_history(ratings))
+    listed = F.collect_list(offer("book_id", "shared_positive_readers")).alias("offers")
+    offers = offers_from_history(history, lists.groupBy(F.col("seed_book_id").alias("book_id")).agg(listed))
+    best = best_offers(offers, HotKeys.find(history, "reader_id"), limit)
+    return best.selectExpr(
+        "reader_id", "place", "candidate AS book_id", "weight AS strength", "offers AS supporting_books"
     )
-    support = (
-        lookup_join(likes(ratings), listings, "book_id", spread_by="reader_id", like=ratings)
-        .groupBy("reader_id", F.col("candidate").alias("book_id"))
-        .agg(F.sum("shared_positive_readers").alias("strength"), F.count("*").alias("supporting_books"))
-    )
-    unread = support.join(ratings.select("reader_id", "book_id").distinct(), ["reader_id", "book_id"], "left_anti")
-    best = top_per_group(unread, ["reader_id"], [F.desc("strength"), "book_id"], limit)
-    return best.select("reader_id", "place", "book_id", "strength", "supporting_books")
+
+
+def reading_history(ratings: DataFrame) -> DataFrame:
+    """One row per reader and rated book, and whether they ``liked`` it."""
+    return ratings.groupBy("reader_id", "book_id").agg(F.bool_or(is_positive()).alias("liked"))
+
+
+def offers_from_history(history: DataFrame, lists: DataFrame) -> DataFrame:
+    """Each rated book rules itself out for its reader; a liked one also makes its short list of ``offers``."""
+    listed = lookup_join(history, lists, "book_id", spread_by="reader_id", how="left")
+    made = F.coalesce(F.when(F.col("liked"), F.col("offers")), F.array())
+    return listed.select("reader_id", F.concat(made, F.array(veto("book_id"))).alias("offers"))
 
 
 def also_liked_authors(
@@ -82,7 +91,8 @@ def similar_audiences(ratings: DataFrame, minimum_readers: int = 5, similarity:
     shared = F.col("shared")
     either = F.col("size") + F.col("other_size") - shared
     similar = pairs.where((F.col("item") < F.col("other")) & (shared * whole >= either * part))
-    return similar.select("item", "other", shared, shared / either).toDF("book_a", "book_b", "shared_readers", "similarity")
+    measured = similar.select("item", "other", shared, shared / either)
+    return measured.toDF("book_a", "book_b", "shared_readers", "similarity")
 
 
 def book_bundles(
@@ -119,7 +129,8 @@ def genre_overlaps(model: Model) -> DataFrame:
     )
     for side in "ab":
         pairs = pairs.join(audiences.toDF(f"genre_{side}", f"readers_{side}"), f"genre_{side}")
-    lift = F.col("shared_readers").cast("double") * all_readers / (F.col("readers_a").cast("double") * F.col("readers_b"))
+    shared, readers_a, readers_b = (F.col(name).cast("double") for name in ("shared_readers", "readers_a", "readers_b"))
+    lift = shared * all_readers / (readers_a * readers_b)
     return pairs.select("genre_a", "genre_b", "shared_readers", "readers_a", "readers_b", lift.alias("lift"))
 
 

@@ -23,7 +23,9 @@ def delivered_records(feed: Feed) -> str:
     """A feed's packed CSV records, taken apart by a pattern."""
     fields = [f"fields[{place}]" for place in range(1, len(feed.raw_columns) + 1)]
     fields[-1] = f"rtrim({fields[-1]}, chr(13))"
-    columns = ", ".join(rf"nullif(nullif({field}, ''), '\N') AS {name}" for field, name in zip(fields, feed.raw_columns))
+    columns = ", ".join(
+        rf"nullif(nullif({field}, ''), '\N') AS {name}" for field, name in zip(fields, feed.raw_columns)
+    )
     return rf"""
     SELECT source_file, record_no, {columns}
     FROM (
@@ -55,7 +57,8 @@ WITH records AS ({DELIVERED_RATINGS})
 SELECT moment, run::BIGINT AS current_run_id, loaded::BIGINT AS loaded_runs, unfinished::BIGINT AS unfinished_runs,
     (SELECT count(*) FROM records) AS current_rows,
     (SELECT count(DISTINCT identifier_raw) FROM records) AS current_identifiers
-FROM (VALUES ('first_load', 1, 1, 0), ('stopped', 1, 1, 1), ('restarted', 3, 2, 1)) AS t(moment, run, loaded, unfinished)
+FROM (VALUES ('first_load', 1, 1, 0), ('stopped', 1, 1, 1), ('restarted', 3, 2, 1))
+    AS moments(moment, run, loaded, unfinished)
 """
 
 CURRENT_RUNS = " UNION ALL ".join(

@@ -29,13 +29,15 @@ class GenreModel:
         labels = checkpoint(labels.join(books, "book_id", "left_semi"))
         total = labels.count()
         genres = checkpoint(labels.groupBy("canonical_genre").agg(F.count("*").alias("books")))
-        counts = checkpoint(_words(books.join(labels, "book_id"), "canonical_genre").groupBy("word", "canonical_genre").count())
+        words = _words(books.join(labels, "book_id"), "canonical_genre")
+        counts = checkpoint(words.groupBy("word", "canonical_genre").count())
         overall = counts.groupBy("word").agg(F.sum("count").alias("overall"))
 
         prior = F.col("books") / total
         lift = (F.col("count") + smoothing * prior) / (F.col("overall") + smoothing) / prior
         evidence = lookup_join(counts, genres, "canonical_genre", spread_by="word").join(overall, "word")
-        return cls(genres, evidence.where(lift >= min_lift).select("word", "canonical_genre", F.log(lift).alias("weight")))
+        telling = evidence.where(lift >= min_lift)
+        return cls(genres, telling.select("word", "canonical_genre", F.log(lift).alias("weight")))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> GenreModel:

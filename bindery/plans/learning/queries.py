@@ -15,7 +15,7 @@ from bindery.functions.text import is_blank
 from bindery.plans.learning.genre_model import GenreModel
 from bindery.plans.learning.score_model import ScoreModel
 from bindery.plans.learning.segments import describe_segments, segment_readers
-from bindery.plans.learning.taste_model import TasteModel, count_hits
+from bindery.plans.learning.taste_model import TasteModel
 from bindery.plans.serving.summaries import genre_likes
 from bindery.plans.serving.views import book_genres
 from bindery.schemas import RATING_ID
@@ -31,7 +31,8 @@ _log = logging.getLogger(__name__)
 def split_by_date(ratings: DataFrame, held_out_from: date = HELD_OUT_FROM) -> tuple[DataFrame, DataFrame]:
     """The ratings to learn from, undated ones included, and the later ones to be judged on."""
     review_time = F.col("review_time")
-    return ratings.where(review_time.isNull() | (review_time < held_out_from)), ratings.where(review_time >= held_out_from)
+    training = ratings.where(review_time.isNull() | (review_time < held_out_from))
+    return training, ratings.where(review_time >= held_out_from)
 
 
 def bias_adjusted_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -57,7 +58,7 @@ def learned_top_books(spark: SparkSession, sf_dir: str, target: str | None = Non
     training, held_out = split_by_date(read_model(spark, sf_dir)["rating"])
     model = TasteModel.fit(training).save(folder)
     recommended = checkpoint(model.recommend(training))
-    _report(count_hits(recommended, model.recommend(training, personalized=False), held_out), folder)
+    _report(model.evaluate(recommended, training, held_out), folder)
     return recommended
 
 
@@ -71,7 +72,8 @@ def predict_missing_genres(spark: SparkSession, sf_dir: str, target: str | None
         .when(F.col("book_id") % HELD_OUT_BOOK_STRIDE == 0, "held_out")
         .otherwise("training")
     )
-    described = stored["book"].where(~is_blank("description")).join(labels.groupBy("book_id").count(), "book_id", "left")
+    label_counts = labels.groupBy("book_id").count()
+    described = stored["book"].where(~is_blank("description")).join(label_counts, "book_id", "left")
     books = write_table(described.select("book_id", role.alias("book_role"), "title", "description"), "described_books")
 
     is_training = F.col("book_role") == "training"

@@ -60,7 +60,8 @@ class ScoreModel:
 
     def save(self, folder: str) -> None:
         spark = self.books.sparkSession
-        tables = {"mean": small_table(spark, [[self.mean]], "mean double"), "books": self.books, "readers": self.readers}
+        mean = small_table(spark, [[self.mean]], "mean double")
+        tables = {"mean": mean, "books": self.books, "readers": self.readers}
         run_together(spark, [partial(write_table, rows, name, folder) for name, rows in tables.items()])
 
     def adjusted_scores(self) -> DataFrame:

@@ -14,15 +14,18 @@ def segment_readers(genre_likes: DataFrame, segments: int = 8, seed: int = 0) ->
     """Each reader with their total ``genre_likes``, their ``mix`` (genre to share) and their ``segment``."""
     counts = F.map_from_entries(F.collect_list(F.struct("canonical_genre", "liked_books")))
     readers = genre_likes.groupBy("reader_id").agg(F.sum("liked_books").alias("genre_likes"), counts.alias("mix"))
-    readers = checkpoint(readers.withColumn("mix", F.transform_values("mix", lambda _, count: count / F.col("genre_likes"))))
+    mix = F.transform_values("mix", lambda _, count: count / F.col("genre_likes"))
+    readers = checkpoint(readers.withColumn("mix", mix))
 
     # The broad genres are a short fixed list; they become the axes of the feature space.
     genres = readers.select(F.explode(F.map_keys("mix"))).agg(F.sort_array(F.collect_set("col"))).first()[0]
     if not genres:
         return readers.withColumn("segment", F.lit(0))
     shares = F.array(*(F.coalesce(F.col("mix")[genre], F.lit(0.0)) for genre in genres))
-    points = readers.withColumn("features", array_to_vector(shares))
-    return KMeans(k=segments, seed=seed, predictionCol="segment").fit(points).transform(points).drop("features")
+    # Most readers like few books, so many have the same mix; each mix is fitted once, with its weight.
+    mixes = readers.groupBy(shares.alias("shares")).count().withColumn("features", array_to_vector(F.col("shares")))
+    model = KMeans(k=segments, seed=seed, tol=0.005, weightCol="count", predictionCol="segment").fit(mixes)
+    return model.transform(readers.withColumn("features", array_to_vector(shares))).drop("features")
 
 
 def describe_segments(readers: DataFrame) -> DataFrame:

@@ -7,20 +7,24 @@ every reader against every book.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bindery.functions.scores import is_positive, sums
-from bindery.operators.joins import lookup_join
+from bindery.operators.joins import HotKeys, lookup_join
+from bindery.operators.offers import best_offers, offer
 from bindery.operators.overlaps import overlapping_pairs
 from bindery.operators.ranking import rank_in_groups, top_per_group
+from bindery.plans.affinity.shared_readers import offers_from_history, reading_history
 from bindery.plans.serving.views import likes
-from bindery.session import shuffle_partitions
+from bindery.schemas import RATING_ID
+from bindery.session import run_together
 from bindery.sources.scratch import checkpoint, write_table
-from bindery.sources.tables import union_all
 
-_RANKS_PER_ROW = 1000
+_TABLES = ("popularity", "neighbours")
+_PAGE_LENGTH = 16
+_WEIGHT_UNIT = 2.0**-32
 
 
 @dataclass(frozen=True)
@@ -33,64 +37,55 @@ class TasteModel:
     @classmethod
     def fit(cls, ratings: DataFrame, neighbours: int = 20, minimum_shared: int = 3, shrinkage: int = 10) -> TasteModel:
         """Keep each book's strongest neighbours. ``shrinkage`` tempers the evidence of books with few readers."""
+        best_first = [F.desc("preference"), F.asc("candidate")]
         links = checkpoint(likes(ratings).toDF("item", "member"))
         readers = links.select("member").distinct().count()
         books = links.groupBy(F.col("item").alias("candidate")).agg((F.count("*") / readers).alias("preference"))
-        ranked = rank_in_groups(checkpoint(books.withColumn("chart", F.lit(0))), ["chart"], _best_first(), "candidate")
+        ranked = rank_in_groups(checkpoint(books.withColumn("chart", F.lit(0))), ["chart"], best_first, "candidate")
 
         pairs = overlapping_pairs(links, minimum_shared).select(
             F.col("item").alias("book_id"),
             F.col("other").alias("candidate"),
             (F.col("shared") / (F.col("size") + shrinkage)).alias("preference"),
         )
-        strongest = top_per_group(pairs, ["book_id"], _best_first(), neighbours).drop("place")
+        strongest = top_per_group(pairs, ["book_id"], best_first, neighbours).drop("place")
         return cls(ranked.select("rank", "candidate", "preference"), strongest)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> TasteModel:
-        return cls(spark.read.parquet(f"{folder}/popularity"), spark.read.parquet(f"{folder}/neighbours"))
+        return cls(*(spark.read.parquet(f"{folder}/{name}") for name in _TABLES))
 
     def save(self, folder: str) -> TasteModel:
         """Store the model and return it as stored."""
-        return TasteModel(write_table(self.popularity, "popularity", folder), write_table(self.neighbours, "neighbours", folder))
-
-    def recommend(self, ratings: DataFrame, limit: int = 10, personalized: bool = True) -> DataFrame:
-        """The best books that each reader with a like has not rated; without ``personalized``, the most popular."""
-        history = checkpoint(ratings.groupBy("reader_id", "book_id").agg(F.bool_or(is_positive()).alias("liked")))
-        sources = [lookup_join(_ranks_needed(history, limit), self.popularity, "rank", spread_by="reader_id")]
-        if personalized:
-            sources.append(lookup_join(history.where("liked"), self.neighbours, "book_id", spread_by="reader_id"))
-        votes = union_all(source.select("reader_id", "candidate", "preference") for source in sources)
-        rated = history.select("reader_id", F.col("book_id").alias("candidate"))
-        unread = votes.groupBy(*rated.columns).agg(*sums("preference")).join(rated, rated.columns, "left_anti")
-        # Sums of the same terms may differ in their last bits with the order of addition; ties must not.
-        unread = unread.withColumn("preference", F.floor(F.col("preference") * 2.0**40 + 0.5) / 2.0**40)
-        best = top_per_group(unread, ["reader_id"], _best_first(), limit)
-        return best.select("reader_id", "place", F.col("candidate").alias("book_id"), "preference")
-
-
-def count_hits(recommended: DataFrame, popular: DataFrame, held_out: DataFrame) -> DataFrame:
-    """One row: the held-out likes, and how many of them the model's and the popularity lists contain."""
-    pair = ["reader_id", "book_id"]
-    outcomes = likes(held_out)
-    for name, lists in (("model", recommended), ("popularity", popular)):
-        outcomes = outcomes.join(lists.select(*pair, F.col("place").alias(name)), pair, "left")
-    hits = [F.count(name).alias(f"{name}_hits") for name in ("model", "popularity")]
-    return outcomes.agg(F.count("*").alias("held_out_likes"), *hits)
-
-
-def _best_first() -> list:
-    return [F.desc("preference"), F.asc("candidate")]
-
-
-def _ranks_needed(history: DataFrame, limit: int) -> DataFrame:
-    """The popularity ranks that surely hold ``limit`` unrated books: as many more as the reader has rated.
-
-    A very active reader's ranks are dealt out in stretches, so that no one task lists them all.
-    """
-    readers = history.groupBy("reader_id").agg(F.bool_or("liked").alias("liked"), (F.count("*") + limit).alias("last"))
-    starts = F.explode(F.sequence(F.lit(1), "last", F.lit(_RANKS_PER_ROW)))
-    stretches = readers.where("liked").withColumn("start", starts)
-    stretches = stretches.repartition(shuffle_partitions(history.sparkSession), "reader_id", "start")
-    end = F.least("last", F.col("start") + _RANKS_PER_ROW - 1)
-    return stretches.select("reader_id", F.explode(F.sequence("start", end)).alias("rank"))
+        writes = [partial(write_table, getattr(self, name), name, folder) for name in _TABLES]
+        return TasteModel(*run_together(self.popularity.sparkSession, writes))
+
+    def without_neighbours(self) -> TasteModel:
+        """The baseline that offers every reader the most liked books they have not rated."""
+        return TasteModel(self.popularity, self.neighbours.where(F.lit(False)))
+
+    def recommend(self, ratings: DataFrame, limit: int = 10) -> DataFrame:
+        """The best books that each reader with a like has not rated; fewer only if fewer are left."""
+        history = checkpoint(reading_history(ratings))
+        listed = F.collect_list(offer("candidate", F.col("preference") / _WEIGHT_UNIT)).alias("offers")
+        personal = offers_from_history(history, self.neighbours.groupBy("book_id").agg(listed))
+
+        # The chart surely holds enough unrated books within as many more places as the reader has rated.
+        pages = self.popularity.groupBy(F.ceil(F.col("rank") / _PAGE_LENGTH).alias("page")).agg(listed)
+        readers = history.groupBy("reader_id").agg(F.bool_or("liked").alias("liked"), F.count("*").alias("rated"))
+        needed = F.explode(F.sequence(F.lit(1), F.ceil((F.col("rated") + limit) / _PAGE_LENGTH))).alias("page")
+        popular = lookup_join(readers.where("liked").select("reader_id", needed), pages, "page", spread_by="reader_id")
+
+        best = best_offers(personal.unionByName(popular.drop("page")), HotKeys.find(history, "reader_id"), limit)
+        preference = (F.col("weight") * _WEIGHT_UNIT).alias("preference")
+        return best.select("reader_id", "place", F.col("candidate").alias("book_id"), preference)
+
+    def evaluate(self, recommended: DataFrame, training: DataFrame, held_out: DataFrame) -> DataFrame:
+        """One row: the held-out likes, and how many of them are in the given lists and in the baseline's."""
+        pair = ["reader_id", "book_id"]
+        outcomes = checkpoint(likes(held_out))
+        judged = lookup_join(training, outcomes.select("reader_id").distinct(), "reader_id", RATING_ID, "left_semi")
+        for name, lists in (("model", recommended), ("popularity", self.without_neighbours().recommend(judged))):
+            outcomes = outcomes.join(lists.select(*pair, F.col("place").alias(name)), pair, "left")
+        hits = [F.count(name).alias(f"{name}_hits") for name in ("model", "popularity")]
+        return outcomes.agg(F.count("*").alias("held_out_likes"), *hits)

@@ -102,7 +102,8 @@ def _abbreviations(names: DataFrame) -> DataFrame:
     first, last = F.col("words")[0], F.element_at("words", -1)
     middle = F.slice("words", 2, F.size("words") - 2)
     middle_forms = (middle, F.transform(middle, lambda word: word.substr(1, 1)), F.array().cast("array<string>"))
-    forms = [F.concat_ws(" ", given, between, last) for given in (first, first.substr(1, 1)) for between in middle_forms]
+    given_forms = (first, first.substr(1, 1))
+    forms = [F.concat_ws(" ", given, between, last) for given in given_forms for between in middle_forms]
 
     written = split.select("author_key", F.concat_ws(" ", "words").alias("form"))
     proposed = split.select(
@@ -110,7 +111,7 @@ def _abbreviations(names: DataFrame) -> DataFrame:
         F.concat_ws(" ", "words").alias("full_form"),
         F.explode(F.array_distinct(F.array(*forms))).alias("form"),
     )
-    short_forms = proposed.where(F.col("form") != F.col("full_form")).select(F.col("form").alias("full_form")).distinct()
+    short_forms = proposed.where("form <> full_form").select(F.col("form").alias("full_form")).distinct()
     readings = (
         proposed.join(short_forms, "full_form", "left_anti")
         .groupBy("form")

@@ -33,4 +33,5 @@ def learned_catalogue_linkage(spark: SparkSession, sf_dir: str, target: str | No
 def author_identity_resolution(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge the author names of both catalogues despite initials, misspellings and ``Last, First`` order."""
     feeds = read_staging(spark, sf_dir).feed_rows()
-    return resolve_authors(union_all(feeds[feed].select("title_raw", "author_raw") for feed in (AMAZON_BOOKS, BX_BOOKS)))
+    catalogues = (feeds[feed].select("title_raw", "author_raw") for feed in (AMAZON_BOOKS, BX_BOOKS))
+    return resolve_authors(union_all(catalogues))

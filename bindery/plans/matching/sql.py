@@ -31,7 +31,7 @@ WITH pairs AS (
     FROM stg_amazon_book
     JOIN ({AMAZON_BOOK_ISSUES}) ON source_record_id = staging_amazon_book_id AND reason_code = 'unmatched_title'
     JOIN ({TITLE_IDENTIFIER_MAP}) ON identifier_count = 1
-        AND length(lower(title_key)) BETWEEN length(lower({trim("title_raw")})) - 2 AND length(lower({trim("title_raw")})) + 2
+        AND abs(length(lower(title_key)) - length(lower({trim("title_raw")}))) <= 2
     WHERE levenshtein(lower({trim("title_raw")}), lower(title_key)) <= 8
 )
 SELECT staging_amazon_book_id, title_key, isbn10, levenshtein(

@@ -33,7 +33,8 @@ def sketch_audiences(model: Model) -> DataFrame:
 
 def estimate_audiences(sketches: DataFrame) -> DataFrame:
     """Distinct readers per genre and year from the sketches alone; a null year stands for all ratings."""
-    overall = sketches.groupBy("canonical_genre").agg(*sums("rating_count"), F.hll_union_agg("readers").alias("readers"))
+    merged = F.hll_union_agg("readers").alias("readers")
+    overall = sketches.groupBy("canonical_genre").agg(*sums("rating_count"), merged)
     rows = sketches.dropna(subset=["review_year"]).unionByName(overall, allowMissingColumns=True)
     return rows.withColumn("estimated_readers", F.hll_sketch_estimate("readers")).drop("readers")
 
@@ -84,7 +85,7 @@ def hot_identifiers(staged_ratings: DataFrame, share: float = HOT_SHARE) -> Data
     partial = (
         identifiers.where(F.col("identifier") != "")
         .groupBy(F.spark_partition_id() % _MERGE_GROUPS)
-        .agg(F.expr(f"approx_top_k_accumulate(identifier, {tracked})").alias("sketch"), F.count("*").alias("total_rows"))
+        .agg(F.expr(f"approx_top_k_accumulate(identifier, {tracked}) AS sketch"), F.count("*").alias("total_rows"))
     )
     combined = F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch")
     # Grouping by a constant gives no row for no input, where a global aggregate would fail to combine nothing.

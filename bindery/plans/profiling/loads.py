@@ -16,7 +16,9 @@ _RUN = ["source_table", "ingestion_run_id"]
 
 def profile_columns(staging: Staging) -> DataFrame:
     """Null, blank, padded and exact distinct counts and the greatest length, per run and raw column."""
-    cells = union_all(_rows(staging, feed).unpivot(_RUN, list(feed.raw_columns), "column_name", "value") for feed in FEEDS)
+    cells = union_all(
+        _rows(staging, feed).unpivot(_RUN, list(feed.raw_columns), "column_name", "value") for feed in FEEDS
+    )
     value, stripped = F.col("value"), F.trim("value")
 
     def rows_where(condition: Column) -> Column:

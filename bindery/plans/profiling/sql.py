@@ -24,7 +24,8 @@ REPEATED_LOAD_DETECTION = " UNION ALL ".join(
         nullif(min(ingestion_run_id) OVER (PARTITION BY contents), ingestion_run_id) AS same_as_run
     FROM (
         SELECT ingestion_run_id, count(*) AS row_count, count(DISTINCT content) AS distinct_rows,
-            count(*) FILTER (first_run < ingestion_run_id) AS rows_seen_before, list(content ORDER BY content) AS contents
+            count(*) FILTER (first_run < ingestion_run_id) AS rows_seen_before,
+            list(content ORDER BY content) AS contents
         FROM (
             SELECT ingestion_run_id, to_json([{", ".join(feed.raw_columns)}])::VARCHAR AS content,
                 min(ingestion_run_id) OVER (PARTITION BY content) AS first_run

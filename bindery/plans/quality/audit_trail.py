@@ -50,7 +50,10 @@ def check_refresh_records(staging: Staging, transformation_runs: DataFrame, issu
         *not_null(audit, "started_at", "status", *(feed.run_column for feed in FEEDS)),
         one_of(audit, "status", ("running", "succeeded", "failed")),
         max_length(audit, "error_message", MAX_ERROR_LENGTH),
-        *(ForeignKey(f"{audit}.{feed.run_column}", audit, feed.run_column, feed.source_name, _RUN_ID) for feed in FEEDS),
+        *(
+            ForeignKey(f"{audit}.{feed.run_column}", audit, feed.run_column, feed.source_name, _RUN_ID)
+            for feed in FEEDS
+        ),
         *not_null(log, *issue_key, "disposition", "created_at"),
         Unique(f"{log}.issue", log, issue_key),
         one_of(log, "disposition", (REJECT_RECORD, NULL_FIELD)),

@@ -22,7 +22,9 @@ def quality_report(staging: Staging, model: Model, issues: DataFrame, refreshed_
         "orphans": count_orphans(model),
         "domain": count_domain_violations(model),
         "reconciliation": balance.drop("ingestion_run_id").unpivot([], None, "metric", "value"),
-        "rejections": rejections.select(F.concat_ws("/", "source_name", "disposition", "reason_code"), "affected_records"),
+        "rejections": rejections.selectExpr(
+            "concat_ws('/', source_name, disposition, reason_code)", "affected_records"
+        ),
         "coverage": measure_coverage(model).unpivot([], None, "metric", "value"),
     }
     return union_all(

@@ -87,7 +87,7 @@ _REQUIRED = [
 _STAGING_CONSTRAINTS = {
     "not_null": {f"{table}.{column}": f"SELECT count(*) - count({column}) FROM {table}" for table, column in _REQUIRED},
     "unique": {
-        f"{table}.{column}": f"SELECT count(id) FROM (SELECT {column} AS id FROM {table} GROUP BY 1 HAVING count(*) > 1)"
+        f"{table}.{column}": f"SELECT count({column}) FROM (SELECT {column} FROM {table} GROUP BY 1 HAVING count() > 1)"
         for table, column in _STAGING_IDS.items()
     },
     "check": {

@@ -27,7 +27,8 @@ def replace_issues(draft: Draft, run_ids: RunIds, resolution: Resolution) -> Non
     created_at = F.lit(utc_now()).cast("timestamp_ntz")
 
     def replace(feed: Feed) -> None:
-        draft.write_part(ISSUE_TABLE, f"run-{run_ids[feed]}", resolution.issues(feed).withColumn("created_at", created_at))
+        issues = resolution.issues(feed).withColumn("created_at", created_at)
+        draft.write_part(ISSUE_TABLE, f"run-{run_ids[feed]}", issues)
 
     run_together(draft.spark, [partial(replace, feed) for feed in run_ids])
 

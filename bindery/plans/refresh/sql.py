@@ -19,7 +19,8 @@ _DELIVERED_ROWS = [
 REFRESH_CORE = CURRENT_MODEL + labelled(
     "table_name",
     "row_count",
-    {**{name: f"SELECT count(*) FROM {name}" for name in MODEL_TABLES}, "rejected_record": "SELECT count(*) FROM issues"},
+    {name: f"SELECT count(*) FROM {name}" for name in MODEL_TABLES}
+    | {"rejected_record": "SELECT count(*) FROM issues"},
 )
 
 FILES_TO_CORE = f"""{model(resolution(*_DELIVERED_ROWS))}
@@ -38,7 +39,8 @@ WITH sizes AS (
         {model(resolution(*_PREVIOUS_ROWS))}
         SELECT (SELECT count(*) FROM book) AS books, (SELECT count(*) FROM rating) AS ratings
     )
-    UNION ALL SELECT 'current', * FROM ({CURRENT_MODEL} SELECT (SELECT count(*) FROM book), (SELECT count(*) FROM rating))
+    UNION ALL
+    SELECT 'current', * FROM ({CURRENT_MODEL} SELECT (SELECT count(*) FROM book), (SELECT count(*) FROM rating))
 )
 SELECT attempt::BIGINT AS transformation_run_id,
     {", ".join(f"if(attempt = 1, {previous_run(feed)}, {loaded_run(feed)}) AS {feed.run_column}" for feed in FEEDS)},

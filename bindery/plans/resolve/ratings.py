@@ -44,9 +44,11 @@ def staged_rating_issues(staged: DataFrame, survivors: DataFrame) -> DataFrame:
     The latter are found by staging id, which stays evenly spread however often one pair is repeated.
     """
     rules, row_id = rating_rules(), "staging_rating_id"
-    superseded = staged.where(passes(rules)).join(survivors.select(row_id), row_id, "left_anti")
-    duplicates = find_issues(superseded, {DUPLICATE_RATING: F.lit(True)}, row_id)
-    return find_issues(staged, rules, row_id).unionByName(duplicates)
+    breaches = [broken.alias(reason.code) for reason, broken in rules.items()]
+    verdicts = staged.select("ingestion_run_id", row_id, *breaches)
+    marked = verdicts.join(survivors.select(row_id, F.lit(True).alias("survived")), row_id, "left")
+    judged = {reason: F.col(reason.code) for reason in rules}
+    return find_issues(marked, {**judged, DUPLICATE_RATING: passes(judged) & F.col("survived").isNull()}, row_id)
 
 
 def elect_titles(survivors: DataFrame) -> DataFrame:

@@ -50,7 +50,8 @@ def resolution(ratings: str, amazon_books: str, bx_books: str) -> str:
         FROM {validate.with_isbn("amazon_books", "ratings")} WHERE identifier_count = 1
         QUALIFY 1 = row_number() OVER (
             PARTITION BY isbn10
-            ORDER BY list_count([description, author_text, publisher_name, genre_text]) DESC, staging_amazon_book_id DESC
+            ORDER BY list_count([description, author_text, publisher_name, genre_text]) DESC,
+                staging_amazon_book_id DESC
         )
     ),
     resolved AS (

@@ -40,7 +40,9 @@ SELECT book_id, isbn10, title, count(score) AS rating_count, {mean("score")} AS
 FROM core_book LEFT JOIN core_rating USING (book_id) GROUP BY ALL
 """
 
-BOOK_GENRE_CANONICAL = f"SELECT book_id, canonical_genre, isbn10, title FROM {BOOK_GENRES} JOIN core_book USING (book_id)"
+BOOK_GENRE_CANONICAL = f"""
+SELECT book_id, canonical_genre, isbn10, title FROM {BOOK_GENRES} JOIN core_book USING (book_id)
+"""
 
 BOOK_CARDS = f"""
 SELECT book_id, isbn10, title, published_year, authors, canonical_genres, count(score) AS rating_count,
@@ -57,8 +59,9 @@ GROUP BY ALL
 
 TOP_BOOKS_PER_GENRE = f"""
 SELECT canonical_genre,
-    row_number() OVER (PARTITION BY canonical_genre ORDER BY average_score DESC, rating_count DESC, isbn10, book_id)::INTEGER
-        AS place,
+    row_number() OVER (
+        PARTITION BY canonical_genre ORDER BY average_score DESC, rating_count DESC, isbn10, book_id
+    )::INTEGER AS place,
     book_id, isbn10, title, rating_count, average_score
 FROM ({BOOK_RATING_STATS}) JOIN {BOOK_GENRES} USING (book_id)
 WHERE rating_count >= 5 QUALIFY place <= 10
@@ -66,8 +69,9 @@ WHERE rating_count >= 5 QUALIFY place <= 10
 
 MOST_HELPFUL_REVIEWS = f"""
 SELECT book_id,
-    row_number() OVER (PARTITION BY book_id ORDER BY helpful_yes DESC, helpful_total, source_staging_rating_id DESC)::INTEGER
-        AS place,
+    row_number() OVER (
+        PARTITION BY book_id ORDER BY helpful_yes DESC, helpful_total, source_staging_rating_id DESC
+    )::INTEGER AS place,
     source_staging_rating_id, score, review_summary, helpful_yes, helpful_total
 FROM core_rating
 WHERE {clean("review_summary")} IS NOT NULL AND helpful_yes >= 1 AND helpful_yes <= helpful_total

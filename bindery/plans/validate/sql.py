@@ -54,7 +54,8 @@ def judged_ratings(rows: str) -> str:
 def _issues(rows: str, id_column: str, reasons: str) -> str:
     return f"""
     SELECT source_record_id, reason_code, ingestion_run_id,
-        if(reason_code IN ('invalid_helpfulness', 'invalid_published_year'), 'null_field', 'reject_record') AS disposition
+        if(reason_code IN ('invalid_helpfulness', 'invalid_published_year'), 'null_field', 'reject_record')
+            AS disposition
     FROM (SELECT {id_column} AS source_record_id, ingestion_run_id, unnest({reasons}) AS reason_code FROM {rows})
     WHERE reason_code IS NOT NULL
     """

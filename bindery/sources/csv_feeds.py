@@ -64,9 +64,11 @@ def detect_dialect(spark: SparkSession, location: str, dialect: CsvDialect = Csv
 
     # Each escape is tried on every line; the one under which fewer lines are irregular wins.
     escapes = [dialect.escape] if dialect.escape else ["\\", '"']
-    counts = lines(dialect.line_end).agg(*(F.count_if(~_is_whole_record("value", escape)) for escape in escapes)).first()
+    trials = [F.count_if(~_is_whole_record("value", escape)) for escape in escapes]
+    counts = lines(dialect.line_end).agg(*trials).first()
     escape, irregular = min(zip(escapes, counts), key=lambda trial: trial[1])
-    return replace(dialect, escape=escape, multi_line=irregular > 0 if dialect.multi_line is None else dialect.multi_line)
+    multi_line = irregular > 0 if dialect.multi_line is None else dialect.multi_line
+    return replace(dialect, escape=escape, multi_line=multi_line)
 
 
 def read_delivery(spark: SparkSession, feed: Feed, location: str, dialect: CsvDialect = CsvDialect()) -> DataFrame:

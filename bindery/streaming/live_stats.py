@@ -69,7 +69,8 @@ def keep_month_totals(ratings: DataFrame, book_genres: DataFrame, root: str) ->
     def update(batch: DataFrame, draft: Draft) -> None:
         labelled = lookup_join(batch.dropna(subset=["review_time"]), book_genres, "book_id", spread_by=RATING_ID)
         months = labelled.groupBy("canonical_genre", F.trunc("review_time", "month").alias("review_month"))
-        MONTH_TOTALS.add(draft, checkpoint(months.agg(*score_totals(), F.count_if(is_positive()).alias("positive_count"))))
+        increments = months.agg(*score_totals(), F.count_if(is_positive()).alias("positive_count"))
+        MONTH_TOTALS.add(draft, checkpoint(increments))
 
     return update_snapshot(ratings, root, update)
 
@@ -84,7 +85,8 @@ def keep_candidate_totals(ratings: DataFrame, seed_book_id: int | None, root: st
 
     def update(batch: DataFrame, draft: Draft) -> None:
         positive = batch.where(is_positive()).groupBy(*_PAIR).agg(*score_totals())
-        arrived = draft.write_part("like", f"version-{draft.version}", positive.withColumn("version", F.lit(draft.version)))
+        positive = positive.withColumn("version", F.lit(draft.version))
+        arrived = draft.write_part("like", f"version-{draft.version}", positive)
         active = arrived.groupBy("reader_id").agg(F.bool_or(is_seed).alias("likes_seed"))
         known = _FANS.read(draft, active).withColumn("known", F.lit(True))
         fans = checkpoint(active.join(known, "reader_id", "left").fillna(False).where("likes_seed OR known"))

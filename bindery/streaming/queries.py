@@ -50,7 +50,8 @@ def stream_rating_quarantine(spark: SparkSession, sf_dir: str, target: str | Non
     replay_table(staged, RATINGS.id_column, lambda stream: intake.validate_ratings(stream, root))
 
     accepted = spark.read.schema("ingestion_run_id bigint").parquet(f"{root}/{intake.ACCEPTED_TABLE}")
-    issues = spark.read.schema("ingestion_run_id bigint, reason_code string").parquet(f"{root}/{intake.QUARANTINE_TABLE}")
+    quarantine = f"{root}/{intake.QUARANTINE_TABLE}"
+    issues = spark.read.schema("ingestion_run_id bigint, reason_code string").parquet(quarantine)
     outcomes = accepted.withColumn("outcome", F.lit("accepted")).union(issues)
     return outcomes.groupBy("ingestion_run_id", "outcome").agg(F.count("*").alias("record_count"))
 

@@ -14,7 +14,8 @@ BatchUpdate = Callable[[DataFrame, Draft], None]
 
 def append_to_table(rows: DataFrame, root: str, name: str) -> DataStreamWriter:
     """Append a stream to the Parquet table ``root/name``; Spark's file sink commits each batch once."""
-    return rows.writeStream.format("parquet").options(path=f"{root}/{name}", checkpointLocation=f"{root}/progress/{name}")
+    locations = {"path": f"{root}/{name}", "checkpointLocation": f"{root}/progress/{name}"}
+    return rows.writeStream.format("parquet").options(**locations)
 
 
 def update_snapshot(rows: DataFrame, root: str, update: BatchUpdate) -> DataStreamWriter:

@@ -17,7 +17,8 @@ BOOKS, READERS = 150, 60
 BLANKS = [None, "", "  "]
 IDENTIFIERS = ["B00ABC", " b0x", "0-306-40615-2", "9780306406157", "978-0-306-40615-8", "306406152", "0306406153"]
 IDENTIFIERS += ["\t0306406152", "0306406152\n", "X306406152", "０306406152", "n/a"]
-SCORES = [" 4 ", "0.995", "0.994", "5.004", "5.005", "4.25", "4.249", "04.0", "4.", ".5", "+4", "4e0", "4,5", "100", "4\n"]
+SCORES = [" 4 ", "0.995", "0.994", "5.004", "5.005", "4.25", "4.249", "04.0"]
+SCORES += ["4.", ".5", "+4", "4e0", "4,5", "100", "4\n"]
 DATES = ["2020-02-29", "2023-02-29", "2020-2-9", "1000-01-01", "0999-12-31", "9999-12-31", "1582-10-10", " 2020-01-01"]
 DATES += ["2020-01-01\n", "2020-13-01", "2020-01-01 00:00:00"]
 VOTES = ["-1", "1.0", " 1", "007", "4294967295", "4294967296", "9" * 25, "0" * 24 + "1", "3\n", "many"]
@@ -25,6 +26,7 @@ YEARS = ["1994", "1994.0", "1994.00", "1994.", "1994.5", " 1994", "1449", "1450"
 AUTHORS = ["Ann Lee", "ann  lee", "Ánn\tLee", "Lee, Ann", "Bo Ek, bo ek,, ", "\t", ",", "Cy Po," + "z" * 501, "李四"]
 PUBLISHERS = ["Oak, Elm & Co", "OAK,  ELM & CO", "Óak, Elm & Co ", "\tPine", "Pine", "p" * 501, "q" + " " * 600 + "q"]
 GENRES = ["Nonfiction", "Nineteenth Century, HÍSTORY", "history", "Sci-Fi,  science   fiction,", "g" * 256, "Poetry"]
+REVIEW_DAYS = [None, date(1000, 1, 1), date(2022, 1, 1), date(2022, 2, 9), date(2024, 1, 1)]
 RUNS = [
     (1, RATINGS, "loaded"),
     (2, AMAZON_BOOKS, "loaded"),
@@ -75,13 +77,14 @@ def _raw_values(dice: random.Random, feed: Feed) -> list[str | None]:
     if feed == AMAZON_BOOKS:
         title = mostly(title, [f"The Café of Rom {book}", f"the cafe of room {book}00", "Unrated"])
         return [title, dice.choice(["About it. ", "one\r\ntwo", *BLANKS]), author, publisher, genre, year]
-    return [identifier, title, author, year, publisher, dice.choice(["EN", " de ", "Portuguese (Brazil)", *BLANKS]), genre]
+    language = dice.choice(["EN", " de ", "Portuguese (Brazil)", *BLANKS])
+    return [identifier, title, author, year, publisher, language, genre]
 
 
 def _staging(dice: random.Random) -> dict[str, list[dict]]:
     tables = {"ingestion_run": [], **{feed.staging_table: [] for feed in FEEDS}}
     for run_id, feed, status in RUNS:
-        audit = {"source_name": feed.source_name, "source_file": "f", "started_at": datetime(2025, 1, 1), "status": status}
+        audit = dict(source_name=feed.source_name, source_file="f", started_at=datetime(2025, 1, 1), status=status)
         tables["ingestion_run"].append({"ingestion_run_id": run_id, **audit})
         staged = tables[feed.staging_table]
         for _ in range(20 if status != "loaded" else 1500 if feed == RATINGS else 200):
@@ -102,10 +105,11 @@ def _delivery(dice: random.Random) -> list[dict]:
 
     packed = []
     for feed in FEEDS:
-        for name, size, always_quote in (("b 1+1%.csv", 250, True), ("a.csv", 200, False), ("header_only.csv", 0, False)):
+        for name, size, always_quote in (("b 1+1%.csv", 250, True), ("a.csv", 200, False), ("empty.csv", 0, False)):
             lines = [",".join(feed.raw_columns)]
             for _ in range(size):
-                values = (_raw_values(dice, feed) + ["surplus"])[: len(feed.raw_columns) + dice.choice([0] * 20 + [1, -2])]
+                width = len(feed.raw_columns) + dice.choice([0] * 20 + [1, -2])
+                values = [*_raw_values(dice, feed), "surplus"][:width]
                 lines.append(",".join(field(value, always_quote) for value in values))
             for line in lines:
                 origin = {"source_name": feed.source_name, "source_file": name}
@@ -146,7 +150,7 @@ def _model(dice: random.Random) -> dict[str, list[dict]]:
                 "book_id": book,
                 "reader_id": reader,
                 "score": Decimal(score),
-                "review_time": dice.choice([None, date(1000, 1, 1), date(2022, 1, 1), date(2022, 2, 9), date(2024, 1, 1)]),
+                "review_time": dice.choice(REVIEW_DAYS),
                 "review_summary": dice.choice(["fine", "fine", *BLANKS]),
                 "helpful_yes": dice.choice([None, 0, 1, 2, 3]),
                 "helpful_total": dice.choice([None, 2, 3, 70_000, 2**32]),
@@ -154,7 +158,11 @@ def _model(dice: random.Random) -> dict[str, list[dict]]:
             for number, (book, reader, score) in zip(dice.sample(range(10**6), len(ratings)), ratings)
         ],
         "core_author": [
-            {"author_id": number, "author_name": f"Writer {number % 18}", "author_key": f"wr{'ií'[number % 2]}ter {number % 15}"}
+            {
+                "author_id": number,
+                "author_name": f"Writer {number % 18}",
+                "author_key": f"wr{'ií'[number % 2]}ter {number % 15}",
+            }
             for number in range(20)
         ],
         "core_genre": [

@@ -71,7 +71,7 @@ def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
     found, wanted = (in_order(tuple(row[name] for name in names) for row in side) for side in (actual, expected))
     for found_row, wanted_row in zip(found, wanted):
         if found_row != wanted_row:
-            close = [pytest.approx(value, rel=1e-9, abs=0) if isinstance(value, float) else value for value in wanted_row]
+            close = [pytest.approx(cell, rel=1e-9, abs=0) if isinstance(cell, float) else cell for cell in wanted_row]
             assert list(found_row) == close
 
 

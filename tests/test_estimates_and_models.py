@@ -60,7 +60,7 @@ def test_hot_identifiers_of_the_sample(spark, sample):
 
 
 def test_hot_identifiers_when_the_sketches_overflow(spark):
-    counts = {**{f"COLD{number}": 1 for number in range(200_000)}, **{f"HOT{size}": size for size in range(20, 900, 20)}}
+    counts = {f"COLD{number}": 1 for number in range(200_000)} | {f"HOT{size}": size for size in range(20, 900, 20)}
     table = small_table(spark, counts.items(), "name string, copies int")
     staged = table.select(F.explode(F.array_repeat("name", F.col("copies"))).alias("identifier_raw")).repartition(4)
     check_hot(rows(hot_identifiers(staged)), counts)
@@ -124,7 +124,8 @@ def test_held_out_scores_influence_nothing(spark, tmp_path_factory, query):
             }
             for number in range(500)
         ]
-        return records(query(spark, write_export(tmp_path_factory.mktemp("export"), {"core_rating": ratings})).drop("score"))
+        folder = write_export(tmp_path_factory.mktemp("export"), {"core_rating": ratings})
+        return records(query(spark, folder).drop("score"))
 
     assert_same_rows(result(1), result(5))
 
@@ -132,8 +133,9 @@ def test_held_out_scores_influence_nothing(spark, tmp_path_factory, query):
 def test_predicted_genres_beat_the_commonest_genre(spark, data_dir, tmp_path):
     folder = str(data_dir / "sf0.1")
     genres = grouped(folder, BOOK_GENRES)
-    described = [row["book_id"] for row in run_sql(folder, "SELECT book_id FROM core_book WHERE trim(description) <> ''")]
-    roles = {book: "held_out" if genres[book] else "unlabelled" for book in described if book % 5 == 0 or not genres[book]}
+    described = [row["book_id"] for row in run_sql(folder, "FROM core_book WHERE trim(description, ' ') <> ''")]
+    unseen = [book for book in described if book % 5 == 0 or not genres[book]]
+    roles = {book: "held_out" if genres[book] else "unlabelled" for book in unseen}
     found = rows(learning.predict_missing_genres(spark, folder, str(tmp_path)))
     assert {book: role for book, role, _ in found} == roles
 
@@ -149,7 +151,8 @@ def test_segments_explain_a_good_part_of_the_genre_mixes(spark, sample, tmp_path
     liked = pd.DataFrame(run_sql(sample, f"FROM {LIKES} JOIN {BOOK_GENRES} USING (book_id)"))
     counts = pd.crosstab(liked.reader_id, liked.canonical_genre)
     mixes = counts.div(counts.sum(axis=1), axis=0)
-    found = pd.DataFrame(records(learning.reader_segments(spark, sample, str(tmp_path)))).set_index("reader_id").sort_index()
+    segmented = records(learning.reader_segments(spark, sample, str(tmp_path)))
+    found = pd.DataFrame(segmented).set_index("reader_id").sort_index()
 
     assert found.genre_likes.to_dict() == counts.sum(axis=1).to_dict()
     assert set(found.segment) == set(range(8))
@@ -169,7 +172,10 @@ def test_communities_cover_the_liked_books_and_keep_readers_together(spark, samp
 
     volumes = Counter(shelves[book] for books in liked.values() for book in books)
     modularity = sum(
-        max(count - len(books) * volumes[shelf] / volumes.total() for shelf, count in Counter(map(shelves.get, books)).items())
+        max(
+            count - len(books) * volumes[shelf] / volumes.total()
+            for shelf, count in Counter(map(shelves.get, books)).items()
+        )
         for books in liked.values()
     )
     assert modularity / volumes.total() > 0.45
@@ -191,7 +197,8 @@ def test_author_variants_merge_but_namesakes_do_not(spark):
         (None, None),
     ]
     found = resolve_authors(small_table(spark, credits, "title_raw string, author_raw string"))
-    variants = ["marta jane lindqvist", "marta j. lindqvist", "m. lindqvist", "marta jane lindqvsit", "marta jane lindquist"]
+    variants = ["marta jane lindqvist", "marta j. lindqvist", "m. lindqvist"]
+    variants += ["marta jane lindqvsit", "marta jane lindquist"]
     assert dict(rows(found, "author_key", "person_name")) == {
         **dict.fromkeys(variants, "Marta Jane Lindqvist"),
         **{name.lower(): name for name in ("Tomas Berg", "Mark Holloway", "Mary Holloway", "M. Holloway")},
@@ -223,7 +230,8 @@ def test_linkage_recovers_planted_editions_and_typos(spark, tmp_path):
         if 120 <= book < 170:
             title = title[:9] + "z" + title[10:] if book < 160 else f"Unheard of {book}"
         noisy = {name: dice.choice([value] * 14 + [None, "1900"]) for name, value in fields.items()}
-        tables["stg_amazon_book"].append({"staging_amazon_book_id": book, "ingestion_run_id": 2, "title_raw": title, **noisy})
+        noisy["title_raw"] = title
+        tables["stg_amazon_book"].append({"staging_amazon_book_id": book, "ingestion_run_id": 2, **noisy})
     for run_id, source in enumerate(("amazon_ratings", "amazon_books", "bx_books"), start=1):
         audit = {"source_name": source, "status": "loaded", "started_at": datetime(2025, 1, 1)}
         tables["ingestion_run"].append({"ingestion_run_id": run_id, **audit})

@@ -61,7 +61,7 @@ def test_the_sql_function_agrees_with_the_column_expression(spark, evaluate):
 @given(st.lists(st.integers(0, 10**9 - 1), min_size=20, max_size=20))
 def test_changing_one_digit_makes_an_isbn_invalid(evaluate, numbers):
     valid = {isbn(number) for number in numbers}
-    changed = {text[:place] + digit + text[place + 1 :] for text in valid for place in range(10) for digit in "0123456789X"}
+    changed = {text[:at] + digit + text[at + 1 :] for text in valid for at in range(10) for digit in "0123456789X"}
     assert evaluate(is_valid_isbn10("text"), changed) == {text: text in valid for text in changed}
 
 
@@ -117,7 +117,10 @@ def test_match_keys_group_as_the_unicode_collation_does(spark):
     words += " Οδός οδοσ Ёлка елка мой мои Ｗide wide カタ かた がた कमल कमाल 李四 a-b ab a.b Þór thor"
     texts = [*words.split(), "a b", "a\xa0b", "a  b", "a\tb"]
     spellings = {
-        unicodedata.normalize(form, cased) for text in texts for cased in (text, text.upper()) for form in ("NFC", "NFD")
+        unicodedata.normalize(form, cased)
+        for text in texts
+        for cased in (text, text.upper())
+        for form in ("NFC", "NFD")
     }
     table = small_table(spark, [[text] for text in spellings], "text string")
 

@@ -30,7 +30,8 @@ def test_a_merge_loses_no_row_and_can_be_repeated(spark, messy_export, tmp_path)
 
 def test_adding_readers_keeps_every_id_and_can_be_repeated(spark, messy_export):
     readers = read_model(spark, messy_export)["reader"]
-    users = checkpoint(upserts.incoming_users(surviving_ratings(read_staging(spark, messy_export).current_rows(RATINGS))))
+    staged = read_staging(spark, messy_export).current_rows(RATINGS)
+    users = checkpoint(upserts.incoming_users(surviving_ratings(staged)))
     once = checkpoint(upserts.add_new_readers(readers, users))
     assert set(rows(readers)) < set(rows(once))
     assert len(dict(rows(once))) == once.count()
@@ -73,7 +74,9 @@ def test_a_newer_rating_withdraws_the_older_score_and_a_late_one_does_not(delive
 
 def test_likes_count_whether_they_come_before_or_after_the_seed(deliver):
     def totals(*ratings):
-        tables = deliver(lambda stream, root: live_stats.keep_candidate_totals(stream, 1, root), MODEL_TABLES["rating"], ratings)
+        tables = deliver(
+            lambda stream, root: live_stats.keep_candidate_totals(stream, 1, root), MODEL_TABLES["rating"], ratings
+        )
         return rows(live_stats.CANDIDATE_TOTALS.read(tables))
 
     assert totals(rating(1, 2, 7, 4), rating(2, 1, 8, 5)) == []
@@ -85,7 +88,9 @@ def test_likes_count_whether_they_come_before_or_after_the_seed(deliver):
 def test_a_crash_around_publishing_neither_loses_nor_repeats_a_batch(deliver, monkeypatch, published_first):
     def versions(*ids):
         staged = [(number, 1, isbn(1), "Title", "ada", "4.0") for number in ids]
-        tables = deliver(lambda stream, root: intake.keep_latest_ratings(stream, [1], root), RATINGS.staging_schema, staged)
+        tables = deliver(
+            lambda stream, root: intake.keep_latest_ratings(stream, [1], root), RATINGS.staging_schema, staged
+        )
         return rows(intake.LATEST_RATINGS.read(tables), "staging_rating_id", "versions")
 
     publish = Draft.publish

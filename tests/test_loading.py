@@ -21,7 +21,8 @@ def write_csv(path, lines, line_end="\r\n"):
 
 
 def read_fields(spark, location):
-    return [row[1:] for row in rows(read_delivery(spark, AMAZON_BOOKS, location), "position", *AMAZON_BOOKS.raw_columns)]
+    records = read_delivery(spark, AMAZON_BOOKS, location)
+    return [row[1:] for row in rows(records, "position", *AMAZON_BOOKS.raw_columns)]
 
 
 def quoted(value):
@@ -57,7 +58,8 @@ def test_doubled_quotes_are_recognised(spark, tmp_path):
 
 
 def test_a_record_of_spaces_is_still_a_record(spark, tmp_path):
-    assert [row[0] for row in read_fields(spark, write_csv(tmp_path / "books.csv", ["a", "  ", "b"]))] == ["a", "  ", "b"]
+    lines = ["a", "  ", "b"]
+    assert [row[0] for row in read_fields(spark, write_csv(tmp_path / "books.csv", lines))] == lines
 
 
 def test_file_order_survives_splitting(spark, tmp_path):
@@ -65,7 +67,8 @@ def test_file_order_survives_splitting(spark, tmp_path):
     for name, size in sizes.items():
         write_csv(tmp_path / name, [f"{number},{'x' * (number % 40)}" for number in range(1, size + 1)])
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "5000", "spark.sql.files.openCostInBytes": "0"}):
-        found = rows(read_delivery(spark, AMAZON_BOOKS, str(tmp_path)), "position", "source_file", "record_no", "title_raw")
+        records = read_delivery(spark, AMAZON_BOOKS, str(tmp_path))
+        found = rows(records, "position", "source_file", "record_no", "title_raw")
     expected = [(name, number, str(number)) for name, size in sizes.items() for number in range(1, size + 1)]
     assert found == [(position, *record) for position, record in enumerate(expected, start=1)]
 
@@ -94,7 +97,7 @@ def test_each_load_is_a_new_run_with_higher_ids(spark, tmp_path):
 def test_a_missing_file_fails_its_own_run_only(spark, tmp_path):
     area = StagingArea(spark, str(tmp_path / "warehouse"))
     with pytest.raises(AnalysisException):
-        area.load({AMAZON_BOOKS: Delivery(str(tmp_path / "absent")), BX_BOOKS: Delivery(write_csv(tmp_path / "b", ["1"]))})
+        area.load({AMAZON_BOOKS: Delivery(f"{tmp_path}/absent"), BX_BOOKS: Delivery(write_csv(tmp_path / "b", ["1"]))})
     assert rows(area.read().runs, "ingestion_run_id", "status") == [(1, "failed"), (2, "loaded")]
 
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from bindery.operators import overlaps
 from bindery.operators.communities import modularity_communities
 from bindery.operators.edit_distance import near_matches
 from bindery.operators.graphs import connected_components, dense_core, hop_distances
@@ -87,14 +88,16 @@ def _links(spark, members):
     return small_table(spark, links, "item bigint, member bigint, weight bigint")
 
 
-@pytest.mark.parametrize("tile_size", [2, 12, 1000])
-def test_overlaps_are_exact_however_many_members_count_as_giants(spark, members, tile_size):
+@pytest.mark.parametrize("tuning", [(0, 16, 2), (12, 2, 5), (1000, 16, 1000)])
+def test_overlaps_are_exact_however_they_are_tuned(spark, members, monkeypatch, tuning):
+    for name, value in zip(("BUSY_ABOVE", "MAX_ASIDE", "TILE_SIZE"), tuning):
+        monkeypatch.setattr(overlaps, name, value)
     expected = [
         (item, other, len(members[item]), len(shared), sum(other + member for member in shared))
         for item, other in permutations(members, 2)
         if len(shared := members[item] & members[other]) >= 5
     ]
-    pairs = overlapping_pairs(_links(spark, members), 5, totals=["weight"], tile_size=tile_size)
+    pairs = overlapping_pairs(_links(spark, members), 5, totals=["weight"])
     assert rows(pairs, "item", "other", "size", "shared", "weight") == expected
 
 
@@ -105,7 +108,8 @@ def test_members_with_every_item_do_not_make_the_work_quadratic(spark):
     assert rows(overlapping_pairs(links, 5).groupBy("shared").count()) == [(5, 200_000)]
 
 
-def test_frequent_sets_are_complete(spark, as_if_large, members):
+def test_frequent_sets_are_complete(spark, as_if_large, members, monkeypatch):
+    monkeypatch.setattr(overlaps, "BUSY_ABOVE", 5)
     expected = [
         (list(items), shared)
         for size in (2, 3, 4)
@@ -113,7 +117,7 @@ def test_frequent_sets_are_complete(spark, as_if_large, members):
         if (shared := len(set.intersection(*(members[item] for item in items)))) >= 8
     ]
     assert any(len(items) == 4 for items, _ in expected)
-    assert rows(frequent_sets(_links(spark, members), 8, 4, tile_size=12)) == sorted(expected)
+    assert rows(frequent_sets(_links(spark, members), 8, 4)) == sorted(expected)
 
 
 def _edit_distance(left: str, right: str) -> int:

@@ -30,9 +30,11 @@ def test_groups_are_cut_down_before_their_only_shuffle(spark, sample, query):
 
 
 def test_statistics_read_only_the_columns_they_need(spark, sample):
-    assert "ReadSchema: struct<book_id:bigint,score:decimal(2,1)>" in physical_plan(serving.book_rating_stats(spark, sample))
+    plan = physical_plan(serving.book_rating_stats(spark, sample))
+    assert "ReadSchema: struct<book_id:bigint,score:decimal(2,1)>" in plan
 
 
 def test_ratings_get_their_ids_without_a_shuffle(spark, sample):
     accepted = resolve_current_runs(spark, sample).accepted_ratings()
-    assert "hashpartitioning" not in physical_plan(rating_table(accepted, write_table(reader_table(accepted), "reader")))
+    readers = write_table(reader_table(accepted), "reader")
+    assert "hashpartitioning" not in physical_plan(rating_table(accepted, readers))

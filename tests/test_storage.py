@@ -56,7 +56,8 @@ def test_a_keyed_table_keeps_its_rows_through_compaction(spark, tmp_path):
 
 
 def test_a_run_log_shows_finished_failed_and_abandoned_runs(spark, tmp_path):
-    schema = "id bigint, status string, total bigint, error_message string, started_at timestamp_ntz, finished_at timestamp_ntz"
+    times = "started_at timestamp_ntz, finished_at timestamp_ntz"
+    schema = f"id bigint, status string, total bigint, error_message string, {times}"
     log = RunLog(spark, tmp_path / "log", schema, "running", "done")
     assert log.table().isEmpty()
     with log.open(total=0) as run:

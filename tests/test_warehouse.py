@@ -193,7 +193,8 @@ def test_one_bad_row_trips_exactly_its_constraint(spark, published, table, chang
         "book": {"book_id": 1, "isbn10": isbn(0), "title": "New", "metadata_source": "ratings"},
         "rating": {"book_id": 1004, "reader_id": ada, "score": Decimal(3)},
     }
-    added = spark.createDataFrame(arrow_table([{**sound_rows.get(table, {"book_id": 1004}), **change}], MODEL_TABLES[table]))
+    bad_row = sound_rows.get(table, {"book_id": 1004}) | change
+    added = spark.createDataFrame(arrow_table([bad_row], MODEL_TABLES[table]))
     damaged = {name: published.model[name] for name in MODEL_TABLES} | {table: published.model[table].union(added)}
     with pytest.raises(ConstraintError) as verdict:
         enforce(count_violations(damaged.get, content_constraints()))
@@ -227,7 +228,8 @@ def test_failed_refreshes_change_nothing_and_a_reload_multiplies_nothing(spark,
     assert main(["compare", str(tmp_path), "1", "2"], spark) == 0
     assert rows(second.model["reader"]) == rows(first.model["reader"])
     assert rows(second.issues.groupBy("ingestion_run_id").count()) == [(1, 9), (2, 4), (3, 3), (4, 9)]
-    assert rows(second.ingestion_audit(staging), "ingestion_run_id", "rows_rejected") == [(1, 8), (2, 3), (3, 2), (4, 8)]
+    audit = second.ingestion_audit(staging)
+    assert rows(audit, "ingestion_run_id", "rows_rejected") == [(1, 8), (2, 3), (3, 2), (4, 8)]
     statuses = [status for _, status in rows(store.transformation_runs(), "transformation_run_id", "status")]
     assert statuses == ["succeeded", "failed", "failed", "succeeded"]
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bindery.operators.joins import broadcast_if_small
+from bindery.operators.joins import lookup_join
 
 HASH_BITS = 60
 _KEYS_PER_HASH = 8
@@ -32,11 +32,15 @@ def assign_ids(
     return slotted.select(*entities.columns, new_id.alias(id_column))
 
 
-def attach_ids(rows: DataFrame, entities: DataFrame, key: str, id_column: str, hash_bits: int = HASH_BITS) -> DataFrame:
+def attach_ids(
+    rows: DataFrame, entities: DataFrame, key: str, id_column: str, spread_by: str, hash_bits: int = HASH_BITS
+) -> DataFrame:
     """Add to each row the id that ``assign_ids`` gave its key in ``entities``; null for a null key."""
-    displaced = entities.where(F.col(id_column) % _KEYS_PER_HASH != 0).select(key, id_column)
     own_id = F.when(F.col(key).isNotNull(), _first_id(F.col(key), hash_bits))
-    return rows.join(broadcast_if_small(displaced), key, "left").withColumn(id_column, F.coalesce(id_column, own_id))
+    displaced = entities.where(F.col(id_column) % _KEYS_PER_HASH != 0).select(key, id_column)
+    if displaced.isEmpty():
+        return rows.withColumn(id_column, own_id)
+    return lookup_join(rows, displaced, key, spread_by, "left").withColumn(id_column, F.coalesce(id_column, own_id))
 
 
 def _first_id(key: Column, hash_bits: int) -> Column:

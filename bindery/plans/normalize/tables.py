@@ -110,7 +110,7 @@ def book_genre_table(books: DataFrame, genres: DataFrame) -> DataFrame:
 
 def rating_table(ratings: DataFrame, readers: DataFrame) -> DataFrame:
     """The ratings with ids for book and reader, each pointing back to its staged row. It takes no shuffle."""
-    return attach_ids(ratings, with_user_key(readers), "user_key", "reader_id").select(
+    return attach_ids(ratings, with_user_key(readers), "user_key", "reader_id", spread_by="isbn10").select(
         F.col("staging_rating_id").alias("source_staging_rating_id"),
         book_id_of("isbn10").alias("book_id"),
         "reader_id",
@@ -124,4 +124,5 @@ def rating_table(ratings: DataFrame, readers: DataFrame) -> DataFrame:
 
 def _with_ids(mentions: DataFrame, table: DataFrame, label_column: str, id_column: str) -> DataFrame:
     known = table.withColumn("name_key", match_key(label_column))
-    return attach_ids(mentions, known, "name_key", id_column).withColumn("book_id", book_id_of("isbn10"))
+    linked = attach_ids(mentions, known, "name_key", id_column, spread_by="isbn10")
+    return linked.withColumn("book_id", book_id_of("isbn10"))

@@ -28,7 +28,7 @@ def replace_issues(draft: Draft, run_ids: RunIds, resolution: Resolution) -> Non
 
     def replace(feed: Feed) -> None:
         issues = resolution.issues(feed).withColumn("created_at", created_at)
-        draft.write_part(ISSUE_TABLE, f"run-{run_ids[feed]}", issues)
+        draft.write_part(ISSUE_TABLE, f"{feed.source_name}-run-{run_ids[feed]}", issues)
 
     run_together(draft.spark, [partial(replace, feed) for feed in run_ids])
 

@@ -19,6 +19,7 @@ from bindery.session import shuffle_partitions
 from bindery.sources.scratch import checkpoint, write_table
 
 RECORDS_PER_PART = 50_000
+_NULL_FIELD = "\\N"
 
 
 @dataclass(frozen=True)
@@ -38,7 +39,7 @@ class CsvDialect:
         return {
             "header": True,
             "escape": self.escape or "\\",
-            "nullValue": "\\N",
+            "nullValue": _NULL_FIELD,
             "lineSep": self.line_end or "\r\n",
             "multiLine": self.multi_line is not False,
             "unescapedQuoteHandling": "STOP_AT_CLOSING_QUOTE",
@@ -82,7 +83,7 @@ def read_delivery(spark: SparkSession, feed: Feed, location: str, dialect: CsvDi
     split = ["file_path", "file_block_start"]
     records = write_table(
         parsed.select(
-            *record_columns(feed),
+            *record_fields(feed),
             *(F.col(f"_metadata.{name}").alias(name, metadata={}) for name in split),
             F.monotonically_increasing_id().alias("sequence"),
         ),
@@ -92,10 +93,12 @@ def read_delivery(spark: SparkSession, feed: Feed, location: str, dialect: CsvDi
     size = F.col("size")
     in_order = Window.orderBy("source_file", *split)
     offsets = (
-        records.groupBy("source_file", *split)
+        records.groupBy(*split)
         .agg(F.count("*").alias("size"), F.min("sequence").alias("first_sequence"))
+        .select("*", source_file("file_path"))
         .select(
             *split,
+            "source_file",
             "first_sequence",
             (F.sum(size).over(in_order) - size).alias("before_in_delivery"),
             (F.sum(size).over(in_order.partitionBy("source_file")) - size).alias("before_in_file"),
@@ -110,14 +113,18 @@ def read_delivery(spark: SparkSession, feed: Feed, location: str, dialect: CsvDi
     )
 
 
-def record_columns(feed: Feed) -> list[Column]:
-    """``source_file`` and the fields of a CSV scan: empty ones null, the last without trailing CRs."""
+def record_fields(feed: Feed) -> list[Column]:
+    """The fields of a CSV scan: the last one without trailing carriage returns, and empty ones null."""
     fields = {name: F.col(name) for name in feed.raw_columns}
     fields[feed.raw_columns[-1]] = F.rtrim(F.col(feed.raw_columns[-1]), F.lit("\r"))
-    path = _unescaped(F.col("_metadata.file_path"))
+    return [F.when(~text.isin("", _NULL_FIELD), text).alias(name) for name, text in fields.items()]
+
+
+def source_file(path_column: str) -> Column:
+    """The name of the delivered file that a path leads to, or leads to a part of."""
+    path = _unescaped(F.col(path_column))
     cut_file = F.regexp_extract(path, r"/source_file=([^/]+)/(part=[0-9]+/)?[^/]+\z", 1)
-    source_file = F.when(cut_file != "", _unescaped(cut_file)).otherwise(F.substring_index(path, "/", -1))
-    return [source_file.alias("source_file"), *(F.when(text != "", text).alias(name) for name, text in fields.items())]
+    return F.when(cut_file != "", _unescaped(cut_file)).otherwise(F.substring_index(path, "/", -1)).alias("source_file")
 
 
 def unpack_delivery(records: DataFrame, folder: str, records_per_part: int = RECORDS_PER_PART) -> None:

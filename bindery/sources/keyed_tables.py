@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from bindery.functions.scores import sums
 from bindery.operators.ranking import first_per_group
-from bindery.sources.snapshots import Draft, Snapshot
+from bindery.sources.snapshots import MAX_PARTS, Draft, Snapshot
 from bindery.sources.tables import small_table
 
 
@@ -25,7 +25,7 @@ class KeyedTable:
     name: str
     schema: str
     keys: tuple[str, ...]
-    max_parts: int = 16
+    max_parts: int = MAX_PARTS
 
     def read(self, snapshot: Snapshot, matching: DataFrame | None = None) -> DataFrame:
         """The current rows: all, or those that agree with a row of ``matching`` on its key columns."""
@@ -36,16 +36,14 @@ class KeyedTable:
             history = self._newest(history)
         return history.where(~F.col("_deleted")).select(*self._columns())
 
-    def upsert(self, draft: Draft, rows: DataFrame, delete_if: Column | None = None) -> DataFrame:
-        """Insert, replace or delete by key, once per draft. Returns the stored part that has the new rows."""
+    def upsert(self, draft: Draft, rows: DataFrame, delete_if: Column | None = None) -> None:
+        """Insert, replace or delete by key, once per draft."""
         changes = rows.select(
             *(F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self.schema)),
             F.lit(draft.version).cast("bigint").alias("_version"),
             (F.lit(False) if delete_if is None else delete_if).alias("_deleted"),
         )
-        if len(draft.paths(self.name)) >= self.max_parts:
-            draft.write(self.name, self._newest(self._history(draft)).where(~F.col("_deleted")))
-        return draft.write_part(self.name, f"version-{draft.version}", changes).select(*self._columns())
+        draft.append(self.name, changes, lambda history: self._newest(history).where("NOT _deleted"), self.max_parts)
 
     def add(self, draft: Draft, increments: DataFrame) -> None:
         """Add to the counters of each key; a new key starts from zero. A key may come in several rows."""

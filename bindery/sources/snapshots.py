@@ -17,6 +17,8 @@ from pyspark.sql.types import StructType
 
 from bindery.sources.files import Folder
 
+MAX_PARTS = 16
+
 WriteListener = Callable[[str], None]
 
 
@@ -76,6 +78,17 @@ class Draft(Snapshot):
             self._on_written(name)
         return self.spark.read.schema(rows.schema).parquet(f"{self.root}/{path}")
 
+    def append(
+        self, name: str, rows: DataFrame, compact: Callable[[DataFrame], DataFrame], max_parts: int = MAX_PARTS
+    ) -> DataFrame:
+        """Add rows to a table, once per draft, and return them as written.
+
+        A table that has reached ``max_parts`` parts is first passed through ``compact`` and rewritten as one.
+        """
+        if len(self.paths(name)) >= max_parts:
+            self.write(name, compact(self.read(name)))
+        return self.write_part(name, f"version-{self.version}", rows)
+
     def publish(self, **properties: Any) -> Snapshot:
         """Put this version into service. Raises ``FileExistsError`` if another job published first."""
         manifest = {"version": self.version, "properties": properties, "tables": self._tables}

@@ -15,7 +15,7 @@ from bindery.operators.rules import find_issues
 from bindery.plans.resolve.ratings import RATING_KEY, with_user_key
 from bindery.plans.validate.feed_rules import rating_rules, type_ratings
 from bindery.schemas import RATINGS, Feed
-from bindery.sources.csv_feeds import CsvDialect, record_columns
+from bindery.sources.csv_feeds import CsvDialect, record_fields, source_file
 from bindery.sources.keyed_tables import KeyedTable
 from bindery.streaming.sinks import append_to_table, update_snapshot
 
@@ -35,7 +35,8 @@ def stage_files(
     """Append the records of the CSV files that land in a folder to the feed's staging table under ``root``."""
     reader = spark.readStream.schema(feed.csv_schema).options(**dialect.reader_options())
     records = reader.option("maxFilesPerTrigger", files_per_batch).csv(landing)
-    return append_to_table(records.select(*record_columns(feed)), root, feed.staging_table)
+    staged = records.select(source_file("_metadata.file_path"), *record_fields(feed))
+    return append_to_table(staged, root, feed.staging_table)
 
 
 def validate_ratings(staged: DataFrame, root: str) -> list[DataStreamWriter]:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from bindery.functions.scores import is_positive, score_totals, tenths
+from bindery.functions.scores import is_positive, score_totals, sums, tenths
 from bindery.operators.joins import lookup_join
 from bindery.operators.ranking import first_per_group
 from bindery.plans.resolve.ratings import newest_first
@@ -83,10 +83,12 @@ def keep_candidate_totals(ratings: DataFrame, seed_book_id: int | None, root: st
     """
     is_seed = F.col("book_id") == F.lit(seed_book_id)
 
+    def merge_repeats(logged: DataFrame) -> DataFrame:
+        return logged.groupBy(*_PAIR).agg(*sums("rating_count", "score_tenths"), F.max("version").alias("version"))
+
     def update(batch: DataFrame, draft: Draft) -> None:
         positive = batch.where(is_positive()).groupBy(*_PAIR).agg(*score_totals())
-        positive = positive.withColumn("version", F.lit(draft.version))
-        arrived = draft.write_part("like", f"version-{draft.version}", positive)
+        arrived = draft.append("like", positive.withColumn("version", F.lit(draft.version)), merge_repeats)
         active = arrived.groupBy("reader_id").agg(F.bool_or(is_seed).alias("likes_seed"))
         known = _FANS.read(draft, active).withColumn("known", F.lit(True))
         fans = checkpoint(active.join(known, "reader_id", "left").fillna(False).where("likes_seed OR known"))

@@ -25,16 +25,18 @@ def update_snapshot(rows: DataFrame, root: str, update: BatchUpdate) -> DataStre
 
 def batch_publisher(root: str, update: BatchUpdate) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that publishes the batch id with the tables, so that no batch counts twice."""
+    snapshot = None
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        snapshot = open_snapshot(batch.sparkSession, root)
+        nonlocal snapshot
+        snapshot = snapshot or open_snapshot(batch.sparkSession, root)
         if batch_id <= snapshot.properties.get("batch_id", -1):
             # Stateful operators upstream commit their state only if the repeated batch is consumed.
             batch.write.format("noop").mode("append").save()
             return
         draft = snapshot.draft()
         update(batch, draft)
-        draft.publish(batch_id=batch_id)
+        snapshot = draft.publish(batch_id=batch_id)
 
     return publish
 

@@ -31,12 +31,13 @@ def quoted(value):
 
 @pytest.mark.parametrize("line_end", ["\r\n", "\n"])
 def test_fields_bind_by_position_and_stay_unchecked(spark, tmp_path, line_end):
-    lines = [" a ,b", "1,2,3,4,5,6,surplus", '\\N,"",,#x,"y,z","1999\r\r"', ',,,,,"\r"']
+    lines = [" a ,b", "1,2,3,4,5,6,surplus", '\\N,"",,#x,"y,z","1999\r\r"', ',,,,,"\r"', "a,,,,,\\N\r"]
     assert read_fields(spark, write_csv(tmp_path / "books.csv", lines, line_end)) == [
         (" a ", "b", None, None, None, None),
         ("1", "2", "3", "4", "5", "6"),
         (None, None, None, "#x", "y,z", "1999"),
         (None,) * 6,
+        ("a", None, None, None, None, None),
     ]
 
 

@@ -62,8 +62,9 @@ def test_ids_stay_unique_when_hashes_collide(spark):
     ids = dict(rows(entities))
     assert len(set(ids.values())) == 60
 
-    facts = names.union(names).union(small_table(spark, [[None]], "name string"))
-    assert dict(rows(attach_ids(facts, entities, "name", "id", hash_bits=5))) == {None: None, **ids}
+    facts = small_table(spark, enumerate([*ids, *ids, None]), "row int, name string")
+    linked = attach_ids(facts, entities, "name", "id", spread_by="row", hash_bits=5)
+    assert rows(linked, "name", "id") == [(None, None), *sorted([*ids.items()] * 2)]
 
     newcomers = small_table(spark, [[f"other {number}"] for number in range(20)], "name string")
     added = dict(rows(assign_ids(newcomers, "name", "id", taken=entities, hash_bits=5)))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bindery.operators.joins import HotKeys, lookup_join
-from bindery.session import shuffle_partitions
+from bindery.session import partitions_for
 from bindery.sources.scratch import checkpoint
 from bindery.sources.tables import union_all
 
@@ -28,7 +28,7 @@ class Bipartite:
     """
 
     def __init__(self, edges: DataFrame, left: str, right: str):
-        self._partitions = shuffle_partitions(edges.sparkSession)
+        self._partitions = partitions_for(edges)
         self._hot = {side: HotKeys.find(edges, side) for side in (left, right)}
         self._edges = {}
         for side, other in ((left, right), (right, left)):
@@ -48,7 +48,8 @@ class Bipartite:
     def send(self, values: DataFrame, side: str) -> DataFrame:
         """Each edge with the columns that ``values`` has for its node on ``side``."""
         hot = self._hot[side]
-        return self._edges[side].join(hot.replicate(values).hint("merge"), hot.join_columns)
+        placed = hot.replicate(values).repartition(self._partitions, *hot.join_columns)
+        return self._edges[side].join(placed.hint("merge"), hot.join_columns)
 
 
 def iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame], times: int) -> DataFrame:

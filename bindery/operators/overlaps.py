@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from bindery.operators.joins import lookup_join
 from bindery.operators.ranking import top_per_group
-from bindery.session import shuffle_partitions
+from bindery.session import partitions_for
 from bindery.sources.scratch import checkpoint
 from bindery.sources.tables import union_all
 
@@ -116,7 +116,7 @@ def _meetings(links: DataFrame) -> DataFrame:
     )
     cut = lookup_join(links, checkpoint(strips), "member", spread_by="item", how="left")
     cut = cut.fillna(1, ["strips_a", "strips_b"]).where(F.col("strips_a") > 0)
-    tile = ["member", "strip_a", "strip_b"]
+    tile, partitions = ["member", "strip_a", "strip_b"], partitions_for(links)
 
     def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
         places = {
@@ -124,7 +124,7 @@ def _meetings(links: DataFrame) -> DataFrame:
             f"strip_{other}": F.explode(F.sequence(F.lit(0), F.col(f"strips_{other}") - 1)),
         }
         # The join multiplies its input, so the partitions must not be merged for being small.
-        return rows.withColumns(places).repartition(shuffle_partitions(links.sparkSession), *tile).alias(own)
+        return rows.withColumns(places).repartition(partitions, *tile).alias(own)
 
     met = tiled(cut.where(~F.col("is_aside")), "a", "b").join(tiled(cut, "b", "a").hint("merge"), tile)
     return met.where(F.col("b.is_aside") | (F.col("a.item") < F.col("b.item")))

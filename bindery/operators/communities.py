@@ -42,6 +42,8 @@ def modularity_communities(
 
 
 class _Graph:
+    """The edges with the degrees of both ends. A community's *volume* is the sum of its nodes' degrees."""
+
     def __init__(self, edges: DataFrame, node: str, via: str):
         self._node, self._via = node, via
         self._hot = {side: HotKeys.find(edges, side) for side in (node, via)}

@@ -63,14 +63,17 @@ def not_null(table: str, *columns: str) -> list[Check]:
 
 
 def max_length(table: str, column: str, characters: int) -> Check:
+    """A limit on the length of a text column."""
     return Check(f"{table}.{column}", table, f"length({column}) <= {characters}")
 
 
 def one_of(table: str, column: str, values: Sequence[str]) -> Check:
+    """A column that takes only the listed values."""
     return Check(f"{table}.{column}", table, F.col(column).isin(*values))
 
 
 def primary_key(table: str, column: str) -> list[Constraint]:
+    """A column that is never null and never repeats."""
     return [*not_null(table, column), Unique(f"{table}.{column}", table, [column])]
 
 

@@ -33,13 +33,16 @@ def first_per_group(rows: DataFrame, keys: Keys, order: Keys) -> DataFrame:
     return top_per_group(rows, keys, order, 1).drop("place")
 
 
-def rank_in_groups(rows: DataFrame, keys: Sequence[str], order: Keys, id_column: str) -> DataFrame:
+def rank_in_groups(
+    rows: DataFrame, keys: Sequence[str], order: Keys, id_column: str, like: DataFrame | None = None
+) -> DataFrame:
     """Every row with its ``rank`` in its group and ``first_id``, the id of the group's first row.
 
     A plain window would sort a whole group in one task. If any group is too big for that, the rows are
     cut into ordered slices, ranked within their slice, and moved down by the sizes of the slices before.
+    Group sizes are estimated from ``like``, if that is a cheaper table with the same large groups.
     """
-    if not HotKeys.find(rows, *keys):
+    if not HotKeys.find(rows if like is None else like, *keys):
         return _ranked(rows, keys, order, id_column)
 
     ordered = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order)

@@ -41,6 +41,7 @@ class GenreModel:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> GenreModel:
+        """Open a model that ``save`` stored."""
         return cls(spark.read.parquet(f"{folder}/genres"), spark.read.parquet(f"{folder}/words"))
 
     def save(self, folder: str) -> GenreModel:

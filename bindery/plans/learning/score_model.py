@@ -55,10 +55,12 @@ class ScoreModel:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> ScoreModel:
+        """Open a model that ``save`` stored."""
         mean, books, readers = (spark.read.parquet(f"{folder}/{name}") for name in ("mean", "books", "readers"))
         return cls(mean.first()[0], books, readers)
 
     def save(self, folder: str) -> None:
+        """Store the model as three Parquet tables."""
         spark = self.books.sparkSession
         mean = small_table(spark, [[self.mean]], "mean double")
         tables = {"mean": mean, "books": self.books, "readers": self.readers}

@@ -53,6 +53,7 @@ class TasteModel:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> TasteModel:
+        """Open a model that ``save`` stored."""
         return cls(*(spark.read.parquet(f"{folder}/{name}") for name in _TABLES))
 
     def save(self, folder: str) -> TasteModel:

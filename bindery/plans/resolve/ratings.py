@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bindery.functions.isbn import normalized_identifier
 from bindery.functions.text import dictionary_order, match_key
 from bindery.operators.ranking import first_per_group, rank_in_groups
 from bindery.operators.rules import find_issues, passes
@@ -32,7 +33,8 @@ def surviving_ratings(staged: DataFrame) -> DataFrame:
 def superseded_ratings(staged: DataFrame) -> DataFrame:
     """The valid ratings that do not survive, each with its rank in its pair and the id of the winner."""
     versions = with_user_key(type_ratings(staged)).select(*RATING_KEY, "review_time", "staging_rating_id")
-    ranked = rank_in_groups(versions, RATING_KEY, newest_first(), "staging_rating_id")
+    unchecked = staged.select(normalized_identifier("identifier_raw"), match_key(F.trim("user_id_raw")))
+    ranked = rank_in_groups(versions, RATING_KEY, newest_first(), "staging_rating_id", unchecked.toDF(*RATING_KEY))
     return ranked.where(F.col("rank") > 1).select(
         "staging_rating_id", F.col("rank").alias("duplicate_rank"), F.col("first_id").alias("kept_record_id")
     )

@@ -12,6 +12,7 @@ from bindery.operators.joins import lookup_join
 from bindery.operators.ranking import top_rows
 from bindery.plans.serving.views import genre_lists
 from bindery.schemas import RATING_ID
+from bindery.sources.scratch import checkpoint
 from bindery.sources.tables import Model
 
 MINIMUM_SHARED_READERS = 5
@@ -42,8 +43,13 @@ def also_liked(
         .where(F.col("shared_positive_readers") >= minimum_shared_readers)
         .withColumn("average_candidate_score", mean_score())
     )
-    described = candidates.join(model["book"], "book_id").join(genre_lists(model), "book_id", "left")
-    return top_rows(described, best_candidate_first(), limit).select(
+    books = model["book"].select("book_id", "isbn10", "title")
+    best = checkpoint(top_rows(candidates.join(books, "book_id"), best_candidate_first(), limit))
+
+    # Genres are gathered for the listed books only, which are at most ``limit``.
+    links = model["book_genre"].join(F.broadcast(best.select("book_id")), "book_id", "left_semi")
+    described = best.join(genre_lists(links, model["genre"]), "book_id", "left").orderBy("place").limit(limit)
+    return described.select(
         "place", "isbn10", "title", "shared_positive_readers", "average_candidate_score", "canonical_genres"
     )
 

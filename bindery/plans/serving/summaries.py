@@ -25,7 +25,7 @@ def flatten_books(model: Model) -> DataFrame:
     )
     totals = model["rating"].groupBy("book_id").agg(*score_totals(), F.count_if(is_positive()).alias("positive_count"))
     books = model["book"]
-    for detail in (authors, genre_lists(model), totals):
+    for detail in (authors, genre_lists(model["book_genre"], model["genre"]), totals):
         books = books.join(detail, "book_id", "left")
     return books.fillna(0, ["rating_count", "positive_count"]).select(
         "book_id",

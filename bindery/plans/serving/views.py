@@ -19,14 +19,13 @@ def likes(ratings: DataFrame) -> DataFrame:
 
 def book_genres(model: Model) -> DataFrame:
     """The distinct pairs of ``book_id`` and ``canonical_genre``."""
-    broad = model["genre"].select("genre_id", "canonical_genre")
-    return lookup_join(model["book_genre"], broad, "genre_id", spread_by="book_id").drop("genre_id").distinct()
+    return _broad_genres(model["book_genre"], model["genre"]).distinct()
 
 
-def genre_lists(model: Model) -> DataFrame:
-    """Each book's broad genres as one sorted, comma-separated text."""
-    listed = F.array_join(F.sort_array(F.collect_list("canonical_genre")), ", ")
-    return book_genres(model).groupBy("book_id").agg(listed.alias("canonical_genres"))
+def genre_lists(links: DataFrame, genres: DataFrame) -> DataFrame:
+    """The broad genres of each book in ``links`` as one sorted, comma-separated text."""
+    listed = F.array_join(F.sort_array(F.collect_set("canonical_genre")), ", ")
+    return _broad_genres(links, genres).groupBy("book_id").agg(listed.alias("canonical_genres"))
 
 
 def book_genre_view(model: Model) -> DataFrame:
@@ -48,3 +47,8 @@ def register_views(model: Model, names: Iterable[str]) -> None:
     """Make the named serving views and model tables available to ``spark.sql`` in this session."""
     for name in names:
         (VIEWS[name](model) if name in VIEWS else model[name]).createOrReplaceTempView(name)
+
+
+def _broad_genres(links: DataFrame, genres: DataFrame) -> DataFrame:
+    broad = genres.select("genre_id", "canonical_genre")
+    return lookup_join(links, broad, "genre_id", spread_by="book_id").select("book_id", "canonical_genre")

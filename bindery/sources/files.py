@@ -20,9 +20,6 @@ class Folder:
     def exists(self) -> bool:
         return self._fs.exists(self._path(self.location))
 
-    def create(self) -> None:
-        self._fs.mkdirs(self._path(self.location))
-
     def create_temporary(self, prefix: str) -> str:
         """Make a new, uniquely named folder in this one, which is removed when the application ends."""
         location = f"{self.location}/{prefix}-{uuid.uuid4().hex}"

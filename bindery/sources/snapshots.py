@@ -45,6 +45,7 @@ class Snapshot:
         return [f"{self.root}/{path}" for path in parts.values()]
 
     def read(self, name: str) -> DataFrame:
+        """A table with all its parts."""
         if name not in self:
             raise NotPublishedError(f"No table {name} has been published in {self.root}")
         return self.spark.read.schema(StructType.fromJson(self._tables[name]["schema"])).parquet(*self.paths(name))

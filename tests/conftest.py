@@ -3,10 +3,9 @@ from pathlib import Path
 
 import pytest
 
-from bindery.operators.joins import ROWS_PER_SHARD_SETTING
 from bindery.session import build_session
 from tests.messy_export import messy_tables
-from tests.support import session_settings, write_export
+from tests.support import AS_IF_LARGE, session_settings, write_export
 
 
 @pytest.fixture(scope="session")
@@ -40,6 +39,5 @@ def messy_export(spark, tmp_path_factory) -> str:
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make small data take the paths meant for large data: nothing is broadcast, and keys turn hot early."""
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", ROWS_PER_SHARD_SETTING: "20"}):
+    with session_settings(spark, AS_IF_LARGE):
         yield

@@ -14,8 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from bindery.operators.joins import ROWS_PER_SHARD_SETTING
 from bindery.schemas import FEED_RECORD, FEEDS, INGESTION_RUN, MODEL_TABLES
 
+# Settings under which small data takes the paths meant for large data: no broadcasts, and keys turn hot early.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", ROWS_PER_SHARD_SETTING: "20"}
 EXPORT_SCHEMAS = {
     "ingestion_run": INGESTION_RUN,
     "feed_record": FEED_RECORD,

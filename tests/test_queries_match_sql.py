@@ -1,5 +1,7 @@
 """Every query whose result SQL can state is compared with that SQL in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from bindery.plans.affinity import queries as affinity
@@ -30,7 +32,7 @@ from bindery.plans.validate import queries as validate
 from bindery.plans.validate import sql as validate_sql
 from bindery.streaming import queries as streaming
 from bindery.streaming import sql as streaming_sql
-from tests.support import assert_same_rows, records, run_sql
+from tests.support import AS_IF_LARGE, assert_same_rows, records, run_sql, session_settings
 
 AREAS = [
     (ingest, ingest_sql),
@@ -81,11 +83,26 @@ BUSINESS_KEYS = {
     "genre_id": "genre_name",
 }
 
-every_query = pytest.mark.parametrize("query", STATED, ids=lambda query: query.__name__)
 
+@pytest.fixture(scope="module", params=["sample", "messy_export"])
+def export(request, spark):
+    """A folder and the futures of the selected queries on it; on data this small, running several at once pays.
+
+    The messy rows get a session in which they take the plans meant for large data.
+    """
+    folder, session = request.getfixturevalue(request.param), spark.newSession()
+    chosen = [item.callspec.params for item in request.session.items if item.module is request.module]
+    settings = AS_IF_LARGE if request.param == "messy_export" else {}
+    with session_settings(session, settings), ThreadPoolExecutor(4) as pool:
+        queries = [params["query"] for params in chosen if params["export"] == request.param]
+        yield folder, {query: pool.submit(lambda run: records(run(session, folder)), query) for query in queries}
+        pool.shutdown(cancel_futures=True)
 
-def check(spark, folder, query):
-    actual, expected = records(query(spark, folder)), run_sql(folder, STATED[query])
+
+@pytest.mark.parametrize("query", STATED, ids=lambda query: query.__name__)
+def test_a_query_matches_its_sql(export, query):
+    folder, results = export
+    actual, expected = results[query].result(), run_sql(folder, STATED[query])
     assert expected, "an empty result would test nothing"
     assert_same_rows(actual, expected)
     if query in WHOLLY_STATED:
@@ -94,13 +111,3 @@ def check(spark, folder, query):
         pairs = {(row[free_id], row[BUSINESS_KEYS[free_id]]) for row in actual}
         assert len(pairs) == len(dict(pairs)) == len({key for _, key in pairs})
         assert all((number is None) == (key is None) for number, key in pairs)
-
-
-@every_query
-def test_on_the_sample(spark, sample, query):
-    check(spark, sample, query)
-
-
-@every_query
-def test_on_messy_skewed_rows_with_the_plans_for_large_data(spark, messy_export, as_if_large, query):
-    check(spark, messy_export, query)

@@ -34,11 +34,12 @@ def title_claims(staged_ratings: DataFrame) -> DataFrame:
 
     A rating with a bad user, score or date still says which ISBN goes by which title, so all rows count.
     """
-    spellings = (
-        staged_ratings.where(~is_blank("title_raw") & is_valid_isbn10("identifier_raw"))
-        .select(F.trim("title_raw").alias("title"), normalized_identifier("identifier_raw").alias("isbn10"))
-        .distinct()
-    )
+    # A book's ratings mostly repeat one pair, so pairs are made distinct before they are checked. The check
+    # explodes none or one ISBN, because the optimizer would push a filter back down to every row.
+    is_claim = ~is_blank("title_raw") & is_valid_isbn10("identifier_raw")
+    isbn10 = F.explode(F.when(is_claim, F.array(normalized_identifier("identifier_raw"))))
+    pairs = staged_ratings.select("title_raw", "identifier_raw").distinct()
+    spellings = pairs.select(F.trim("title_raw").alias("title"), isbn10.alias("isbn10"))
     return spellings.groupBy(match_key("title").alias("title_match"), "isbn10").agg(F.min("title").alias("title"))
 
 

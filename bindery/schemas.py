@@ -15,13 +15,22 @@ class Feed:
     run_column: str
     raw_columns: tuple[str, ...]
 
+    @property
+    def header(self) -> list[str]:
+        """The names that the files give the raw columns. Fields bind by position; other names only cause a warning."""
+        return ["isbn" if name == "identifier_raw" else name.removesuffix("_raw") for name in self.raw_columns]
+
     @property
     def csv_schema(self) -> str:
+        return ", ".join(f"{name} string" for name in self.header)
+
+    @property
+    def raw_schema(self) -> str:
         return ", ".join(f"{name} string" for name in self.raw_columns)
 
     @property
     def staging_schema(self) -> str:
-        return f"{self.id_column} bigint, ingestion_run_id bigint, {self.csv_schema}"
+        return f"{self.id_column} bigint, ingestion_run_id bigint, {self.raw_schema}"
 
 
 RATINGS = Feed(

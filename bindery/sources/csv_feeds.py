@@ -115,9 +115,9 @@ def read_delivery(spark: SparkSession, feed: Feed, location: str, dialect: CsvDi
 
 def record_fields(feed: Feed) -> list[Column]:
     """The fields of a CSV scan: the last one without trailing carriage returns, and empty ones null."""
-    fields = {name: F.col(name) for name in feed.raw_columns}
-    fields[feed.raw_columns[-1]] = F.rtrim(F.col(feed.raw_columns[-1]), F.lit("\r"))
-    return [F.when(~text.isin("", _NULL_FIELD), text).alias(name) for name, text in fields.items()]
+    *leading, last = map(F.col, feed.header)
+    fields = zip(feed.raw_columns, [*leading, F.rtrim(last, F.lit("\r"))])
+    return [F.when(~text.isin("", _NULL_FIELD), text).alias(name) for name, text in fields]
 
 
 def source_file(path_column: str) -> Column:

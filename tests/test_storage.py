@@ -71,12 +71,14 @@ def test_a_run_log_shows_finished_failed_and_abandoned_runs(spark, tmp_path):
     assert rows(found) == [(1, "done", 5, None, True), (2, "failed", 0, 1000, True), (3, "running", 0, None, None)]
 
 
-def test_scratch_space_lies_in_the_checkpoint_folder(spark):
-    assert new_folder(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
+def test_scratch_space_lies_in_the_shared_folder(spark):
+    assert new_folder(spark, "x").startswith(shared_folder(spark))
 
 
 def test_a_cluster_must_name_its_checkpoint_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    named = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared"}, sparkContext=context)
+    assert shared_folder(named) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 

@@ -32,11 +32,12 @@ def modularity_communities(
         via_labels = checkpoint(graph.follow(labels, node, via))
         labels = checkpoint(graph.follow(via_labels, via, node))
         traffic = checkpoint(graph.traffic(labels, via_labels))
-        modularity = graph.modularity(traffic)
+        volumes = checkpoint(_volumes(traffic))
+        modularity = graph.modularity(volumes)
         if modularity < reached + min_gain:
             break
         reached = modularity
-        merged = lookup_join(labels, graph.merges(traffic), "community", spread_by=node, how="left")
+        merged = lookup_join(labels, graph.merges(traffic, volumes), "community", spread_by=node, how="left")
         labels = merged.select(node, "degree", F.coalesce("partner", "community").alias("community"))
     return labels
 
@@ -77,19 +78,17 @@ class _Graph:
         ends = [F.struct(one.alias("community"), two.alias("partner")) for one, two in ((here, there), (there, here))]
         return edges.select(F.inline(F.array(*ends))).groupBy("community", "partner").agg(F.count("*").alias("ends"))
 
-    def modularity(self, traffic: DataFrame) -> float:
+    def modularity(self, volumes: DataFrame) -> float:
         """The share of edges inside communities, less the share expected by chance."""
-        share = F.col("ends") / (2 * self.size)
-        inside = F.sum(F.when(F.col("community") == F.col("partner"), share).otherwise(0.0))
-        terms = traffic.groupBy("community").agg((inside - F.sum(share) ** 2).alias("term"))
-        return terms.agg(F.sum("term")).first()[0]
+        inside, expected = F.col("inside") / (2 * self.size), (F.col("volume") / (2 * self.size)) ** 2
+        return volumes.agg(F.sum(inside - expected)).first()[0]
 
-    def merges(self, traffic: DataFrame) -> DataFrame:
+    def merges(self, traffic: DataFrame, volumes: DataFrame) -> DataFrame:
         """The communities that join their best ``partner``: one that is larger and stays where it is."""
-        volumes = traffic.groupBy("community").agg(F.sum("ends"))
         pairs = traffic.where(F.col("community") != F.col("partner"))
         for side, other in (("community", "partner"), ("partner", "community")):
-            pairs = lookup_join(pairs, volumes.toDF(side, f"{side}_volume"), side, spread_by=other, like=traffic)
+            of_side = volumes.select("community", "volume").toDF(side, f"{side}_volume")
+            pairs = lookup_join(pairs, of_side, side, spread_by=other, like=traffic)
         gain = F.col("ends") - F.col("community_volume") * (F.col("partner_volume") / (2 * self.size))
         best = first_per_group(pairs.where(gain > 0), ["community"], [gain.desc(), "partner"])
         upward = F.array("partner_volume", "partner") > F.array("community_volume", "community")
@@ -98,6 +97,12 @@ class _Graph:
         return checkpoint(lookup_join(moves, movers, "partner", spread_by="community", how="left_anti"))
 
 
+def _volumes(traffic: DataFrame) -> DataFrame:
+    """Each community's ``volume``, and the part of it that belongs to edges ``inside`` the community."""
+    inside = F.when(F.col("community") == F.col("partner"), F.col("ends")).otherwise(0)
+    return traffic.groupBy("community").agg(F.sum("ends").alias("volume"), F.sum(inside).alias("inside"))
+
+
 def _jitter(community: Column) -> Column:
     """A tiny fixed amount per community, so that all nodes break ties the same way."""
     return F.xxhash64(community) / 2.0**63 * 1e-7

@@ -65,7 +65,8 @@ def resolve_authors(records: DataFrame) -> DataFrame:
 
 
 def _most_used(column: str) -> Column:
-    return F.min_by(column, F.struct(-F.col("mentions"), column)).alias(column)
+    """The spelling with most mentions; among equals, one that is not all capitals."""
+    return F.min_by(column, F.struct(-F.col("mentions"), F.col(column) == F.upper(column), column)).alias(column)
 
 
 def _misspellings(names: DataFrame, credits: DataFrame) -> DataFrame:

@@ -135,7 +135,7 @@ def write_guarded_ratings(offered: DataFrame, model: Model, draft: Draft) -> Non
         key = f"{parent}_id"
         missing = checkpoint(offered.select(key).distinct().join(model[parent], key, "left_anti"))
         marks = missing.withColumn(f"missing_{parent}", F.lit(True))
-        judged = lookup_join(judged, marks, key, spread_by=RATING_ID, how="left")
+        judged = lookup_join(judged, marks, key, spread_by=RATING_ID, how="left", like=offered)
     faults = {
         "missing_book": F.col("missing_book"),
         "missing_reader": F.col("missing_reader"),

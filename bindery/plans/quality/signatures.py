@@ -50,7 +50,7 @@ def _signature(model: Model, name: str) -> DataFrame:
     for parent, other in zip(parents, reversed(parents)):
         keys = model[parent].select(f"{parent}_id", _BUSINESS_KEYS[parent])
         spread_by = RATING_ID if name == "rating" else f"{other}_id"
-        rows = lookup_join(rows, keys, f"{parent}_id", spread_by)
+        rows = lookup_join(rows, keys, f"{parent}_id", spread_by, like=model[name])
     texts = [F.coalesce(F.col(field).cast("string"), F.lit(NULL_TEXT)) for field in SIGNED_FIELDS[name]]
     checksum = F.bit_xor(F.crc32(F.concat_ws(FIELD_SEPARATOR, *texts).cast("binary")))
     return rows.agg(F.lit(f"{name}_signature").alias("metric"), F.coalesce(checksum, F.lit(0)).alias("metric_value"))

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bindery.sources.files import Folder
 
-_RUNAWAY_ESTIMATE = 10**60
+# No real table has an exabyte.
+_RUNAWAY_ESTIMATE = 10**18
 
 
 def shared_folder(spark: SparkSession) -> str:

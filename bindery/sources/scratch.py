@@ -39,6 +39,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """
     if estimated_bytes(rows) > _RUNAWAY_ESTIMATE:
         return write_table(rows, "checkpoint")
+    return transient_checkpoint(rows)
+
+
+def transient_checkpoint(rows: DataFrame) -> DataFrame:
+    """Always a true checkpoint, which Spark's cleaner can remove after use, as jobs that never end need."""
     context = rows.sparkSession.sparkContext
     if not context.getCheckpointDir():
         context.setCheckpointDir(shared_folder(rows.sparkSession))

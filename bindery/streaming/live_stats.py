@@ -17,7 +17,7 @@ from bindery.plans.resolve.ratings import newest_first
 from bindery.schemas import RATING_ID
 from bindery.session import run_together
 from bindery.sources.keyed_tables import KeyedTable
-from bindery.sources.scratch import checkpoint
+from bindery.sources.scratch import transient_checkpoint
 from bindery.sources.snapshots import Draft
 from bindery.streaming.sinks import update_snapshot
 
@@ -46,11 +46,12 @@ def keep_book_totals(ratings: DataFrame, root: str) -> DataStreamWriter:
 
     def update(batch: DataFrame, draft: Draft) -> None:
         offered = first_per_group(batch, _PAIR, newest_first(RATING_ID))
+        # Structs compare field by field with null lowest, which is the order of precedence among ratings.
         rating = F.struct("review_time", RATING_ID, "score")
         counted = _COUNTED_RATINGS.read(draft, offered).select(*_PAIR, rating.alias("counted"))
         is_new = F.col("counted").isNull()
         winners = offered.select(*_PAIR, "review_time", RATING_ID, "score").join(counted, _PAIR, "left")
-        winners = checkpoint(winners.where(is_new | (rating > F.col("counted"))))
+        winners = transient_checkpoint(winners.where(is_new | (rating > F.col("counted"))))
         increments = winners.select(
             "book_id",
             is_new.cast("bigint").alias("rating_count"),
@@ -70,7 +71,7 @@ def keep_month_totals(ratings: DataFrame, book_genres: DataFrame, root: str) ->
         labelled = lookup_join(batch.dropna(subset=["review_time"]), book_genres, "book_id", spread_by=RATING_ID)
         months = labelled.groupBy("canonical_genre", F.trunc("review_time", "month").alias("review_month"))
         increments = months.agg(*score_totals(), F.count_if(is_positive()).alias("positive_count"))
-        MONTH_TOTALS.add(draft, checkpoint(increments))
+        MONTH_TOTALS.add(draft, transient_checkpoint(increments))
 
     return update_snapshot(ratings, root, update)
 
@@ -91,10 +92,11 @@ def keep_candidate_totals(ratings: DataFrame, seed_book_id: int | None, root: st
         arrived = draft.append("like", positive.withColumn("version", F.lit(draft.version)), merge_repeats)
         active = arrived.groupBy("reader_id").agg(F.bool_or(is_seed).alias("likes_seed"))
         known = _FANS.read(draft, active).withColumn("known", F.lit(True))
-        fans = checkpoint(active.join(known, "reader_id", "left").fillna(False).where("likes_seed OR known"))
+        fans = transient_checkpoint(active.join(known, "reader_id", "left").fillna(False).where("likes_seed OR known"))
 
         history = lookup_join(draft.read("like").where(~is_seed), fans, "reader_id", spread_by="book_id")
         uncounted = ~F.col("known") | (F.col("version") == draft.version)
+        # A reader is new to a book's count only if none of their likes of it has been counted yet.
         increments = history.groupBy(*_PAIR).agg(
             F.bool_and(uncounted).cast("bigint").alias("shared_positive_readers"),
             *(F.sum(F.when(uncounted, F.col(name))).alias(name) for name in ("rating_count", "score_tenths")),
@@ -103,7 +105,7 @@ def keep_candidate_totals(ratings: DataFrame, seed_book_id: int | None, root: st
             draft.spark,
             [
                 lambda: _FANS.upsert(draft, fans.where(~F.col("known"))),
-                lambda: CANDIDATE_TOTALS.add(draft, checkpoint(increments.dropna())),
+                lambda: CANDIDATE_TOTALS.add(draft, transient_checkpoint(increments.dropna())),
             ],
         )
 

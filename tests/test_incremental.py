@@ -10,7 +10,7 @@ from bindery.plans.changes import upserts
 from bindery.plans.resolve.ratings import surviving_ratings
 from bindery.schemas import MODEL_TABLES, RATING_ID, RATINGS
 from bindery.sources.scratch import checkpoint
-from bindery.sources.snapshots import Draft, open_snapshot
+from bindery.sources.snapshots import MAX_PARTS, Draft, open_snapshot
 from bindery.sources.tables import read_model, read_staging, small_table
 from bindery.streaming import intake, live_stats
 from bindery.streaming.sinks import catch_up
@@ -84,6 +84,17 @@ def test_likes_count_whether_they_come_before_or_after_the_seed(deliver):
     assert totals(rating(5, 1, 7, 4), rating(6, 2, 7, 5), rating(7, 3, 7, 3)) == [(2, 2, 3, 140)]
 
 
+def test_likes_still_count_after_their_log_is_compacted(deliver):
+    def job(stream, root):
+        return live_stats.keep_candidate_totals(stream, 1, root)
+
+    for number in range(MAX_PARTS):
+        deliver(job, MODEL_TABLES["rating"], [rating(number, 2, 7, 4)])
+    tables = deliver(job, MODEL_TABLES["rating"], [rating(98, 2, 7, 4), rating(99, 1, 7, 5)])
+    assert len(tables.paths("like")) == 2
+    assert rows(live_stats.CANDIDATE_TOTALS.read(tables)) == [(2, 1, MAX_PARTS + 1, 40 * (MAX_PARTS + 1))]
+
+
 @pytest.mark.parametrize("published_first", [False, True])
 def test_a_crash_around_publishing_neither_loses_nor_repeats_a_batch(deliver, monkeypatch, published_first):
     def versions(*ids):

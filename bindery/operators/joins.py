@@ -15,6 +15,8 @@ from bindery.sources.scratch import estimated_bytes
 ROWS_PER_SHARD_SETTING = "spark.bindery.rowsPerShard"
 _DEFAULT_ROWS_PER_SHARD = 50_000
 _SAMPLED_ROWS_PER_SHARD = 100
+# A low guess, for telling that a whole table is no more than one shard.
+_BYTES_PER_ROW = 20
 _MAX_HOT_KEYS = 10_000
 
 
@@ -70,6 +72,8 @@ class HotKeys:
         """Estimate key sizes from a sample. The list is bounded: any key beyond it holds under 0.01%."""
         spark = rows.sparkSession
         rows_per_shard = int(spark.conf.get(ROWS_PER_SHARD_SETTING, str(_DEFAULT_ROWS_PER_SHARD)))
+        if estimated_bytes(rows) < rows_per_shard * _BYTES_PER_ROW:
+            return cls(keys, None)
         fraction = min(1.0, _SAMPLED_ROWS_PER_SHARD / rows_per_shard)
         hottest = (
             rows.select(*keys)

@@ -24,14 +24,22 @@ def unmatched_title_candidates(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def learned_catalogue_linkage(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
-    """Link ambiguous and unmatched catalogue rows to ISBNs; the model is saved under ``target`` or in scratch space."""
+    """Link ambiguous and unmatched catalogue rows to ISBNs by title, author, publisher and year.
+
+    One row per such catalogue row, with the ``reason_code`` of its quarantine. ``isbn10``, ``match_probability``
+    and ``title_edits`` are null if no book convinces. The model is saved under ``target`` or in scratch space.
+    """
     links, model = link_catalogue(read_staging(spark, sf_dir).feed_rows(), EXPORT_YEAR)
     model.save(f"{target or new_folder(spark, 'linkage')}/linkage_model")
     return links
 
 
 def author_identity_resolution(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Merge the author names of both catalogues despite initials, misspellings and ``Last, First`` order."""
+    """Merge the author names of both catalogues despite initials, misspellings and ``Last, First`` order.
+
+    One row per name (``author_key``) with its ``mentions``, the ``match_rule`` that tied it to another name, and
+    its person: ``person_key``, ``person_name`` and the number of ``person_names``.
+    """
     feeds = read_staging(spark, sf_dir).feed_rows()
     catalogues = (feeds[feed].select("title_raw", "author_raw") for feed in (AMAZON_BOOKS, BX_BOOKS))
     return resolve_authors(union_all(catalogues))

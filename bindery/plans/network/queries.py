@@ -24,5 +24,9 @@ def dense_rating_core(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def book_communities(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Browsing shelves: communities of books that the same readers like."""
+    """Browsing shelves: communities of books that the same readers like.
+
+    One row per liked book: its ``community_id`` (the id of the community's most liked book), the
+    ``community_size`` in books, and its own ``liking_readers``.
+    """
     return reader_graph.shelve_books(read_model(spark, sf_dir)["rating"])

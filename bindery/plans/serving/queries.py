@@ -5,21 +5,32 @@ Queries that store tables put them under ``target``, or in scratch space if it i
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 
+from bindery.functions.scores import POSITIVE_SCORE
 from bindery.plans.normalize.tables import write_model
 from bindery.plans.resolve.queries import resolve_current_runs
 from bindery.plans.serving import summaries
-from bindery.plans.serving.also_liked import also_liked, most_rated_book
+from bindery.plans.serving.also_liked import LIST_LENGTH, MINIMUM_SHARED_READERS, also_liked, most_rated_book
 from bindery.plans.serving.views import register_views
 from bindery.sources.scratch import checkpoint, write_table
 from bindery.sources.tables import read_model
 
 
-def book_cooccurrence(spark: SparkSession, sf_dir: str, seed_isbn10: str | None = None, **thresholds) -> DataFrame:
-    """The also-liked list of a book, by default the most rated one. ``thresholds`` go to ``also_liked``."""
+def book_cooccurrence(
+    spark: SparkSession,
+    sf_dir: str,
+    seed_isbn10: str | None = None,
+    positive_score: Decimal | float = POSITIVE_SCORE,
+    minimum_shared_readers: int = MINIMUM_SHARED_READERS,
+    limit: int = LIST_LENGTH,
+) -> DataFrame:
+    """What the readers who liked a book also liked. The seed is by default the most rated book."""
     model = read_model(spark, sf_dir)
-    return also_liked(model, most_rated_book(model) if seed_isbn10 is None else seed_isbn10, **thresholds)
+    seed = most_rated_book(model) if seed_isbn10 is None else seed_isbn10
+    return also_liked(model, seed, positive_score, minimum_shared_readers, limit)
 
 
 def refresh_and_serve_cooccurrence(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,7 +1,12 @@
-"""The row rules of the three feeds, and the typed rows that pass them."""
+"""The row rules of the three feeds, and the typed rows that pass them.
+
+The larger expressions take hundreds of calls into the JVM to build, so each is built once.
+"""
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +21,7 @@ from bindery.schemas import AMAZON_BOOKS, BX_BOOKS, MAX_USER_ID_LENGTH, Feed
 YEAR_PATTERNS = {AMAZON_BOOKS: "[0-9]{4}", BX_BOOKS: "[0-9]{4}([.]0+)?"}
 
 
+@cache
 def identifier_rules() -> Rules:
     """An identifier that is no valid ISBN-10 breaks exactly one of these."""
     missing, shop_code = is_blank("identifier_raw"), is_shop_code("identifier_raw")
@@ -26,6 +32,7 @@ def identifier_rules() -> Rules:
     }
 
 
+@cache
 def rating_rules() -> Rules:
     """The seven rules for a staged rating."""
     return {
@@ -37,12 +44,14 @@ def rating_rules() -> Rules:
     }
 
 
+@cache
 def bx_book_rules(current_year: int) -> Rules:
     """The rules for a row of the ISBN-keyed catalogue."""
     bad_year = _unreadable("published_year_raw", _published_year(BX_BOOKS, current_year))
     return {**identifier_rules(), reasons.INVALID_PUBLISHED_YEAR: bad_year}
 
 
+@cache
 def amazon_book_rules(current_year: int) -> Rules:
     """The rules for a row of the title-keyed catalogue, once it has its title's ``identifier_count``."""
     return {
@@ -102,10 +111,12 @@ def catalogue_fields(feed: Feed, current_year: int) -> list[Column]:
     ]
 
 
+@cache
 def _published_year(feed: Feed, current_year: int) -> Column:
     return parse_year("published_year_raw", YEAR_PATTERNS[feed], current_year)
 
 
+@cache
 def _bad_votes() -> Column:
     yes, total = parse_votes("helpful_yes_raw"), parse_votes("helpful_total_raw")
     return F.coalesce(yes > total, _unreadable("helpful_yes_raw", yes) | _unreadable("helpful_total_raw", total))

@@ -1,7 +1,7 @@
 """The general operators against brute force, on inputs with hot keys."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations, permutations, product
 
 import pytest
@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from bindery.operators import overlaps
 from bindery.operators.communities import modularity_communities
+from bindery.operators.constraints import Check, ForeignKey, Unique, count_violations
 from bindery.operators.edit_distance import near_matches
 from bindery.operators.graphs import connected_components, dense_core, hop_distances
 from bindery.operators.joins import HotKeys, fits_broadcast, lookup_join
+from bindery.operators.offers import best_offers, offer, veto
 from bindery.operators.overlaps import frequent_sets, overlapping_pairs
 from bindery.operators.ranking import rank_in_groups
 from bindery.operators.surrogate_ids import assign_ids, attach_ids
@@ -173,3 +175,38 @@ def test_planted_communities_are_found(spark):
     for book, community in rows(found.where("book < 60"), "book", "community"):
         shelves[community].append(book)
     assert sorted(shelves.values()) == [list(range(start, start + 15)) for start in range(0, 60, 15)]
+
+
+def test_offers_add_up_for_hot_and_ordinary_owners_and_a_veto_wins(spark, as_if_large):
+    dice = random.Random(6)
+    made = [(dice.choice([0, dice.randrange(40)]), dice.randrange(30), dice.randrange(1, 9)) for _ in range(600)]
+    vetoed = {(0, 3), (5, 4), (99, 1)}
+    totals = defaultdict(Counter)
+    for owner, item, amount in made:
+        if (owner, item) not in vetoed:
+            totals[owner][item] += amount
+    expected = [
+        (owner, place, *entry)
+        for owner, items in sorted(totals.items())
+        for place, entry in enumerate(sorted(items.items(), key=lambda entry: (-entry[1], entry[0]))[:3], start=1)
+    ]
+
+    table = small_table(spark, [*made, *vetoed], "owner bigint, item bigint, amount bigint")
+    entry = F.when(F.col("amount").isNull(), veto("item")).otherwise(offer("item", "amount"))
+    owners = HotKeys.find(table, "owner")
+    best = best_offers(table.select("owner", F.array(entry).alias("offers")), owners, 3)
+    assert owners and rows(best, "owner", "place", "candidate", "weight") == expected
+
+
+def test_constraints_let_nulls_pass_and_count_keys_or_rows(spark):
+    children = [(1, "a"), (1, "a"), (1, "a"), (7, None), (7, None), (None, "b"), (None, "b")]
+    tables = {"child": small_table(spark, children, "id bigint, name string"), "parent": spark.range(3)}
+    constraints = [
+        Unique("pair", "child", ["id", "name"]),
+        Unique("name", "child", ["name"]),
+        ForeignKey("parent", "child", "id", "parent"),
+        Check("small", "child", "id < 5"),
+        Check("never broken", "parent", "id >= 0"),
+    ]
+    counts = dict(rows(count_violations(tables.get, constraints), "constraint_name", "violation_count"))
+    assert counts == {"pair": 1, "name": 2, "parent": 2, "small": 2, "never broken": 0}

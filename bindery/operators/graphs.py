@@ -83,27 +83,21 @@ def hop_distances(edges: DataFrame, node: str, via: str, start: int | None) -> D
 def dense_core(edges: DataFrame, min_degree: int) -> DataFrame:
     """The largest subgraph in which every node has ``min_degree`` partners: ``side``, ``node``, ``degree``.
 
-    Nodes below the degree are peeled off until none is left. A pass only lowers the degrees of their
-    partners; the edges are scanned, but not counted or written again. The edges must be distinct, and the
-    names of their two columns become the values of ``side``.
+    Nodes below the degree are peeled off until none is left. The edges must be distinct; the names of
+    their two columns become the values of ``side``.
     """
-    edges = checkpoint(edges)
     left, right = edges.columns
-
-    def ends(rows: DataFrame, side: str, name: str) -> DataFrame:
-        return rows.groupBy(F.lit(side).alias("side"), F.col(side).alias("node")).agg(F.count("*").alias(name))
-
-    def losses(weak: DataFrame, side: str, other: str) -> DataFrame:
-        peeled = weak.where(F.col("side") == side).select(F.col("node").alias(side))
-        return ends(lookup_join(edges, peeled, side, spread_by=other, how="left_semi"), other, "lost")
-
-    is_weak = F.col("degree") < min_degree
-    degrees = checkpoint(ends(edges, left, "degree").union(ends(edges, right, "degree")))
-    while not (weak := degrees.where(is_weak)).isEmpty():
-        lost = losses(weak, left, right).union(losses(weak, right, left))
-        remaining = degrees.where(~is_weak).join(lost, ["side", "node"], "left")
-        degrees = checkpoint(remaining.selectExpr("side", "node", "degree - coalesce(lost, 0) AS degree"))
-    return degrees
+    ends = F.inline(F.array([F.struct(F.lit(side).alias("side"), F.col(side).alias("node")) for side in edges.columns]))
+    while True:
+        edges = checkpoint(edges)
+        degrees = checkpoint(edges.select(ends).groupBy("side", "node").agg(F.count("*").alias("degree")))
+        weak = degrees.where(F.col("degree") < min_degree)
+        if weak.isEmpty():
+            return degrees
+        stored = edges
+        for side, other in ((left, right), (right, left)):
+            peeled = weak.where(F.col("side") == side).select(F.col("node").alias(side))
+            edges = lookup_join(edges, peeled, side, spread_by=other, how="left_anti", like=stored)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -27,6 +27,10 @@ class Folder:
         self._fs.deleteOnExit(self._path(location))
         return location
 
+    def remove(self) -> None:
+        """Delete the folder and all it holds. This is only for folders that the running job made itself."""
+        self._fs.delete(self._path(self.location), True)
+
     def json_files(self) -> list[str]:
         """The sorted names of the JSON files in the folder; none if it does not exist."""
         if not self.exists():

@@ -8,10 +8,55 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bindery.session import session_settings
 from bindery.sources.files import Folder
 
 # No real table has an exabyte.
 _RUNAWAY_ESTIMATE = 10**18
+# Once rows are stored, nothing reads the shuffles that led to them again.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+
+class Scratch:
+    """The intermediate tables of one job, which are removed when its ``with`` block ends.
+
+    The shuffle files behind a table are released as soon as it is written, so a job of many steps needs
+    the disk space of its largest step only.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._tables: list[tuple[DataFrame, str]] = []
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *error) -> None:
+        self.release(*(table for table, _ in self._tables))
+
+    def table(self, rows: DataFrame, name: str) -> DataFrame:
+        """Store rows until the block ends."""
+        path = new_folder(self._spark, name)
+        table = self._write(rows, path)
+        self._tables.append((table, path))
+        return table
+
+    def result(self, rows: DataFrame, name: str) -> DataFrame:
+        """Store rows that outlive the block, until the application ends."""
+        return self._write(rows, new_folder(self._spark, name))
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables early, as loops should. Any that ``table`` did not make are left alone."""
+        unwanted = {id(table) for table in tables}
+        for table, path in self._tables:
+            if id(table) in unwanted:
+                Folder(self._spark, path).remove()
+        self._tables = [(table, path) for table, path in self._tables if id(table) not in unwanted]
+
+    def _write(self, rows: DataFrame, path: str) -> DataFrame:
+        with session_settings(self._spark, _RELEASE_SHUFFLES):
+            rows.write.parquet(path)
+        return self._spark.read.schema(rows.schema).parquet(path)
 
 
 def shared_folder(spark: SparkSession) -> str:

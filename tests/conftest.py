@@ -3,9 +3,9 @@ from pathlib import Path
 
 import pytest
 
-from bindery.session import build_session
+from bindery.session import build_session, session_settings
 from tests.messy_export import messy_tables
-from tests.support import AS_IF_LARGE, session_settings, write_export
+from tests.support import AS_IF_LARGE, write_export
 
 
 @pytest.fixture(scope="session")

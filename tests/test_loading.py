@@ -8,9 +8,10 @@ from pyspark.errors import AnalysisException
 
 from bindery.plans.ingest.loader import Delivery, StagingArea
 from bindery.schemas import AMAZON_BOOKS, BX_BOOKS, FEED_RECORD
+from bindery.session import session_settings
 from bindery.sources.csv_feeds import CsvDialect, detect_dialect, read_delivery, unpack_delivery
 from bindery.sources.tables import small_table
-from tests.support import rows, session_settings
+from tests.support import rows
 
 HEADER = "title,description,author,publisher,genre,published_year"
 

@@ -18,9 +18,10 @@ from bindery.operators.offers import best_offers, offer, veto
 from bindery.operators.overlaps import frequent_sets, overlapping_pairs
 from bindery.operators.ranking import rank_in_groups
 from bindery.operators.surrogate_ids import assign_ids, attach_ids
+from bindery.session import session_settings
 from bindery.sources.scratch import checkpoint
 from bindery.sources.tables import small_table
-from tests.support import physical_plan, rows, session_settings
+from tests.support import physical_plan, rows
 
 
 @pytest.fixture

@@ -8,8 +8,9 @@ from bindery.plans.normalize.tables import rating_table, reader_table
 from bindery.plans.resolve.queries import latest_ratings, resolve_current_runs, resolved_books
 from bindery.plans.serving import queries as serving
 from bindery.plans.validate.queries import typed_ratings
+from bindery.session import session_settings
 from bindery.sources.scratch import write_table
-from tests.support import physical_plan, session_settings
+from tests.support import physical_plan
 
 
 @pytest.mark.parametrize("query", [typed_ratings, resolved_books, serving.book_cooccurrence, serving.reader_profiles])

@@ -30,9 +30,10 @@ from bindery.plans.serving import queries as serving
 from bindery.plans.serving import sql as serving_sql
 from bindery.plans.validate import queries as validate
 from bindery.plans.validate import sql as validate_sql
+from bindery.session import session_settings
 from bindery.streaming import queries as streaming
 from bindery.streaming import sql as streaming_sql
-from tests.support import AS_IF_LARGE, assert_same_rows, records, run_sql, session_settings
+from tests.support import AS_IF_LARGE, assert_same_rows, records, run_sql
 
 AREAS = [
     (ingest, ingest_sql),

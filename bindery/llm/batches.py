@@ -7,10 +7,17 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 CHUNK_BYTES = 2 << 20
 
 
+def with_fields(rows: DataFrame, passed_on: str, ddl: str) -> StructType:
+    """The schema of a task's result: one column of its input, followed by new ones."""
+    return StructType([rows.schema[passed_on], *StructType.fromDDL(ddl)])
+
+
 def in_chunks(
     batches: Iterable[pa.RecordBatch], column: str = "text", size: int = CHUNK_BYTES
 ) -> Iterator[pa.RecordBatch]:

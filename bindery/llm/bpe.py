@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bindery.llm.batches import binary_array, flat_bytes, in_chunks, list_array, offsets_of, owners_of
-from bindery.llm.documents import whole_text
+from bindery.llm.documents import valid_text
 from bindery.llm.vocabulary import NO_MERGE, Vocabulary, tokenizer_file
 from bindery.llm.word_splitting import word_starts
 
@@ -47,7 +47,7 @@ def encode(docs: DataFrame, tokenizer: str | None = None, decoded: bool = False)
                 columns["decoded"] = codec.decode(columns["ids"])
             yield pa.record_batch(columns)
 
-    texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(whole_text()).alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long"), valid_text())
     return texts.mapInArrow(run, "doc_id long, ids array<int>" + (", decoded string" if decoded else ""))
 
 

@@ -23,6 +23,11 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
+def valid_text() -> Column:
+    """The text with anything that is not UTF-8 replaced, under the name ``text``."""
+    return F.make_valid_utf8(whole_text()).alias("text")
+
+
 def text_bytes() -> Column:
     """The text in UTF-8, under the name ``text``."""
     return whole_text().cast("binary").alias("text")

@@ -9,9 +9,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bindery.llm import bpe
-from bindery.llm.documents import read_table, whole_text
+from bindery.llm.decontamination import find_contamination
+from bindery.llm.documents import read_table, whole_text, words_of
+from bindery.llm.lm_scoring import in_fold, score_documents
+from bindery.llm.quality import judge_quality
 from bindery.llm.sharding import write_shards
 from bindery.llm.simhash import near_duplicate_classes
+from bindery.llm.suffix_arrays import remove_repeated_bytes
+from bindery.llm.suffix_trees import remove_repeated_words
 from bindery.llm.token_counts import count_tokens
 
 CONTEXT_TOKENS = 1024
@@ -40,6 +45,47 @@ def round_trip_digests() -> list[Column]:
     ]
 
 
+def suffix_array_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much each document loses to repeats of 400 bytes or more, and a digest of the rest."""
+    return remove_repeated_bytes(read_table(spark, sf_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        _removed(),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words of each document lie in 13-word windows of ``benchmark.parquet``, and of which items."""
+    found = find_contamination(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
+    return found.select(
+        *("doc_id", "n_words", "n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        _list_digest(F.col("items")).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's scores under context mixing and under unigrams, both learnt from six sevenths of the corpus."""
+    return score_documents(read_table(spark, sf_dir, "documents"), held_out=in_fold(2, 7))
+
+
+def substring_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much each document loses to repeats of 35 words or more, and a digest of the remaining words."""
+    digest = F.sha2(F.concat_ws(" ", words_of(F.col("kept"))), 256).alias("kept_sha256")
+    return remove_repeated_words(read_table(spark, sf_dir, "documents")).select("doc_id", "n_words", _removed(), digest)
+
+
+def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's text statistics, and whether the fixed rules and its robust distance let it stay."""
+    return judge_quality(read_table(spark, sf_dir, "documents")).select(
+        *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
+        *("base_failed", "kept", "distance"),
+    )
+
+
 def simhash_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's fingerprint in hex, and the lowest id in its class of near duplicates."""
     classes = near_duplicate_classes(read_table(spark, sf_dir, "documents"))
@@ -59,5 +105,10 @@ def shuffled_shards(spark: SparkSession, sf_dir: str, target: str | None = None)
     )
 
 
+def _removed() -> Column:
+    total = F.aggregate("spans", F.lit(0), lambda so_far, span: so_far + span["end"] - span["start"])
+    return total.cast("long").alias("n_removed")
+
+
 def _list_digest(values: Column) -> Column:
     return F.sha2(F.concat_ws(",", values.cast("array<string>")), 256)

@@ -19,9 +19,8 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
 
-from bindery.llm.batches import in_chunks, whole_groups
+from bindery.llm.batches import in_chunks, whole_groups, with_fields
 from bindery.llm.documents import keyed_rows, row_key, text_bytes
 from bindery.operators.graphs import connected_components
 from bindery.operators.joins import lookup_join
@@ -145,7 +144,7 @@ def _classes(docs: DataFrame, shingle_words: int, max_distance: int, tile_size:
             yield pa.record_batch({"key": chunk["key"], "fingerprint": pa.array(values, pa.int64())})
 
     texts = docs.select(row_key(), text_bytes())
-    schema = StructType([texts.schema["key"]]).add("fingerprint", LongType())
+    schema = with_fields(texts, "key", "fingerprint long")
     with Scratch(docs.sparkSession) as scratch:
         rows = scratch.table(texts.mapInArrow(fingerprint_all, schema), "fingerprints")
         distinct = scratch.table(rows.select("fingerprint").distinct(), "distinct-fingerprints")

@@ -7,7 +7,6 @@ last return the columns that they were given, whatever these are named, and no r
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from bindery.llm.bpe import encode
 from bindery.llm.decontamination import drop_contaminated

@@ -15,15 +15,6 @@ class Feed:
     run_column: str
     raw_columns: tuple[str, ...]
 
-    @property
-    def header(self) -> list[str]:
-        """The names that the files give the raw columns. Fields bind by position; other names only cause a warning."""
-        return ["isbn" if name == "identifier_raw" else name.removesuffix("_raw") for name in self.raw_columns]
-
-    @property
-    def csv_schema(self) -> str:
-        return ", ".join(f"{name} string" for name in self.header)
-
     @property
     def raw_schema(self) -> str:
         return ", ".join(f"{name} string" for name in self.raw_columns)
@@ -92,6 +83,18 @@ TRANSFORMATION_RUN = (
     "books_loaded bigint, ratings_loaded bigint, error_message string"
 )
 
+# A copy of a site's records, in which the three staging tables are one.
+OPERATIONS_TABLES = {
+    "ingestion_run": f"{INGESTION_RUN}, rows_loaded bigint, rows_rejected bigint",
+    "transformation_run": TRANSFORMATION_RUN,
+    "staged_record": "staging_id bigint, source_table string, ingestion_run_id bigint, "
+    + ", ".join(dict.fromkeys(f"{name} string" for feed in FEEDS for name in feed.raw_columns)),
+    "rejected_record": (
+        "rejected_record_id bigint, ingestion_run_id bigint, source_table string, source_record_id bigint, "
+        "reason_code string, disposition string, reason_detail string, created_at timestamp_ntz"
+    ),
+}
+
 MODEL_TABLES = {
     "publisher": "publisher_id bigint, publisher_name string, publisher_key string",
     "author": "author_id bigint, author_name string, author_key string",
@@ -119,6 +122,7 @@ MAX_GENRE_LENGTH = 255
 MAX_CANONICAL_GENRE_LENGTH = 100
 MAX_USER_ID_LENGTH = 50
 MAX_LANGUAGE_LENGTH = 10
+MAX_CODE_LENGTH = 64
 MAX_ERROR_LENGTH = 1000
 MAX_VOTES = 4_294_967_295
 MIN_SCORE, MAX_SCORE = 1, 5

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from bindery.schemas import FEED_RECORD, FEEDS, INGESTION_RUN, MODEL_TABLES, Feed
+from bindery.schemas import FEED_RECORD, FEEDS, INGESTION_RUN, MODEL_TABLES, OPERATIONS_TABLES, Feed
 
 # The year that queries over an exported folder take as the current one, so that their results repeat.
 EXPORT_YEAR = 2025
@@ -85,6 +85,11 @@ def read_model(spark: SparkSession, folder: str) -> Model:
     return Model(cache(lambda name: _read(spark, folder, f"core_{name}", MODEL_TABLES[name])))
 
 
+def read_operations(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Open ``ops_<name>.parquet``, part of a copy of a site's audits, staging and issue log."""
+    return _read(spark, folder, f"ops_{name}", OPERATIONS_TABLES[name])
+
+
 def read_feed_records(spark: SparkSession, folder: str) -> DataFrame:
     """Open ``feed_record.parquet``, a delivery packed as one row per CSV record."""
     return _read(spark, folder, "feed_record", FEED_RECORD)

@@ -7,6 +7,13 @@ from bindery.session import build_session, session_settings
 from tests.messy_export import messy_tables
 from tests.support import AS_IF_LARGE, write_export
 
+# The tests read only the totals of finished stages from the event log.
+BULKY_EVENTS = [
+    *(f"SparkListener{name}" for name in ("JobStart", "StageSubmitted", "TaskStart", "TaskEnd")),
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLExecutionStart",
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLAdaptiveExecutionUpdate",
+]
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -14,6 +21,11 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.eventLog.enabled": "true",
+        "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
+        "spark.eventLog.compress": "false",
+        "spark.eventLog.rolling.enabled": "false",
+        "spark.eventLog.excludedPatterns": ",".join(BULKY_EVENTS),
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

@@ -7,6 +7,7 @@ book and user pair, one reader likes every book, and one title is on many catalo
 from __future__ import annotations
 
 import random
+from collections.abc import Sequence
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -40,7 +41,7 @@ RUNS = [
 
 def messy_tables(seed: int = 7) -> dict[str, list[dict]]:
     dice = random.Random(seed)
-    return {**_staging(dice), "feed_record": _delivery(dice), **_model(dice)}
+    return {**_staging(dice), "feed_record": _delivery(dice), **_model(dice), **_operations(dice)}
 
 
 def _title(dice: random.Random, book: int) -> str | None:
@@ -172,3 +173,45 @@ def _model(dice: random.Random) -> dict[str, list[dict]]:
         "core_book_author": [{"book_id": some_book(), "author_id": dice.randrange(2, 23)} for _ in range(150)],
         "core_book_genre": [{"book_id": some_book(), "genre_id": dice.randrange(11)} for _ in range(150)],
     }
+
+
+def _operations(dice: random.Random) -> dict[str, list[dict]]:
+    def table(rows: int, **choices: Sequence) -> list[dict]:
+        return [{name: dice.choice(values) for name, values in choices.items()} for _ in range(rows)]
+
+    runs, counts, times = [*range(40), *[7] * 20, None], [-1, 0, 0, 1, 2, None], [datetime(2025, 1, 1), None]
+    tables, texts = [feed.staging_table for feed in FEEDS], [None, "é" * 1000, "x" * 1001]
+    return {
+        "ops_ingestion_run": table(
+            60,
+            ingestion_run_id=range(36),
+            source_name=[*(feed.source_name for feed in FEEDS), "other", None],
+            status=["loaded"] * 6 + ["failed", "loading", "LOADED", None],
+            rows_loaded=counts,
+            rows_rejected=counts,
+        ),
+        "ops_staged_record": table(
+            200, staging_id=range(6), source_table=tables, ingestion_run_id=runs, title_raw=texts
+        ),
+        "ops_rejected_record": table(
+            200,
+            rejected_record_id=range(500),
+            ingestion_run_id=runs,
+            source_table=[*tables, tables[0].upper(), "t" * 65, None],
+            source_record_id=[*range(7), None],
+            reason_code=["late", "LÁTE", "r" * 64, "r" * 65, None],
+            disposition=["reject_record", "null_field", "Null_Field", None],
+            reason_detail=texts,
+            created_at=times,
+        ),
+        "ops_transformation_run": table(
+            20,
+            transformation_run_id=range(25),
+            **{feed.run_column: runs for feed in FEEDS},
+            started_at=times,
+            status=["succeeded"] * 3 + ["failed", "running", "done", None],
+            error_message=texts,
+            books_loaded=counts,
+            ratings_loaded=counts,
+        ),
+    }

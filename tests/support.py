@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+import json
+import os
+from collections import Counter
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from bindery.operators.joins import ROWS_PER_SHARD_SETTING
-from bindery.schemas import FEED_RECORD, FEEDS, INGESTION_RUN, MODEL_TABLES
+from bindery.schemas import FEED_RECORD, FEEDS, INGESTION_RUN, MODEL_TABLES, OPERATIONS_TABLES
 
 # Settings under which small data takes the paths meant for large data: no broadcasts, and keys turn hot early.
 AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", ROWS_PER_SHARD_SETTING: "20"}
@@ -23,6 +27,7 @@ EXPORT_SCHEMAS = {
     "feed_record": FEED_RECORD,
     **{feed.staging_table: feed.staging_schema for feed in FEEDS},
     **{f"core_{name}": schema for name, schema in MODEL_TABLES.items() if name != "publisher"},
+    **{f"ops_{name}": schema for name, schema in OPERATIONS_TABLES.items()},
 }
 
 
@@ -79,3 +84,23 @@ def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
 
 def physical_plan(table: DataFrame) -> str:
     return table._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def row_traffic(spark: SparkSession) -> Iterator[Counter]:
+    """Count, by the event log, the rows that a ``with`` block has ``read``, ``shuffled`` and ``written``."""
+    metrics = {
+        "input.recordsRead": "read", "shuffle.write.recordsWritten": "shuffled", "output.recordsWritten": "written"
+    }
+    (path,), traffic = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*"), Counter()
+    events = spark.sparkContext._jsc.sc().listenerBus()
+    events.waitUntilEmpty()
+    with path.open("rb") as log:
+        log.seek(0, os.SEEK_END)
+        yield traffic
+        events.waitUntilEmpty()
+        for line in log:
+            if line.startswith(b'{"Event":"SparkListenerStageCompleted"'):
+                for total in json.loads(line)["Stage Info"]["Accumulables"]:
+                    if kind := metrics.get(total.get("Name", "").removeprefix("internal.metrics.")):
+                        traffic[kind] += total["Value"]

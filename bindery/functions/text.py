@@ -9,20 +9,24 @@ from functools import cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Combining marks that are accents: the general diacritics, Hebrew points, Arabic vowel marks and kana
-# voicing marks. The vowel signs of Indic scripts and Thai are letters, so they are not listed.
-_ACCENTS = (
-    "[\u0300-\u036f\u0591-\u05bd\u05bf\u05c1\u05c2\u05c4\u05c5\u05c7\u064b-\u065f\u0670"
-    "\u1ab0-\u1aff\u1dc0-\u1dff\u3099\u309a\ufe20-\ufe2f]"
-)
+# Combining classes of the marks that are letters rather than accents: viramas and the vowel signs of Telugu,
+# Thai, Lao and Tibetan. Other vowel signs have class zero.
+_LETTER_MARK_CLASSES = (0, 9, 84, 91, 103, 118, 129, 130, 132)
+# Words in the names of the marks of class zero that are accents all the same.
+_ACCENT_NAMES = ("CANDRABINDU", "ANUSVARA", "VISARGA", "VARIATION SELECTOR", "COMBINING")
 # Letters that Unicode collation treats as variants of others, although they have no decomposition.
-_VARIANT_LETTERS = {"ð": "d", "ø": "o", "đ": "d", "ħ": "h", "ł": "l", "ς": "σ", "ґ": "г"}
-_LIGATURES = {"ß": "ss", "æ": "ae", "œ": "oe"}
+_VARIANT_LETTERS = {"ð": "d", "ø": "o", "đ": "d", "ħ": "h", "ł": "l", "ґ": "г", "æ": "ae", "œ": "oe"}
+_VARIANT_NAMES = re.compile("((?:HEBREW|HIRAGANA|KATAKANA) LETTER) (?:FINAL|SMALL) (.+)")
 # Letters that do decompose, but that Unicode collation counts as letters of their own: short i, Arabic hamzas.
 _OWN_LETTERS = "й\u0622\u0623\u0624\u0625\u0626"
-# The alphabets, punctuation and kana, then the full-width and half-width forms.
-_FOLDED_BLOCKS = (range(0x80, 0x2190), range(0x3000, 0x3100), range(0xFF00, 0xFFA0))
 _KATAKANA_TO_HIRAGANA = {point: point - 0x60 for point in range(0x30A1, 0x30F7)}
+# Hangul syllables run through 19 initials, 21 vowels and 28 finals, of which the first is none (Unicode, 3.12).
+_HANGUL = range(0xAC00, 0xAC00 + 19 * 21 * 28)
+_FIRST_INITIAL, _FIRST_VOWEL, _FIRST_FINAL = 0x1100, 0x1161, 0x11A7
+# All of Unicode but ASCII, the unified Han characters, the Hangul syllables and the private and unused planes.
+_FOLDED_BLOCKS = ((0x80, 0x3400), (0xA000, 0xAC00), (0xF900, 0x20000), (0x2F800, 0x2FA20), (0xE0000, 0xE01F0))
+_PAGES = 509
+_ENTRY_MARK, _PAGE_MARK = "\uffff", "\ufffe"
 
 
 def is_blank(text: Column | str) -> Column:
@@ -53,12 +57,8 @@ def match_key(text: Column | str) -> Column:
     aggregated, salted, stored and used in streaming state, and groups about three times as fast.
     """
     lowered = F.lower(text)
-    folded = F.replace(lowered, F.lit("и\N{COMBINING BREVE}"), F.lit("й"))
-    folded = F.translate(F.regexp_replace(folded, _ACCENTS, ""), *_base_letter_table())
-    for ligature, letters in _LIGATURES.items():
-        folded = F.replace(folded, F.lit(ligature), F.lit(letters))
-    is_ascii = F.octet_length(text) == F.length(text)
-    return F.when(is_ascii, lowered).otherwise(folded)
+    folded = F.array_join(F.call_function("transform", _pieces(lowered), _base_form()), "")
+    return F.when(F.octet_length(text) == F.length(text), lowered).otherwise(folded)
 
 
 def dictionary_order(text: Column | str) -> Column:
@@ -72,16 +72,54 @@ def joined_or_null(separator: str, *parts: Column) -> Column:
     return F.when(joined != "", joined)
 
 
+def _pieces(text: Column) -> Column:
+    """Runs of ASCII and single other characters, with the letters of their own composed."""
+    for letter in _OWN_LETTERS:
+        text = F.replace(text, F.lit(unicodedata.normalize("NFD", letter)), F.lit(letter))
+    return F.regexp_extract_all(text, F.lit(r"(?s)\p{ASCII}+|."), 0)
+
+
 @cache
-def _base_letter_table() -> tuple[str, str]:
-    """The arguments of ``translate`` that take each lower-case character to its one base character."""
-    variants = {**str.maketrans(_VARIANT_LETTERS), **_KATAKANA_TO_HIRAGANA}
-    table = {}
-    for character in (chr(point) for block in _FOLDED_BLOCKS for point in block):
-        decomposed = unicodedata.normalize("NFKD", character)
-        base = re.sub(_ACCENTS, "", decomposed).lower().translate(variants)
-        is_lone_accent = base == " " and len(decomposed) > 1
-        stays = character in _OWN_LETTERS or is_lone_accent or character != character.lower()
-        if len(base) == 1 and base != character and not stays:
-            table[character] = base
-    return "".join(table), "".join(table.values())
+def _base_form() -> Column:
+    """A lambda from a piece to its base form: by arithmetic for Hangul, and otherwise from a page of a hash table."""
+    pages = [""] * _PAGES
+    for character in (chr(point) for block in _FOLDED_BLOCKS for point in range(*block)):
+        if character == character.lower() and (base := _base_letters(character)) != character:
+            pages[ord(character) % _PAGES] += _ENTRY_MARK + character + base
+    table = _PAGE_MARK.join(pages).replace("\\", "\\\\").replace("'", "\\'")
+    page = f"split('{table}', '{_PAGE_MARK}')[ascii(piece) % {_PAGES}]"
+    # The last entry for a piece counts, and the first is one that maps it to itself.
+    entry = f"substring_index(concat('{_ENTRY_MARK}', piece, piece, {page}), concat('{_ENTRY_MARK}', piece), -1)"
+
+    syllable = f"(ascii(piece) - {_HANGUL.start})"
+    jamo = (
+        f"hex({_FIRST_INITIAL} + {syllable} div (21 * 28))",
+        f"hex({_FIRST_VOWEL} + {syllable} div 28 % 21)",
+        f"if({syllable} % 28 = 0, '', hex({_FIRST_FINAL} + {syllable} % 28))",
+    )
+    return F.expr(
+        f"piece -> if({syllable} >= 0 AND {syllable} < {len(_HANGUL)}, "
+        f"decode(unhex(concat({', '.join(jamo)})), 'UTF-16BE'), substring_index({entry}, '{_ENTRY_MARK}', 1))"
+    )
+
+
+def _base_letters(character: str) -> str:
+    """What is left of a character without its case, accents and compatibility forms."""
+    category = unicodedata.category(character)
+    if category == "Nd":
+        return str(unicodedata.digit(character))
+    if character in _OWN_LETTERS:
+        return character
+    # A free-standing accent is a sign like any other, although it is compatible with an accented space.
+    for form in ("NFD",) if category == "Sk" else ("NFKC", "NFD"):
+        if (simpler := unicodedata.normalize(form, character)) != character:
+            return "".join(map(_base_letters, simpler))
+    if unicodedata.combining(character) not in _LETTER_MARK_CLASSES or category == "Cf":
+        return ""
+    if category.startswith("M") and any(word in unicodedata.name(character) for word in _ACCENT_NAMES):
+        return ""
+    if (simpler := character.casefold().lower()) != character:
+        return "".join(map(_base_letters, simpler))
+    if category == "Lo" and (variant := _VARIANT_NAMES.match(unicodedata.name(character, ""))):
+        return _base_letters(unicodedata.lookup(" ".join(variant.groups())))
+    return _VARIANT_LETTERS.get(character) or character.translate(_KATAKANA_TO_HIRAGANA)

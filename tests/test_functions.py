@@ -115,6 +115,7 @@ def test_trimming_takes_only_spaces_but_squashing_takes_all_white_space(evaluate
 def test_match_keys_group_as_the_unicode_collation_does(spark):
     words = "Émile emile Straße strasse Søren soren Łódź lodz Œuvre oeuvre Æsir aesir İzmir izmir Nguyễn nguyen"
     words += " Οδός οδοσ Ёлка елка мой мои Ｗide wide カタ かた がた कमल कमाल 李四 a-b ab a.b Þór thor"
+    words += " 한국 소설 하국 क़ क கொடு கெடு কোন কেন ﬁre fire ĳs ijs … ... ٣ 3 آب اب ﺁب שלום שלומ きゃ きや ½ co\xadop coop"
     texts = [*words.split(), "a b", "a\xa0b", "a  b", "a\tb"]
     spellings = {
         unicodedata.normalize(form, cased)

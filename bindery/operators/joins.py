@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
-from bindery.sources.scratch import estimated_bytes
+from bindery.sources.scratch import estimated_bytes, is_plain_scan
 
 ROWS_PER_SHARD_SETTING = "spark.bindery.rowsPerShard"
 _DEFAULT_ROWS_PER_SHARD = 50_000
@@ -18,19 +18,29 @@ _SAMPLED_ROWS_PER_SHARD = 100
 # A low guess, for telling that a whole table is no more than one shard.
 _BYTES_PER_ROW = 20
 _MAX_HOT_KEYS = 10_000
+# A scan whose share of its files is so many times the broadcast limit is not worth measuring.
+_PLAINLY_HUGE = 10
+
+
+def is_plainly_small(table: DataFrame) -> bool:
+    """Whether the sizes of its files alone show that a table may be broadcast."""
+    return estimated_bytes(table) <= _broadcast_limit(table.sparkSession)
 
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Check a table's size against ``spark.sql.autoBroadcastJoinThreshold``.
 
-    File sizes settle it for small inputs. They say little about a filtered or joined table, so that is
-    computed and measured; it should be cheap to compute.
+    File sizes settle it for small inputs and for plain scans of huge ones. They say little about a filtered
+    or joined table, so that is computed and measured; it should be cheap to compute.
     """
     limit = _broadcast_limit(table.sparkSession)
     if limit <= 0:
         return False
-    if estimated_bytes(table) <= limit:
+    estimate = estimated_bytes(table)
+    if estimate <= limit:
         return True
+    if estimate > _PLAINLY_HUGE * limit and is_plain_scan(table):
+        return False
     row_bytes = F.lit(8 * len(table.columns))
     for field in table.schema:
         if isinstance(field.dataType, (StringType, ArrayType, MapType, StructType)):

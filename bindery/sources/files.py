@@ -1,9 +1,11 @@
-"""Small control files on any file system that Spark can reach."""
+"""Small reads and writes on any file system that Spark can reach."""
 
 from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -27,6 +29,10 @@ class Folder:
         self._fs.deleteOnExit(self._path(location))
         return location
 
+    def size(self) -> int:
+        """The bytes of all files in the folder."""
+        return self._fs.getContentSummary(self._path(self.location)).getLength()
+
     def remove(self) -> None:
         """Delete the folder and all it holds. This is only for folders that the running job made itself."""
         self._fs.delete(self._path(self.location), True)
@@ -56,3 +62,21 @@ class Folder:
         target = self._path(self.location, name)
         if self._fs.exists(target) or not self._fs.rename(pending, target):
             raise FileExistsError(f"{self.location}/{name} was written by another job")
+
+
+def first_bytes(spark: SparkSession, files: Sequence[str], count: int) -> list[bytes]:
+    """The first ``count`` bytes of each file, unpacked if its name says that it is compressed."""
+    hadoop, settings = spark._jvm.org.apache.hadoop, spark._jsparkSession.sessionState().newHadoopConf()
+    as_path, codecs = hadoop.fs.Path, hadoop.io.compress.CompressionCodecFactory(settings)
+
+    def read(file: str) -> bytes:
+        path = as_path(file)
+        stream, codec = path.getFileSystem(settings).open(path), codecs.getCodec(path)
+        try:
+            stream = codec.createInputStream(stream) if codec else stream
+            return bytes(stream.readNBytes(count))
+        finally:
+            stream.close()
+
+    with ThreadPoolExecutor() as pool:
+        return list(pool.map(read, files))

@@ -9,41 +9,57 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bindery.functions.scores import sums
+from bindery.operators.joins import broadcast_if_small, is_plainly_small
 from bindery.operators.ranking import first_per_group
 from bindery.sources.snapshots import MAX_PARTS, Draft, Snapshot
-from bindery.sources.tables import small_table
+
+# Up to so many keys are handed to the Parquet reader, which then opens only the pages that can hold them.
+MAX_SOUGHT_KEYS = 1000
+_SMALL_PAGES = {"parquet.page.row.count.limit": "1000"}
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one row per key.
 
-    A change appends only the changed rows, and readers take the newest row of each key. Once the table
-    has ``max_parts`` parts, the next change folds them into one.
+    A change appends only the changed rows, and readers take the newest row of each key. Rows lie in the order
+    of a hash of ``sought_by`` (by default all ``keys``), so looking a few of them up reads a few pages.
     """
 
     name: str
     schema: str
     keys: tuple[str, ...]
+    sought_by: tuple[str, ...] = ()
     max_parts: int = MAX_PARTS
 
     def read(self, snapshot: Snapshot, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows: all, or those that agree with a row of ``matching`` on its key columns."""
-        history = self._history(snapshot)
+        """The current rows: all, or those that agree on its key columns with a row of ``matching``, a stored table."""
+        history = snapshot.read(self.name, f"{self.schema}, _version bigint, _deleted boolean")
         if matching is not None:
-            history = history.join(matching, [key for key in self.keys if key in matching.columns], "left_semi")
+            wanted = matching.select(*(key for key in self.keys if key in matching.columns))
+            if self.name in snapshot and not is_plainly_small(history):
+                slots = wanted.select(self._slot()).distinct().take(MAX_SOUGHT_KEYS + 1)
+                if len(slots) <= MAX_SOUGHT_KEYS:
+                    history = history.where(" OR ".join(f"_slot = {slot}" for (slot,) in slots) or "false")
+                wanted = broadcast_if_small(wanted)
+            history = history.join(wanted, wanted.columns, "left_semi")
         if len(snapshot.paths(self.name)) > 1:
             history = self._newest(history)
         return history.where(~F.col("_deleted")).select(*self._columns())
 
     def upsert(self, draft: Draft, rows: DataFrame, delete_if: Column | None = None) -> None:
-        """Insert, replace or delete by key, once per draft."""
+        """Insert, replace or delete by key, once per draft. The rows are sampled first, so they are read twice."""
+
+        def compact(parts: DataFrame, whole: bool) -> DataFrame:
+            return self._newest(parts).where("NOT _deleted" if whole else "true").orderBy("_slot")
+
         changes = rows.select(
             *(F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self.schema)),
             F.lit(draft.version).cast("bigint").alias("_version"),
             (F.lit(False) if delete_if is None else delete_if).alias("_deleted"),
+            self._slot(),
         )
-        draft.append(self.name, changes, lambda history: self._newest(history).where("NOT _deleted"), self.max_parts)
+        draft.append(self.name, changes.orderBy("_slot"), compact, self.max_parts, _SMALL_PAGES)
 
     def add(self, draft: Draft, increments: DataFrame) -> None:
         """Add to the counters of each key; a new key starts from zero. A key may come in several rows."""
@@ -51,10 +67,9 @@ class KeyedTable:
         added = increments.groupBy(*self.keys).agg(*counters)
         self.upsert(draft, self.read(draft, added).unionByName(added).groupBy(*self.keys).agg(*counters))
 
-    def _history(self, snapshot: Snapshot) -> DataFrame:
-        if self.name in snapshot:
-            return snapshot.read(self.name)
-        return small_table(snapshot.spark, [], f"{self.schema}, _version bigint, _deleted boolean")
+    def _slot(self) -> Column:
+        types = StructType.fromDDL(self.schema)
+        return F.xxhash64(*(F.col(key).cast(types[key].dataType) for key in self.sought_by or self.keys)).alias("_slot")
 
     def _newest(self, history: DataFrame) -> DataFrame:
         return first_per_group(history, self.keys, [F.desc("_version")])

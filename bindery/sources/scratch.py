@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from functools import cache
@@ -67,7 +69,9 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="bindery-"))
+    own = tempfile.mkdtemp(prefix="bindery-")
+    atexit.register(shutil.rmtree, own, ignore_errors=True)
+    context.setCheckpointDir(own)
     return context.getCheckpointDir()
 
 
@@ -112,6 +116,12 @@ def estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
+def is_plain_scan(rows: DataFrame) -> bool:
+    """Whether a table is all rows of some files, so that ``estimated_bytes`` is about right."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    return (plan.child() if plan.nodeName() == "Project" else plan).nodeName() == "LogicalRelation"
+
+
 @cache
 def _application_folder(shared: str) -> str:
     return Folder(SparkSession.active(), shared).create_temporary("bindery")

@@ -8,7 +8,7 @@ is overwritten or removed; what a failed job leaves behind is in no manifest and
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from copy import deepcopy
 from typing import Any
 
@@ -16,8 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from bindery.sources.files import Folder
+from bindery.sources.tables import small_table
 
 MAX_PARTS = 16
+# A part is merged with the newer ones only if it is at most so many times as large as all of them.
+_MERGE_RATIO = 2
 
 WriteListener = Callable[[str], None]
 
@@ -44,9 +47,11 @@ class Snapshot:
         parts = self._tables[name]["parts"] if name in self else {}
         return [f"{self.root}/{path}" for path in parts.values()]
 
-    def read(self, name: str) -> DataFrame:
-        """A table with all its parts."""
+    def read(self, name: str, empty_schema: str | None = None) -> DataFrame:
+        """A table with all its parts. One that was never written is an error, or empty if a schema is given."""
         if name not in self:
+            if empty_schema:
+                return small_table(self.spark, [], empty_schema)
             raise NotPublishedError(f"No table {name} has been published in {self.root}")
         return self.spark.read.schema(StructType.fromJson(self._tables[name]["schema"])).parquet(*self.paths(name))
 
@@ -69,10 +74,10 @@ class Draft(Snapshot):
         self._tables.pop(name, None)
         return self.write_part(name, "all", rows)
 
-    def write_part(self, name: str, part: str, rows: DataFrame) -> DataFrame:
-        """Add or replace one named part of a table and return that part as written."""
+    def write_part(self, name: str, part: str, rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
+        """Add or replace one named part of a table, with the given writer options, and return that part as written."""
         path = f"{self._folder}/{name}/{part}"
-        rows.write.parquet(f"{self.root}/{path}")
+        rows.write.options(**(options or {})).parquet(f"{self.root}/{path}")
         table = self._tables.setdefault(name, {"schema": rows.schema.jsonValue(), "parts": {}})
         table["parts"][part] = path
         if self._on_written:
@@ -80,15 +85,28 @@ class Draft(Snapshot):
         return self.spark.read.schema(rows.schema).parquet(f"{self.root}/{path}")
 
     def append(
-        self, name: str, rows: DataFrame, compact: Callable[[DataFrame], DataFrame], max_parts: int = MAX_PARTS
+        self,
+        name: str,
+        rows: DataFrame,
+        compact: Callable[[DataFrame, bool], DataFrame] = lambda rows, whole: rows,
+        max_parts: int = MAX_PARTS,
+        options: Mapping[str, str] | None = None,
     ) -> DataFrame:
         """Add rows to a table, once per draft, and return them as written.
 
-        A table that has reached ``max_parts`` parts is first passed through ``compact`` and rewritten as one.
+        A table that has reached ``max_parts`` parts first has its newest ones merged, by ``compact``, which is
+        told whether they are the whole table. Large old parts stay until as much has changed as they hold.
         """
-        if len(self.paths(name)) >= max_parts:
-            self.write(name, compact(self.read(name)))
-        return self.write_part(name, f"version-{self.version}", rows)
+        paths = self.paths(name)
+        if len(paths) >= max_parts:
+            sizes = [Folder(self.spark, path).size() for path in paths]
+            kept = len(sizes) - 2
+            while kept and sizes[kept - 1] <= _MERGE_RATIO * sum(sizes[kept:]):
+                kept -= 1
+            newest = self.spark.read.schema(rows.schema).parquet(*paths[kept:])
+            self._tables[name]["parts"] = dict(list(self._tables[name]["parts"].items())[:kept])
+            self.write_part(name, f"before-{self.version}", compact(newest, kept == 0), options)
+        return self.write_part(name, f"version-{self.version}", rows, options)
 
     def publish(self, **properties: Any) -> Snapshot:
         """Put this version into service. Raises ``FileExistsError`` if another job published first."""

@@ -1,6 +1,8 @@
 """Snapshots, keyed tables, run logs and scratch space."""
 
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 
 from bindery.sources.audit import RunLog
 from bindery.sources.keyed_tables import KeyedTable
-from bindery.sources.scratch import checkpoint, estimated_bytes, new_folder, shared_folder, write_table
+from bindery.sources.scratch import Scratch, checkpoint, estimated_bytes, new_folder, shared_folder, write_table
 from bindery.sources.snapshots import NotPublishedError, open_snapshot
 from bindery.sources.tables import small_table
 from tests.support import rows
@@ -55,6 +57,27 @@ def test_a_keyed_table_keeps_its_rows_through_compaction(spark, tmp_path):
     assert dict(rows(table.read(snapshot))) == {"all": 12, "k1": 50, "k3": 3, "k4": 4, "k5": 5, "k6": 6}
 
 
+def test_small_changes_never_rewrite_a_large_history_and_deletions_outlast_merging(spark, tmp_path):
+    table = KeyedTable("totals", "key bigint, total bigint", ("key",), max_parts=3)
+    draft = open_snapshot(spark, tmp_path).draft()
+    table.upsert(draft, spark.range(20_000).selectExpr("id AS key", "id AS total"))
+    (history,) = draft.paths(table.name)
+    for key in range(5):
+        draft = draft.publish().draft()
+        table.upsert(draft, small_table(spark, [(key, 0)], table.schema), delete_if=F.lit(True))
+    assert draft.paths(table.name)[0] == history and len(draft.paths(table.name)) <= 3
+    assert table.read(draft).count() == 19_995
+
+
+def test_a_job_keeps_only_its_result(spark):
+    with Scratch(spark) as scratch:
+        step = scratch.table(spark.range(3), "step")
+        result = scratch.result(step.where("id > 0"), "result")
+        files = [Path(urlparse(file).path) for file in step.inputFiles()]
+        assert all(file.exists() for file in files)
+    assert result.count() == 2 and not any(file.exists() for file in files)
+
+
 def test_a_run_log_shows_finished_failed_and_abandoned_runs(spark, tmp_path):
     times = "started_at timestamp_ntz, finished_at timestamp_ntz"
     schema = f"id bigint, status string, total bigint, error_message string, {times}"

@@ -10,10 +10,11 @@ from functools import cache, partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bindery.schemas import INGESTION_RUN, SHA256_PATTERN, Feed
+from bindery.schemas import OPERATIONS_TABLES, SHA256_PATTERN, Feed
 from bindery.session import run_together
 from bindery.sources.audit import Run, RunLog
-from bindery.sources.csv_feeds import CsvDialect, read_delivery
+from bindery.sources.csv_feeds import MalformedDeliveryError, fixed_splits, read_delivery
+from bindery.sources.csv_records import CsvDialect
 from bindery.sources.files import Folder
 from bindery.sources.snapshots import WriteListener
 from bindery.sources.tables import Staging, small_table
@@ -24,7 +25,7 @@ IDS_PER_RUN = 10**13
 
 @dataclass(frozen=True)
 class Delivery:
-    """A CSV file or a folder of them, with the digest that its sender states, if any."""
+    """A CSV file or a folder of them. A single file of up to 2 GB may come with a digest, which is then checked."""
 
     location: str
     dialect: CsvDialect = CsvDialect()
@@ -34,6 +35,13 @@ class Delivery:
         if self.sha256 is not None and not re.fullmatch(SHA256_PATTERN, self.sha256):
             raise ValueError("A SHA-256 digest has 64 hexadecimal digits")
 
+    def verify(self, spark: SparkSession) -> None:
+        """Raise ``MalformedDeliveryError`` unless the stated digest, if any, is that of the delivery's one file."""
+        if self.sha256 is not None:
+            files = spark.read.format("binaryFile").load(self.location, recursiveFileLookup=True)
+            if len(files.inputFiles()) != 1 or files.where(F.sha2("content", 256) != self.sha256.lower()).count():
+                raise MalformedDeliveryError(f"{self.location} is not a file with the digest {self.sha256}")
+
 
 class StagingArea:
     """The three staging tables under ``root``, partitioned by run, and their ingestion audit."""
@@ -41,7 +49,7 @@ class StagingArea:
     def __init__(self, spark: SparkSession, root: str):
         self._spark = spark
         self._root = root
-        schema = f"{INGESTION_RUN}, rows_loaded bigint, rows_rejected bigint"
+        schema = OPERATIONS_TABLES["ingestion_run"]
         self._log = RunLog(spark, f"{root}/audit/ingestion_run", schema, "loading", "loaded")
 
     def load(self, deliveries: Mapping[Feed, Delivery], on_written: WriteListener | None = None) -> dict[Feed, int]:
@@ -61,7 +69,8 @@ class StagingArea:
             for feed, delivery in deliveries.items()
         }
         loads = [partial(self._stage, feed, deliveries[feed], run, on_written) for feed, run in runs.items()]
-        run_together(self._spark, loads)
+        with fixed_splits(self._spark):
+            run_together(self._spark, loads)
         return {feed: run.id for feed, run in runs.items()}
 
     def read(self) -> Staging:
@@ -70,6 +79,7 @@ class StagingArea:
 
     def _stage(self, feed: Feed, delivery: Delivery, run: Run, on_written: WriteListener | None) -> None:
         with run:
+            delivery.verify(self._spark)
             records = read_delivery(self._spark, feed, delivery.location, delivery.dialect)
             staging_id = (F.col("position") + run.id * IDS_PER_RUN).alias(feed.id_column)
             rows = records.select(staging_id, "source_file", "record_no", *feed.raw_columns)

@@ -16,7 +16,7 @@ from bindery.plans.drills import DrillInterruption, interrupt_after
 from bindery.plans.ingest.loader import Delivery, StagingArea
 from bindery.schemas import AMAZON_BOOKS, BX_BOOKS, FEEDS, RATINGS, Feed
 from bindery.session import run_together
-from bindery.sources.csv_feeds import PACKED_DIALECT, unpack_delivery
+from bindery.sources.csv_feeds import unpack_delivery
 from bindery.sources.scratch import new_folder
 from bindery.sources.tables import read_feed_records, read_staging, small_table, union_all
 
@@ -27,7 +27,7 @@ def unpack_feeds(spark: SparkSession, sf_dir: str, feeds: Sequence[Feed] = FEEDS
     folders = {feed: new_folder(spark, feed.source_name) for feed in feeds}
     of_feed = {feed: records.where(F.col("source_name") == feed.source_name) for feed in feeds}
     run_together(spark, [partial(unpack_delivery, of_feed[feed], folders[feed]) for feed in feeds])
-    return {feed: Delivery(folder, PACKED_DIALECT) for feed, folder in folders.items()}
+    return {feed: Delivery(folder) for feed, folder in folders.items()}
 
 
 def load_ratings_csv(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:

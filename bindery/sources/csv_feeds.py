@@ -3,121 +3,75 @@
 A delivery is one file or a folder of files, each starting with a header. A file may also come cut into
 parts, as Spark writes them: a folder ``source_file=NAME`` whose parts each repeat the header and sort by
 path in record order.
+
+Every file is read in splits, by the line end of its own header. A first scan counts the lines of each split
+and checks that each is a whole record; the second numbers and parses them where they lie. Only a file that
+fails the check is shuffled, to join the lines of its records. What is then still no record fails the load.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+import re
+from collections.abc import Sequence
+from contextlib import AbstractContextManager
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bindery.functions.text import matches
 from bindery.operators.joins import broadcast_if_small, lookup_join
 from bindery.schemas import Feed
-from bindery.session import shuffle_partitions
+from bindery.session import session_settings, shuffle_partitions
+from bindery.sources.csv_records import NULL_FIELD, CsvDialect
+from bindery.sources.files import first_bytes
 from bindery.sources.scratch import checkpoint, write_table
+from bindery.sources.tables import small_table, union_all
 
 RECORDS_PER_PART = 50_000
-_NULL_FIELD = "\\N"
-
-
-@dataclass(frozen=True)
-class CsvDialect:
-    """How a delivery is written. What is left as None is found out from the files.
-
-    ``escape`` precedes a quote inside a quoted field: a backslash, or a quote where quotes are doubled.
-    ``multi_line`` says that quoted fields hold the line end itself; such files cannot be split.
-    """
-
-    escape: str | None = None
-    line_end: str | None = None
-    multi_line: bool | None = None
-
-    def reader_options(self) -> dict[str, str | bool]:
-        """Options of Spark's CSV source. Open points fall to backslash, CRLF and reading files whole."""
-        return {
-            "header": True,
-            "escape": self.escape or "\\",
-            "nullValue": _NULL_FIELD,
-            "lineSep": self.line_end or "\r\n",
-            "multiLine": self.multi_line is not False,
-            "unescapedQuoteHandling": "STOP_AT_CLOSING_QUOTE",
-            "recursiveFileLookup": True,
-        }
-
-
-# The dialect of the files that ``unpack_delivery`` writes.
-PACKED_DIALECT = CsvDialect(escape="\\", line_end="\r\n")
+_LF, _CRLF = "\n", "\r\n"
+_HEADER_BYTES = 4096
+_SPLIT = ["file_path", "file_block_start"]
 
 
-def detect_dialect(spark: SparkSession, location: str, dialect: CsvDialect = CsvDialect()) -> CsvDialect:
-    """Settle the line end from a header, and the escape and the safety of splitting from one scan of all lines."""
+class MalformedDeliveryError(ValueError):
+    """A delivery cannot be read without guessing."""
 
-    def lines(line_end: str) -> DataFrame:
-        return spark.read.text(location, lineSep=line_end, recursiveFileLookup=True)
 
-    if dialect.line_end is None:
-        header = lines("\n").where("_metadata.file_block_start = 0").first()
-        dialect = replace(dialect, line_end="\n" if header and not header.value.endswith("\r") else "\r\n")
-    if dialect.escape is not None and dialect.multi_line is not None:
-        return dialect
-
-    # Each escape is tried on every line; the one under which fewer lines are irregular wins.
-    escapes = [dialect.escape] if dialect.escape else ["\\", '"']
-    trials = [F.count_if(~_is_whole_record("value", escape)) for escape in escapes]
-    counts = lines(dialect.line_end).agg(*trials).first()
-    escape, irregular = min(zip(escapes, counts), key=lambda trial: trial[1])
-    multi_line = irregular > 0 if dialect.multi_line is None else dialect.multi_line
-    return replace(dialect, escape=escape, multi_line=multi_line)
-
-
-def read_delivery(spark: SparkSession, feed: Feed, location: str, dialect: CsvDialect = CsvDialect()) -> DataFrame:
+def read_delivery(
+    spark: SparkSession, feed: Feed, location: str | list[str], dialect: CsvDialect = CsvDialect()
+) -> DataFrame:
     """Every record of a delivery with its ``source_file``, its ``record_no`` there and its ``position`` overall.
 
-    Records are numbered where they are parsed, and the counts of the earlier file splits are added
-    afterwards. Only that list of splits is put in order; the records are not sorted or shuffled.
+    Empty lines are no records. Read and store the result within ``fixed_splits`` if executors come and go.
     """
-    options = detect_dialect(spark, location, dialect).reader_options()
-    parsed = spark.read.schema(feed.csv_schema).options(**options).csv(location)
-    split = ["file_path", "file_block_start"]
-    records = write_table(
-        parsed.select(
-            *record_fields(feed),
-            *(F.col(f"_metadata.{name}").alias(name, metadata={}) for name in split),
-            F.monotonically_increasing_id().alias("sequence"),
-        ),
-        "parsed_records",
-    )
+    files = [unquote(uri) for uri in spark.read.text(location, recursiveFileLookup=True).inputFiles()]
+    records = _records_by_line(spark, files)
+    splits = _survey(records, dialect.is_whole(F.col("text")))
+    if irregular := {split.file_path for split in splits.where("NOT regular").select("file_path").collect()}:
+        rejoined = write_table(_rejoin(_lines(spark, list(map(unquote, irregular)), _LF), dialect), "rejoined_records")
+        is_regular = ~F.col("file_path").isin(*irregular)
+        records = records.where(is_regular).unionByName(rejoined)
+        splits = splits.where(is_regular).unionByName(_survey(rejoined))
+
+    numbered = _numbered(records, splits, header_lines=1)
+    # Taken apart by a generator, a record is parsed once rather than once for each of its fields.
+    raw_fields = F.inline(F.array(dialect.fields(F.col("text"), feed)))
+    parsed = numbered.select("position", "source_file", "record_no", raw_fields)
+    *leading, last = map(F.col, feed.raw_columns)
+    fields = zip(feed.raw_columns, [*leading, F.rtrim(last, F.lit("\r"))])
+    return parsed.withColumns({name: F.when(~text.isin("", NULL_FIELD), text) for name, text in fields})
 
-    size = F.col("size")
-    in_order = Window.orderBy("source_file", *split)
-    offsets = (
-        records.groupBy(*split)
-        .agg(F.count("*").alias("size"), F.min("sequence").alias("first_sequence"))
-        .select("*", source_file("file_path"))
-        .select(
-            *split,
-            "source_file",
-            "first_sequence",
-            (F.sum(size).over(in_order) - size).alias("before_in_delivery"),
-            (F.sum(size).over(in_order.partitionBy("source_file")) - size).alias("before_in_file"),
-        )
-    )
-    in_split = F.col("sequence") - F.col("first_sequence") + 1
-    return records.join(broadcast_if_small(checkpoint(offsets)), split).select(
-        (F.col("before_in_delivery") + in_split).alias("position"),
-        "source_file",
-        (F.col("before_in_file") + in_split).alias("record_no"),
-        *feed.raw_columns,
-    )
 
+def fixed_splits(spark: SparkSession) -> AbstractContextManager[None]:
+    """Make all scans cut files at the same places. By default these depend on the number of cores just then."""
+    setting = "spark.sql.files.minPartitionNum"
+    partitions = spark.conf.get(setting, None) or spark.sparkContext.defaultParallelism
+    return session_settings(spark, {setting: str(partitions)})
 
-def record_fields(feed: Feed) -> list[Column]:
-    """The fields of a CSV scan: the last one without trailing carriage returns, and empty ones null."""
-    *leading, last = map(F.col, feed.header)
-    fields = zip(feed.raw_columns, [*leading, F.rtrim(last, F.lit("\r"))])
-    return [F.when(~text.isin("", _NULL_FIELD), text).alias(name) for name, text in fields]
+
+def literal_paths(files: Sequence[str]) -> list[str]:
+    """File names for Spark's readers, which would otherwise take brackets and stars in them for patterns."""
+    return [re.sub(r"[][{}*?\\]", r"\\\g<0>", file) for file in files]
 
 
 def source_file(path_column: str) -> Column:
@@ -161,16 +115,109 @@ def write_parts(parts: DataFrame, folder: str) -> None:
         .select("source_file", "part", "record_text")
         .write.partitionBy("source_file", "part")
         .option("maxRecordsPerFile", 0)
-        .text(folder, lineSep=PACKED_DIALECT.line_end)
+        .text(folder, lineSep=_CRLF)
+    )
+
+
+def _lines(spark: SparkSession, files: Sequence[str], line_end: str) -> DataFrame:
+    lines = spark.read.text(literal_paths(files), lineSep=line_end, recursiveFileLookup=True)
+    split = [F.col(f"_metadata.{name}").alias(name, metadata={}) for name in _SPLIT]
+    return lines.select(*split, F.col("value").alias("text"))
+
+
+def _records_by_line(spark: SparkSession, files: Sequence[str]) -> DataFrame:
+    """The ``text`` of each line that has any, with its split and a ``sequence`` that counts up within the split."""
+    by_line_end: dict[str, list[str]] = {}
+    for file, start in zip(files, first_bytes(spark, files, _HEADER_BYTES)):
+        header, ended, _ = start.partition(b"\n")
+        if not ended and b"\r" in header.rstrip():
+            raise MalformedDeliveryError(f"The lines of {file} end in neither LF nor CRLF")
+        by_line_end.setdefault(_CRLF if header.endswith(b"\r") else _LF, []).append(file)
+    texts = {_CRLF: F.col("text"), _LF: _without_final_cr(F.col("text"))}
+    scans = [_lines(spark, group, end).withColumn("text", texts[end]) for end, group in by_line_end.items()]
+    lines = union_all(scans or [small_table(spark, [], "file_path string, file_block_start bigint, text string")])
+    return lines.where(F.col("text") != "").withColumn("sequence", F.monotonically_increasing_id())
+
+
+def _survey(lines: DataFrame, is_regular: Column | None = None) -> DataFrame:
+    """Each split's ``size`` and ``first_sequence``, and whether all its lines are ``regular``."""
+    regular = F.bool_and(F.lit(True) if is_regular is None else is_regular).alias("regular")
+    extent = [F.count("*").alias("size"), F.min("sequence").alias("first_sequence")]
+    return checkpoint(lines.groupBy(*_SPLIT).agg(*extent, regular))
+
+
+def _numbered(lines: DataFrame, splits: DataFrame, header_lines: int) -> DataFrame:
+    """The lines after each header, with ``source_file``, ``record_no`` and ``position``. Only the splits are sorted."""
+    in_order = Window.orderBy("source_file", *_SPLIT)
+    opens_file = ~F.lag("file_path").over(in_order).eqNullSafe(F.col("file_path"))
+    counted = F.col("size") - F.col("skipped")
+    offsets = splits.select("*", source_file("file_path")).withColumn("skipped", opens_file.cast("int") * header_lines)
+    offsets = offsets.withColumns(
+        {
+            "before_in_delivery": F.sum(counted).over(in_order) - counted,
+            "before_in_file": F.sum(counted).over(in_order.partitionBy("source_file")) - counted,
+        }
+    )
+    line = F.col("sequence") - F.col("first_sequence") + 1
+    alarm = F.raise_error("The splits of a file changed during its load")
+    checked = F.when(line.between(1, F.col("size")), line).otherwise(alarm)
+    placed = lines.join(broadcast_if_small(offsets), _SPLIT, "left").withColumn("in_split", checked - F.col("skipped"))
+    return placed.where("in_split > 0").select(
+        *_SPLIT,
+        "text",
+        "source_file",
+        (F.col("before_in_file") + F.col("in_split")).alias("record_no"),
+        (F.col("before_in_delivery") + F.col("in_split")).alias("position"),
+    )
+
+
+def _rejoin(lines: DataFrame, dialect: CsvDialect) -> DataFrame:
+    """Put records that run over several lines together, in the form that ``_records_by_line`` gives."""
+    lines = lines.withColumn("sequence", F.monotonically_increasing_id())
+    lines = _numbered(lines, _survey(lines), header_lines=0).withColumnRenamed("record_no", "line")
+    spans = checkpoint(_quoted_spans(lines, dialect))
+    if unclosed := spans.where(F.col("last").isNull()).first():
+        raise MalformedDeliveryError(f"The quote in line {unclosed['first']} of {unclosed.source_file} never closes")
+
+    members = spans.select("source_file", "first", F.explode(F.sequence("first", "last")).alias("line"))
+    text = _without_final_cr(F.array_join(F.sort_array(F.collect_list(F.struct("line", "text")))["text"], _LF))
+    records = checkpoint(
+        lines.join(members, ["source_file", "line"], "left")
+        .groupBy("source_file", F.coalesce("first", "line").alias("first"))
+        .agg(F.min(F.struct(*_SPLIT)).alias("split"), text.alias("text"))
+        .where(F.col("text") != "")
+        .select("source_file", "first", "split.*", "text")
+    )
+    if broken := records.where(~dialect.is_whole(F.col("text"))).drop("text").first():
+        raise MalformedDeliveryError(f"The record in line {broken['first']} of {broken.source_file} is wrongly quoted")
+    sequence = F.row_number().over(Window.partitionBy(*_SPLIT).orderBy("first")).cast("bigint")
+    return records.select(*_SPLIT, "text", sequence.alias("sequence"))
+
+
+def _quoted_spans(lines: DataFrame, dialect: CsvDialect) -> DataFrame:
+    """The ``first`` and ``last`` line of each record of several. Only lines that could be either are looked at.
+
+    A line that could only open a quote, or only close one, settles whether one is open. One that could do
+    both flips that state.
+    """
+    opens, closes, in_file = F.col("opens"), F.col("closes"), Window.partitionBy("source_file").orderBy("line")
+    roles = {"opens": dialect.leaves_quote_open(F.col("text")), "closes": dialect.closes_quote(F.col("text"))}
+    flipped = F.count_if(opens & closes).over(in_file) % 2 == 1
+    settled = F.last(F.when(opens != closes, opens != F.col("flipped")), ignorenulls=True).over(in_file)
+    return (
+        lines.withColumns(roles)
+        .where(opens | closes)
+        .withColumn("flipped", flipped)
+        .withColumn("is_open", F.coalesce(settled, F.lit(False)) != F.col("flipped"))
+        .withColumn("was_open", F.lag("is_open", default=False).over(in_file))
+        .where("is_open <> was_open")
+        .select("source_file", "is_open", F.col("line").alias("first"), F.lead("line").over(in_file).alias("last"))
+        .where("is_open")
     )
 
 
-def _is_whole_record(line: str, escape: str) -> Column:
-    """Whether a line can be parsed on its own: its quotes are closed, and it is not just white space."""
-    mark = rf"\x{ord(escape):02x}"
-    escaped = '""' if escape == '"' else f"{mark}."
-    field = f'(?:"(?:[^"{mark}]++|{escaped})*+"|[^",][^,]*+)?+'
-    return matches(line, rf"(?s)(?![\x00-\x20]+\z){field}(?:,{field})*+")
+def _without_final_cr(text: Column) -> Column:
+    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
 
 
 def _unescaped(path: Column) -> Column:

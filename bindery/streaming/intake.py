@@ -15,9 +15,12 @@ from bindery.operators.rules import find_issues
 from bindery.plans.resolve.ratings import RATING_KEY, with_user_key
 from bindery.plans.validate.feed_rules import rating_rules, type_ratings
 from bindery.schemas import RATINGS, Feed
-from bindery.sources.csv_feeds import CsvDialect, record_fields, source_file
+from bindery.sources.csv_feeds import fixed_splits, literal_paths, read_delivery
+from bindery.sources.csv_records import CsvDialect
 from bindery.sources.keyed_tables import KeyedTable
-from bindery.streaming.sinks import append_to_table, update_snapshot
+from bindery.sources.scratch import transient_checkpoint
+from bindery.sources.snapshots import Draft
+from bindery.streaming.sinks import append_to_table, keep_state_off_heap, update_snapshot
 
 ACCEPTED_TABLE = "accepted_rating"
 QUARANTINE_TABLE = "rating_quarantine"
@@ -27,16 +30,26 @@ LATEST_RATINGS = KeyedTable(
     "review_time date, versions bigint",
     tuple(RATING_KEY),
 )
+_FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def stage_files(
     spark: SparkSession, feed: Feed, landing: str, root: str, files_per_batch: int, dialect: CsvDialect = CsvDialect()
 ) -> DataStreamWriter:
-    """Append the records of the CSV files that land in a folder to the feed's staging table under ``root``."""
-    reader = spark.readStream.schema(feed.csv_schema).options(**dialect.reader_options())
-    records = reader.option("maxFilesPerTrigger", files_per_batch).csv(landing)
-    staged = records.select(source_file("_metadata.file_path"), *record_fields(feed))
-    return append_to_table(staged, root, feed.staging_table)
+    """Append the records of the CSV files that land in a folder to the feed's staging table, published under ``root``.
+
+    The stream only tracks which files have arrived. Each batch, of ``files_per_batch`` at most, is read as a
+    delivery is: in splits, by each file's own line end, and failing on what is malformed.
+    """
+
+    def stage(arrived: DataFrame, draft: Draft) -> None:
+        if files := [file.path for file in arrived.collect()]:
+            with fixed_splits(draft.spark):
+                records = read_delivery(draft.spark, feed, literal_paths(files), dialect)
+                draft.append(feed.staging_table, records.drop("position"))
+
+    reader = spark.readStream.format("binaryFile").schema(_FILE_LISTING).option("maxFilesPerTrigger", files_per_batch)
+    return update_snapshot(reader.load(landing, recursiveFileLookup=True).select("path"), root, stage)
 
 
 def validate_ratings(staged: DataFrame, root: str) -> list[DataStreamWriter]:
@@ -50,11 +63,16 @@ def validate_ratings(staged: DataFrame, root: str) -> list[DataStreamWriter]:
 def keep_latest_ratings(staged: DataFrame, run_ids: Sequence[int], root: str) -> DataStreamWriter:
     """Keep ``LATEST_RATINGS`` current from a stream of staged ratings, of which only the given runs count.
 
-    The state holds one small row per book and user. There is no watermark: a row may be years late.
+    The state, in RocksDB, holds one small row per book and user. There is no watermark: a row may be years late.
     """
+
+    def update(changed: DataFrame, draft: Draft) -> None:
+        LATEST_RATINGS.upsert(draft, transient_checkpoint(changed))
+
+    keep_state_off_heap(staged.sparkSession)
     ratings = with_user_key(type_ratings(staged.where(F.col("ingestion_run_id").isin(*run_ids))))
     # Structs compare field by field with null lowest, which is the order of precedence among ratings.
     newest = F.max(F.struct("review_time", "staging_rating_id", "source_user_id", "score"))
     pairs = ratings.groupBy(*RATING_KEY).agg(newest.alias("newest"), F.count("*").alias("versions"))
     changes = pairs.select(*RATING_KEY, "newest.*", "versions")
-    return update_snapshot(changes, root, lambda batch, draft: LATEST_RATINGS.upsert(draft, batch)).outputMode("update")
+    return update_snapshot(changes, root, update).outputMode("update")

@@ -29,7 +29,7 @@ def stream_feed_files(spark: SparkSession, sf_dir: str, target: str | None = Non
     records = read_feed_records(spark, sf_dir).where(F.col("source_name") == RATINGS.source_name)
     replay_delivery(records, lambda landing, files: intake.stage_files(spark, RATINGS, landing, root, files))
 
-    staged = spark.read.schema(f"source_file string, {RATINGS.raw_schema}").parquet(f"{root}/{RATINGS.staging_table}")
+    staged = open_snapshot(spark, root).read(RATINGS.staging_table, f"source_file string, {RATINGS.raw_schema}")
     accepted = F.col("accepted")
     return (
         staged.withColumn("accepted", passes(rating_rules()))

@@ -4,13 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from bindery.sources.snapshots import Draft, open_snapshot
 
 BatchUpdate = Callable[[DataFrame, Draft], None]
 
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def keep_state_off_heap(spark: SparkSession) -> None:
+    """Let the streams that a session starts from now on keep their state in RocksDB, unless it names a store itself."""
+    if spark.conf.get(f"{_STATE_STORE}.providerClass", None) is None:
+        spark.conf.set(f"{_STATE_STORE}.providerClass", _ROCKSDB)
+        spark.conf.set(f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled", "true")
+
 
 def append_to_table(rows: DataFrame, root: str, name: str) -> DataStreamWriter:
     """Append a stream to the Parquet table ``root/name``; Spark's file sink commits each batch once."""

@@ -1,6 +1,8 @@
 """CSV deliveries into staging. The odd and malformed records are made up for the tests."""
 
 import csv
+import gzip
+import hashlib
 import random
 
 import pytest
@@ -9,11 +11,16 @@ from pyspark.errors import AnalysisException
 from bindery.plans.ingest.loader import Delivery, StagingArea
 from bindery.schemas import AMAZON_BOOKS, BX_BOOKS, FEED_RECORD
 from bindery.session import session_settings
-from bindery.sources.csv_feeds import CsvDialect, detect_dialect, read_delivery, unpack_delivery
+from bindery.sources.csv_feeds import MalformedDeliveryError, read_delivery, unpack_delivery
+from bindery.sources.csv_records import CsvDialect
+from bindery.sources.snapshots import open_snapshot
 from bindery.sources.tables import small_table
-from tests.support import rows
+from bindery.streaming.intake import stage_files
+from bindery.streaming.sinks import catch_up
+from tests.support import row_traffic, rows
 
 HEADER = "title,description,author,publisher,genre,published_year"
+SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "5000", "spark.sql.files.openCostInBytes": "0"}
 
 
 def write_csv(path, lines, line_end="\r\n"):
@@ -21,13 +28,15 @@ def write_csv(path, lines, line_end="\r\n"):
     return str(path)
 
 
-def read_fields(spark, location):
-    records = read_delivery(spark, AMAZON_BOOKS, location)
+def read_fields(spark, location, dialect=CsvDialect()):
+    records = read_delivery(spark, AMAZON_BOOKS, location, dialect)
     return [row[1:] for row in rows(records, "position", *AMAZON_BOOKS.raw_columns)]
 
 
-def quoted(value):
-    return '"' + value.replace("\\", "\\\\").replace('"', '\\"') + '"'
+def quoted(value, dice):
+    """A quoted field in which each quote is doubled or escaped, as the dice fall."""
+    spellings = {'"': ['""', '\\"'], "\\": ["\\\\"]}
+    return '"' + "".join(dice.choice(spellings.get(letter, letter)) for letter in value) + '"'
 
 
 @pytest.mark.parametrize("line_end", ["\r\n", "\n"])
@@ -42,14 +51,75 @@ def test_fields_bind_by_position_and_stay_unchecked(spark, tmp_path, line_end):
     ]
 
 
-@pytest.mark.parametrize("pieces, multi_line", [(["\n", "\r."], False), (["\r\n", "\n", "\r."], True)])
-def test_any_quoted_text_comes_back_as_written(spark, tmp_path, pieces, multi_line):
+@pytest.mark.parametrize(
+    "pieces, line_end", [(["\n", "\r."], "\r\n"), (["\r\n", "\n", "\r."], "\r\n"), (["\r\n", "\n", "\r."], "\n")]
+)
+def test_any_quoted_text_comes_back_as_written(spark, tmp_path, pieces, line_end):
     dice = random.Random(4)
     alphabet = ['"', "\\", ",", " ", "\t", "é", "📚", "#", *pieces]
     values = [tuple("".join(dice.choices(alphabet, k=dice.randrange(1, 7))) for _ in range(6)) for _ in range(1000)]
-    location = write_csv(tmp_path / "books.csv", [",".join(map(quoted, row)) for row in values])
-    assert detect_dialect(spark, location) == CsvDialect("\\", "\r\n", multi_line)
-    assert read_fields(spark, location) == values
+    lines = [",".join(quoted(value, dice) for value in row) for row in values]
+    with session_settings(spark, SMALL_SPLITS):
+        assert read_fields(spark, write_csv(tmp_path / "books.csv", lines, line_end)) == values
+
+
+def test_a_record_reads_the_same_whatever_its_neighbours(spark, tmp_path):
+    lines = [r'1,"say \"hi\", ok \\ x",u1', '2,"a ""b""",u2', '3,"""",u3', '4,5" disk,u""4']
+    assert [row[1:3] for row in read_fields(spark, write_csv(tmp_path / "books.csv", lines))] == [
+        ('say "hi", ok \\ x', "u1"),
+        ('a "b"', "u2"),
+        ('"', "u3"),
+        ('5" disk', 'u""4'),
+    ]
+
+
+def test_backslashes_can_be_declared_plain_text(spark, tmp_path):
+    location = write_csv(tmp_path / "books.csv", [r'"C:\","a\\b ""c"""', '"two\r\nlines\\",x'])
+    found = read_fields(spark, location, CsvDialect(escape='"'))
+    assert [row[:2] for row in found] == [("C:\\", r'a\\b "c"'), ("two\r\nlines\\", "x")]
+
+
+@pytest.mark.parametrize("line, fault", [('b,"open', "never closes"), ('b,"shut"early', "wrongly quoted")])
+def test_a_malformed_record_fails_the_load_and_is_named(spark, tmp_path, line, fault):
+    area = StagingArea(spark, str(tmp_path / "warehouse"))
+    with pytest.raises(MalformedDeliveryError, match=f"line 3 of books.csv (is )?{fault}"):
+        area.load({AMAZON_BOOKS: Delivery(write_csv(tmp_path / "books.csv", ["a", line, *"c" * 100]))})
+    assert rows(area.read().runs, "status") == [("failed",)]
+
+
+@pytest.fixture
+def mixed_files(tmp_path):
+    """A folder of files with all kinds of line end, and the number of records in each."""
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    write_csv(folder / "crlf.csv", ['"a"'] * 200)
+    write_csv(folder / "lf [1]%.csv", ['"b"'] * 100, "\n")
+    (folder / "both.csv").write_bytes(f'{HEADER}\r\n"c"\n"c"\r\n\n"c"'.encode())
+    (folder / "packed.csv.gz").write_bytes(gzip.compress(f"{HEADER}\nd\nd\r\n".encode()))
+    return str(folder), [
+        ("both.csv", "c", 3), ("crlf.csv", "a", 200), ("lf [1]%.csv", "b", 100), ("packed.csv.gz", "d", 2)
+    ]
+
+
+def test_each_file_has_its_own_line_end(spark, mixed_files):
+    folder, expected = mixed_files
+    assert rows(read_delivery(spark, AMAZON_BOOKS, folder).groupBy("source_file", "title_raw").count()) == expected
+
+
+def test_streamed_files_have_their_own_line_ends_too(spark, mixed_files, tmp_path):
+    folder, expected = mixed_files
+    catch_up(stage_files(spark, AMAZON_BOOKS, folder, str(tmp_path / "tables"), files_per_batch=3))
+    staged = open_snapshot(spark, tmp_path / "tables").read(AMAZON_BOOKS.staging_table)
+    assert rows(staged.groupBy("source_file", "title_raw").count()) == expected
+
+
+def test_one_odd_file_leaves_the_others_split_unshuffled_and_written_once(spark, tmp_path):
+    write_csv(tmp_path / "large.csv", ["some title"] * 5000)
+    write_csv(tmp_path / "odd.csv", ['"two\r\nlines"'])
+    with session_settings(spark, SMALL_SPLITS), row_traffic(spark) as traffic:
+        StagingArea(spark, str(tmp_path / "warehouse")).load({AMAZON_BOOKS: Delivery(f"{tmp_path}/*.csv")})
+    assert len(list(tmp_path.rglob("part-*.parquet"))) >= 12
+    assert 5001 <= traffic["written"] < 5010 and traffic["shuffled"] < 200
 
 
 def test_doubled_quotes_are_recognised(spark, tmp_path):
@@ -65,10 +135,10 @@ def test_a_record_of_spaces_is_still_a_record(spark, tmp_path):
 
 
 def test_file_order_survives_splitting(spark, tmp_path):
-    sizes = {"a.csv": 300, "b 1+1%.csv": 2000, "c.csv": 0, "d.csv": 700}
+    sizes = {"a.csv": 300, "b [1]+1%.csv": 2000, "c.csv": 0, "d.csv": 700}
     for name, size in sizes.items():
         write_csv(tmp_path / name, [f"{number},{'x' * (number % 40)}" for number in range(1, size + 1)])
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "5000", "spark.sql.files.openCostInBytes": "0"}):
+    with session_settings(spark, SMALL_SPLITS):
         records = read_delivery(spark, AMAZON_BOOKS, str(tmp_path))
         found = rows(records, "position", "source_file", "record_no", "title_raw")
     expected = [(name, number, str(number)) for name, size in sizes.items() for number in range(1, size + 1)]
@@ -85,7 +155,8 @@ def test_a_large_packed_file_is_written_in_parts_and_read_as_one(spark, tmp_path
 
 
 def test_each_load_is_a_new_run_with_higher_ids(spark, tmp_path):
-    delivery = Delivery(write_csv(tmp_path / "books.csv", ["b", "a", "b"]), sha256="ab" * 32)
+    location = write_csv(tmp_path / "books.csv", ["b", "a", "b"])
+    delivery = Delivery(location, sha256=hashlib.sha256((tmp_path / "books.csv").read_bytes()).hexdigest())
     area = StagingArea(spark, str(tmp_path / "warehouse"))
     assert [area.load({AMAZON_BOOKS: delivery})[AMAZON_BOOKS] for _ in range(2)] == [1, 2]
 
@@ -93,7 +164,9 @@ def test_each_load_is_a_new_run_with_higher_ids(spark, tmp_path):
     staged = rows(staging.table(AMAZON_BOOKS), AMAZON_BOOKS.id_column, "ingestion_run_id", "title_raw")
     assert [row[1:] for row in staged] == [(run, title) for run in (1, 2) for title in "bab"]
     assert len({row[0] for row in staged}) == 6
-    assert rows(staging.runs, "status", "rows_loaded", "source_sha256") == [("loaded", 3, "ab" * 32)] * 2
+    assert rows(staging.runs, "status", "rows_loaded", "source_sha256") == [("loaded", 3, delivery.sha256)] * 2
+    with pytest.raises(MalformedDeliveryError, match="digest"):
+        area.load({AMAZON_BOOKS: Delivery(location, sha256="0" * 64)})
 
 
 def test_a_missing_file_fails_its_own_run_only(spark, tmp_path):

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -80,8 +81,8 @@ def primary_key(table: str, column: str) -> list[Constraint]:
 def count_violations(tables: Tables, constraints: Sequence[Constraint]) -> DataFrame:
     """``kind``, ``constraint_name`` and ``violation_count`` of every constraint, zero included.
 
-    The row checks of a table share one scan, and all key constraints share one shuffle. Keys are counted
-    before it, so a value that fills a third of a table costs one row per task.
+    A table is scanned once for its row checks and once for its keys, and all keys share one shuffle. They are
+    counted before it, so a value that fills a third of a table costs one row per task.
     """
     numbered = list(enumerate(constraints))
     findings = _broken_rows(tables, [(number, rule) for number, rule in numbered if isinstance(rule, Check)])
@@ -113,17 +114,16 @@ def _broken_rows(tables: Tables, checks: Sequence[tuple[int, Check]]) -> list[Da
 
 def _broken_keys(tables: Tables, constraints: Sequence[tuple[int, Unique | ForeignKey]]) -> list[DataFrame]:
     """Group the keys of all constraints at once; a parent table marks the ids that it has as ``known``."""
-    keys = []
+    uses = defaultdict(list)
     for number, constraint in constraints:
         if isinstance(constraint, Unique):
-            keys.append(_tagged(tables(constraint.table).select(*constraint.key), number, "null"))
+            uses[constraint.table].append((number, "null", constraint.key))
         else:
-            parent_ids = tables(constraint.parent).select(constraint.parent_column or constraint.column)
-            keys.append(_tagged(tables(constraint.table).select(constraint.column), number, "false"))
-            keys.append(_tagged(parent_ids, number, "true"))
-    if not keys:
+            uses[constraint.table].append((number, "false", [constraint.column]))
+            uses[constraint.parent].append((number, "true", [constraint.parent_column or constraint.column]))
+    if not uses:
         return []
-    stacked = union_all(keys, allow_missing=True)
+    stacked = union_all((_tagged(tables(table), of_table) for table, of_table in uses.items()), allow_missing=True)
     groups = stacked.groupBy(*stacked.drop("known").columns).agg(
         F.count("*").alias("rows"), F.max("known").alias("known")
     )
@@ -131,7 +131,17 @@ def _broken_keys(tables: Tables, constraints: Sequence[tuple[int, Unique | Forei
     return [broken.selectExpr("number", "if(known IS NULL, 1, rows) AS found")]
 
 
-def _tagged(keys: DataFrame, number: int, known: str) -> DataFrame:
-    """Whole keys under names made of their type and place, so that keys of all kinds fit one table."""
-    slots = [f"`{name}` AS `{kind}_{place}`" for place, (name, kind) in enumerate(keys.dtypes)]
-    return keys.dropna().selectExpr(f"{number} AS number", f"boolean({known}) AS known", *slots)
+def _tagged(table: DataFrame, uses: Sequence[tuple[int, str, Sequence[Column | str]]]) -> DataFrame:
+    """All whole keys of a table, under names made of their type and place, so that keys of all kinds fit one table."""
+    parts = [part for _, _, key in uses for part in key]
+    values = table.select(*parts).toDF(*(f"part_{index}" for index in range(len(parts))))
+    columns = iter(values.dtypes)
+    typed_keys = [list(islice(columns, len(key))) for _, _, key in uses]
+    keys = [{f"{kind}_{place}": name for place, (name, kind) in enumerate(key)} for key in typed_keys]
+    slots = sorted({slot for key in keys for slot in key})
+    cells = []
+    for (number, known, _), key in zip(uses, keys):
+        is_whole = " AND ".join(f"{name} IS NOT NULL" for name in key.values())
+        cells += [f"if({is_whole}, {number}, null)", f"boolean({known})", *(key.get(slot, "null") for slot in slots)]
+    stacked = values.selectExpr(f"stack({len(uses)}, {', '.join(cells)})").toDF("number", "known", *slots)
+    return stacked.dropna(subset=["number"])

@@ -109,8 +109,11 @@ def book_genre_table(books: DataFrame, genres: DataFrame) -> DataFrame:
 
 
 def rating_table(ratings: DataFrame, readers: DataFrame) -> DataFrame:
-    """The ratings with ids for book and reader, each pointing back to its staged row. It takes no shuffle."""
-    return attach_ids(ratings, with_user_key(readers), "user_key", "reader_id", spread_by="isbn10").select(
+    """The ratings with ids for book and reader, each pointing back to its staged row.
+
+    It takes no shuffle. Each file is in order of book, so that a scan for one book skips most of it.
+    """
+    keyed = attach_ids(ratings, with_user_key(readers), "user_key", "reader_id", spread_by="isbn10").select(
         F.col("staging_rating_id").alias("source_staging_rating_id"),
         book_id_of("isbn10").alias("book_id"),
         "reader_id",
@@ -120,6 +123,7 @@ def rating_table(ratings: DataFrame, readers: DataFrame) -> DataFrame:
         "helpful_yes",
         "helpful_total",
     )
+    return keyed.sortWithinPartitions("book_id")
 
 
 def _with_ids(mentions: DataFrame, table: DataFrame, label_column: str, id_column: str) -> DataFrame:

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bindery.functions.isbn import normalized_identifier
 from bindery.functions.text import dictionary_order, match_key
 from bindery.operators.ranking import first_per_group, rank_in_groups
-from bindery.operators.rules import find_issues, passes
-from bindery.plans.validate.feed_rules import rating_rules, type_ratings
+from bindery.operators.rules import Rules, find_issues, passes
+from bindery.plans.validate.feed_rules import rating_fields, rating_rules, type_ratings
 from bindery.plans.validate.reasons import DUPLICATE_RATING
+from bindery.sources.scratch import write_table
 
 RATING_KEY = ["isbn10", "user_key"]
 
@@ -33,24 +36,39 @@ def surviving_ratings(staged: DataFrame) -> DataFrame:
 def superseded_ratings(staged: DataFrame) -> DataFrame:
     """The valid ratings that do not survive, each with its rank in its pair and the id of the winner."""
     versions = with_user_key(type_ratings(staged)).select(*RATING_KEY, "review_time", "staging_rating_id")
-    unchecked = staged.select(normalized_identifier("identifier_raw"), match_key(F.trim("user_id_raw")))
-    ranked = rank_in_groups(versions, RATING_KEY, newest_first(), "staging_rating_id", unchecked.toDF(*RATING_KEY))
+    ranked = _ranked(versions, staged)
     return ranked.where(F.col("rank") > 1).select(
         "staging_rating_id", F.col("rank").alias("duplicate_rank"), F.col("first_id").alias("kept_record_id")
     )
 
 
-def staged_rating_issues(staged: DataFrame, survivors: DataFrame) -> DataFrame:
-    """The breaches of the row rules in a run, and an issue for each valid rating that did not survive.
+@dataclass(frozen=True)
+class JudgedRatings:
+    """A run's rows, judged by the rules and ranked once, and stored: both survivors and issues are read from them."""
 
-    The latter are found by staging id, which stays evenly spread however often one pair is repeated.
-    """
-    rules, row_id = rating_rules(), "staging_rating_id"
-    breaches = [broken.alias(reason.code) for reason, broken in rules.items()]
-    verdicts = staged.select("ingestion_run_id", row_id, *breaches)
-    marked = verdicts.join(survivors.select(row_id, F.lit(True).alias("survived")), row_id, "left")
-    judged = {reason: F.col(reason.code) for reason in rules}
-    return find_issues(marked, {**judged, DUPLICATE_RATING: passes(judged) & F.col("survived").isNull()}, row_id)
+    rows: DataFrame
+
+    @classmethod
+    def of(cls, staged: DataFrame) -> JudgedRatings:
+        breaches = [broken.alias(reason.code) for reason, broken in rating_rules().items()]
+        typed = staged.select("staging_rating_id", "ingestion_run_id", *rating_fields(), *breaches)
+        accepted = F.col("accepted")
+        # A rejected row gets a key of its own, so that it displaces nothing and makes no key hot.
+        own_key = {
+            "isbn10": F.when(accepted, F.col("isbn10")),
+            "user_key": F.when(accepted, match_key("source_user_id")).otherwise(F.hex("staging_rating_id")),
+        }
+        judged = typed.withColumn("accepted", passes(_stored_breaches())).withColumns(own_key)
+        return cls(write_table(_ranked(judged, staged).drop("first_id"), "judged_ratings"))
+
+    def survivors(self) -> DataFrame:
+        """What ``surviving_ratings`` gives."""
+        verdicts = ["accepted", "rank", *(reason.code for reason in rating_rules())]
+        return self.rows.where("accepted AND rank = 1").drop(*verdicts)
+
+    def issues(self) -> DataFrame:
+        """The breaches of the row rules, and an issue for each valid rating that did not survive."""
+        return find_issues(self.rows, {**_stored_breaches(), DUPLICATE_RATING: F.col("rank") > 1}, "staging_rating_id")
 
 
 def elect_titles(survivors: DataFrame) -> DataFrame:
@@ -67,3 +85,14 @@ def elect_titles(survivors: DataFrame) -> DataFrame:
     )
     order = [F.desc("votes"), dictionary_order("title"), "title_match"]
     return first_per_group(titles, ["isbn10"], order).select("isbn10", "title", "votes")
+
+
+def _stored_breaches() -> Rules:
+    return {reason: F.col(reason.code) for reason in rating_rules()}
+
+
+def _ranked(versions: DataFrame, staged: DataFrame) -> DataFrame:
+    """Rank the versions of each pair. Hot pairs are looked for in the raw keys, which spares running the rules."""
+    raw_keys = staged.select(normalized_identifier("identifier_raw"), F.lower(F.trim("user_id_raw"))).toDF(*RATING_KEY)
+    plausible = raw_keys.where("length(isbn10) = 10 AND user_key <> ''")
+    return rank_in_groups(versions, RATING_KEY, newest_first(), "staging_rating_id", like=plausible)

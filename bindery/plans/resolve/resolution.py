@@ -16,7 +16,7 @@ from bindery.plans.resolve.catalogues import (
     map_titles,
     merge_books,
 )
-from bindery.plans.resolve.ratings import elect_titles, staged_rating_issues, surviving_ratings
+from bindery.plans.resolve.ratings import JudgedRatings, elect_titles, surviving_ratings
 from bindery.plans.validate import reasons
 from bindery.plans.validate.feed_rules import amazon_book_rules, bx_book_rules
 from bindery.schemas import AMAZON_BOOKS, BX_BOOKS, MAX_TITLE_LENGTH, RATINGS, Feed
@@ -46,15 +46,15 @@ def resolve_books(feeds: FeedRows, current_year: int) -> DataFrame:
 
 def resolve_feeds(feeds: FeedRows, current_year: int) -> Resolution:
     """Resolve ratings and books, and store both, since most tables of the model are made from them."""
-    survivors, linked = run_together(
+    ratings, linked = run_together(
         feeds[RATINGS].sparkSession,
         [
-            lambda: write_table(surviving_ratings(feeds[RATINGS]), "surviving_ratings"),
+            lambda: JudgedRatings.of(feeds[RATINGS]),
             lambda: link_titles(feeds[AMAZON_BOOKS], checkpoint(map_titles(feeds[RATINGS]).drop("title_key"))),
         ],
     )
-    books = write_table(_books(survivors, linked, feeds[BX_BOOKS], current_year), "resolved_books")
-    return Resolution(feeds, current_year, survivors, linked, books)
+    books = write_table(_books(ratings.survivors(), linked, feeds[BX_BOOKS], current_year), "resolved_books")
+    return Resolution(feeds, current_year, ratings, linked, books)
 
 
 @dataclass(frozen=True)
@@ -63,24 +63,24 @@ class Resolution:
 
     feeds: FeedRows
     current_year: int
-    survivors: DataFrame
+    ratings: JudgedRatings
     linked_amazon_books: DataFrame
     books: DataFrame
 
     def accepted_ratings(self) -> DataFrame:
         """The surviving ratings of eligible books."""
-        return self._join_ineligible_books(self.survivors, ["isbn10"], "left_anti")
+        return self._join_ineligible_books(self.ratings.survivors(), ["isbn10"], "left_anti")
 
     def ratings_of_ineligible_books(self) -> DataFrame:
         """The other surviving ratings, with the resolved ``title`` that bars their book."""
-        ratings = self.survivors.select("isbn10", "ingestion_run_id", RATINGS.id_column)
+        ratings = self.ratings.survivors().select("isbn10", "ingestion_run_id", RATINGS.id_column)
         return self._join_ineligible_books(ratings, ["isbn10", "title"], "inner")
 
     def issues(self, feed: Feed) -> DataFrame:
         """All issues of a feed's run, pointing to their staged rows."""
         if feed == RATINGS:
             barred = find_issues(self.ratings_of_ineligible_books(), title_rules(), feed.id_column)
-            found = staged_rating_issues(self.feeds[feed], self.survivors).unionByName(barred)
+            found = self.ratings.issues().unionByName(barred)
         elif feed == AMAZON_BOOKS:
             found = find_issues(self.linked_amazon_books, amazon_book_rules(self.current_year), feed.id_column)
         else:

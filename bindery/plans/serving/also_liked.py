@@ -32,7 +32,7 @@ def also_liked(
     """
     seed_id = F.lit(find_book(model, seed) if isinstance(seed, str) else seed).cast("bigint")
     positive = model["rating"].where(is_positive(positive_score))
-    fans = positive.where(F.col("book_id") == seed_id).select("reader_id").distinct()
+    fans = checkpoint(positive.where(F.col("book_id") == seed_id).select("reader_id").distinct())
     others = positive.where(F.col("book_id") != seed_id)
     shared = lookup_join(others, fans, "reader_id", spread_by=RATING_ID, how="left_semi")
     candidates = (

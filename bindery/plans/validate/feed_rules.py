@@ -63,11 +63,15 @@ def amazon_book_rules(current_year: int) -> Rules:
 
 
 def type_ratings(staged: DataFrame) -> DataFrame:
-    """The accepted ratings with typed fields. Bad votes cost a rating both counts, but not its place."""
+    """The accepted ratings with typed fields."""
+    return staged.where(passes(rating_rules())).select("staging_rating_id", "ingestion_run_id", *rating_fields())
+
+
+@cache
+def rating_fields() -> tuple[Column, ...]:
+    """The typed fields of a staged rating. Bad votes cost a rating both counts, but not its place."""
     good_votes = ~_bad_votes().eqNullSafe(True)
-    return staged.where(passes(rating_rules())).select(
-        "staging_rating_id",
-        "ingestion_run_id",
+    return (
         normalized_identifier("identifier_raw").alias("isbn10"),
         F.trim("user_id_raw").alias("source_user_id"),
         trimmed("title_raw").alias("title"),

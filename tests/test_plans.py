@@ -8,6 +8,7 @@ from bindery.plans.normalize.tables import rating_table, reader_table
 from bindery.plans.resolve.queries import latest_ratings, resolve_current_runs, resolved_books
 from bindery.plans.serving import queries as serving
 from bindery.plans.validate.queries import typed_ratings
+from bindery.schemas import RATINGS
 from bindery.session import session_settings
 from bindery.sources.scratch import write_table
 from tests.support import physical_plan
@@ -35,7 +36,13 @@ def test_statistics_read_only_the_columns_they_need(spark, sample):
     assert "ReadSchema: struct<book_id:bigint,score:decimal(2,1)>" in plan
 
 
-def test_ratings_get_their_ids_without_a_shuffle(spark, sample):
+def test_ratings_get_their_ids_and_their_order_by_book_without_a_shuffle(spark, sample):
     accepted = resolve_current_runs(spark, sample).accepted_ratings()
     readers = write_table(reader_table(accepted), "reader")
-    assert "hashpartitioning" not in physical_plan(rating_table(accepted, readers))
+    plan = physical_plan(rating_table(accepted, readers))
+    assert "partitioning" not in plan and "Sort [book_id" in plan
+
+
+def test_a_refresh_takes_its_issues_from_the_stored_verdicts(spark, sample):
+    files = resolve_current_runs(spark, sample).issues(RATINGS).inputFiles()
+    assert files and not any(RATINGS.staging_table in file for file in files)

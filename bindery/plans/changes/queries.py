@@ -13,7 +13,7 @@ from bindery.plans.changes import upserts
 from bindery.plans.changes.diffs import diff_books, diff_ratings
 from bindery.plans.normalize.tables import stored_language_code
 from bindery.plans.resolve.queries import eligible_books
-from bindery.plans.resolve.ratings import surviving_ratings
+from bindery.plans.resolve.ratings import RATING_KEY, surviving_ratings
 from bindery.schemas import RATING_ID, RATINGS
 from bindery.sources.scratch import checkpoint, new_folder, write_table
 from bindery.sources.snapshots import open_snapshot
@@ -38,7 +38,8 @@ def merge_ratings_into_core(spark: SparkSession, sf_dir: str, target: str | None
     empty = open_snapshot(spark, target or new_folder(spark, "merged_ratings"))
     stored = upserts.publish_merge_target(empty, read_model(spark, sf_dir))
     merged = upserts.merge_ratings(stored, read_staging(spark, sf_dir).current_rows(RATINGS))
-    return merged.read("rating").select(
+    ratings = upserts.MERGED_RATINGS.read(merged).join(merged.read("actions"), RATING_KEY, "left")
+    return ratings.fillna("untouched", ["action"]).select(
         "action", RATING_ID, "isbn10", "source_user_id", "score", "review_time", "helpful_yes", "helpful_total"
     )
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bindery.functions.scores import score_totals
@@ -11,26 +11,26 @@ from bindery.operators.ranking import first_per_group
 from bindery.operators.rules import REJECT_RECORD
 from bindery.operators.surrogate_ids import assign_ids
 from bindery.plans.changes.diffs import RATING_FIELDS
-from bindery.plans.resolve.ratings import (
-    RATING_KEY,
-    newest_first,
-    staged_rating_issues,
-    surviving_ratings,
-    with_user_key,
-)
+from bindery.plans.resolve.ratings import RATING_KEY, JudgedRatings, newest_first, surviving_ratings, with_user_key
 from bindery.plans.validate.reasons import DUPLICATE_RATING
 from bindery.schemas import RATING_ID, RATINGS
 from bindery.sources.keyed_tables import KeyedTable
-from bindery.sources.scratch import write_table
+from bindery.sources.scratch import checkpoint
 from bindery.sources.snapshots import Snapshot
 from bindery.sources.tables import Model, Staging
 
 MERGED_COLUMNS = (*RATING_KEY, RATING_ID, "source_user_id", *RATING_FIELDS)
+MERGED_RATINGS = KeyedTable(
+    "rating",
+    f"isbn10 string, user_key string, {RATING_ID} bigint, source_user_id string, score decimal(2,1), "
+    "review_time date, review_summary string, helpful_yes bigint, helpful_total bigint",
+    tuple(RATING_KEY),
+)
 BOOK_TOTALS = KeyedTable("book_totals", "isbn10 string, rating_count bigint, score_tenths bigint", ("isbn10",))
 
 
 def publish_merge_target(snapshot: Snapshot, model: Model) -> Snapshot:
-    """Publish a model's ratings as ``rating``, keyed by ISBN and user, for loads to be merged into.
+    """Publish a model's ratings as ``MERGED_RATINGS``, keyed by ISBN and user, for loads to be merged into.
 
     Rows without a book or user, and the older rows of a key, are listed in ``quarantine``.
     """
@@ -41,46 +41,40 @@ def publish_merge_target(snapshot: Snapshot, model: Model) -> Snapshot:
     keyed = with_user_key(rows.dropna(subset=["isbn10", "source_user_id"])).select(*MERGED_COLUMNS)
 
     draft = snapshot.draft()
-    kept = draft.write("rating", first_per_group(keyed, RATING_KEY, newest_first(RATING_ID)))
+    MERGED_RATINGS.upsert(draft, first_per_group(keyed, RATING_KEY, newest_first(RATING_ID)))
     reason = (
         F.when(F.col("isbn10").isNull(), "missing_book")
         .when(F.col("source_user_id").isNull(), "missing_reader")
         .otherwise(DUPLICATE_RATING.code)
     )
-    left_out = rows.join(kept.select(RATING_ID), RATING_ID, "left_anti")
+    left_out = rows.join(MERGED_RATINGS.read(draft).select(RATING_ID), RATING_ID, "left_anti")
     draft.write("quarantine", _quarantined(left_out, F.lit("rating"), RATING_ID, reason))
     return draft.publish()
 
 
 def merge_ratings(snapshot: Snapshot, staged: DataFrame) -> Snapshot:
-    """Merge a staged run into ``rating`` and note each row's ``action``; rows left out join ``quarantine``.
+    """Merge a staged run into ``MERGED_RATINGS``. The later review wins, and the incoming one on a tie.
 
-    The later review wins, and the incoming one on a tie.
+    Only the incoming keys are looked up and only the rows that win are written. The table ``actions`` says
+    what became of each incoming key, and the rows left out join ``quarantine``.
     """
-    survivors = write_table(surviving_ratings(staged).drop("title"), "incoming_ratings")
-    incoming = survivors.withColumnRenamed(RATINGS.id_column, RATING_ID)
-    offers = (
-        snapshot.read("rating")
-        .select(*MERGED_COLUMNS, F.lit(False).alias("incoming"))
-        .unionByName(incoming.select(*MERGED_COLUMNS, F.lit(True).alias("incoming")))
-    )
-
-    # A key has at most two rows here, one from each side.
-    rivals = Window.partitionBy(*RATING_KEY).orderBy(F.desc_nulls_last("review_time"), F.desc("incoming"))
-    unopposed = F.lead("incoming").over(rivals).isNull()
-    action = F.when(F.col("incoming"), F.when(unopposed, "inserted").otherwise("updated")).otherwise(
-        F.when(unopposed, "untouched").otherwise("kept")
-    )
-    judged = offers.withColumns({"action": action, "place": F.row_number().over(rivals)})
+    judged = JudgedRatings.of(staged)
+    incoming = judged.survivors().withColumnRenamed(RATINGS.id_column, RATING_ID).select(*MERGED_COLUMNS)
+    version = F.struct("review_time", RATING_ID).alias("stored")
+    stored = MERGED_RATINGS.read(snapshot, incoming).select(*RATING_KEY, version)
+    # Structs compare field by field with null lowest, so any date is later than none.
+    stays = F.struct("stored.review_time") > F.struct("review_time")
+    action = F.when(F.col("stored").isNull(), "inserted").when(stays, "kept").otherwise("updated")
+    contests = checkpoint(incoming.join(stored, RATING_KEY, "left").withColumn("action", action))
 
     draft = snapshot.draft()
-    merged = draft.write("rating", judged.where(F.col("place") == 1).select(*MERGED_COLUMNS, "action"))
-    contests = merged.where(F.col("action").isin("updated", "kept"))
-    losing_side = contests.select(*RATING_KEY, (F.col("action") == "kept").alias("incoming"))
-    beaten = offers.join(losing_side, losing_side.columns, "left_semi")
-    origin = F.when(F.col("incoming"), RATINGS.staging_table).otherwise("rating")
-    rejected = staged_rating_issues(staged, survivors).where(F.col("disposition") == REJECT_RECORD)
-    left_out = _quarantined(beaten, origin, RATING_ID, F.lit("superseded_in_merge")).unionByName(
+    MERGED_RATINGS.upsert(draft, contests.where(F.col("action") != "kept"))
+    draft.write("actions", contests.select(*RATING_KEY, "action"))
+    loser = F.when(stays, F.col(RATING_ID)).otherwise(F.col(f"stored.{RATING_ID}"))
+    beaten = contests.where(F.col("action") != "inserted").withColumn("loser", loser)
+    origin = F.when(stays, RATINGS.staging_table).otherwise("rating")
+    rejected = judged.issues().where(F.col("disposition") == REJECT_RECORD)
+    left_out = _quarantined(beaten, origin, "loser", F.lit("superseded_in_merge")).unionByName(
         _quarantined(rejected, F.lit(RATINGS.staging_table), "source_record_id", F.col("reason_code"))
     )
     draft.write_part("quarantine", f"merge-{draft.version}", left_out)

@@ -1,7 +1,7 @@
 """Serving figures that are kept live from a stream of the model's ratings.
 
-A batch is reduced to increments, which are added to stored totals; only changed rows are written. No row is
-ever too late, and the totals do not depend on the order of arrival.
+A batch is reduced to increments, which are added to stored totals; only its own keys are looked up and
+only changed rows are written. No row is ever too late, and the totals do not depend on the order of arrival.
 """
 
 from __future__ import annotations
@@ -38,6 +38,7 @@ _COUNTED_RATINGS = KeyedTable(
     f"book_id bigint, reader_id bigint, review_time date, {RATING_ID} bigint, score decimal(2,1)",
     tuple(_PAIR),
 )
+_LIKES = KeyedTable("like", f"book_id bigint, reader_id bigint, {_TOTALS}", tuple(_PAIR), sought_by=("reader_id",))
 _FANS = KeyedTable("seed_reader", "reader_id bigint", ("reader_id",))
 
 
@@ -45,12 +46,13 @@ def keep_book_totals(ratings: DataFrame, root: str) -> DataStreamWriter:
     """Keep ``BOOK_TOTALS`` live. A reader counts once per book: a newer rating withdraws their older score."""
 
     def update(batch: DataFrame, draft: Draft) -> None:
-        offered = first_per_group(batch, _PAIR, newest_first(RATING_ID))
+        narrow = batch.select(*_PAIR, "review_time", RATING_ID, "score")
+        offered = transient_checkpoint(first_per_group(narrow, _PAIR, newest_first(RATING_ID)))
         # Structs compare field by field with null lowest, which is the order of precedence among ratings.
         rating = F.struct("review_time", RATING_ID, "score")
         counted = _COUNTED_RATINGS.read(draft, offered).select(*_PAIR, rating.alias("counted"))
         is_new = F.col("counted").isNull()
-        winners = offered.select(*_PAIR, "review_time", RATING_ID, "score").join(counted, _PAIR, "left")
+        winners = offered.join(counted, _PAIR, "left")
         winners = transient_checkpoint(winners.where(is_new | (rating > F.col("counted"))))
         increments = winners.select(
             "book_id",
@@ -79,32 +81,31 @@ def keep_month_totals(ratings: DataFrame, book_genres: DataFrame, root: str) ->
 def keep_candidate_totals(ratings: DataFrame, seed_book_id: int | None, root: str) -> DataStreamWriter:
     """Keep ``CANDIDATE_TOTALS``, the also-liked counts of one seed book, live.
 
-    All positive ratings are logged, since any reader may come to like the seed later. A batch adds its own
-    likes by the seed's known readers, and the whole history of the readers who like the seed as of now.
+    All positive ratings are logged by reader, since any reader may come to like the seed later. A batch looks
+    up the log of its own readers only, and adds what they count for now less what they counted for before.
     """
-    is_seed = F.col("book_id") == F.lit(seed_book_id)
-
-    def merge_repeats(logged: DataFrame) -> DataFrame:
-        return logged.groupBy(*_PAIR).agg(*sums("rating_count", "score_tenths"), F.max("version").alias("version"))
+    is_seed, is_new = F.col("book_id") == F.lit(seed_book_id), F.col("is_new")
+    totals = ("rating_count", "score_tenths")
 
     def update(batch: DataFrame, draft: Draft) -> None:
-        positive = batch.where(is_positive()).groupBy(*_PAIR).agg(*score_totals())
-        arrived = draft.append("like", positive.withColumn("version", F.lit(draft.version)), merge_repeats)
-        active = arrived.groupBy("reader_id").agg(F.bool_or(is_seed).alias("likes_seed"))
-        known = _FANS.read(draft, active).withColumn("known", F.lit(True))
-        fans = transient_checkpoint(active.join(known, "reader_id", "left").fillna(False).where("likes_seed OR known"))
-
-        history = lookup_join(draft.read("like").where(~is_seed), fans, "reader_id", spread_by="book_id")
-        uncounted = ~F.col("known") | (F.col("version") == draft.version)
+        arrived = transient_checkpoint(batch.where(is_positive()).groupBy(*_PAIR).agg(*score_totals()))
+        logged = _LIKES.read(draft, arrived.select("reader_id").distinct())
+        likes = transient_checkpoint(
+            logged.withColumn("is_new", F.lit(False)).unionByName(arrived.withColumn("is_new", F.lit(True)))
+        )
+        fans = likes.where(is_seed).groupBy("reader_id").agg(F.bool_and(is_new).alias("is_new_fan"))
+        history = lookup_join(likes.where(~is_seed), fans, "reader_id", spread_by="book_id")
+        uncounted = F.col("is_new_fan") | is_new
         # A reader is new to a book's count only if none of their likes of it has been counted yet.
         increments = history.groupBy(*_PAIR).agg(
             F.bool_and(uncounted).cast("bigint").alias("shared_positive_readers"),
-            *(F.sum(F.when(uncounted, F.col(name))).alias(name) for name in ("rating_count", "score_tenths")),
+            *(F.sum(F.when(uncounted, F.col(name))).alias(name) for name in totals),
         )
+        changed = likes.groupBy(*_PAIR).agg(*sums(*totals), F.bool_or(is_new).alias("is_new")).where(is_new)
         run_together(
             draft.spark,
             [
-                lambda: _FANS.upsert(draft, fans.where(~F.col("known"))),
+                lambda: _LIKES.upsert(draft, changed),
                 lambda: CANDIDATE_TOTALS.add(draft, transient_checkpoint(increments.dropna())),
             ],
         )

@@ -5,16 +5,18 @@ from decimal import Decimal
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from bindery.plans.changes import upserts
 from bindery.plans.resolve.ratings import surviving_ratings
 from bindery.schemas import MODEL_TABLES, RATING_ID, RATINGS
+from bindery.session import session_settings
 from bindery.sources.scratch import checkpoint
 from bindery.sources.snapshots import MAX_PARTS, Draft, open_snapshot
 from bindery.sources.tables import read_model, read_staging, small_table
 from bindery.streaming import intake, live_stats
 from bindery.streaming.sinks import catch_up
-from tests.support import isbn, rows
+from tests.support import isbn, row_traffic, rows
 
 
 def test_a_merge_loses_no_row_and_can_be_repeated(spark, messy_export, tmp_path):
@@ -22,10 +24,27 @@ def test_a_merge_loses_no_row_and_can_be_repeated(spark, messy_export, tmp_path)
     once = upserts.merge_ratings(upserts.publish_merge_target(open_snapshot(spark, tmp_path), model), staged)
     left_out = once.read("quarantine").select("source_record_id").distinct()
     offered = model["rating"].select(RATING_ID).union(staged.select(RATINGS.id_column))
-    assert rows(once.read("rating").select(RATING_ID).union(left_out)) == rows(offered)
+    assert rows(upserts.MERGED_RATINGS.read(once).select(RATING_ID).union(left_out)) == rows(offered)
 
     twice = upserts.merge_ratings(once, staged)
-    assert rows(twice.read("rating").drop("action")) == rows(once.read("rating").drop("action"))
+    assert rows(upserts.MERGED_RATINGS.read(twice)) == rows(upserts.MERGED_RATINGS.read(once))
+
+
+def many_ratings(spark, count=200_000):
+    """Likes by as many readers, of a hundred books."""
+    return spark.range(count).selectExpr(f"id AS {RATING_ID}", "id % 100 AS book_id", "id AS reader_id", "4.0 AS score")
+
+
+def test_a_small_merge_reads_and_writes_little(spark, as_if_large, tmp_path):
+    stored = many_ratings(spark).withColumns({"isbn10": F.lit(isbn(1)), "user_key": F.col("reader_id").cast("string")})
+    draft, table = open_snapshot(spark, tmp_path).draft(), upserts.MERGED_RATINGS
+    table.upsert(draft, small_table(spark, [], table.schema).unionByName(stored, allowMissingColumns=True))
+    staged = [(-1, 1, isbn(1), None, "7", "2.0"), (-2, 1, isbn(1), None, "new", "2.0")]
+    with row_traffic(spark) as traffic:
+        merged = upserts.merge_ratings(draft.publish(), small_table(spark, staged, RATINGS.staging_schema))
+    assert rows(merged.read("actions"), "user_key", "action") == [("7", "updated"), ("new", "inserted")]
+    assert rows(table.read(merged).groupBy("score").count()) == [(2, 2), (4, 199_999)]
+    assert traffic["read"] < 5000 and traffic["shuffled"] < 100 and 0 < traffic["written"] < 10
 
 
 def test_adding_readers_keeps_every_id_and_can_be_repeated(spark, messy_export):
@@ -84,6 +103,18 @@ def test_likes_count_whether_they_come_before_or_after_the_seed(deliver):
     assert totals(rating(5, 1, 7, 4), rating(6, 2, 7, 5), rating(7, 3, 7, 3)) == [(2, 2, 3, 140)]
 
 
+@pytest.mark.parametrize(
+    "job", [live_stats.keep_book_totals, lambda stream, root: live_stats.keep_candidate_totals(stream, 1, root)]
+)
+def test_a_small_batch_reads_and_writes_little_of_a_long_history(spark, deliver, tmp_path, job):
+    many_ratings(spark).write.parquet(str(tmp_path / "landing"))
+    deliver(job, MODEL_TABLES["rating"], [])
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}), row_traffic(spark) as traffic:
+        deliver(job, MODEL_TABLES["rating"], [rating(-1, 1, 7, 5, 2020), rating(-2, 8, 8, 5, 2020)])
+    # The totals of the hundred books are too few to be worth a look-up, and are shuffled whole.
+    assert traffic["read"] < 5000 and traffic["shuffled"] < 200 and 0 < traffic["written"] < 10
+
+
 def test_likes_still_count_after_their_log_is_compacted(deliver):
     def job(stream, root):
         return live_stats.keep_candidate_totals(stream, 1, root)
@@ -96,7 +127,7 @@ def test_likes_still_count_after_their_log_is_compacted(deliver):
 
 
 @pytest.mark.parametrize("published_first", [False, True])
-def test_a_crash_around_publishing_neither_loses_nor_repeats_a_batch(deliver, monkeypatch, published_first):
+def test_a_crash_around_publishing_neither_loses_nor_repeats_a_batch(deliver, monkeypatch, tmp_path, published_first):
     def versions(*ids):
         staged = [(number, 1, isbn(1), "Title", "ada", "4.0") for number in ids]
         tables = deliver(
@@ -116,3 +147,4 @@ def test_a_crash_around_publishing_neither_loses_nor_repeats_a_batch(deliver, mo
         patch.setattr(Draft, "publish", crash)
         versions(2)
     assert versions(3) == [(3, 3)]
+    assert list(tmp_path.rglob("*.changelog")), "the state should be in RocksDB"

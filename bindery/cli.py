@@ -23,7 +23,8 @@ from bindery.plans.serving.also_liked import LIST_LENGTH, MINIMUM_SHARED_READERS
 from bindery.plans.serving.views import VIEWS, register_views
 from bindery.schemas import AMAZON_BOOKS, BX_BOOKS, FEEDS, MODEL_TABLES, RATINGS, Feed
 from bindery.session import build_session
-from bindery.sources.csv_feeds import CsvDialect
+from bindery.sources.csv_feeds import MalformedDeliveryError
+from bindery.sources.csv_records import CsvDialect
 from bindery.sources.scratch import checkpoint
 from bindery.sources.snapshots import NotPublishedError
 
@@ -36,7 +37,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     options = _parser().parse_args(arguments)
     try:
         return options.command(spark or build_session(), options) or 0
-    except (RunNotLoadedError, ConstraintError, NotPublishedError) as error:
+    except (MalformedDeliveryError, RunNotLoadedError, ConstraintError, NotPublishedError) as error:
         print(f"bindery: {error}", file=sys.stderr)
         return 1
 
@@ -65,7 +66,8 @@ def check(spark: SparkSession, options: argparse.Namespace) -> None:
     staging, store = StagingArea(spark, options.warehouse).read(), ModelStore(spark, options.warehouse)
     published = store.published()
     _show(quality_report(staging, published.model, published.issues, published.run_ids).orderBy("section", "metric"))
-    trail = check_staging(staging).union(check_refresh_records(staging, store.transformation_runs(), published.issues))
+    refresh_records = check_refresh_records(staging.runs, store.transformation_runs(), published.issues)
+    trail = check_staging(staging).union(refresh_records)
     for broken in trail.where("violation_count > 0").collect():
         print(f"audit trail: {broken.violation_count} violations of {broken.kind} {broken.constraint_name}")
 
@@ -120,7 +122,7 @@ def _parser() -> argparse.ArgumentParser:
         for sub in (loading, running):
             sub.add_argument(f"--{option}", dest=feed.source_name, metavar="PATH", help="CSV file or folder")
     for sub in (loading, running):
-        sub.add_argument("--escape", help="what precedes a quote within a quoted field; default: detected")
+        sub.add_argument("--escape", default=CsvDialect.escape, help="what may precede a quote in a quoted field")
     for sub in (refreshing, running):
         sub.add_argument("--year", type=int, help="the current year, which bounds publication years")
 

@@ -1,11 +1,11 @@
-"""The constraints of the tables around the model: staging, the two audits and the issue log."""
+"""Checks of the tables around the model: staging, the two audits and the issue log."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bindery.functions.text import matches
+from bindery.functions.text import match_key, matches
 from bindery.operators.constraints import (
     Check,
     ForeignKey,
@@ -17,7 +17,7 @@ from bindery.operators.constraints import (
     primary_key,
 )
 from bindery.operators.rules import NULL_FIELD, REJECT_RECORD
-from bindery.schemas import FEEDS, MAX_ERROR_LENGTH, SHA256_PATTERN
+from bindery.schemas import FEEDS, MAX_CODE_LENGTH, MAX_ERROR_LENGTH, SHA256_PATTERN
 from bindery.sources.tables import Staging
 
 _RUN_ID = "ingestion_run_id"
@@ -32,38 +32,83 @@ def check_staging(staging: Staging) -> DataFrame:
         Check("ingestion_run.source_sha256", "ingestion_run", matches("source_sha256", SHA256_PATTERN)),
         max_length("ingestion_run", "error_message", MAX_ERROR_LENGTH),
     ]
-    tables = _runs(staging)
+    tables = {"ingestion_run": staging.runs}
     for feed in FEEDS:
         table = feed.staging_table
         tables[table] = staging.table(feed)
+        tables[feed.source_name] = staging.runs.where(F.col("source_name") == feed.source_name)
         constraints += primary_key(table, feed.id_column) + not_null(table, _RUN_ID)
         constraints.append(ForeignKey(f"{table}.{_RUN_ID}", table, _RUN_ID, feed.source_name))
     return count_violations(tables.__getitem__, constraints)
 
 
-def check_refresh_records(staging: Staging, transformation_runs: DataFrame, issues: DataFrame) -> DataFrame:
-    """The violation counts of the transformation audit and the issue log."""
+def check_refresh_records(loads: DataFrame, refreshes: DataFrame, issues: DataFrame) -> DataFrame:
+    """The violation counts of the transformation audit and the issue log, given the ingestion audit.
+
+    Kind ``run_source`` counts the refreshes with an input that is audited, but not as a finished load of its feed.
+    """
     audit, log = "transformation_run", "rejected_record"
-    issue_key = [_RUN_ID, "source_table", "source_record_id", "reason_code"]
+    inputs, counts = [feed.run_column for feed in FEEDS], ["books_loaded", "ratings_loaded"]
     constraints = [
-        *primary_key(audit, "transformation_run_id"),
-        *not_null(audit, "started_at", "status", *(feed.run_column for feed in FEEDS)),
-        one_of(audit, "status", ("running", "succeeded", "failed")),
-        max_length(audit, "error_message", MAX_ERROR_LENGTH),
-        *(
-            ForeignKey(f"{audit}.{feed.run_column}", audit, feed.run_column, feed.source_name, _RUN_ID)
-            for feed in FEEDS
-        ),
-        *not_null(log, *issue_key, "disposition", "created_at"),
-        Unique(f"{log}.issue", log, issue_key),
+        *not_null(log, _RUN_ID, "source_table", "source_record_id", "reason_code", "disposition", "created_at"),
+        Unique(f"{log}.rule", log, [_RUN_ID, "source_record_id", match_key("source_table"), match_key("reason_code")]),
         one_of(log, "disposition", (REJECT_RECORD, NULL_FIELD)),
+        *(max_length(log, column, MAX_CODE_LENGTH) for column in ("source_table", "reason_code")),
+        max_length(log, "reason_detail", MAX_ERROR_LENGTH),
         ForeignKey(f"{log}.{_RUN_ID}", log, _RUN_ID, "ingestion_run"),
+        *not_null(audit, *inputs, "started_at", "status", *counts),
+        Unique(f"{audit}.{audit}_id", audit, [f"{audit}_id"]),
+        one_of(audit, "status", ("running", "succeeded", "failed")),
+        max_length(audit, "error_message", MAX_ERROR_LENGTH),
+        *(Check(f"{audit}.{column}", audit, f"{column} >= 0") for column in counts),
     ]
-    tables = {**_runs(staging), audit: transformation_runs, log: issues}
-    return count_violations(tables.__getitem__, constraints)
+    if f"{log}_id" in issues.columns:
+        constraints.append(Unique(f"{log}.{log}_id", log, [f"{log}_id"]))
+
+    loaded_as = F.collect_set(F.when(F.col("status") == "loaded", F.col("source_name")))
+    sources = loads.groupBy(_RUN_ID).agg(loaded_as)
+    for feed, column in zip(FEEDS, inputs):
+        refreshes = refreshes.join(sources.toDF(column, f"{column}_sources"), column, "left")
+        constraints += [
+            Check(f"{audit}.{column}", audit, f"{column} IS NULL OR {column}_sources IS NOT NULL", "foreign_key"),
+            Check(f"{audit}.{column}", audit, F.array_contains(f"{column}_sources", feed.source_name), "run_source"),
+        ]
+    return count_violations({"ingestion_run": loads, audit: refreshes, log: issues}.__getitem__, constraints)
+
 
+def balance_loads(loads: DataFrame, staged: DataFrame, issues: DataFrame) -> DataFrame:
+    """Set the audited counts of each finished load of a feed against what staging and the issue log hold now.
 
-def _runs(staging: Staging) -> dict[str, DataFrame]:
-    """The ingestion audit as a whole, and the runs of each feed under the feed's name."""
-    of_feed = {feed.source_name: staging.runs.where(F.col("source_name") == feed.source_name) for feed in FEEDS}
-    return {"ingestion_run": staging.runs, **of_feed}
+    ``staged`` has a ``source_table``, ``ingestion_run_id`` and ``staging_id`` for each row. ``missing_rows`` were
+    loaded but are gone (negative for a surplus), and ``orphan_records`` have issues but no staged row. A run is
+    ``balanced`` if there are none of either and the log rejects as many records as the audit says.
+    """
+    run = [_RUN_ID, "source_table"]
+    table = F.coalesce(*(F.when(F.col("source_name") == feed.source_name, feed.staging_table) for feed in FEEDS))
+    audited = (
+        loads.where((F.col("status") == "loaded") & table.isNotNull())
+        .groupBy(_RUN_ID, "source_name", table.alias("source_table"))
+        .agg(F.max("rows_loaded").alias("rows_loaded"), F.max("rows_rejected").alias("rows_rejected"))
+    )
+    logged = issues.dropna(subset=["source_record_id"]).select(
+        *run, F.col("source_record_id").alias("staging_id"), F.lit(0), F.col("disposition") == REJECT_RECORD
+    )
+    found = (
+        staged.select(*run, "staging_id", F.lit(1).alias("rows"), F.lit(False).alias("rejected"))
+        .union(logged)
+        .groupBy(*run, "staging_id")
+        .agg(F.sum("rows").alias("rows"), F.bool_or("rejected").alias("rejected"))
+        .groupBy(*run)
+        .agg(
+            F.sum("rows").alias("staged_rows"),
+            F.count_if("rejected").alias("logged_rejected"),
+            F.count_if(F.col("rows") == 0).alias("orphan_records"),
+        )
+    )
+    compared = audited.join(found, run, "left").fillna(0, ["staged_rows", "logged_rejected", "orphan_records"])
+    missing = F.col("rows_loaded") - F.col("staged_rows")
+    balanced = (missing == 0) & (F.col("orphan_records") == 0) & (F.col("rows_rejected") == F.col("logged_rejected"))
+    return compared.select(
+        *(_RUN_ID, "source_name", "rows_loaded", "staged_rows", missing.alias("missing_rows")),
+        *("rows_rejected", "logged_rejected", "orphan_records", balanced.eqNullSafe(True).alias("balanced")),
+    )

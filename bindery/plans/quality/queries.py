@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from bindery.operators.constraints import ConstraintError, count_violations, enforce
 from bindery.plans.normalize.tables import rating_table, reader_table
-from bindery.plans.quality.audit_trail import check_staging
+from bindery.plans.quality.audit_trail import balance_loads, check_refresh_records, check_staging
 from bindery.plans.quality.integrity import (
     content_constraints,
     count_domain_violations,
@@ -26,7 +26,7 @@ from bindery.plans.resolve.resolution import resolve_feeds
 from bindery.schemas import FEEDS, RATINGS
 from bindery.sources.scratch import checkpoint, new_folder, write_table
 from bindery.sources.snapshots import open_snapshot
-from bindery.sources.tables import EXPORT_YEAR, read_model, read_staging, union_all
+from bindery.sources.tables import EXPORT_YEAR, read_model, read_operations, read_staging, union_all
 
 _log = logging.getLogger(__name__)
 
@@ -56,14 +56,23 @@ def constraint_violations(spark: SparkSession, sf_dir: str, strict: bool = False
 
     That verdict is logged as a warning, or with ``strict`` raised as ``ConstraintError``, as a refresh does.
     """
-    counts = checkpoint(count_violations(read_model(spark, sf_dir).table, content_constraints()))
-    try:
-        enforce(counts)
-    except ConstraintError as verdict:
-        if strict:
-            raise
-        _log.warning("The model in %s is unfit to publish: %s", sf_dir, verdict)
-    return counts
+    return _judged(count_violations(read_model(spark, sf_dir).table, content_constraints()), sf_dir, strict)
+
+
+def audit_trail_violations(spark: SparkSession, sf_dir: str, strict: bool = False) -> DataFrame:
+    """Count the violations of each constraint of a site's issue log and transformation audit.
+
+    Any at all bars publishing. That verdict is logged as a warning, or with ``strict`` raised as ``ConstraintError``.
+    """
+    names = ("ingestion_run", "transformation_run", "rejected_record")
+    tables = (read_operations(spark, sf_dir, name) for name in names)
+    return _judged(check_refresh_records(*tables), sf_dir, strict)
+
+
+def reconcile_audited_loads(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Balance each finished load of a site against its staging and issue log, to find rows lost or doubled since."""
+    tables = (read_operations(spark, sf_dir, name) for name in ("ingestion_run", "staged_record", "rejected_record"))
+    return balance_loads(*tables)
 
 
 def staging_constraint_violations(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -104,3 +113,14 @@ def post_refresh_checks(spark: SparkSession, sf_dir: str, target: str | None = N
     staging = read_staging(spark, sf_dir)
     published = ModelStore(spark, target or new_folder(spark, "warehouse")).refresh(staging, current_year=EXPORT_YEAR)
     return quality_report(staging, published.model, published.issues, published.run_ids)
+
+
+def _judged(violation_counts: DataFrame, folder: str, strict: bool) -> DataFrame:
+    counts = checkpoint(violation_counts)
+    try:
+        enforce(counts)
+    except ConstraintError as verdict:
+        if strict:
+            raise
+        _log.warning("The tables in %s are unfit to publish: %s", folder, verdict)
+    return counts

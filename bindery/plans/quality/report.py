@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bindery.operators.rules import REJECT_RECORD
+from bindery.plans.quality.audit_trail import balance_loads
 from bindery.plans.quality.integrity import count_domain_violations, count_orphans
 from bindery.schemas import RATINGS
 from bindery.sources.tables import Model, RunIds, Staging, union_all
@@ -14,7 +15,8 @@ from bindery.sources.tables import Model, RunIds, Staging, union_all
 def quality_report(staging: Staging, model: Model, issues: DataFrame, refreshed_runs: RunIds) -> DataFrame:
     """All figures as ``section``, ``metric`` and ``metric_value``.
 
-    Reconciliation looks at the latest loaded ratings, so it also shows a load that awaits its refresh.
+    Reconciliation looks at the latest loaded ratings, so it also shows a load that awaits its refresh. Where
+    the ingestion audit holds counts, the section ``audited_loads`` shows rows lost or doubled since loading.
     """
     balance = reconcile(staging, staging.current_runs()[RATINGS], model["rating"], issues)
     rejections = profile_rejections(issues, refreshed_runs)
@@ -27,6 +29,8 @@ def quality_report(staging: Staging, model: Model, issues: DataFrame, refreshed_
         ),
         "coverage": measure_coverage(model).unpivot([], None, "metric", "value"),
     }
+    if "rows_loaded" in staging.runs.columns:
+        sections["audited_loads"] = _audited_loads(staging, issues, refreshed_runs)
     return union_all(
         figures.select(F.lit(section), "*").toDF("section", "metric", "metric_value")
         for section, figures in sections.items()
@@ -79,3 +83,14 @@ def measure_coverage(model: Model) -> DataFrame:
         books = books.join(linked, "book_id", "left").fillna(True, [name])
     missing = [F.sum(F.col(name).cast("bigint")).alias(f"books_without_{name}") for name in (*gaps, "author", "genre")]
     return books.agg(F.count("*").alias("total_books"), *missing)
+
+
+def _audited_loads(staging: Staging, issues: DataFrame, run_ids: RunIds) -> DataFrame:
+    staged = union_all(
+        rows.selectExpr(f"'{feed.staging_table}' AS source_table", "ingestion_run_id", f"{feed.id_column} staging_id")
+        for feed, rows in staging.feed_rows(run_ids).items()
+    )
+    chosen = F.col("ingestion_run_id").isin(*run_ids.values())
+    balance = balance_loads(staging.runs.where(chosen), staged, issues.where(chosen))
+    figures = balance.unpivot("source_name", ["missing_rows", "orphan_records"], "figure", "value")
+    return figures.select(F.concat_ws("/", "source_name", "figure"), "value")

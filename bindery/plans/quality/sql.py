@@ -186,3 +186,75 @@ SELECT source_staging_rating_id,
     if(written, NULL, coalesce(faults, 'duplicate_user_book_rating')) AS reasons
 FROM judged
 """
+
+
+def _audit_trail_counts() -> dict[str, dict[str, str]]:
+    """A query for each constraint of the issue log and the transformation audit, by kind and name."""
+    log, audit, inputs = "rejected_record", "transformation_run", [feed.run_column for feed in FEEDS]
+
+    def rows(table: str, columns: list[str], condition: str) -> dict[str, str]:
+        return {f"{table}.{name}": f"SELECT count(*) FROM ops_{table} WHERE {name} {condition}" for name in columns}
+
+    def repeats(table: str, *key: str) -> str:
+        whole = " AND ".join(f"{part} IS NOT NULL" for part in key)
+        groups = f"SELECT 1 FROM ops_{table} WHERE {whole} GROUP BY {', '.join(key)}"
+        return f"SELECT count(*) FROM ({groups} HAVING count(*) > 1)"
+
+    runs, counts = "SELECT ingestion_run_id FROM ops_ingestion_run", ["books_loaded", "ratings_loaded"]
+    required = ["ingestion_run_id", "source_table", "source_record_id", "reason_code", "disposition", "created_at"]
+    wrong_source = {}
+    for feed in FEEDS:
+        others = f"{runs} EXCEPT {runs} WHERE status = 'loaded' AND source_name = '{feed.source_name}'"
+        wrong_source |= rows(audit, [feed.run_column], f"IN ({others})")
+    return {
+        "not_null": rows(log, required, "IS NULL") | rows(audit, [*inputs, "started_at", "status", *counts], "IS NULL"),
+        "unique": {
+            **{f"{table}.{table}_id": repeats(table, f"{table}_id") for table in (log, audit)},
+            f"{log}.rule": repeats(
+                log, "ingestion_run_id", fold("source_table"), "source_record_id", fold("reason_code")
+            ),
+        },
+        "check": {
+            **rows(log, ["disposition"], "NOT IN ('reject_record', 'null_field')"),
+            **rows(log, ["source_table", "reason_code"], "LIKE repeat('_', 65) || '%'"),
+            **rows(log, ["reason_detail"], "LIKE repeat('_', 1001) || '%'"),
+            **rows(audit, ["status"], "NOT IN ('running', 'succeeded', 'failed')"),
+            **rows(audit, ["error_message"], "LIKE repeat('_', 1001) || '%'"),
+            **rows(audit, counts, "< 0"),
+        },
+        "foreign_key": rows(log, ["ingestion_run_id"], f"NOT IN ({runs})") | rows(audit, inputs, f"NOT IN ({runs})"),
+        "run_source": wrong_source,
+    }
+
+
+AUDIT_TRAIL_VIOLATIONS = "\nUNION ALL ".join(
+    f"SELECT '{kind}' AS kind, * FROM ({labelled('constraint_name', 'violation_count', counts)})"
+    for kind, counts in _audit_trail_counts().items()
+)
+
+RECONCILE_AUDITED_LOADS = f"""
+WITH loads AS (
+    SELECT ingestion_run_id, source_name, source_table, max(rows_loaded) AS rows_loaded,
+        max(rows_rejected) AS rows_rejected
+    FROM ops_ingestion_run
+    JOIN (VALUES {", ".join(str((feed.source_name, feed.staging_table)) for feed in FEEDS)})
+        feeds(source_name, source_table) USING (source_name)
+    WHERE status = 'loaded' GROUP BY ALL
+),
+staged AS (SELECT ingestion_run_id, source_table, staging_id AS source_record_id FROM ops_staged_record),
+sizes AS (SELECT ingestion_run_id, source_table, count(*) AS size FROM staged GROUP BY ALL),
+logged AS (
+    SELECT ingestion_run_id, source_table,
+        count(DISTINCT source_record_id) FILTER (disposition = 'reject_record') AS rejected,
+        count(DISTINCT source_record_id) FILTER (found IS NULL) AS orphans
+    FROM ops_rejected_record
+    LEFT JOIN (SELECT *, true AS found FROM staged) USING (ingestion_run_id, source_table, source_record_id)
+    GROUP BY ALL
+)
+SELECT ingestion_run_id, source_name, rows_loaded, coalesce(size, 0) AS staged_rows,
+    rows_loaded - staged_rows AS missing_rows, rows_rejected, coalesce(rejected, 0) AS logged_rejected,
+    coalesce(orphans, 0) AS orphan_records,
+    coalesce(missing_rows = 0 AND orphan_records = 0 AND rows_rejected = logged_rejected, false) AS balanced
+FROM loads
+LEFT JOIN sizes USING (ingestion_run_id, source_table) LEFT JOIN logged USING (ingestion_run_id, source_table)
+"""

@@ -19,18 +19,18 @@ ISSUE_TABLE = "rejected_record"
 COUNT_COLUMNS = ("rows_loaded", "rows_rejected")
 
 
-def replace_issues(draft: Draft, run_ids: RunIds, resolution: Resolution) -> None:
-    """Replace the logged issues of the given runs, even by none, and keep those of all other runs.
+def replace_issues(draft: Draft, run_ids: RunIds, resolution: Resolution) -> DataFrame:
+    """Replace the logged issues of the given runs, even by none, and return the new ones as written.
 
-    The log has one part per run, so its history is neither read nor rewritten.
+    The log has one part per run, so the issues of all other runs are neither read nor rewritten.
     """
     created_at = F.lit(utc_now()).cast("timestamp_ntz")
 
-    def replace(feed: Feed) -> None:
+    def replace(feed: Feed) -> DataFrame:
         issues = resolution.issues(feed).withColumn("created_at", created_at)
-        draft.write_part(ISSUE_TABLE, f"{feed.source_name}-run-{run_ids[feed]}", issues)
+        return draft.write_part(ISSUE_TABLE, f"{feed.source_name}-run-{run_ids[feed]}", issues)
 
-    run_together(draft.spark, [partial(replace, feed) for feed in run_ids])
+    return union_all(run_together(draft.spark, [partial(replace, feed) for feed in run_ids]))
 
 
 def count_rows(feeds: FeedRows, run_ids: RunIds, issues: DataFrame) -> DataFrame:
@@ -48,10 +48,11 @@ def count_rows(feeds: FeedRows, run_ids: RunIds, issues: DataFrame) -> DataFrame
 
 
 def audit_with_counts(runs: DataFrame, counts: DataFrame) -> DataFrame:
-    """The ingestion audit with the counts set on the runs that have them; other runs keep what they had."""
+    """The ingestion audit with the counts of a refresh. A loader's own ``rows_loaded`` is never overruled."""
     joined = runs.alias("audit").join(counts.alias("counts"), "ingestion_run_id", "left")
-    updated = [
-        F.coalesce(f"counts.{name}", f"audit.{name}" if name in runs.columns else F.lit(None)).alias(name)
-        for name in COUNT_COLUMNS
-    ]
-    return joined.select(*(name for name in runs.columns if name not in COUNT_COLUMNS), *updated)
+    loaded, rejected = (f"audit.{name}" if name in runs.columns else F.lit(None) for name in COUNT_COLUMNS)
+    return joined.select(
+        *(name for name in runs.columns if name not in COUNT_COLUMNS),
+        F.coalesce(loaded, "counts.rows_loaded").alias("rows_loaded"),
+        F.coalesce("counts.rows_rejected", rejected).alias("rows_rejected"),
+    )

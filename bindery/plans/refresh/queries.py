@@ -15,6 +15,7 @@ from bindery.functions.scores import mean_score, score_totals
 from bindery.plans.drills import DrillInterruption, interrupt_after
 from bindery.plans.ingest.queries import unpack_feeds
 from bindery.plans.quality.signatures import compare_signatures, mismatches, model_signatures
+from bindery.plans.refresh.archive import archive_of, archive_runs, retired_runs
 from bindery.plans.refresh.end_to_end import load_and_refresh
 from bindery.plans.refresh.issue_log import ISSUE_TABLE, audit_with_counts, count_rows, replace_issues
 from bindery.plans.refresh.store import ModelStore
@@ -22,7 +23,7 @@ from bindery.plans.resolve.resolution import resolve_feeds
 from bindery.schemas import FEEDS, MODEL_TABLES, RATINGS
 from bindery.sources.scratch import checkpoint, new_folder, write_table
 from bindery.sources.snapshots import open_snapshot
-from bindery.sources.tables import EXPORT_YEAR, read_staging, small_table, union_all
+from bindery.sources.tables import EXPORT_YEAR, read_operations, read_staging, small_table, union_all
 
 
 def refresh_core(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
@@ -115,3 +116,29 @@ def rejected_row_counts(spark: SparkSession, sf_dir: str, target: str | None = N
     audit = write_table(audit_with_counts(staging.runs, counts), "ingestion_run", target)
     current = audit.where(F.col("ingestion_run_id").isin(*run_ids.values()))
     return current.select("ingestion_run_id", "source_name", "rows_loaded", "rows_rejected")
+
+
+def archive_old_runs(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
+    """Move a site's staged rows and issues of retired runs to an archive, and count each run's rows on both sides.
+
+    A ``target`` that has no live tables yet first gets those of the export. Running again changes nothing.
+    """
+    tables = {f"ops_{name}": read_operations(spark, sf_dir, name) for name in ("staged_record", "rejected_record")}
+    snapshot = open_snapshot(spark, target or new_folder(spark, "site"))
+    if not snapshot.version:
+        draft = snapshot.draft()
+        for name, rows in tables.items():
+            draft.write(name, rows)
+        snapshot = draft.publish()
+    audits = (read_operations(spark, sf_dir, name) for name in ("ingestion_run", "transformation_run"))
+    snapshot = archive_runs(snapshot, list(tables), retired_runs(*audits))
+
+    places = union_all(
+        snapshot.read(stored, "ingestion_run_id bigint").select(F.lit(name), "ingestion_run_id", F.lit(stored == name))
+        .toDF("table_name", "ingestion_run_id", "is_live")
+        for name in tables
+        for stored in (name, archive_of(name))
+    )
+    return places.groupBy("table_name", "ingestion_run_id").agg(
+        F.count_if("is_live").alias("kept_rows"), F.count_if(~F.col("is_live")).alias("archived_rows")
+    )

@@ -71,3 +71,22 @@ REJECTED_ROW_COUNTS = CURRENT_MODEL + " UNION ALL ".join(
     """
     for feed in FEEDS
 )
+
+ARCHIVE_OLD_RUNS = """
+WITH retired AS (
+    SELECT ingestion_run_id FROM ops_ingestion_run
+    EXCEPT SELECT ingestion_run_id FROM ops_ingestion_run WHERE coalesce(status, '') NOT IN ('loaded', 'failed')
+    EXCEPT SELECT max(ingestion_run_id) FROM ops_ingestion_run
+        WHERE status = 'loaded' AND source_name IS NOT NULL GROUP BY source_name
+    EXCEPT SELECT unnest([amazon_rating_run_id, amazon_book_run_id, bx_book_run_id]) FROM ops_transformation_run
+        WHERE status = 'running' OR status = 'succeeded' AND transformation_run_id =
+            (SELECT max(transformation_run_id) FROM ops_transformation_run WHERE status = 'succeeded')
+)
+SELECT table_name, ingestion_run_id, count(*) - count(moved) AS kept_rows, count(moved) AS archived_rows
+FROM (
+    SELECT 'ops_staged_record' AS table_name, ingestion_run_id FROM ops_staged_record
+    UNION ALL SELECT 'ops_rejected_record', ingestion_run_id FROM ops_rejected_record
+)
+LEFT JOIN (SELECT *, true AS moved FROM retired) USING (ingestion_run_id)
+GROUP BY ALL
+"""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from bindery.operators.constraints import enforce
 from bindery.plans.normalize.tables import write_model
+from bindery.plans.quality.audit_trail import check_refresh_records
 from bindery.plans.quality.integrity import check_before_publishing
 from bindery.plans.refresh.issue_log import ISSUE_TABLE, audit_with_counts, count_rows, replace_issues
 from bindery.plans.resolve.resolution import resolve_feeds
@@ -78,6 +79,7 @@ class ModelStore:
     ) -> Publication:
         """Replace the whole model. On any error the old one stays in service and the error is passed on.
 
+        Nothing is published unless the model, the new issues and the audit row meet all their constraints.
         Feeds missing from ``run_ids`` use their highest loaded run. ``current_year`` bounds publication
         years and defaults to the clock's. ``on_written`` is told the name of each table once it is written.
         """
@@ -95,7 +97,8 @@ class ModelStore:
                 run.results.update(books_loaded=model["book"].count(), ratings_loaded=model["rating"].count())
 
             def log_issues() -> None:
-                replace_issues(draft, chosen, resolution)
+                issues = replace_issues(draft, chosen, resolution)
+                enforce(check_refresh_records(staging.runs, self._log.row_of(run), issues))
                 _replace_counts(draft, feeds, chosen)
 
             run_together(self._spark, [build_model, log_issues])

@@ -21,6 +21,7 @@ class Run:
     """An open run. Leaving its ``with`` block closes it: with ``results``, or as failed with the error."""
 
     id: int
+    opened: dict[str, Any]
     close: Callable[..., None]
     results: dict[str, Any] = field(default_factory=dict)
 
@@ -45,7 +46,8 @@ class RunLog:
         self._spark = spark
         self._folder = Folder(spark, location)
         self._schema = schema
-        self._id_column = StructType.fromDDL(schema).names[0]
+        self._columns = StructType.fromDDL(schema).names
+        self._id_column = self._columns[0]
         self._open_status = open_status
         self._done_status = done_status
 
@@ -59,7 +61,12 @@ class RunLog:
             closed = {**opened, "status": self._done_status, "finished_at": utc_now(), **outcome}
             self._folder.create_json(f"{run_id:010d}-closed.json", closed)
 
-        return Run(run_id, close)
+        return Run(run_id, opened, close)
+
+    def row_of(self, run: Run) -> DataFrame:
+        """An open run with its results so far, as a table of one row."""
+        record = {**run.opened, **run.results, "started_at": datetime.fromisoformat(run.opened["started_at"])}
+        return small_table(self._spark, [[record.get(name) for name in self._columns]], self._schema)
 
     def table(self) -> DataFrame:
         """The latest state of each run, as of this call."""

@@ -15,10 +15,11 @@ from bindery.plans.ingest.loader import Delivery, StagingArea
 from bindery.plans.normalize import tables
 from bindery.plans.quality.audit_trail import check_refresh_records, check_staging
 from bindery.plans.quality.integrity import content_constraints
-from bindery.plans.quality.report import reconcile
+from bindery.plans.quality.report import quality_report, reconcile
 from bindery.plans.quality.signatures import model_signatures
 from bindery.plans.refresh.end_to_end import load_and_refresh
 from bindery.plans.refresh.store import ModelStore, RunNotLoadedError
+from bindery.plans.resolve.resolution import Resolution
 from bindery.plans.serving.also_liked import also_liked
 from bindery.plans.serving.views import book_genre_view, rating_stats_view
 from bindery.schemas import AMAZON_BOOKS, BX_BOOKS, MODEL_TABLES, RATINGS
@@ -152,7 +153,26 @@ def test_the_audit_trail_is_complete(spark, root, staging, published):
     assert loads == [(1, "loaded", 13, 8), (2, "loaded", 5, 3), (3, "loaded", 6, 2)]
     refreshes = ModelStore(spark, root).transformation_runs()
     assert rows(refreshes, "status", "books_loaded", "ratings_loaded") == [("succeeded", 4, 5)]
-    enforce(check_staging(staging).union(check_refresh_records(staging, refreshes, published.issues)))
+    enforce(check_staging(staging).union(check_refresh_records(staging.runs, refreshes, published.issues)))
+
+
+def test_rows_lost_after_loading_are_reported(staging, published):
+    damaged = Staging(staging.runs, lambda feed: staging.table(feed).where("record_no <= 11"))
+    report = quality_report(damaged, published.model, published.issues, published.run_ids)
+    lost = report.where("section = 'audited_loads' AND metric LIKE '%missing_rows'")
+    assert dict(rows(lost, "metric", "metric_value")) == {
+        "amazon_ratings/missing_rows": 2,
+        "amazon_books/missing_rows": 0,
+        "bx_books/missing_rows": 0,
+    }
+
+
+def test_a_repeated_issue_bars_publishing(spark, staging, tmp_path, monkeypatch):
+    issues, store = Resolution.issues, ModelStore(spark, str(tmp_path))
+    monkeypatch.setattr(Resolution, "issues", lambda *arguments: issues(*arguments).union(issues(*arguments).limit(1)))
+    with pytest.raises(ConstraintError, match="unique rejected_record.rule: 3"):
+        store.refresh(staging)
+    assert store.published().snapshot.version == 0
 
 
 def test_rows_of_an_unaudited_run_break_the_audit_trail(staging):

@@ -14,32 +14,31 @@ from bindery.operators.joins import HotKeys, lookup_join
 from bindery.operators.ranking import first_per_group
 from bindery.sources.scratch import checkpoint, write_table
 
-MAX_PASSES = 20
 MIN_GAIN = 0.01
 
 
-def modularity_communities(
-    edges: DataFrame, node: str, via: str, max_passes: int = MAX_PASSES, min_gain: float = MIN_GAIN
-) -> DataFrame:
+def modularity_communities(edges: DataFrame, node: str, via: str, min_gain: float = MIN_GAIN) -> DataFrame:
     """Each ``node`` with its ``degree`` and ``community``. The edges must be distinct and stored.
 
-    The search ends after a pass that raises modularity by less than ``min_gain``.
+    The search goes on until a pass raises modularity by no more than ``min_gain``, and returns its best pass.
     """
     graph = _Graph(edges, node, via)
-    labels = graph.degrees[node].withColumn("community", F.col(node))
+    best = labels = graph.degrees[node].withColumn("community", F.col(node))
     reached = -1.0
-    for _ in range(max_passes if graph.size else 0):
+    while graph.size:
         via_labels = checkpoint(graph.follow(labels, node, via))
         labels = checkpoint(graph.follow(via_labels, via, node))
         traffic = checkpoint(graph.traffic(labels, via_labels))
         volumes = checkpoint(_volumes(traffic))
         modularity = graph.modularity(volumes)
-        if modularity < reached + min_gain:
+        if modularity > reached:
+            best = labels
+        if modularity <= reached + min_gain:
             break
         reached = modularity
         merged = lookup_join(labels, graph.merges(traffic, volumes), "community", spread_by=node, how="left")
         labels = merged.select(node, "degree", F.coalesce("partner", "community").alias("community"))
-    return labels
+    return best
 
 
 class _Graph:

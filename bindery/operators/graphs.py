@@ -12,12 +12,14 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bindery.operators.joins import HotKeys, lookup_join
+from bindery.operators.joins import HotKeys, broadcast_if_small, lookup_join
 from bindery.session import partitions_for
-from bindery.sources.scratch import checkpoint
+from bindery.sources.scratch import Scratch, checkpoint
 from bindery.sources.tables import union_all
 
 _STEPS_PER_CHECKPOINT = 2
+# The peel stores its edges anew once the peeled nodes hold this share of all edge ends.
+_REWRITE_SHARE = 0.1
 
 
 class Bipartite:
@@ -61,43 +63,69 @@ def iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame], times: int
     return state
 
 
+def converge(
+    state: DataFrame, step: Callable[[DataFrame], DataFrame], has_settled: Callable[[DataFrame, DataFrame], bool]
+) -> DataFrame:
+    """Apply a step until ``has_settled`` holds for two checkpointed states in a row, and return the later."""
+    while True:
+        before, state = state, iterate(state, step, _STEPS_PER_CHECKPOINT)
+        if has_settled(before, state):
+            return state
+
+
 def hop_distances(edges: DataFrame, node: str, via: str, start: int | None) -> DataFrame:
     """The ``hops`` from ``start`` to each ``node`` that it reaches; one hop leads through one ``via`` node.
 
-    The search is breadth first. The edges of a ``via`` node are dropped once used, so the long thin end of
-    the search works on a tiny table.
+    The search is breadth first over edges that are partitioned once, so a hop shuffles and stores only its
+    frontier. A hop can lead back by one level at most, so only the last two are needed to tell what is new.
     """
-    hot = {side: HotKeys.find(edges, side) for side in (node, via)}
-    frontier = edges.where(F.col(node) == F.lit(start)).select(node).distinct()
-    found = [frontier.withColumn("hops", F.lit(0))]
-    for hops in count(1):
-        entered = hot[node].join(edges, frontier, via, "left_semi").select(via, F.lit(True).alias("used")).distinct()
-        marked = checkpoint(hot[via].join(edges, entered, node, "left"))
-        used = marked.where("used").select(node)
-        if used.isEmpty():
-            return union_all(found).groupBy(node).agg(F.min("hops").alias("hops"))
-        found.append(used.withColumn("hops", F.lit(hops)))
-        frontier, edges = used.distinct(), marked.where(F.col("used").isNull()).drop("used")
+    levels = [checkpoint(edges.where(F.col(node) == F.lit(start)).select(node).distinct())]
+    with Bipartite(edges, node, via) as graph:
+        while not levels[-1].isEmpty():
+            entered = graph.send(levels[-1], node).select(via).distinct()
+            reached = graph.send(entered, via).select(node, F.lit(False).alias("known"))
+            sightings = union_all([reached, *(level.withColumn("known", F.lit(True)) for level in levels[-2:])])
+            new = sightings.groupBy(node).agg(F.bool_or("known").alias("known")).where("NOT known")
+            levels.append(checkpoint(new.select(node)))
+    return union_all(level.withColumn("hops", F.lit(hops)) for hops, level in enumerate(levels))
 
 
 def dense_core(edges: DataFrame, min_degree: int) -> DataFrame:
     """The largest subgraph in which every node has ``min_degree`` partners: ``side``, ``node``, ``degree``.
 
-    Nodes below the degree are peeled off until none is left. The edges must be distinct; the names of
-    their two columns become the values of ``side``.
+    Nodes below the degree are peeled off until none is left. While few are, a pass only lowers the degrees
+    of their partners; the edges are stored anew once they have shrunk a good deal. They must be distinct,
+    and the names of their two columns become the values of ``side``.
     """
-    left, right = edges.columns
-    ends = F.inline(F.array([F.struct(F.lit(side).alias("side"), F.col(side).alias("node")) for side in edges.columns]))
-    while True:
-        edges = checkpoint(edges)
-        degrees = checkpoint(edges.select(ends).groupBy("side", "node").agg(F.count("*").alias("degree")))
-        weak = degrees.where(F.col("degree") < min_degree)
-        if weak.isEmpty():
-            return degrees
-        stored = edges
-        for side, other in ((left, right), (right, left)):
-            peeled = weak.where(F.col("side") == side).select(F.col("node").alias(side))
-            edges = lookup_join(edges, peeled, side, spread_by=other, how="left_anti", like=stored)
+    sides, key, is_weak = edges.columns, ["side", "node"], F.col("degree") < min_degree
+    ends = F.inline(F.array([F.struct(F.lit(side).alias("side"), F.col(side).alias("node")) for side in sides]))
+
+    def marked(peeled: DataFrame) -> DataFrame:
+        """The edges, and whether each is ``cut`` because one of its ends is peeled."""
+        rows = edges.withColumn("cut", F.lit(False))
+        for side, other in (sides, sides[::-1]):
+            marks = peeled.where(F.col("side") == side).select(F.col("node").alias(side), F.lit(True).alias("peeled"))
+            rows = lookup_join(rows, marks, side, spread_by=other, how="left", like=edges)
+            rows = rows.select(*sides, F.coalesce("peeled", "cut").alias("cut"))
+        return rows
+
+    with Scratch(edges.sparkSession) as scratch:
+        remaining, degrees, lowered = edges, None, None
+        while True:
+            outdated = edges, degrees, lowered
+            edges = scratch.table(remaining, "edges")
+            counted = edges.select(ends).groupBy(*key).agg(F.count("*").alias("stored"), F.count("*").alias("degree"))
+            degrees = lowered = scratch.table(counted, "degrees")
+            scratch.release(*outdated)
+            limit, cut_before = _REWRITE_SHARE * 2 * edges.count(), 0
+            while (cut := lowered.where(is_weak).agg(F.sum("stored")).first()[0] or 0) <= limit:
+                if cut == cut_before:
+                    final = degrees.join(lowered, key, "left_anti").unionByName(lowered.where(~is_weak))
+                    return scratch.result(final.drop("stored"), "core")
+                losses = checkpoint(marked(lowered.where(is_weak)).where("cut").select(ends).groupBy(*key).count())
+                touched = degrees.join(broadcast_if_small(losses), key).withColumn("degree", F.expr("stored - count"))
+                lowered, cut_before = scratch.table(touched.drop("count"), "lowered"), cut
+            remaining = marked(lowered.where(is_weak)).where("NOT cut").drop("cut")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

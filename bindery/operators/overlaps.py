@@ -6,24 +6,29 @@ shared members sets its ``n - 1`` busiest aside, in a short array. Two items mee
 least one of them has not set it aside, and every pair with enough overlap still does. The members that both
 have set aside are counted by intersecting the arrays. The very busiest members therefore cause no meetings
 at all, and the meetings of any other are cut into tiles of bounded size, which spread over the cluster.
+
+Where only each item's closest others are wanted, many items that have the same giant members set all of
+them aside. What those items share through the giants alone is then worked out once for the whole class.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bindery.operators.joins import lookup_join
-from bindery.operators.ranking import top_per_group
+from bindery.operators.ranking import first_per_group, top_per_group
 from bindery.session import partitions_for
 from bindery.sources.scratch import checkpoint
 from bindery.sources.tables import union_all
 
-# These three tune the cost only; the result is the same for any values.
+# These tune the cost only; the result is the same for any values.
 BUSY_ABOVE = 32
-MAX_ASIDE = 16
+GIANT_ABOVE = 256
+MAX_ASIDE = 64
+MIN_CLASS_SIZE = 16
 TILE_SIZE = 256
 
 
@@ -45,27 +50,48 @@ def overlapping_pairs(
     def needed(size: str) -> Column:
         return min_shared(F.col(size)) if min_shared else F.lit(min_size)
 
-    items = checkpoint(_items(links, min_size, needed("size") - 1, totals))
-    briefs = items.select("item", "size", F.col("aside_links.member").alias("aside"))
-    described = lookup_join(links, briefs, "item", spread_by="member")
-    meetings = _meetings(checkpoint(described.withColumn("is_aside", F.array_contains("aside", F.col("member")))))
+    items = checkpoint(_set_aside(_items(links, min_size, totals), needed("size") - 1))
+    pairs = _meeting_pairs(links, items, needed, totals)
+    return (_describe_others(pairs, items, links, totals) if totals else pairs).drop("both_aside")
 
-    in_order = F.col("a.item") < F.col("b.item")
-    sides = [
-        F.when(in_order, F.col(f"{first}.{name}")).otherwise(F.col(f"{second}.{name}")).alias(f"{name}_{first}")
-        for first, second in ("ab", "ba")
-        for name in ("item", "size", *totals)
-    ]
-    side_totals = [F.sum(f"{name}_{side}").alias(f"{name}_{side}") for side in "ab" for name in totals]
-    pairs = (
-        meetings.where((F.col("a.size") >= needed("b.size")) & (F.col("b.size") >= needed("a.size")))
-        .select(*sides, F.array_intersect("a.aside", "b.aside").alias("both_aside"))
-        .groupBy("item_a", "item_b", "size_a", "size_b", "both_aside")
-        .agg((F.count("*") + F.size("both_aside")).alias("shared"), *side_totals)
-        .where(F.col("shared") >= F.greatest(needed("size_a"), needed("size_b")))
-    )
-    directed = _both_directions(pairs, totals)
-    return (_add_aside_totals(directed, items, links, totals) if totals else directed).drop("both_aside")
+
+def closest_items(
+    links: DataFrame,
+    min_shared: int,
+    limit: int,
+    tie_break: Sequence[Column | str] = (),
+    totals: Sequence[str] = (),
+    labels: DataFrame | None = None,
+) -> DataFrame:
+    """For each ``item``, the ``limit`` others that share most members with it, and at least ``min_shared``.
+
+    The result has ``item``, ``size``, ``place``, ``other``, ``shared``, the ``totals`` as in ``overlapping_pairs``, and
+    the further columns that ``labels`` has for the other ``item``. Ties go by ``tie_break``, which may use these
+    two kinds of column, and then to the lowest item. The pairs are cut down as soon as they are counted.
+    """
+    order = [F.desc("shared"), *tie_break, "other"]
+    items = checkpoint(_items(links, min_shared, totals))
+    giants = F.sort_array(F.slice("busiest", 1, F.col("giants")))["member"]
+    classes = items.where(F.col("giants") >= min_shared).groupBy(giants.alias("members")).count()
+    classes, aside = classes.where(F.col("count") >= MIN_CLASS_SIZE), F.lit(min_shared - 1)
+    has_classes = not classes.isEmpty()
+    if has_classes:
+        classed = lookup_join(items.withColumn("members", giants), checkpoint(classes), "members", "item", "left")
+        items = checkpoint(classed)
+        aside = F.when(F.col("count").isNull(), aside).otherwise(F.col("giants"))
+    items = _set_aside(items, aside)
+
+    pairs = _meeting_pairs(links, items, lambda size: F.lit(min_shared), totals).drop("other_size")
+    if totals or labels is not None:
+        rank = F.rank().over(Window.partitionBy("item").orderBy(F.desc("shared")))
+        contenders = pairs.withColumn("rank", rank).where(F.col("rank") <= limit).drop("rank")
+        pairs = _describe_others(contenders, items, links, totals, labels)
+    pairs = pairs.drop("both_aside")
+    if has_classes:
+        # A pair that met has its full count, which is more than what it shares through giants alone.
+        bounds = _closest_through_giants(items, min_shared, limit, order, totals, labels)
+        pairs = first_per_group(pairs.unionByName(bounds), ["item", "other"], [F.desc("shared")])
+    return top_per_group(pairs, ["item"], order, limit)
 
 
 def frequent_sets(links: DataFrame, min_shared: int, max_size: int) -> DataFrame:
@@ -96,14 +122,52 @@ def frequent_sets(links: DataFrame, min_shared: int, max_size: int) -> DataFrame
     return union_all(levels).withColumn("items", F.sort_array("items"))
 
 
-def _items(links: DataFrame, min_size: int, may_set_aside: Column, totals: Sequence[str]) -> DataFrame:
-    """Each item with its ``size`` and the ``aside_links`` to its busiest members, sorted by member."""
+def _items(links: DataFrame, min_size: int, totals: Sequence[str]) -> DataFrame:
+    """Each item with its ``size``, its links to its ``busiest`` members in that order, and how many are ``giants``."""
     busy = checkpoint(links.groupBy("member").count().where(F.col("count") > BUSY_ABOVE))
     busy_links = lookup_join(links, busy, "member", spread_by="item")
     busiest = top_per_group(busy_links, ["item"], [F.desc("count"), "member"], MAX_ASIDE)
     sizes = links.groupBy("item").agg(F.count("*").alias("size")).where(F.col("size") >= min_size)
-    aside = F.collect_list(F.when(F.col("place") <= may_set_aside, F.struct("member", *totals)))
-    return sizes.join(busiest, "item", "left").groupBy("item", "size").agg(F.sort_array(aside).alias("aside_links"))
+    listed = F.collect_list(F.when(F.col("place") > 0, F.struct("place", F.struct("member", *totals).alias("link"))))
+    return (
+        sizes.join(busiest, "item", "left")
+        .groupBy("item", "size")
+        .agg(
+            F.sort_array(listed)["link"].alias("busiest"),
+            F.count_if(F.col("count") > GIANT_ABOVE).cast("int").alias("giants"),
+        )
+    )
+
+
+def _set_aside(items: DataFrame, how_many: Column) -> DataFrame:
+    """Each item with its ``size`` and its ``aside_links``, sorted by member."""
+    aside = F.slice("busiest", 1, F.least(how_many, F.lit(MAX_ASIDE)).cast("int"))
+    return items.select("item", "size", F.sort_array(aside).alias("aside_links"))
+
+
+def _meeting_pairs(
+    links: DataFrame, items: DataFrame, needed: Callable[[str], Column], totals: Sequence[str]
+) -> DataFrame:
+    """The qualifying pairs that meet through some member. Their totals lack the members in ``both_aside``."""
+    briefs = items.select("item", "size", F.col("aside_links.member").alias("aside"))
+    described = lookup_join(links, briefs, "item", spread_by="member")
+    meetings = _meetings(checkpoint(described.withColumn("is_aside", F.array_contains("aside", F.col("member")))))
+
+    in_order = F.col("a.item") < F.col("b.item")
+    sides = [
+        F.when(in_order, F.col(f"{first}.{name}")).otherwise(F.col(f"{second}.{name}")).alias(f"{name}_{first}")
+        for first, second in ("ab", "ba")
+        for name in ("item", "size", *totals)
+    ]
+    side_totals = [F.sum(f"{name}_{side}").alias(f"{name}_{side}") for side in "ab" for name in totals]
+    pairs = (
+        meetings.where((F.col("a.size") >= needed("b.size")) & (F.col("b.size") >= needed("a.size")))
+        .select(*sides, F.array_intersect("a.aside", "b.aside").alias("both_aside"))
+        .groupBy("item_a", "item_b", "size_a", "size_b", "both_aside")
+        .agg((F.count("*") + F.size("both_aside")).alias("shared"), *side_totals)
+        .where(F.col("shared") >= F.greatest(needed("size_a"), needed("size_b")))
+    )
+    return _both_directions(pairs, totals)
 
 
 def _meetings(links: DataFrame) -> DataFrame:
@@ -143,10 +207,49 @@ def _both_directions(pairs: DataFrame, totals: Sequence[str]) -> DataFrame:
     return pairs.select(F.inline(F.array(seen_from("a", "b"), seen_from("b", "a"))), "shared", "both_aside")
 
 
-def _add_aside_totals(pairs: DataFrame, items: DataFrame, links: DataFrame, totals: Sequence[str]) -> DataFrame:
-    """Complete the totals with the members that both items have set aside."""
-    others = items.where(F.size("aside_links") > 0).select(F.col("item").alias("other"), "aside_links")
-    joined = lookup_join(pairs, others, "other", "item", "left", like=links.withColumnRenamed("item", "other"))
+def _describe_others(
+    pairs: DataFrame, items: DataFrame, links: DataFrame, totals: Sequence[str], labels: DataFrame | None = None
+) -> DataFrame:
+    """Add the other item's labels, and complete its totals with the members that both items have set aside."""
+    others = items.where(F.size("aside_links") > 0) if labels is None else items.join(labels, "item")
+    others, like = (table.withColumnRenamed("item", "other") for table in (others.drop("size"), links))
+    joined = lookup_join(pairs, others, "other", "item", "left", like=like)
+    return joined.withColumns({name: F.col(name) + _aside_total(name) for name in totals}).drop("aside_links")
+
+
+def _aside_total(name: str) -> Column:
     shared = F.filter(F.coalesce("aside_links", F.array()), lambda link: F.array_contains("both_aside", link.member))
-    completed = {name: F.aggregate(shared[name], F.col(name), lambda total, part: total + part) for name in totals}
-    return joined.withColumns(completed).drop("aside_links")
+    return F.aggregate(shared[name], F.lit(0).cast("bigint"), lambda total, part: total + part)
+
+
+def _closest_through_giants(
+    items: DataFrame,
+    min_shared: int,
+    limit: int,
+    order: Sequence[Column | str],
+    totals: Sequence[str],
+    labels: DataFrame | None,
+) -> DataFrame:
+    """Each item's closest others if only the members counted that both set aside, found class by class.
+
+    All items of a class see the same ranking, so it is made once, with a place to spare for the item itself.
+    """
+    classed = items.where(F.size("aside_links") >= min_shared)
+    classed = checkpoint(classed.withColumn("class", F.col("aside_links.member")))
+    classes = checkpoint(classed.select(F.col("class").alias("item")).distinct())
+    near = overlapping_pairs(classes.withColumn("member", F.explode("item")), min_shared).select("item", "other")
+    near = near.union(classes.select("item", "item")).toDF("own_class", "class")
+    near = checkpoint(near.withColumn("both_aside", F.array_intersect("own_class", "class")))
+
+    view = F.struct("class", "both_aside").alias("view")
+    candidates = classed.drop("size") if labels is None else classed.drop("size").join(labels, "item")
+    seen = lookup_join(candidates, near.drop("own_class").distinct(), "class", spread_by="item", like=classed)
+    seen = seen.withColumn("shared", F.size("both_aside").cast("bigint"))
+    seen = seen.withColumns({name: _aside_total(name) for name in totals})
+    seen = seen.select(view, "*").drop("class", "both_aside", "aside_links").withColumnRenamed("item", "other")
+    best_by_view = checkpoint(top_per_group(seen, ["view"], order, limit + 1).drop("place"))
+
+    offered = lookup_join(near.select("own_class", view), best_by_view, "view", spread_by="own_class").drop("view")
+    best = checkpoint(top_per_group(offered, ["own_class"], order, limit + 1).drop("place"))
+    owners = classed.select("item", "size", F.col("class").alias("own_class"))
+    return lookup_join(owners, best, "own_class", spread_by="item").where("item <> other").drop("own_class")

@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 from bindery.functions.scores import is_positive, mean_score, score_totals
 from bindery.operators.joins import HotKeys, lookup_join
 from bindery.operators.offers import best_offers, offer, veto
-from bindery.operators.overlaps import frequent_sets, overlapping_pairs
-from bindery.operators.ranking import top_per_group
-from bindery.plans.serving.also_liked import LIST_LENGTH, MINIMUM_SHARED_READERS, best_candidate_first
+from bindery.operators.overlaps import closest_items, frequent_sets, overlapping_pairs
+from bindery.plans.serving.also_liked import LIST_LENGTH, MINIMUM_SHARED_READERS
 from bindery.plans.serving.views import book_genres
 from bindery.schemas import RATING_ID
 from bindery.sources.scratch import checkpoint
@@ -27,15 +26,10 @@ def also_liked_lists(
     books = model["book"].select("book_id", "isbn10")
     positive = lookup_join(model["rating"].where(is_positive()), books.select("book_id"), "book_id", RATING_ID)
     links = positive.groupBy(F.col("book_id").alias("item"), F.col("reader_id").alias("member")).agg(*score_totals())
-    pairs = overlapping_pairs(checkpoint(links), minimum_shared_readers, totals=["rating_count", "score_tenths"])
-    candidates = pairs.select(
-        F.col("item").alias("seed_book_id"),
-        F.col("other").alias("book_id"),
-        F.col("shared").alias("shared_positive_readers"),
-        mean_score().alias("average_candidate_score"),
-    )
-    described = lookup_join(checkpoint(candidates), books, "book_id", spread_by="seed_book_id")
-    return top_per_group(described, ["seed_book_id"], best_candidate_first(), limit).select(
+    totals, labels = ["rating_count", "score_tenths"], books.withColumnRenamed("book_id", "item")
+    tie_break = [mean_score().desc(), "isbn10"]
+    best = closest_items(checkpoint(links), minimum_shared_readers, limit, tie_break, totals, labels)
+    return best.select("item", "place", "other", "isbn10", "shared", mean_score()).toDF(
         "seed_book_id", "place", "book_id", "isbn10", "shared_positive_readers", "average_candidate_score"
     )
 
@@ -70,11 +64,11 @@ def also_liked_authors(
     authors = model["author"]
     wrote = lookup_join(model["book_author"], authors.select("author_id"), "author_id", spread_by="book_id").distinct()
     positive = lookup_join(model["rating"].where(is_positive()), checkpoint(wrote), "book_id", RATING_ID)
-    pairs = overlapping_pairs(_links(positive, "author_id"), minimum_shared_readers)
-    pairs = checkpoint(pairs.select("item", "other", "shared").toDF("author_id", "other_author_id", "shared_readers"))
-    best = top_per_group(pairs, ["author_id"], [F.desc("shared_readers"), "other_author_id"], limit)
+    best = closest_items(_links(positive, "author_id"), minimum_shared_readers, limit)
+    best = checkpoint(best.select("item", "place", "other", "shared"))
+    best = best.toDF("author_id", "place", "other_author_id", "shared_readers")
     names = authors.select("author_id", "author_name").toDF("other_author_id", "other_author_name")
-    return lookup_join(best, names, "other_author_id", spread_by="author_id", like=pairs).select(
+    return lookup_join(best, names, "other_author_id", spread_by="author_id").select(
         "author_id", "place", "other_author_id", "other_author_name", "shared_readers"
     )
 

@@ -2,26 +2,27 @@
 
 import random
 from collections import Counter, defaultdict
-from itertools import combinations, permutations, product
+from itertools import combinations, count, permutations, product
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from bindery.operators import overlaps
+from bindery.operators import communities, overlaps
 from bindery.operators.communities import modularity_communities
 from bindery.operators.constraints import Check, ForeignKey, Unique, count_violations
 from bindery.operators.edit_distance import near_matches
 from bindery.operators.graphs import connected_components, dense_core, hop_distances
 from bindery.operators.joins import HotKeys, fits_broadcast, lookup_join
 from bindery.operators.offers import best_offers, offer, veto
-from bindery.operators.overlaps import frequent_sets, overlapping_pairs
+from bindery.operators.overlaps import closest_items, frequent_sets, overlapping_pairs
 from bindery.operators.ranking import rank_in_groups
 from bindery.operators.surrogate_ids import assign_ids, attach_ids
+from bindery.plans.affinity.shared_readers import also_liked_lists
 from bindery.session import session_settings
-from bindery.sources.scratch import checkpoint
-from bindery.sources.tables import small_table
-from tests.support import physical_plan, rows
+from bindery.sources.scratch import checkpoint, write_table
+from bindery.sources.tables import Model, small_table
+from tests.support import physical_plan, row_traffic, rows
 
 
 @pytest.fixture
@@ -112,6 +113,44 @@ def test_members_with_every_item_do_not_make_the_work_quadratic(spark):
     assert rows(overlapping_pairs(links, 5).groupBy("shared").count()) == [(5, 200_000)]
 
 
+@pytest.mark.parametrize("tuning", [(12, 12, 16, 1), (3, 3, 6, 2), (32, 256, 64, 16)])
+def test_closest_items_are_exact_however_they_are_tuned(spark, members, monkeypatch, tuning):
+    for name, value in zip(("BUSY_ABOVE", "GIANT_ABOVE", "MAX_ASIDE", "MIN_CLASS_SIZE"), tuning):
+        monkeypatch.setattr(overlaps, name, value)
+    expected = []
+    for item in members:
+        common = {other: members[item] & members[other] for other in members if other != item}
+        ranked = sorted(
+            (-len(both), sum(other + member for member in both) % 7, other) for other, both in common.items()
+        )
+        expected += [
+            (item, place, other, -shared) for place, (shared, _, other) in enumerate(ranked[:3], 1) if -shared >= 4
+        ]
+    found = closest_items(_links(spark, members), 4, 3, [F.col("weight") % 7], totals=["weight"])
+    assert rows(found, "item", "place", "other", "shared") == expected
+
+
+def test_eight_readers_of_the_same_books_get_exact_lists_for_linear_work(spark):
+    """20,000 books make 400 million pairs. The last twelve score higher, and two at a time share a ninth reader."""
+    size, book = 20_000, F.col("book_id")
+    books = spark.range(size).selectExpr("id AS book_id", "lpad(id, 10, '0') AS isbn10")
+    readers = F.explode(F.array(*(F.lit(-giant) for giant in range(1, 9)), F.floor(book / 2))).alias("reader_id")
+    score = F.when(book >= size - 12, 5).otherwise(4).cast("decimal(2,1)").alias("score")
+    ratings = books.select(book, readers, score).withColumn("source_staging_rating_id", F.xxhash64(book, "reader_id"))
+    with row_traffic(spark) as traffic:
+        found = rows(
+            also_liked_lists(Model({"book": books, "rating": ratings}.get)), "seed_book_id", "place", "book_id"
+        )
+    assert found == [
+        (seed, place, other)
+        for seed in range(size)
+        for place, other in enumerate(
+            [seed ^ 1, *(top for top in range(size - 12, size) if top // 2 != seed // 2)][:10], 1
+        )
+    ]
+    assert traffic["shuffled"] + traffic["written"] < 15 * ratings.count() and traffic["read"] < 30 * ratings.count()
+
+
 def test_frequent_sets_are_complete(spark, as_if_large, members, monkeypatch):
     monkeypatch.setattr(overlaps, "BUSY_ABOVE", 5)
     expected = [
@@ -160,6 +199,26 @@ def test_hops_follow_a_long_chain_to_its_end(spark):
     assert rows(found) == [(book, book) for book in range(26)]
 
 
+def test_hops_shuffle_unreached_edges_only_to_begin_with(spark):
+    chain = small_table(
+        spark, [(step + end, step) for step in range(10) for end in (0, 1)], "book bigint, reader bigint"
+    )
+    edges = checkpoint(chain.union(spark.range(100, 50_100).selectExpr("id AS book", "id AS reader")))
+    with row_traffic(spark) as traffic:
+        assert hop_distances(edges, "book", "reader", 0).count() == 11
+    assert traffic["shuffled"] + traffic["written"] < 2.1 * edges.count()
+
+
+def test_a_long_thin_cascade_does_not_rewrite_the_dense_part(spark):
+    tail = small_table(
+        spark, [(book, book + end) for book in range(100, 105) for end in (-1, 0)], "book bigint, reader bigint"
+    )
+    edges = checkpoint(spark.range(10_000).selectExpr("id div 100 AS book", "id % 100 AS reader").union(tail))
+    with row_traffic(spark) as traffic:
+        assert rows(dense_core(edges, 2)) == [(side, node, 100) for side in ("book", "reader") for node in range(100)]
+    assert traffic["shuffled"] + traffic["written"] < 1.5 * edges.count()
+
+
 def test_peeling_cascades_until_only_the_dense_part_is_left(spark):
     block = list(product(range(3), range(3)))
     tail = [(book, book + end) for book in range(3, 9) for end in (-1, 0)]
@@ -178,6 +237,35 @@ def test_planted_communities_are_found(spark):
     assert sorted(shelves.values()) == [list(range(start, start + 15)) for start in range(0, 60, 15)]
 
 
+def test_communities_improve_for_as_long_as_they_can_and_keep_their_best_pass(spark, monkeypatch):
+    # The passes are staged: each labels all nodes with its own number, and the 22nd scores best.
+    scores, passes = iter([*(step / 50 for step in range(22)), 0.1]), count(1)
+    edges = small_table(spark, [(1, 1)], "book bigint, reader bigint")
+    nothing = small_table(spark, [], "community bigint, partner bigint, ends bigint")
+
+    def follow(graph, labels, source, target):
+        return small_table(
+            spark, [(1, 1, next(passes) if target == "book" else 0)], f"{target} long, degree long, community long"
+        )
+
+    monkeypatch.setattr(communities, "checkpoint", lambda table: table)
+    monkeypatch.setattr(communities._Graph, "follow", follow)
+    monkeypatch.setattr(communities._Graph, "modularity", lambda graph, volumes: next(scores))
+    for step in ("traffic", "merges"):
+        monkeypatch.setattr(communities._Graph, step, lambda *arguments: nothing)
+    assert rows(modularity_communities(edges, "book", "reader"), "community") == [(22,)]
+
+
+def test_a_table_is_read_twice_however_many_constraints_it_has(spark):
+    numbers = write_table(spark.range(1000).selectExpr("id", "id % 10 AS digit", "string(id) AS name"), "numbers")
+    constraints = [Unique(name, "t", [name]) for name in numbers.columns] + [
+        Check(name, "t", "id < 5") for name in "ab"
+    ]
+    with row_traffic(spark) as traffic:
+        counts = rows(count_violations({"t": numbers}.get, [*constraints, ForeignKey("link", "t", "digit", "t", "id")]))
+    assert [found for _, _, found in counts] == [995, 995, 0, 10, 0, 0] and traffic["read"] == 2000
+
+
 def test_offers_add_up_for_hot_and_ordinary_owners_and_a_veto_wins(spark, as_if_large):
     dice = random.Random(6)
     made = [(dice.choice([0, dice.randrange(40)]), dice.randrange(30), dice.randrange(1, 9)) for _ in range(600)]

@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bindery.functions.text import is_blank
+from bindery.operators.joins import lookup_join
+from bindery.plans.learning.backtest import backtest
 from bindery.plans.learning.genre_model import GenreModel
 from bindery.plans.learning.score_model import ScoreModel
 from bindery.plans.learning.segments import describe_segments, segment_readers
-from bindery.plans.learning.taste_model import TasteModel
+from bindery.plans.learning.taste_model import MINIMUM_SHARED, NEIGHBOURS, TasteModel
 from bindery.plans.serving.summaries import genre_likes
 from bindery.plans.serving.views import book_genres
 from bindery.schemas import RATING_ID
@@ -37,31 +39,47 @@ def split_by_date(ratings: DataFrame, held_out_from: date = HELD_OUT_FROM) -> tu
 
 def bias_adjusted_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each book's score, corrected for harsh and generous readers and for having few ratings."""
-    return ScoreModel.fit(read_model(spark, sf_dir)["rating"]).adjusted_scores()
+    return ScoreModel.fit(read_model(spark, sf_dir)["rating"], passes=10).adjusted_scores()
 
 
 def predict_scores(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
     """Predict the score of every recent rating from the earlier ones."""
     folder = f"{target or new_folder(spark, 'learning')}/score_model"
     training, held_out = split_by_date(read_model(spark, sf_dir)["rating"])
-    # The damping makes the offsets settle fast; further passes no longer change the predictions' error.
-    model = ScoreModel.fit(training, passes=3)
+    model = ScoreModel.fit(training)
     model.save(folder)
     predictions = model.predict(held_out.select(RATING_ID, "book_id", "reader_id", "score"))
     _report(model.evaluate(predictions), folder)
     return predictions
 
 
-def learned_top_books(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
-    """Ten unrated books for each reader, learned from the earlier ratings and judged on the recent ones."""
+def learned_top_books(
+    spark: SparkSession,
+    sf_dir: str,
+    target: str | None = None,
+    neighbours: int = NEIGHBOURS,
+    minimum_shared: int = MINIMUM_SHARED,
+) -> DataFrame:
+    """Ten unrated books for each reader, learned from the earlier ratings and judged on the recent ones.
+
+    The model ties each book to its closest ``neighbours`` among those with ``minimum_shared`` readers in common.
+    More neighbours or a lower minimum make a larger model; the held-out report shows what they gain.
+    """
     folder = f"{target or new_folder(spark, 'learning')}/taste_model"
     training, held_out = split_by_date(read_model(spark, sf_dir)["rating"])
-    model = TasteModel.fit(training).save(folder)
+    model = TasteModel.fit(training, neighbours, minimum_shared).save(folder)
     recommended = checkpoint(model.recommend(training))
     _report(model.evaluate(recommended, training, held_out), folder)
     return recommended
 
 
+def also_liked_backtest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How well also-liked suggestions from the earlier ratings foresee recent likes, beside a bestseller list."""
+    stored = read_model(spark, sf_dir)
+    of_known_books = lookup_join(stored["rating"], stored["book"].select("book_id"), "book_id", RATING_ID, "left_semi")
+    return backtest(stored["book"], *split_by_date(of_known_books))
+
+
 def predict_missing_genres(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
     """Predict a genre for the described books that have none, and for a held-out fifth of those that do."""
     folder = f"{target or new_folder(spark, 'learning')}/genre_model"

@@ -13,13 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bindery.functions.scores import score_totals, sums
-from bindery.operators.graphs import Bipartite, iterate
+from bindery.operators.graphs import Bipartite, converge, iterate
 from bindery.operators.joins import lookup_join
 from bindery.schemas import MAX_SCORE, MIN_SCORE, RATING_ID
 from bindery.session import run_together
 from bindery.sources.scratch import checkpoint, write_table
 from bindery.sources.tables import small_table
 
+# In score points, as a root mean square over the training rows.
+TOLERANCE = 0.005
+
 
 @dataclass(frozen=True)
 class ScoreModel:
@@ -30,8 +33,11 @@ class ScoreModel:
     readers: DataFrame
 
     @classmethod
-    def fit(cls, ratings: DataFrame, passes: int = 10, damping: int = 5) -> ScoreModel:
-        """Starting from neutral readers, fit the books' offsets and then the readers', ``passes`` times."""
+    def fit(cls, ratings: DataFrame, passes: int | None = None, damping: int = 5) -> ScoreModel:
+        """Starting from neutral readers, fit the books' offsets and then the readers', ``passes`` times.
+
+        By default the passes go on until they move the training rows' book offsets by less than ``TOLERANCE``.
+        """
         pairs = checkpoint(ratings.groupBy("book_id", "reader_id").agg(*score_totals()))
         count, total = pairs.agg(*sums("rating_count", "score_tenths")).first()
         mean = total / (10 * count) if count else (MIN_SCORE + MAX_SCORE) / 2
@@ -50,7 +56,8 @@ class ScoreModel:
             return offsets("book_id", graph.send(fit_readers(books).select("reader_id", "offset"), "reader_id"))
 
         with Bipartite(edges, "book_id", "reader_id") as graph:
-            books = iterate(offsets("book_id", edges.withColumn("offset", F.lit(0.0))), refit_books, passes - 1)
+            books = offsets("book_id", edges.withColumn("offset", F.lit(0.0)))
+            books = iterate(books, refit_books, passes - 1) if passes else converge(books, refit_books, _has_settled)
             return cls(mean, books, checkpoint(fit_readers(books)))
 
     @classmethod
@@ -88,3 +95,9 @@ class ScoreModel:
             F.sqrt(F.avg((F.col("predicted_score") - score) ** 2)).alias("model_rmse"),
             F.sqrt(F.avg((self.mean - score) ** 2)).alias("mean_rmse"),
         )
+
+
+def _has_settled(before: DataFrame, after: DataFrame) -> bool:
+    both = after.join(before.select("book_id", F.col("offset").alias("before")), "book_id")
+    squared_shift = F.sum(F.col("rating_count") * (F.col("offset") - F.col("before")) ** 2) / F.sum("rating_count")
+    return (both.agg(squared_shift).first()[0] or 0) < TOLERANCE**2

@@ -14,13 +14,17 @@ from pyspark.sql import functions as F
 
 from bindery.operators.joins import HotKeys, lookup_join
 from bindery.operators.offers import best_offers, offer
-from bindery.operators.overlaps import overlapping_pairs
-from bindery.operators.ranking import rank_in_groups, top_per_group
+from bindery.operators.overlaps import closest_items
+from bindery.operators.ranking import rank_in_groups
 from bindery.plans.affinity.shared_readers import offers_from_history, reading_history
 from bindery.plans.serving.views import likes
 from bindery.schemas import RATING_ID
 from bindery.session import run_together
 from bindery.sources.scratch import checkpoint, write_table
+from bindery.sources.tables import small_table
+
+NEIGHBOURS = 20
+MINIMUM_SHARED = 3
 
 _TABLES = ("popularity", "neighbours")
 _PAGE_LENGTH = 16
@@ -35,20 +39,23 @@ class TasteModel:
     neighbours: DataFrame
 
     @classmethod
-    def fit(cls, ratings: DataFrame, neighbours: int = 20, minimum_shared: int = 3, shrinkage: int = 10) -> TasteModel:
-        """Keep each book's strongest neighbours. ``shrinkage`` tempers the evidence of books with few readers."""
+    def fit(
+        cls, ratings: DataFrame, neighbours: int = NEIGHBOURS, minimum_shared: int = MINIMUM_SHARED, shrinkage: int = 10
+    ) -> TasteModel:
+        """Keep each book's strongest ``neighbours`` among the books that share ``minimum_shared`` readers with it.
+
+        ``shrinkage`` tempers the evidence of books with few readers. With no neighbours, only popularity counts.
+        """
         best_first = [F.desc("preference"), F.asc("candidate")]
         links = checkpoint(likes(ratings).toDF("item", "member"))
         readers = links.select("member").distinct().count()
         books = links.groupBy(F.col("item").alias("candidate")).agg((F.count("*") / readers).alias("preference"))
         ranked = rank_in_groups(checkpoint(books.withColumn("chart", F.lit(0))), ["chart"], best_first, "candidate")
 
-        pairs = overlapping_pairs(links, minimum_shared).select(
-            F.col("item").alias("book_id"),
-            F.col("other").alias("candidate"),
-            (F.col("shared") / (F.col("size") + shrinkage)).alias("preference"),
-        )
-        strongest = top_per_group(pairs, ["book_id"], best_first, neighbours).drop("place")
+        strongest = small_table(ratings.sparkSession, [], "book_id bigint, candidate bigint, preference double")
+        if neighbours:
+            closest = closest_items(links, minimum_shared, neighbours)
+            strongest = strongest.union(closest.select("item", "other", F.col("shared") / (F.col("size") + shrinkage)))
         return cls(ranked.select("rank", "candidate", "preference"), strongest)
 
     @classmethod

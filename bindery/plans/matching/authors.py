@@ -10,23 +10,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bindery.functions.scores import sums
-from bindery.functions.text import match_key, squashed
+from bindery.functions.text import match_key, squashed, trimmed
 from bindery.operators.edit_distance import near_matches
 from bindery.operators.graphs import connected_components
 from bindery.operators.joins import lookup_join
 from bindery.operators.ranking import first_per_group
-from bindery.schemas import MAX_NAME_LENGTH
 from bindery.sources.scratch import checkpoint
+from bindery.sources.tables import union_all
 
-# In a shorter name, one changed letter more likely makes another person than a typo.
-MIN_LENGTH_FOR_TYPOS = 8
-
-
-def person_names(author_list: Column | str) -> Column:
-    """The names in an author list. A lone word followed by a given name or initials is read as ``Last, First``."""
-    entries = F.trim(F.regexp_replace(squashed(author_list), " ?, ?", ","))
-    turned = F.regexp_replace(entries, r"(?<![^,])([^ ,]+),([^ ,]+(?: \p{L}\p{M}*\.?)*)(?![^,])", "$2 $1")
-    return F.array_remove(F.split(turned, ","), "")
+# Initials, alone or after given names. They are no name by themselves, so they belong to the surname before.
+_ENDS_IN_INITIAL = r"(?:^|[ .-])\p{L}\p{M}*\.$|^\p{Lu}\p{M}*(?: \p{Lu}\p{M}*)*$"
 
 
 def resolve_authors(records: DataFrame) -> DataFrame:
@@ -35,17 +28,14 @@ def resolve_authors(records: DataFrame) -> DataFrame:
     A person goes by their most used name. ``match_rule`` tells how a name was tied to another: as a
     ``misspelling``, by its ``initials``, or not at all (null).
     """
-    named = records.select("title_raw", F.explode(person_names("author_raw")).alias("name"))
-    credits = checkpoint(
-        named.where(F.length("name") <= MAX_NAME_LENGTH)
-        .groupBy(match_key("name").alias("author_key"), "name", match_key(squashed("title_raw")).alias("title"))
-        .agg(F.count("*").alias("mentions"))
-    )
-    spellings = credits.groupBy("author_key", "name").agg(*sums("mentions"), F.count("*").alias("titles"))
+    lists = records.groupBy(trimmed(match_key(squashed("title_raw"))).alias("title"), _entries().alias("entries"))
+    lists = checkpoint(lists.agg(F.count("*").alias("mentions")))
+    credits = checkpoint(_credits(lists).withColumn("author_key", match_key("name")))
+    spellings = credits.groupBy("author_key", "name").agg(*sums("mentions"), F.count_distinct("title").alias("titles"))
     names = checkpoint(spellings.groupBy("author_key").agg(_most_used("name"), *sums("mentions", "titles")))
 
-    proposals = _misspellings(names, credits).unionByName(_abbreviations(names))
-    ties = checkpoint(first_per_group(proposals, ["author_key"], ["match_rule"]))
+    proposals = _misspellings(names, credits).unionByName(_abbreviations(names, credits))
+    ties = checkpoint(first_per_group(proposals, ["author_key"], ["match_rule", "stands_for"]))
     groups = connected_components(ties.select("author_key", "stands_for")).toDF("author_key", "group")
     members = checkpoint(
         names.join(groups, "author_key", "left")
@@ -64,6 +54,62 @@ def resolve_authors(records: DataFrame) -> DataFrame:
     )
 
 
+def _entries() -> Column:
+    """What stands between the commas of an author list."""
+    return F.array_remove(F.split(F.trim(squashed("author_raw")), " ?, ?"), "")
+
+
+def _credits(lists: DataFrame) -> DataFrame:
+    """The ``name`` of each person in each ``list``, with the list's ``title`` and ``mentions``.
+
+    Two neighbouring entries are two people, or one as ``Last, First``. They are taken for one if the second
+    ends in an initial, if they then spell or shorten a name that is known from elsewhere, or if one of them
+    is a single word and a name on the same title shortens them.
+    """
+    lists = lists.withColumn("list", F.struct("title", F.xxhash64("entries")))
+    entries = lists.select("list", "title", F.posexplode("entries").alias("place", "entry"), "entries")
+    following = F.get("entries", F.col("place") + 1)
+    pairs = entries.select("list", "title", "place", "entry", following.alias("following")).dropna(subset=["following"])
+    pairs = checkpoint(pairs.withColumn("words", _words(match_key(F.concat_ws(" ", "following", "entry")))))
+    known = checkpoint(entries.select("title", _words(match_key("entry")).alias("words")).where(F.size("words") > 1))
+
+    form, short_form = F.concat_ws(" ", "words").alias("form"), F.explode(_short_forms()).alias("form")
+    has_single_word = ~F.col("entry").contains(" ") | ~F.col("following").contains(" ")
+    known_forms = checkpoint(known.select(short_form).distinct())
+    on_titles = known.select("title", form).distinct()
+    reasons = [
+        pairs.where(F.col("following").rlike(_ENDS_IN_INITIAL)),
+        lookup_join(pairs.select("*", form), known_forms, "form", spread_by="list", how="left_semi"),
+        pairs.where(has_single_word).select("*", short_form).join(on_titles, ["title", "form"]),
+    ]
+    turned = union_all(found.select("list", "place") for found in reasons).groupBy("list")
+    # An entry can be half of only one name, and the pair to the left comes first.
+    without_overlaps = F.aggregate(
+        F.sort_array(F.collect_set("place")),
+        F.array().cast("array<int>"),
+        lambda kept, place: F.when(F.array_contains(kept, place - 1), kept).otherwise(F.array_append(kept, place)),
+    )
+    read = lists.join(turned.agg(without_overlaps.alias("turned")), "list", "left")
+    read = read.select("*", F.posexplode("entries").alias("place", "entry"))
+    name = F.concat_ws(" ", F.when(F.array_contains("turned", F.col("place")), following), "entry")
+    is_given_name = F.array_contains("turned", F.col("place") - 1).eqNullSafe(True)
+    return read.where(~is_given_name).select("list", "title", "mentions", name.alias("name"))
+
+
+def _words(name: Column | str) -> Column:
+    return F.array_remove(F.split(name, "[ .]"), "")
+
+
+def _short_forms() -> Column:
+    """The ways to write a name of several ``words``: given names as initials, middle names as initials or left out."""
+    first, last = F.col("words")[0], F.element_at("words", -1)
+    middle = F.slice("words", 2, F.size("words") - 2)
+    middle_forms = (middle, F.transform(middle, lambda word: word.substr(1, 1)), F.array().cast("array<string>"))
+    given_forms = (first, first.substr(1, 1))
+    forms = [F.concat_ws(" ", given, between, last) for given in given_forms for between in middle_forms]
+    return F.when(F.size("words") > 1, F.array_distinct(F.array(*forms)))
+
+
 def _most_used(column: str) -> Column:
     """The spelling with most mentions; among equals, one that is not all capitals."""
     return F.min_by(column, F.struct(-F.col("mentions"), F.col(column) == F.upper(column), column)).alias(column)
@@ -72,10 +118,11 @@ def _most_used(column: str) -> Column:
 def _misspellings(names: DataFrame, credits: DataFrame) -> DataFrame:
     """Tie a name to a more used one that is one slip away: a wrong, lost or added letter, or two swapped.
 
-    Two real people may be as close, so the names must share a title, or the rarer one must stand on a single
-    title while the other is established on several.
+    Two real people may be as close. So the rarer name must stand in for the other on a title that they share,
+    or it must be on a single title and differ only by a surname that nobody else has, while the other is
+    established on several. Names that one list has side by side are never tied.
     """
-    keys = names.where(F.length("author_key") >= MIN_LENGTH_FOR_TYPOS).select("author_key")
+    keys = names.select("author_key")
     letters = [F.sort_array(F.split(side, "")) for side in ("left_text", "right_text")]
     is_slip = (F.col("edit_distance") == 1) | ((F.col("edit_distance") == 2) & (letters[0] == letters[1]))
     pairs = near_matches(keys, keys, 2).where(is_slip).drop("edit_distance").toDF("author_key", "stands_for")
@@ -83,40 +130,49 @@ def _misspellings(names: DataFrame, credits: DataFrame) -> DataFrame:
     pairs = pairs.join(usage, "author_key").join(usage.toDF("stands_for", "other_usage"), "stands_for")
     pairs = checkpoint(pairs.where(F.col("usage") < F.col("other_usage")))
 
-    titles = credits.where(F.col("title") != "").select("author_key", "title")
-    on_one_title = lookup_join(titles, pairs, "author_key", spread_by="title").join(
-        titles.toDF("stands_for", "title"), ["stands_for", "title"], "left_semi"
-    )
-    stray = pairs.where((F.col("usage.titles") == 1) & (F.col("other_usage.titles") > 2))
-    best = first_per_group(on_one_title.drop("title").unionByName(stray), ["author_key"], [F.desc("other_usage")])
+    credited = checkpoint(lookup_join(credits.select("author_key", "title", "list"), pairs, "author_key", "list"))
+    others = credits.withColumnRenamed("author_key", "stands_for")
+    on_one_title = credited.join(others, ["stands_for", "title"], "left_semi").drop("title", "list")
+    in_one_list = credited.join(others, ["stands_for", "list"], "left_semi")
+
+    def surname(name: str) -> Column:
+        return F.substring_index(name, " ", -1).alias("surname")
+
+    given_names = [F.regexp_extract(name, "^.* ", 0) for name in ("author_key", "stands_for")]
+    is_stray = (F.col("usage.titles") <= 1) & (F.col("other_usage.titles") > 2)
+    unheard_of = names.groupBy(surname("author_key")).count().where("count = 1")
+    stray = pairs.where(is_stray & (given_names[0] == given_names[1]) & (given_names[0] != ""))
+    stray = stray.select("*", surname("author_key")).join(unheard_of, "surname", "left_semi").drop("surname")
+
+    proposals = on_one_title.unionByName(stray).join(in_one_list, ["author_key", "stands_for"], "left_anti")
+    best = first_per_group(proposals, ["author_key"], [F.desc("other_usage")])
     return best.select("author_key", "stands_for", F.lit("misspelling").alias("match_rule"))
 
 
-def _abbreviations(names: DataFrame) -> DataFrame:
-    """Tie a name to the fuller one that it shortens, if there is just one.
+def _abbreviations(names: DataFrame, credits: DataFrame) -> DataFrame:
+    """Tie a name to the fuller one that it shortens, if there is just one, or just one that it shares titles with.
 
-    Every name proposes its short forms: given names as initials, middle names as initials or left out. A
-    fuller name that is itself a short form of another does not compete with that other.
+    A fuller name that is itself a short form of another does not compete with that other.
     """
-    words = F.array_remove(F.split("author_key", "[ .]"), "")
-    split = names.select("author_key", words.alias("words")).where(F.size("words") > 1)
-    first, last = F.col("words")[0], F.element_at("words", -1)
-    middle = F.slice("words", 2, F.size("words") - 2)
-    middle_forms = (middle, F.transform(middle, lambda word: word.substr(1, 1)), F.array().cast("array<string>"))
-    given_forms = (first, first.substr(1, 1))
-    forms = [F.concat_ws(" ", given, between, last) for given in given_forms for between in middle_forms]
-
+    split = names.select("author_key", _words("author_key").alias("words"))
     written = split.select("author_key", F.concat_ws(" ", "words").alias("form"))
     proposed = split.select(
         F.col("author_key").alias("stands_for"),
         F.concat_ws(" ", "words").alias("full_form"),
-        F.explode(F.array_distinct(F.array(*forms))).alias("form"),
+        F.explode(_short_forms()).alias("form"),
     )
     short_forms = proposed.where("form <> full_form").select(F.col("form").alias("full_form")).distinct()
-    readings = (
-        proposed.join(short_forms, "full_form", "left_anti")
-        .groupBy("form")
-        .agg(F.min("stands_for").alias("stands_for"), (F.min("full_form") == F.max("full_form")).alias("is_clear"))
-    )
-    tied = written.join(readings.where("is_clear"), "form").where(F.col("author_key") != F.col("stands_for"))
+    proposed = checkpoint(proposed.join(short_forms, "full_form", "left_anti"))
+
+    titles = checkpoint(credits.select("author_key", "title").dropna().distinct())
+    written_on = lookup_join(titles, written, "author_key", spread_by="title").select("title", "form").distinct()
+    proposed_on = lookup_join(titles.toDF("stands_for", "title"), proposed, "stands_for", spread_by="title")
+    on_same_titles = proposed_on.join(written_on, ["title", "form"])
+
+    def clear_readings(candidates: DataFrame) -> DataFrame:
+        is_clear = (F.min("full_form") == F.max("full_form")).alias("is_clear")
+        return candidates.groupBy("form").agg(F.min("stands_for").alias("stands_for"), is_clear).where("is_clear")
+
+    readings = clear_readings(proposed).unionByName(clear_readings(on_same_titles))
+    tied = written.join(readings, "form").where(F.col("author_key") != F.col("stands_for"))
     return tied.select("author_key", "stands_for", F.lit("initials").alias("match_rule"))

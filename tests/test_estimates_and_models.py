@@ -16,12 +16,13 @@ from bindery.plans.learning.score_model import ScoreModel
 from bindery.plans.learning.taste_model import TasteModel
 from bindery.plans.matching import queries as matching
 from bindery.plans.matching.authors import resolve_authors
+from bindery.plans.matching.linkage import author_set, choose_links
 from bindery.plans.network.queries import book_communities
 from bindery.plans.profiling import queries as profiling
 from bindery.plans.profiling.distributions import hot_identifiers
 from bindery.plans.profiling.sql import GENRE_READERS, IDENTIFIER_COUNTS
 from bindery.plans.serving.sql import BOOK_GENRES, LIKES
-from bindery.sources.tables import small_table
+from bindery.sources.tables import read_model, small_table
 from tests.support import assert_same_rows, isbn, records, rows, run_sql, write_export
 
 TRAINING = "(FROM core_rating WHERE review_time IS NULL OR review_time < '2023-01-01')"
@@ -130,6 +131,39 @@ def test_held_out_scores_influence_nothing(spark, tmp_path_factory, query):
     assert_same_rows(result(1), result(5))
 
 
+def test_held_out_genres_influence_nothing(spark, tmp_path_factory):
+    genres, descriptions = ["fantasy", "mystery", "history", "science"], ["dragons", "clues", "kings", "atoms"]
+
+    def result(held_out_genre):
+        labels = {book: book % 4 if book % 5 else held_out_genre for book in range(200)}
+        tables = {
+            "core_book": [{"book_id": book, "description": descriptions[book % 4]} for book in labels],
+            "core_genre": [{"genre_id": number, "canonical_genre": name} for number, name in enumerate(genres)],
+            "core_book_genre": [{"book_id": book, "genre_id": genre} for book, genre in labels.items()],
+        }
+        return rows(learning.predict_missing_genres(spark, write_export(tmp_path_factory.mktemp("export"), tables)))
+
+    assert result(0) == result(3) == [(book, "held_out", genres[book % 4]) for book in range(0, 200, 5)]
+
+
+def test_score_offsets_are_fitted_until_they_settle(spark):
+    """Two books with a reader each, who rates it 20 times: each offset x solves x = 20 (2 - x) / 25, but slowly."""
+    ratings = small_table(
+        spark, [(1, 1, Decimal(5)), (2, 2, Decimal(1))] * 20, "book_id long, reader_id long, score decimal(2,1)"
+    )
+    settled, cut_short = (
+        dict(rows(ScoreModel.fit(ratings, passes).books, "book_id", "offset")) for passes in (None, 3)
+    )
+    assert abs(settled[1] - 8 / 9) < 0.005 and abs(cut_short[1] - 8 / 9) > 0.2
+
+
+def test_the_taste_model_honours_its_settings(spark, messy_export):
+    ratings = read_model(spark, messy_export)["rating"]
+    narrow = TasteModel.fit(ratings, neighbours=2, minimum_shared=1).neighbours
+    assert narrow.groupBy("book_id").count().agg(F.max("count")).first()[0] == 2
+    assert TasteModel.fit(ratings, minimum_shared=10**6).neighbours.isEmpty()
+
+
 def test_predicted_genres_beat_the_commonest_genre(spark, data_dir, tmp_path):
     folder = str(data_dir / "sf0.1")
     genres = grouped(folder, BOOK_GENRES)
@@ -205,6 +239,41 @@ def test_author_variants_merge_but_namesakes_do_not(spark):
     }
 
 
+def test_shared_titles_and_known_names_settle_doubtful_authors(spark):
+    # The credits and their misspellings are made up for the test.
+    long_name = "Sir " + "Long" * 200
+    people = {
+        "Marta Jane Lindqvist": [("Fjord", "Lindqvist, Marta Jane")],
+        "Ursula Le Guin": [("Isles", "Le Guin, Ursula")],
+        "Gabriel García Márquez": [("Years", "García Márquez, Gabriel")],
+        "Amy Tan": [("Amy Tan 0", "Amy Tna")],
+        "Mark Holloway": [("Mark Holloway 0", "M. Holloway"), ("Mark Holloway 1", "M. Holloway")],
+    }
+    credits = [(f"{name} {number}", name) for name in people for number in range(3)]
+    credits += [credit for variants in people.values() for credit in variants]
+    credits += [
+        ("Hers", "Mary Holloway"), ("Epics", "Homer, Virgil"), ("Twins", "Jon Roe, Jan Roe"), ("Tall", long_name)
+    ]
+    found = resolve_authors(small_table(spark, credits, "title_raw string, author_raw string"))
+    assert dict(rows(found.groupBy("person_name").agg(F.sum("mentions")))) == {
+        **{name: 3 + len(variants) for name, variants in people.items()},
+        **dict.fromkeys(["Mary Holloway", "Homer", "Virgil", "Jon Roe", "Jan Roe", long_name], 1),
+    }
+
+
+def test_linkage_compares_whole_sets_of_authors(spark):
+    lists = ["Ann Lee, Bob Ray", "Bob Ray,  ÁNN LEE", "Lee, Ann, Ray, Bob", "Ann Lee", "Ann Lee, Cy Fox", " , "]
+    table = small_table(spark, [[text] for text in lists], "text string").select(author_set("text"))
+    assert [row[0] for row in table.collect()] == ["ann bob lee ray"] * 3 + ["ann lee", "ann cy fox lee", None]
+
+
+def test_a_link_must_beat_all_other_candidates_together(spark):
+    candidates = [(1, 1, 3.0), (1, 39, 1.0), (2, 1, 3.0), (2, 1, 1.0), (3, 2, 50.0)]
+    scored = small_table(spark, candidates, "staging_amazon_book_id long, books long, odds double")
+    links = choose_links(scored.withColumns({name: F.lit(1) for name in ("agree", "title_length", "title_edits")}))
+    assert rows(links, "staging_amazon_book_id", "match_probability") == [(2, 0.6)]
+
+
 def test_each_person_of_the_sample_goes_by_one_of_their_names(spark, sample):
     people = dict(rows(matching.author_identity_resolution(spark, sample), "author_key", "person_key"))
     assert all(people[person] == person for person in people.values())

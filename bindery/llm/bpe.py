@@ -193,7 +193,8 @@ class Codec:
             tokens[left], tokens[right] = int(vocabulary.merged[rank]), -1
             after[left], before[after[right]] = after[right], left
             for first, second in ((before[left], left), (left, after[left])):
-                if first >= 0 and second < length and (rank := vocabulary.rank(tokens[first], tokens[second])) < NO_MERGE:
+                rank = vocabulary.rank(tokens[first], tokens[second]) if first >= 0 and second < length else NO_MERGE
+                if rank != NO_MERGE:
                     heapq.heappush(heap, rank << 32 | first)
         return single[single >= 0]
 

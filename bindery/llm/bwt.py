@@ -115,7 +115,7 @@ class _Blocks:
 
 
 def _links(transforms: Sequence[Transform]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each row's first symbol and the row of the suffix after it, and the rows of the ends, which lead to themselves."""
+    """Each row's first symbol and the row of the next suffix, and the rows of the ends, which lead to themselves."""
     first, following, ends = [], [], []
     for (symbols, terminators), shift in zip(transforms, offsets_of([len(each.symbols) for each in transforms])):
         symbols = symbols.astype(np.uint16) + 1

@@ -129,7 +129,7 @@ class _Screen:
 
 
 def _windows(benchmark: DataFrame, window_words: int, containment: float) -> DataFrame:
-    """Distinct windows: ``words``, ``items``, and the ``width``, ``size`` and ``needed`` number of their ``shingles``."""
+    """Distinct windows: ``words``, ``items``, and ``shingles`` with their ``width``, ``size`` and number ``needed``."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks(batches, size=1 << 17):
@@ -193,9 +193,12 @@ def _verified(matches: DataFrame) -> DataFrame:
     bounded = matches.withColumn("start", (F.col("position") - F.col("offset")).cast("int"))
     bounded = bounded.where(length <= F.col("n_words")).where(start.between(0, F.col("n_words") - length))
     stretch = F.slice(F.split("context", " "), (start - F.col("context_start") + 1).cast("int"), length)
-    agreement = F.array_join(F.zip_with(stretch, "words", lambda own, wanted: F.when(own == wanted, "=").otherwise(" ")), "")
+    # Each run of agreeing words holds as many shingles in place as fit into it.
+    marks = F.zip_with(stretch, "words", lambda own, wanted: F.when(own == wanted, "=").otherwise(" "))
     in_place = F.aggregate(
-        F.split(agreement, " "), F.lit(0), lambda total, run: total + F.greatest(F.length(run) - F.col("width") + 1, F.lit(0))
+        F.split(F.array_join(marks, ""), " "),
+        F.lit(0),
+        lambda total, run: total + F.greatest(F.length(run) - F.col("width") + 1, F.lit(0)),
     )
     return bounded.where(in_place >= F.col("needed"))
 

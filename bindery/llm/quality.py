@@ -101,7 +101,8 @@ def _cohorts(eligible: DataFrame, min_cohort: int) -> DataFrame:
     own = F.col("origin").withField("pooled", F.lit(False))
     language = F.col("origin").withField("source", F.lit(None).cast("string")).withField("pooled", F.lit(True))
     origins = eligible.groupBy("origin").agg(F.count("*").alias("size")).withColumn("language", language)
-    pools = origins.groupBy("language").agg(((F.min("size") < min_cohort) & (F.sum("size") >= min_cohort)).alias("used"))
+    is_used = (F.min("size") < min_cohort) & (F.sum("size") >= min_cohort)
+    pools = origins.groupBy("language").agg(is_used.alias("used"))
     choices = F.when(F.col("size") >= min_cohort, own), F.when(F.col("used"), F.col("language"))
     return origins.join(pools, "language").select(
         "origin", F.coalesce(*choices).alias("cohort"), F.array_compact(F.array(*choices)).alias("member_of")

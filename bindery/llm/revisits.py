@@ -17,9 +17,9 @@ from bindery.operators.joins import HotKeys
 from bindery.sources.scratch import Scratch
 
 # Headers that concern one connection only and are never stored (RFC 9110, section 7.6.1; RFC 9111, section 3.1).
-HOP_BY_HOP = ("connection", "keep-alive", "proxy-authenticate", "proxy-authorization", "proxy-connection", "te", "upgrade")
+HOP_BY_HOP = "connection keep-alive proxy-authenticate proxy-authorization proxy-connection te upgrade".split()
 # Headers that say how to read the stored bytes, which a response without a body must not change.
-DESCRIBE_PAYLOAD = ("content-encoding", "content-length", "content-md5", "content-range", "content-type", "transfer-encoding")
+DESCRIBE_PAYLOAD = "content-encoding content-length content-md5 content-range content-type transfer-encoding".split()
 # Query parameters that only track visitors.
 _TRACKING = r"^(utm_[^=]*|fbclid|gclid)(=|$)"
 
@@ -86,34 +86,38 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 
 def merge_headers(stored: Column, fresh: Column) -> Column:
     """The stored headers, with all values of a name replaced by the fresh ones where that is permitted."""
-    updates = F.filter(_end_to_end(fresh), lambda entry: ~entry["name"].isin(*DESCRIBE_PAYLOAD))
-    return bind(
-        F.coalesce(updates, F.array()),
-        lambda new: F.concat(F.filter(_end_to_end(stored), lambda old: ~F.array_contains(new["name"], old["name"])), new),
-    )
+
+    def replace(new: Column) -> Column:
+        untouched = F.filter(_end_to_end(stored), lambda old: ~F.array_contains(new["name"], old["name"]))
+        return F.concat(untouched, new)
+
+    updates = F.filter(_end_to_end(fresh), lambda entry: ~entry["name"].isin(DESCRIBE_PAYLOAD))
+    return bind(F.coalesce(updates, F.array()), replace)
 
 
 def _end_to_end(headers: Column) -> Column:
     """Without the hop-by-hop headers, which include those that ``Connection`` names."""
     named = F.concat_ws(",", F.filter(headers, lambda entry: entry["name"] == "connection")["value"])
     return bind(
-        F.concat(F.split(F.lower(named), r"\s*,\s*"), F.lit(list(HOP_BY_HOP))),
+        F.concat(F.split(F.lower(named), r"\s*,\s*"), F.lit(HOP_BY_HOP)),
         lambda unwanted: F.filter(headers, lambda entry: ~F.array_contains(unwanted, entry["name"])),
     )
 
 
 def _latest_before(index: DataFrame) -> DataFrame:
-    """For each distinct ``moment``, the last ``capture`` of its URL before it: in its hour, or else in an earlier one."""
+    """For each distinct ``moment``, its URL's last ``capture`` before it: in its hour, or else in an earlier one."""
 
     def last_before(group: list[str], order: str) -> Column:
-        return F.max("capture").over(Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1))
+        earlier_rows = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.max("capture").over(earlier_rows)
 
-    moments = index.groupBy("moment.url", "moment.date").agg(F.max("capture").alias("capture")).dropna(subset=["url", "date"])
-    moments = moments.withColumn("hour", F.floor(F.unix_seconds("date") / 3600))
+    moments = index.groupBy("moment.url", "moment.date").agg(F.max("capture").alias("capture"))
+    moments = moments.dropna(subset=["url", "date"]).withColumn("hour", F.floor(F.unix_seconds("date") / 3600))
     hours = moments.groupBy("url", "hour").agg(F.max("capture").alias("capture"))
     carried = hours.select("url", "hour", last_before(["url"], "hour").alias("carried"))
     latest = F.coalesce(last_before(["url", "hour"], "date"), "carried")
-    return moments.join(carried, ["url", "hour"]).select(F.struct("url", "date").alias("moment"), latest.alias("capture"))
+    timeline = moments.join(carried, ["url", "hour"])
+    return timeline.select(F.struct("url", "date").alias("moment"), latest.alias("capture"))
 
 
 def _validators() -> Column:

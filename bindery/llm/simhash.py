@@ -119,7 +119,10 @@ def spanning_links(fingerprints: DataFrame, max_distance: int, tile_size: int, s
             yield pa.record_batch({"fingerprint": values[linked], "root": values[roots[linked]]})
 
     keys = [
-        F.struct(F.lit(start).alias("start"), F.xxhash64(F.lit(number), F.col("fingerprint").bitwiseAND(mask)).alias("bucket"))
+        F.struct(
+            F.lit(start).alias("start"),
+            F.xxhash64(F.lit(number), F.col("fingerprint").bitwiseAND(mask)).alias("bucket"),
+        )
         for number, (start, mask) in enumerate(ring.keys())
     ]
     entries = fingerprints.select("fingerprint", F.inline(F.array(keys)))

@@ -47,7 +47,8 @@ def count_tokens(
     digest = F.unhex(F.sha2(content, 256)).alias("content_digest")
 
     with Scratch(spark) as scratch:
-        digests = scratch.result(docs.select("doc_id", F.octet_length(whole_text()).alias("n_bytes"), digest), "digests")
+        n_bytes = F.octet_length(whole_text()).cast("long").alias("n_bytes")
+        digests = scratch.result(docs.select("doc_id", n_bytes, digest), "digests")
         cached = cached_counts(spark, cache, version)
         misses = digests.select("content_digest").distinct().join(cached, "content_digest", "left_anti")
         misses = scratch.table(misses, "misses")
@@ -57,7 +58,7 @@ def count_tokens(
             counts.write.mode("append").partitionBy("tokenizer_digest").parquet(cache)
 
     counted = lookup_join(digests, cached_counts(spark, cache, version), "content_digest", spread_by="doc_id")
-    return counted.select("doc_id", F.col("n_bytes").cast("long"), "n_tokens")
+    return counted.select("doc_id", "n_bytes", "n_tokens")
 
 
 def cached_counts(spark: SparkSession, cache: str, version: str) -> DataFrame:

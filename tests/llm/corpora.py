@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from bindery.sources.tables import small_table
 
 # Names that the operators use for columns of their own.
-CLASHING = ("key", "row", "bucket", "spans", "kept", "words", "fingerprint", "n_tokens", "copies", "ids", "point", "size")
+CLASHING = (
+    "key", "row", "bucket", "spans", "kept", "words", "fingerprint", "n_tokens", "copies", "ids", "point", "size"
+)
 
 Document = tuple[int | None, str | None]
 
@@ -20,7 +22,9 @@ def prose(seed: int, words: int) -> str:
     """Random words of skewed frequencies, in lines."""
     draw = random.Random(seed)
     syllables = ["ka", "to", "mi", "ren", "sol", "ué", "an", "Be", "lo", "ther", "in", "ost"]
-    parts = ("".join(draw.choices(syllables, k=draw.randint(1, 4))) + draw.choice(" " * 14 + "\n") for _ in range(words))
+    parts = (
+        "".join(draw.choices(syllables, k=draw.randint(1, 4))) + draw.choice(" " * 14 + "\n") for _ in range(words)
+    )
     return "".join(parts).rstrip()
 
 
@@ -37,7 +41,7 @@ def odd_documents() -> list[Document]:
         (-5, prose(901, 90)),
         (-6, prose(902, 40)),
         (-6, prose(903, 40)),
-        (-7, "  ÉCOLE École nbsp\x1cfs \x00nul 漢字 🙂 It's <|endoftext|> x y\n"),
+        (-7, "  ÉCOLE École\u00a0nbsp\x1cfs \x00nul 漢字 🙂 It's <|endoftext|> x\u2028y\n"),
         (2**40, prose(904, 9000)),
         (-8, "ab" * 3000),
         (-9, "again " * 4500),

@@ -13,7 +13,9 @@ from tests.llm.corpora import documents, odd_documents, prose
 from tests.support import in_order, rows
 
 QUESTION = prose(1, 20)
-ITEMS = [(10, QUESTION), (9, QUESTION), (9, QUESTION), (3, "Two words"), (4, "ONE"), (5, "a b a b a"), (6, None), (7, "?!")]
+ITEMS = [
+    (10, QUESTION), (9, QUESTION), (9, QUESTION), (3, "Two words"), (4, "ONE"), (5, "a b a b a"), (6, None), (7, "?!")
+]
 ITEMS += [(None, "no id at all"), (8, "again " * 14)]
 
 
@@ -52,7 +54,9 @@ def benchmark(spark, items=ITEMS):
 
 def corpus():
     question = QUESTION.split()
-    texts = [QUESTION.upper().replace("É", "é"), "_-".join(question[:13]), " ".join(question[:12]), " ".join(question[12:])]
+    texts = [
+        QUESTION.upper().replace("É", "é"), "_-".join(question[:13]), " ".join(question[:12]), " ".join(question[12:])
+    ]
     texts += [f"{prose(2, size)} {' '.join(question[3:16])}" for size in (247, 248)]
     texts += [" ".join([*question[:9], "changed", *question[10:]]), "b a b a b a b; two-WORDS, no id at all"]
     return list(enumerate(texts))
@@ -80,7 +84,8 @@ def test_empty_tables_hit_nothing(spark):
 
 
 def test_the_query_matches_brute_force_on_a_sample(spark, sample):
-    docs, items = rows(read_table(spark, sample, "documents"), "doc_id", "text"), rows(read_table(spark, sample, "benchmark"))
+    docs = rows(read_table(spark, sample, "documents"), "doc_id", "text")
+    items = rows(read_table(spark, sample, "benchmark"))
     assert rows(queries.benchmark_contamination(spark, sample)) == [
         (*counts, len(found), hashlib.sha256(",".join(found).encode()).hexdigest(), verdict)
         for *counts, found, verdict in brute_force(docs, items)

@@ -29,7 +29,9 @@ def brute_force(doc_id, text):
 
 def test_statistics_match_brute_force_on_odd_rows(spark, as_if_large):
     refrain = "a b c d e f g h i"
-    texts = ["x " * 8, "x " * 9, "l\n \nl\n \nl\r\n<b>|#", *(f"{refrain} {prose(1, size)} {refrain}" for size in (41, 42))]
+    texts = [
+        "x " * 8, "x " * 9, "l\n \nl\n \nl\r\n<b>|#", *(f"{refrain} {prose(1, size)} {refrain}" for size in (41, 42))
+    ]
     docs = [*enumerate(texts), *odd_documents()]
     judged = judge_quality(documents(spark, docs))
     assert rows(judged, *BASE) == in_order(brute_force(*doc) for doc in docs)
@@ -39,7 +41,11 @@ def test_statistics_match_brute_force_on_odd_rows(spark, as_if_large):
 def test_the_estimate_is_that_of_its_own_nearest_half_and_ignores_a_third_of_copies(spark):
     cloud = np.random.default_rng(0).multivariate_normal([50, -20, 0], [[90, 60, 0], [60, 70, 10], [0, 10, 30]], 2000)
     points = np.vstack([cloud, np.tile([120, -90, 40], (1000, 1))])
-    table = small_table(spark, [(key, "all", point) for key, point in enumerate(points.tolist())], "key long, cohort string, point array<double>")
+    table = small_table(
+        spark,
+        [(key, "all", point) for key, point in enumerate(points.tolist())],
+        "key long, cohort string, point array<double>",
+    )
     with Scratch(spark) as scratch:
         _, center, precision = robust_covariance.fit(table, 3, scratch).first()
     precision = np.reshape(precision, (3, 3))
@@ -61,7 +67,9 @@ def test_each_source_is_judged_by_its_own_kind_and_small_ones_by_their_language(
 
     docs = [(seed, prose(seed, 120), "en", "books") for seed in range(120)]
     docs += [(seed, table_of(seed), "en", None) for seed in range(200, 260)]
-    docs += [(300, table_of(300), "en", "books"), (301, prose(301, 120), "en", None), (302, table_of(302), "en", "tiny")]
+    docs += [
+        (300, table_of(300), "en", "books"), (301, prose(301, 120), "en", None), (302, table_of(302), "en", "tiny")
+    ]
     docs += [(303, prose(303, 120), "en", "tiny"), (304, table_of(304), None, "tiny"), (305, None, None, None)]
     table = small_table(spark, docs, "doc_id long, text string, lang string, source string").withColumn("key", F.lit(1))
     kept = drop_low_quality(table)

@@ -43,7 +43,10 @@ def corpus():
 
 
 @settings(max_examples=200, deadline=None)
-@given(st.lists(st.lists(st.text("ab\x00ÿ", max_size=30).map(str.encode), min_size=1, max_size=4), min_size=1, max_size=4), st.integers(1, 40))
+@given(
+    st.lists(st.lists(st.text("ab\x00ÿ", max_size=30).map(str.encode), min_size=1, max_size=4), min_size=1, max_size=4),
+    st.integers(1, 40),
+)
 def test_merged_transforms_order_suffixes_and_find_their_common_prefixes(shards, depth):
     shards = [[*texts, texts[0] * 3] for texts in shards]
     texts = [text for shard in shards for text in shard]
@@ -61,7 +64,9 @@ def test_a_transform_is_the_textbook_one():
 
 
 def test_internal_nodes_are_where_suffixes_part():
-    leaves = [Leaf(tuple(text), (), occurrences=times) for text, times in [("abcd", 1), ("abce", 1), ("abx", 2), ("ay", 1)]]
+    leaves = [
+        Leaf(tuple(text), (), occurrences=times) for text, times in [("abcd", 1), ("abce", 1), ("abx", 2), ("ay", 1)]
+    ]
     assert sorted((depth, len(below)) for depth, below in internal_nodes(leaves)) == [(1, 4), (2, 3), (3, 1), (3, 2)]
 
 
@@ -78,13 +83,17 @@ def test_repeated_bytes_match_brute_force_even_if_groups_must_be_split(spark, as
 def test_repeated_words_match_brute_force_even_if_groups_must_be_split(spark, min_words, subtree_bytes):
     docs = corpus()
     texts = [tuple(words(text)) for _, text in docs]
-    expected = [(doc_id, len(text), *found) for (doc_id, _), text, found in zip(docs, texts, brute_force(texts, min_words))]
+    expected = [
+        (doc_id, len(text), *found) for (doc_id, _), text, found in zip(docs, texts, brute_force(texts, min_words))
+    ]
     removed = rows(remove_repeated_words(documents(spark, docs), min_words, subtree_bytes))
     assert in_order((*row[:3], words(row[3])) for row in removed) == in_order(expected)
 
 
 def test_stripping_keeps_layout_and_other_columns_and_drops_emptied_texts(spark):
-    docs = documents(spark, [(1, " Top\n\na b c d\tend "), (2, "a  b c d"), (3, " clean\r\n text "), (4, None), (5, "")])
+    docs = documents(
+        spark, [(1, " Top\n\na b c d\tend "), (2, "a  b c d"), (3, " clean\r\n text "), (4, None), (5, "")]
+    )
     stripped = strip_repeated_passages(docs, 4, length_column="n_chars")
     assert stripped.dtypes == docs.dtypes
     assert rows(stripped, "doc_id", "text", "n_chars", "kept") == [

@@ -42,7 +42,8 @@ def brute_force(docs):
     values = {value for _, value in prints}
     found = classes(values, close_pairs(values, 4))
     for doc_id, value in prints:
-        yield doc_id, value, min((other for other, own in prints if own in found[value] and other is not None), default=None)
+        members = [other for other, own in prints if own in found[value] and other is not None]
+        yield doc_id, value, min(members, default=None)
 
 
 def corpus():
@@ -82,7 +83,8 @@ def test_one_row_of_each_class_stays(spark):
     kept = drop_near_duplicates(docs)
     firsts = {(doc_id, value) for doc_id, value, first in brute_force(corpus()) if doc_id == first}
     assert kept.dtypes == docs.dtypes
-    assert in_order((doc_id, plain_fingerprint(text)) for doc_id, text in rows(kept, "doc_id", "text")) == in_order(firsts)
+    found = [(doc_id, plain_fingerprint(text)) for doc_id, text in rows(kept, "doc_id", "text")]
+    assert in_order(found) == in_order(firsts)
 
 
 def test_no_documents_give_no_rows(spark):
@@ -92,4 +94,6 @@ def test_no_documents_give_no_rows(spark):
 def test_the_query_matches_brute_force_on_a_sample(spark, data_dir):
     folder = str(data_dir / "sf0.001")
     expected = brute_force(rows(read_table(spark, folder, "documents"), "doc_id", "text"))
-    assert rows(queries.simhash_near_duplicates(spark, folder)) == [(doc_id, f"{value:016x}", first) for doc_id, value, first in expected]
+    assert rows(queries.simhash_near_duplicates(spark, folder)) == [
+        (doc_id, f"{value:016x}", first) for doc_id, value, first in expected
+    ]

@@ -22,7 +22,7 @@ from tests.llm.corpora import documents, odd_documents
 from tests.support import in_order, rows
 
 FILE = Path(tokenizer_file())
-FRAGMENTS = st.sampled_from([*" \n\t'stmd1a!é  \x1c\x85", "'re", "'ll", "<|endoftext|>", "<|", "aaa", "----"])
+FRAGMENTS = st.sampled_from([*" \n\t'stmd1a!é\u00a0\u2003\x1c\x85", "'re", "'ll", "<|endoftext|>", "<|", "aaa", "----"])
 
 
 @pytest.fixture(scope="module")
@@ -69,7 +69,9 @@ def test_odd_rows_survive_the_round_trip(spark, library):
 
 def test_decoding_skips_unknown_ids_and_replaces_broken_characters(spark, library):
     broken = library("🙂")[:1]
-    encoded = small_table(spark, [(1, None), (2, [None, -4, 10**7, *library("hi")]), (3, broken)], "doc_id long, ids array<int>")
+    encoded = small_table(
+        spark, [(1, None), (2, [None, -4, 10**7, *library("hi")]), (3, broken)], "doc_id long, ids array<int>"
+    )
     assert rows(bpe.decode(encoded)) == [(1, ""), (2, "hi"), (3, Tokenizer.from_file(str(FILE)).decode(broken))]
 
 
@@ -96,7 +98,8 @@ def test_only_distinct_misses_are_encoded_and_appended(spark, tmp_path):
 
 
 def test_tokenizers_share_a_cache_without_mixing(spark, tmp_path):
-    text, pieces, words = "Überraschung, Straße 1234!", FILE.with_name("piece_bpe_32k.model"), FILE.with_name("word_bpe_49k.json")
+    text = "Überraschung, Straße 1234!"
+    pieces, words = FILE.with_name("piece_bpe_32k.model"), FILE.with_name("word_bpe_49k.json")
     expected = {
         pieces: len(sentencepiece.SentencePieceProcessor(model_file=str(pieces)).encode(text)),
         words: len(Tokenizer.from_file(str(words)).encode(text, add_special_tokens=False)),
@@ -115,7 +118,9 @@ def test_the_queries_match_the_library_on_a_sample(spark, data_dir, library):
         return hashlib.sha256(text.encode()).hexdigest()
 
     folder = str(data_dir / "sf0.001")
-    docs = [(doc_id, text, library(text)) for doc_id, text in rows(read_table(spark, folder, "documents"), "doc_id", "text")]
+    docs = [
+        (doc_id, text, library(text)) for doc_id, text in rows(read_table(spark, folder, "documents"), "doc_id", "text")
+    ]
     assert rows(queries.bpe_round_trip(spark, folder)) == [
         (doc_id, len(ids), digest(",".join(map(str, ids))), digest(text)) for doc_id, text, ids in docs
     ]

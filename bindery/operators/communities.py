@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from bindery.operators.joins import HotKeys, lookup_join
 from bindery.operators.ranking import first_per_group
-from bindery.sources.scratch import checkpoint, write_table
+from bindery.sources.scratch import Scratch, checkpoint, write_table
 
 MIN_GAIN = 0.01
 
@@ -26,17 +26,18 @@ def modularity_communities(edges: DataFrame, node: str, via: str, min_gain: floa
     best = labels = graph.degrees[node].withColumn("community", F.col(node))
     reached = -1.0
     while graph.size:
-        via_labels = checkpoint(graph.follow(labels, node, via))
-        labels = checkpoint(graph.follow(via_labels, via, node))
-        traffic = checkpoint(graph.traffic(labels, via_labels))
-        volumes = checkpoint(_volumes(traffic))
-        modularity = graph.modularity(volumes)
-        if modularity > reached:
-            best = labels
-        if modularity <= reached + min_gain:
-            break
-        reached = modularity
-        merged = lookup_join(labels, graph.merges(traffic, volumes), "community", spread_by=node, how="left")
+        with Scratch(edges.sparkSession) as scratch:
+            via_labels = scratch.table(graph.follow(labels, node, via), "labels")
+            labels = checkpoint(graph.follow(via_labels, via, node))
+            traffic = scratch.table(graph.traffic(labels, via_labels), "traffic")
+            volumes = checkpoint(_volumes(traffic))
+            modularity = graph.modularity(volumes)
+            if modularity > reached:
+                best = labels
+            if modularity <= reached + min_gain:
+                break
+            reached = modularity
+            merged = lookup_join(labels, graph.merges(traffic, volumes), "community", spread_by=node, how="left")
         labels = merged.select(node, "degree", F.coalesce("partner", "community").alias("community"))
     return best
 

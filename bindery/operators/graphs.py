@@ -55,18 +55,22 @@ class Bipartite:
 
 
 def iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame], times: int) -> DataFrame:
-    """Apply a step a fixed number of times. The result is checkpointed."""
-    for done in range(1, times + 1):
-        state = step(state)
-        if done % _STEPS_PER_CHECKPOINT == 0 or done == times:
-            state = checkpoint(state)
-    return state
+    """Apply a step a fixed number of times. The result is stored, and the states on the way there are removed."""
+    with Scratch(state.sparkSession) as scratch:
+        stored = state
+        for done in range(1, times + 1):
+            state = step(state)
+            if done % _STEPS_PER_CHECKPOINT == 0 and done < times:
+                state = scratch.table(state, "state")
+                scratch.release(stored)
+                stored = state
+        return scratch.result(state, "state")
 
 
 def converge(
     state: DataFrame, step: Callable[[DataFrame], DataFrame], has_settled: Callable[[DataFrame, DataFrame], bool]
 ) -> DataFrame:
-    """Apply a step until ``has_settled`` holds for two checkpointed states in a row, and return the later."""
+    """Apply a step until ``has_settled`` holds for two stored states in a row, and return the later."""
     while True:
         before, state = state, iterate(state, step, _STEPS_PER_CHECKPOINT)
         if has_settled(before, state):
@@ -135,22 +139,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     itself and its neighbours, in an order drawn anew for each pass. Even a long chain takes only a
     logarithmic number of passes. Nodes whose only edge leads to themselves are left out.
     """
-    edges = edges.toDF("node", "neighbour")
-    merges = []
-    for attempt in count():
-        both_ways = F.inline(F.array(_edge("node", "neighbour"), _edge("neighbour", "node")))
-        edges = checkpoint(edges.where(F.col("node") != F.col("neighbour")).select(both_ways).distinct())
-        if edges.isEmpty():
-            break
-        first = F.min(F.least(_priority("node", attempt), _priority("neighbour", attempt)))
-        merges.append(checkpoint(edges.groupBy("node").agg(first["id"].alias("root"))))
-        edges = _relabel(edges, ["node", "neighbour"], merges[-1])
-    if not merges:
-        return edges.toDF("node", "component")
-
-    roots = merges.pop()
-    while merges:
-        roots = checkpoint(_relabel(merges.pop(), ["root"], roots))
+    edges = stored = edges.toDF("node", "neighbour")
+    both_ways, merges = F.inline(F.array(_edge("node", "neighbour"), _edge("neighbour", "node"))), []
+    with Scratch(edges.sparkSession) as scratch:
+        for attempt in count():
+            edges = scratch.table(edges.where("node <> neighbour").select(both_ways).distinct(), "edges")
+            scratch.release(stored)
+            if edges.isEmpty():
+                break
+            first = F.min(F.least(_priority("node", attempt), _priority("neighbour", attempt)))
+            merges.append(scratch.table(edges.groupBy("node").agg(first["id"].alias("root")), "merges"))
+            stored, edges = edges, _relabel(edges, ["node", "neighbour"], merges[-1])
+
+        roots = merges.pop() if merges else edges.toDF("node", "root")
+        while len(merges) > 1:
+            roots = scratch.table(_relabel(merges.pop(), ["root"], roots), "roots")
+        roots = scratch.result(_relabel(merges[0], ["root"], roots) if merges else roots, "roots")
     names = roots.groupBy("root").agg(F.min("node").alias("component"))
     return lookup_join(roots, names, "root", spread_by="node").select("node", "component")
 

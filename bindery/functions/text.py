@@ -57,7 +57,7 @@ def match_key(text: Column | str) -> Column:
     aggregated, salted, stored and used in streaming state, and groups about three times as fast.
     """
     lowered = F.lower(text)
-    folded = F.array_join(F.call_function("transform", _pieces(lowered), _base_form()), "")
+    folded = F.call_function("transform", F.array(lowered), _folding())[0]
     return F.when(F.octet_length(text) == F.length(text), lowered).otherwise(folded)
 
 
@@ -72,16 +72,18 @@ def joined_or_null(separator: str, *parts: Column) -> Column:
     return F.when(joined != "", joined)
 
 
-def _pieces(text: Column) -> Column:
-    """Runs of ASCII and single other characters, with the letters of their own composed."""
+@cache
+def _folding() -> Column:
+    """A lambda from lower-case text to its base letters, which takes runs of ASCII and other characters in turn."""
+    composed = "lowered"
     for letter in _OWN_LETTERS:
-        text = F.replace(text, F.lit(unicodedata.normalize("NFD", letter)), F.lit(letter))
-    return F.regexp_extract_all(text, F.lit(r"(?s)\p{ASCII}+|."), 0)
+        composed = f"replace({composed}, '{unicodedata.normalize('NFD', letter)}', '{letter}')"
+    pieces = rf"regexp_extract_all({composed}, r'(?s)\p{{ASCII}}+|.', 0)"
+    return F.expr(f"lowered -> array_join(transform({pieces}, piece -> {_base_form()}), '')")
 
 
-@cache
-def _base_form() -> Column:
-    """A lambda from a piece to its base form: by arithmetic for Hangul, and otherwise from a page of a hash table."""
+def _base_form() -> str:
+    """SQL for the base form of ``piece``: by arithmetic for Hangul, and otherwise from a page of a hash table."""
     pages = [""] * _PAGES
     for character in (chr(point) for block in _FOLDED_BLOCKS for point in range(*block)):
         if character == character.lower() and (base := _base_letters(character)) != character:
@@ -97,10 +99,9 @@ def _base_form() -> Column:
         f"hex({_FIRST_VOWEL} + {syllable} div 28 % 21)",
         f"if({syllable} % 28 = 0, '', hex({_FIRST_FINAL} + {syllable} % 28))",
     )
-    return F.expr(
-        f"piece -> if({syllable} >= 0 AND {syllable} < {len(_HANGUL)}, "
-        f"decode(unhex(concat({', '.join(jamo)})), 'UTF-16BE'), substring_index({entry}, '{_ENTRY_MARK}', 1))"
-    )
+    hangul = f"decode(unhex(concat({', '.join(jamo)})), 'UTF-16BE')"
+    is_hangul = f"{syllable} >= 0 AND {syllable} < {len(_HANGUL)}"
+    return f"if({is_hangul}, {hangul}, substring_index({entry}, '{_ENTRY_MARK}', 1))"
 
 
 def _base_letters(character: str) -> str:

@@ -6,14 +6,15 @@ windows mostly share theirs, so a text falls into a few overlapping *pieces* wit
 pieces whose anchor occurs twice are cut out, equal ones are kept once with their number of copies, and a
 suffix index searches the pieces of each anchor. Hashes decide where text meets, never what matches.
 
-A group that is too large is dealt anew by longer anchors. The last length is that of the window itself,
-where a group is a single window, so the splitting always ends and nothing is dropped.
+A group that is too large is dealt anew by longer anchors, placed by the same least hash so that they change
+as seldom as can be (Groot Koerkamp and Pibiri, "The mod-minimizer", 2024). The last length is that of the
+window itself, where a group is a single window, so the splitting always ends and nothing is dropped.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bindery.llm.batches import in_chunks, with_fields
-from bindery.llm.documents import row_key, text_bytes
+from bindery.llm.documents import bind, row_key, text_bytes
 from bindery.operators.joins import broadcast_if_small, lookup_join
 from bindery.sources.scratch import Scratch
 
@@ -30,7 +31,8 @@ from bindery.sources.scratch import Scratch
 _BLOCK = 4096
 # 2^64 divided by the golden ratio. It is odd, so it has an inverse modulo 2^64.
 _MULTIPLIER = 0x9E3779B97F4A7C15
-_SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
+# Each longer anchor has about so many times fewer places in a window to choose from.
+_NARROWING = 6
 
 FOUND_SCHEMA = "piece binary, start int, end int"
 
@@ -69,24 +71,26 @@ class RepeatSearch:
         def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for chunk in in_chunks(batches):
                 texts = chunk["text"].to_pylist()
-                spans = [merge_spans(found or []) for found in chunk["spans"].to_pylist()]
+                spans = [[(span["start"], span["end"]) for span in own] for own in chunk["spans"].to_pylist()]
                 kept = [alphabet.without(text, own) if own else text for text, own in zip(texts, spans)]
                 lengths = pa.array([len(alphabet.split(text)) for text in texts], pa.int64())
-                columns = [chunk["carried"], lengths, pa.array(spans, _SPANS), pa.array(kept, pa.binary())]
+                columns = [chunk["carried"], lengths, chunk["spans"], pa.array(kept, pa.binary())]
                 yield pa.record_batch(columns, ["carried", "length", "spans", "kept"])
 
-        anchor_lengths = sorted({max(1, self.window // 3), self.window - self.window // 12, self.window})
+        anchor_lengths = [_shortest_anchor(self.window)]
+        while anchor_lengths[-1] < self.window:
+            anchor_lengths.append(self.window + 1 - max(1, (self.window + 1 - anchor_lengths[-1]) // _NARROWING))
         with Scratch(docs.sparkSession) as scratch:
-            found = self._find(docs.select(row_key(), text_bytes(), F.lit(1).alias("copies")), anchor_lengths, scratch)
-            spans = found.groupBy("key").agg(F.collect_set(F.array("start", "end")).alias("spans"))
-            spans = scratch.result(spans, "repeated-spans")
+            texts = docs.select(row_key(), text_bytes(), F.lit(1).alias("copies"))
+            spans = scratch.result(self._find(texts, anchor_lengths, scratch), "repeated-spans")
         rows = docs.select(row_key(), text_bytes(), carried.alias("carried"))
         rows = rows.join(broadcast_if_small(spans), "key", "left").drop("key")
+        rows = rows.withColumn("spans", F.coalesce("spans", F.array()))
         schema = with_fields(rows, "carried", "length long, spans array<struct<start: int, end: int>>, kept binary")
         return rows.mapInArrow(cut, schema)
 
     def _find(self, texts: DataFrame, anchor_lengths: list[int], scratch: Scratch) -> DataFrame:
-        """The ``key``, ``start`` and ``end`` of covered spans, for texts that stand for some ``copies`` each."""
+        """The maximal covered ``spans`` by ``key``, for texts that stand for some ``copies`` each."""
         anchor_length, *longer = anchor_lengths
         runs = scratch.table(self._runs(texts, anchor_length), "anchors")
         totals = runs.groupBy("anchor").agg(F.sum("occurrences").alias("total"))
@@ -104,8 +108,9 @@ class RepeatSearch:
 
         found = scratch.table(self._search(pieces, anchor_length, longer, scratch), "piece-spans")
         scratch.release(pieces)
-        moved = [(F.col(edge) + F.col("shift")).alias(edge) for edge in ("start", "end")]
-        return lookup_join(places, found, "piece", spread_by="key").select("key", *moved)
+        moved = F.struct([(F.col(edge) + F.col("shift")).alias(edge) for edge in ("start", "end")])
+        located = lookup_join(places, found, "piece", spread_by="key")
+        return located.groupBy("key").agg(_maximal(F.collect_set(moved)).alias("spans"))
 
     def _search(self, pieces: DataFrame, anchor_length: int, longer: list[int], scratch: Scratch) -> DataFrame:
         if not longer:
@@ -116,7 +121,7 @@ class RepeatSearch:
             return self.index(pieces, anchor_length)
         small, large = (lookup_join(pieces, crowded, "anchor", "piece", how) for how in ("left_anti", "left_semi"))
         dealt_anew = self._find(large.select(F.col("piece").alias("key"), "text", "copies"), longer, scratch)
-        return self.index(small, anchor_length).unionByName(dealt_anew.withColumnRenamed("key", "piece"))
+        return self.index(small, anchor_length).unionByName(dealt_anew.selectExpr("key AS piece", "inline(spans)"))
 
     def _runs(self, texts: DataFrame, anchor_length: int) -> DataFrame:
         alphabet, window, anchors = self.alphabet, self.window, _Anchors(self.window, anchor_length)
@@ -148,7 +153,8 @@ class RepeatSearch:
                     symbols = alphabet.split(text)
                     for start, windows, offset, anchor in sorted(runs):
                         piece = alphabet.join(symbols[start : start + windows + window - 1])
-                        pieces.append((row, start, offset, anchor, hashlib.blake2b(piece, digest_size=16).digest(), piece))
+                        digest = hashlib.blake2b(piece, digest_size=16).digest()
+                        pieces.append((row, start, offset, anchor, digest, piece))
                 rows, *columns = map(pa.array, zip(*pieces), types)
                 copies = chunk["copies"].take(rows).cast(pa.int64())
                 yield pa.record_batch([chunk["key"].take(rows), *columns, copies], schema.names)
@@ -157,27 +163,32 @@ class RepeatSearch:
         return texts.mapInArrow(cut, schema)
 
 
-def merge_spans(spans: Iterable[Sequence[int]]) -> list[Span]:
-    """The maximal runs that half-open spans cover, in order."""
-    merged: list[Span] = []
-    for start, end in sorted(spans):
-        if merged and start <= merged[-1][1]:
-            merged[-1] = (merged[-1][0], max(end, merged[-1][1]))
-        else:
-            merged.append((start, end))
-    return merged
-
-
 def gaps(spans: list[Span]) -> Iterator[slice]:
     """What lies before, between and after ordered spans."""
     return map(slice, [0, *(end for _, end in spans)], [*(start for start, _ in spans), None])
 
 
+def _maximal(spans: Column) -> Column:
+    """The maximal runs that spans cover. Sorted apart, a start follows the end before it only across a gap."""
+
+    def runs(edges: Column) -> Column:
+        starts, ends = edges[0], edges[1]
+        opening = F.filter(starts, lambda start, place: (place == 0) | (start > F.get(ends, place - 1)))
+        closing = F.filter(ends, lambda end, place: (place == F.size(ends) - 1) | (F.get(starts, place + 1) > end))
+        return F.zip_with(opening, closing, lambda start, end: F.struct(start.alias("start"), end.alias("end")))
+
+    return bind(F.array(F.sort_array(spans["start"]), F.sort_array(spans["end"])), runs)
+
+
+def _shortest_anchor(window: int) -> int:
+    return max(1, window // 3)
+
+
 class _Anchors:
     """Finds the anchors of a block of windows with a rolling hash and a sliding minimum."""
 
     def __init__(self, window: int, length: int):
-        self._length, self._choices = length, window - length + 1
+        self._window, self._length, self._shortest = window, length, _shortest_anchor(window)
         size = _BLOCK + window
         self._powers = np.cumprod(np.full(size, _MULTIPLIER, np.uint64))
         self._inverses = np.cumprod(np.full(size, pow(_MULTIPLIER, -1, 2**64), np.uint64)) * np.uint64(_MULTIPLIER)
@@ -188,19 +199,22 @@ class _Anchors:
         """For each run of windows with equal anchors: their hash, its start and size, their first offset and number."""
         sums = np.zeros(len(codes) + 1, np.uint64)
         np.cumsum(codes * self._powers[: len(codes)], out=sums[1:])
-        count = len(codes) - self._length + 1
-        hashes = (sums[self._length :] - sums[:count]) * self._inverses[:count]
+        count = len(codes) - self._shortest + 1
+        hashes = (sums[self._shortest :] - sums[:count]) * self._inverses[:count]
 
         least, width = hashes & ~self._position_bits | self._positions[:count], 1
-        while width < self._choices:
-            step = min(width, self._choices - width)
+        while step := min(width, self._window - self._shortest + 1 - width):
             least, width = np.minimum(least[:-step], least[step:]), width + step
-
-        starts = _changes(least)
-        places = (least[starts[:-1]] & self._position_bits).astype(np.int64)
-        anchors = hashes[places].view(np.int64)
+        places = (least & self._position_bits).view(np.int64)
+        if self._length > self._shortest:
+            windows = np.arange(len(places))
+            places = windows + (places - windows) % (self._window - self._length + 1)
+
+        starts = _changes(places)
+        places = places[starts[:-1]]
+        anchors = ((sums[places + self._length] - sums[places]) * self._inverses[places]).view(np.int64)
         # Periodic text has one anchor at many places, which make one run, unless runs are to be single windows.
-        runs = _changes(anchors) if self._choices > 1 else np.arange(len(starts))
+        runs = _changes(anchors) if self._length < self._window else np.arange(len(starts))
         firsts, ends = runs[:-1], runs[1:]
         begins = starts[firsts]
         return anchors[firsts], begins + shift, starts[ends] - begins, places[firsts] - begins, ends - firsts

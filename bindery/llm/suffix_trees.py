@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bindery.llm.batches import each_row
-from bindery.llm.repeats import FOUND_SCHEMA, Alphabet, RepeatSearch, Span, gaps, merge_spans
+from bindery.llm.repeats import FOUND_SCHEMA, Alphabet, RepeatSearch, Span, gaps
 
 MIN_WORDS = 35
 SUBTREE_BYTES = 256 << 10
@@ -109,7 +109,7 @@ def maximal_repeats(leaves: list[Leaf], min_words: int) -> Iterator[tuple[bytes,
     for leaf in filter(attrgetter("right"), leaves):
         for piece, start in leaf.places:
             covered[piece].append((start - leaf.left, start + leaf.right))
-    return ((piece, *span) for piece, spans in covered.items() for span in merge_spans(spans))
+    return ((piece, *span) for piece, spans in covered.items() for span in _merged(spans))
 
 
 def _search(min_words: int, subtree_bytes: int) -> RepeatSearch:
@@ -133,15 +133,27 @@ def _leaves(pieces: Iterable[tuple], prefix_words: int, min_words: int) -> list[
     for _, piece, offset, text, copies in pieces:
         words = tuple(text.split())
         prefix = words[offset : offset + prefix_words]
-        for start in range(offset, len(words) - prefix_words + 1):
+        for start in range(len(words) - prefix_words + 1):
             if words[start] == prefix[0] and words[start : start + prefix_words] == prefix:
-                context = words[start : start + min_words], words[max(0, start + prefix_words - min_words) : start][::-1]
+                before = words[max(0, start + prefix_words - min_words) : start]
+                context = words[start : start + min_words], before[::-1]
                 leaf = leaves.get(context) or leaves.setdefault(context, Leaf(*context))
                 leaf.places.append((piece, start))
                 leaf.occurrences += copies
     return list(leaves.values())
 
 
+def _merged(spans: Iterable[Span]) -> list[Span]:
+    """The maximal runs that half-open spans cover, in order."""
+    merged: list[Span] = []
+    for start, end in sorted(spans):
+        if merged and start <= merged[-1][1]:
+            merged[-1] = (merged[-1][0], max(end, merged[-1][1]))
+        else:
+            merged.append((start, end))
+    return merged
+
+
 def _common_length(first: Words, second: Words) -> int:
     shorter = min(len(first), len(second))
     if first[:shorter] == second[:shorter]:

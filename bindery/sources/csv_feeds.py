@@ -200,7 +200,7 @@ def _quoted_spans(lines: DataFrame, dialect: CsvDialect) -> DataFrame:
     A line that could only open a quote, or only close one, settles whether one is open. One that could do
     both flips that state.
     """
-    opens, closes, in_file = F.col("opens"), F.col("closes"), Window.partitionBy("source_file").orderBy("line")
+    opens, closes, in_file = F.col("opens"), F.col("closes"), Window.partitionBy("file_path").orderBy("line")
     roles = {"opens": dialect.leaves_quote_open(F.col("text")), "closes": dialect.closes_quote(F.col("text"))}
     flipped = F.count_if(opens & closes).over(in_file) % 2 == 1
     settled = F.last(F.when(opens != closes, opens != F.col("flipped")), ignorenulls=True).over(in_file)

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from bindery.sources.scratch import estimated_bytes, is_plain_scan
 
@@ -43,7 +43,7 @@ def fits_broadcast(table: DataFrame) -> bool:
         return False
     row_bytes = F.lit(8 * len(table.columns))
     for field in table.schema:
-        if isinstance(field.dataType, (StringType, ArrayType, MapType, StructType)):
+        if isinstance(field.dataType, (StringType, BinaryType, ArrayType, MapType, StructType)):
             row_bytes += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
     return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 

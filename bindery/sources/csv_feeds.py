@@ -46,12 +46,12 @@ def read_delivery(
     """
     files = [unquote(uri) for uri in spark.read.text(location, recursiveFileLookup=True).inputFiles()]
     records = _records_by_line(spark, files)
-    splits = _survey(records, dialect.is_whole(F.col("text")))
+    splits = _count_lines(records, dialect.is_whole(F.col("text")))
     if irregular := {split.file_path for split in splits.where("NOT regular").select("file_path").collect()}:
         rejoined = write_table(_rejoin(_lines(spark, list(map(unquote, irregular)), _LF), dialect), "rejoined_records")
         is_regular = ~F.col("file_path").isin(*irregular)
         records = records.where(is_regular).unionByName(rejoined)
-        splits = splits.where(is_regular).unionByName(_survey(rejoined))
+        splits = splits.where(is_regular).unionByName(_count_lines(rejoined))
 
     numbered = _numbered(records, splits, header_lines=1)
     # Taken apart by a generator, a record is parsed once rather than once for each of its fields.
@@ -139,7 +139,7 @@ def _records_by_line(spark: SparkSession, files: Sequence[str]) -> DataFrame:
     return lines.where(F.col("text") != "").withColumn("sequence", F.monotonically_increasing_id())
 
 
-def _survey(lines: DataFrame, is_regular: Column | None = None) -> DataFrame:
+def _count_lines(lines: DataFrame, is_regular: Column | None = None) -> DataFrame:
     """Each split's ``size`` and ``first_sequence``, and whether all its lines are ``regular``."""
     regular = F.bool_and(F.lit(True) if is_regular is None else is_regular).alias("regular")
     extent = [F.count("*").alias("size"), F.min("sequence").alias("first_sequence")]
@@ -174,7 +174,7 @@ def _numbered(lines: DataFrame, splits: DataFrame, header_lines: int) -> DataFra
 def _rejoin(lines: DataFrame, dialect: CsvDialect) -> DataFrame:
     """Put records that run over several lines together, in the form that ``_records_by_line`` gives."""
     lines = lines.withColumn("sequence", F.monotonically_increasing_id())
-    lines = _numbered(lines, _survey(lines), header_lines=0).withColumnRenamed("record_no", "line")
+    lines = _numbered(lines, _count_lines(lines), header_lines=0).withColumnRenamed("record_no", "line")
     spans = checkpoint(_quoted_spans(lines, dialect))
     if unclosed := spans.where(F.col("last").isNull()).first():
         raise MalformedDeliveryError(f"The quote in line {unclosed['first']} of {unclosed.source_file} never closes")

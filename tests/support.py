@@ -92,8 +92,8 @@ def row_traffic(spark: SparkSession) -> Iterator[Counter]:
     metrics = {
         "input.recordsRead": "read", "shuffle.write.recordsWritten": "shuffled", "output.recordsWritten": "written"
     }
-    (path,), traffic = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*"), Counter()
-    events = spark.sparkContext._jsc.sc().listenerBus()
+    (path,) = Path(spark.sparkContext.getConf().get("spark.eventLog.dir")).glob("local-*")
+    events, traffic = spark.sparkContext._jsc.sc().listenerBus(), Counter()
     events.waitUntilEmpty()
     with path.open("rb") as log:
         log.seek(0, os.SEEK_END)

@@ -16,6 +16,7 @@ from bindery.plans.serving.also_liked import MINIMUM_SHARED_READERS, most_rated_
 from bindery.plans.serving.views import book_genres
 from bindery.plans.validate.feed_rules import rating_rules
 from bindery.schemas import RATING_ID, RATINGS
+from bindery.session import partitions_for, session_settings
 from bindery.sources.scratch import new_folder, write_table
 from bindery.sources.snapshots import open_snapshot
 from bindery.sources.tables import read_feed_records, read_model, read_staging
@@ -62,9 +63,10 @@ def stream_latest_ratings(spark: SparkSession, sf_dir: str, target: str | None =
     staging = read_staging(spark, sf_dir)
     # One id per load is a short list, and unlike a join on the run id, a filter cannot be skewed by a large run.
     loaded = [run.ingestion_run_id for run in staging.loaded_runs(RATINGS).collect()]
-    replay_table(
-        staging.table(RATINGS), RATINGS.id_column, lambda stream: [intake.keep_latest_ratings(stream, loaded, root)]
-    )
+    staged = staging.table(RATINGS)
+    # Each partition has a database of its own for its state, so a small table should not get hundreds.
+    with session_settings(spark, {"spark.sql.shuffle.partitions": str(partitions_for(staged))}):
+        replay_table(staged, RATINGS.id_column, lambda stream: [intake.keep_latest_ratings(stream, loaded, root)])
     return intake.LATEST_RATINGS.read(open_snapshot(spark, root)).drop("user_key")
 
 

@@ -5,8 +5,9 @@ segment from which every chain of l consecutive segments differs in at most l *
 "Pigeonring", VLDB 2018). The first two links of that chain, no difference and then one at most, make the
 key on which fingerprints meet. Longer chains prune within a bucket, before the full Hamming check.
 
-Copies share a fingerprint and are searched once. Crowded buckets are cut into tiles, and tasks return a
-spanning forest of their links, so no group of near copies is ever listed pair by pair.
+Copies share a fingerprint and are searched once, and tasks return only a spanning forest of their links.
+A crowded bucket is first searched tile by tile, which already connects most of a group of near copies; only
+the fingerprints outside its largest component then meet all its tiles. No link that matters is lost.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from itertools import count, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bindery.llm.batches import in_chunks, whole_groups, with_fields
@@ -107,16 +108,11 @@ class Ring:
         return viable[np.bitwise_count(differences[viable]) <= self.max_distance]
 
 
-def spanning_links(fingerprints: DataFrame, max_distance: int, tile_size: int, scratch: Scratch) -> DataFrame:
-    """Edges that connect distinct values of ``fingerprint`` just as all their links would."""
-    ring = Ring(max_distance)
+def linked_components(fingerprints: DataFrame, ring: Ring, tile_size: int, scratch: Scratch) -> DataFrame:
+    """The ``component`` of each distinct ``fingerprint`` that is linked to another."""
 
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for cells in whole_groups(batches, "cell"):
-            values = cells["fingerprint"].to_numpy()
-            roots = _roots(ring, values.view(np.uint64), cells["start"].to_numpy(), cells["cell"].to_numpy())
-            linked = values != values[roots]
-            yield pa.record_batch({"fingerprint": values[linked], "root": values[roots[linked]]})
+    def connect(edges: DataFrame) -> DataFrame:
+        return scratch.table(connected_components(edges).toDF("fingerprint", "component"), "components")
 
     keys = [
         F.struct(
@@ -129,13 +125,51 @@ def spanning_links(fingerprints: DataFrame, max_distance: int, tile_size: int, s
     sizes = entries.groupBy("bucket").agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
     crowded = scratch.table(sizes.where("tiles > 1"), "crowded-buckets")
     tiled = lookup_join(entries, crowded, "bucket", spread_by="fingerprint", how="left").fillna(1, ["tiles"])
-    # A cell holds two tiles of a bucket, and each fingerprint goes to the cells of its own tile.
-    own = F.pmod(F.xxhash64("fingerprint"), "tiles")
-    cells = tiled.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))).select(
-        F.xxhash64("bucket", F.least(own, "other"), F.greatest(own, "other")).alias("cell"), "start", "fingerprint"
+    alone = {"cell": F.xxhash64("bucket", _own_tile("tiles")), "component": F.col("fingerprint")}
+    components = connect(_merges(tiled.withColumns(alone), ring))
+    if crowded.isEmpty():
+        return components
+
+    crowd = tiled.where("tiles > 1").join(components, "fingerprint", "left")
+    crowd = scratch.table(crowd.withColumn("component", F.coalesce("component", "fingerprint")), "crowd")
+    return connect(components.union(_merges(_across_tiles(crowd, tile_size, scratch), ring)))
+
+
+def _across_tiles(crowd: DataFrame, tile_size: int, scratch: Scratch) -> DataFrame:
+    """A ``cell`` for each tile of a bucket's strays, those outside its largest component, and each of all its tiles."""
+    sizes = crowd.groupBy("bucket", "component").count()
+    buckets = sizes.groupBy("bucket").agg(
+        F.max(F.struct("count", "component"))["component"].alias("largest"),
+        F.ceil((F.sum("count") - F.max("count")) / tile_size).alias("stray_tiles"),
     )
-    ordered = cells.repartition("cell").sortWithinPartitions("cell", "fingerprint")
-    return ordered.mapInArrow(link, "fingerprint long, root long")
+    unsettled = lookup_join(crowd, scratch.table(buckets.where("stray_tiles > 0"), "strays"), "bucket", "fingerprint")
+
+    def for_every_tile(rows: DataFrame, tiles: str) -> DataFrame:
+        return rows.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col(tiles) - 1)))
+
+    strays = for_every_tile(unsettled.where("component <> largest"), "tiles")
+    strays = strays.withColumn("cell", F.xxhash64("bucket", _own_tile("stray_tiles"), "tile"))
+    everyone = for_every_tile(unsettled, "stray_tiles")
+    return strays.union(everyone.withColumn("cell", F.xxhash64("bucket", "tile", _own_tile("tiles"))))
+
+
+def _own_tile(tiles: str) -> Column:
+    return F.pmod(F.xxhash64("bucket", "fingerprint"), tiles)
+
+
+def _merges(entries: DataFrame, ring: Ring) -> DataFrame:
+    """A spanning forest over the values of ``component``, of the links that lie within a ``cell``."""
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, "cell"):
+            cells, starts, values, components = (column.to_numpy() for column in table.columns)
+            _, firsts, which = np.unique(components, return_index=True, return_inverse=True)
+            roots = _roots(ring, values.view(np.uint64), starts, cells, firsts[which])
+            merged = firsts[roots[firsts] != firsts]
+            yield pa.record_batch({"component": components[merged], "root": components[roots[merged]]})
+
+    cells = entries.select("cell", "start", "fingerprint", "component").repartition("cell")
+    return cells.sortWithinPartitions("cell", "fingerprint").mapInArrow(link, "component long, root long")
 
 
 def _classes(docs: DataFrame, shingle_words: int, max_distance: int, tile_size: int) -> DataFrame:
@@ -151,8 +185,7 @@ def _classes(docs: DataFrame, shingle_words: int, max_distance: int, tile_size:
     with Scratch(docs.sparkSession) as scratch:
         rows = scratch.table(texts.mapInArrow(fingerprint_all, schema), "fingerprints")
         distinct = scratch.table(rows.select("fingerprint").distinct(), "distinct-fingerprints")
-        links = spanning_links(distinct, max_distance, tile_size, scratch)
-        components = scratch.table(connected_components(links).toDF("fingerprint", "component"), "components")
+        components = linked_components(distinct, Ring(max_distance), tile_size, scratch)
         members = lookup_join(rows, components, "fingerprint", spread_by="key", how="left")
         members = scratch.result(members.withColumn("component", F.coalesce("component", "fingerprint")), "members")
         lowest = F.min(F.struct(F.isnull("key.doc_id"), "key"))["key"]
@@ -160,10 +193,9 @@ def _classes(docs: DataFrame, shingle_words: int, max_distance: int, tile_size:
     return lookup_join(members, firsts, "component", spread_by="key")
 
 
-def _roots(ring: Ring, values: np.ndarray, starts: np.ndarray, cells: np.ndarray) -> np.ndarray:
-    """For each fingerprint, the index of the first one in its cell that it is connected to."""
-    roots, left = np.arange(len(values)), np.arange(len(values))
-    cell_ends = np.searchsorted(cells, cells, side="right")
+def _roots(ring: Ring, values: np.ndarray, starts: np.ndarray, cells: np.ndarray, roots: np.ndarray) -> np.ndarray:
+    """Update ``roots``, the index of the first fingerprint that each is connected to, by the links within cells."""
+    left, cell_ends = np.arange(len(values)), np.searchsorted(cells, cells, side="right")
     for gap in count(1):
         left = left[left + gap < cell_ends[left]]
         if not len(left):

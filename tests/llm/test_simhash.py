@@ -9,11 +9,11 @@ import xxhash
 
 from bindery.llm import queries
 from bindery.llm.documents import read_table
-from bindery.llm.simhash import Ring, drop_near_duplicates, near_duplicate_classes, spanning_links
+from bindery.llm.simhash import Ring, drop_near_duplicates, linked_components, near_duplicate_classes
 from bindery.sources.scratch import Scratch
 from bindery.sources.tables import small_table
 from tests.llm.corpora import documents, odd_documents, prose
-from tests.support import in_order, rows
+from tests.support import in_order, row_traffic, rows
 
 
 def plain_fingerprint(text):
@@ -73,9 +73,16 @@ def test_a_crowd_of_close_fingerprints_is_tiled_without_losing_a_link(spark):
     values = {sum(1 << bit for bit in draw.sample(range(0, 63, 2), draw.randint(0, 7))) for _ in range(900)}
     table = small_table(spark, [(value,) for value in values], "fingerprint long")
     with Scratch(spark) as scratch:
-        links = rows(spanning_links(table, 4, 40, scratch).distinct())
-    assert classes(values, links) == classes(values, close_pairs(values, 4))
-    assert len(links) < len(close_pairs(values, 4)) / 2
+        found = rows(linked_components(table, Ring(4), 12, scratch))
+    assert classes(values, found) == classes(values, close_pairs(values, 4))
+
+
+def test_a_dense_group_of_near_copies_takes_linear_work(spark):
+    """All 8,192 fingerprints share most buckets. Pairing off their 64 tiles would copy each over 700 times."""
+    table = spark.range(1 << 13).toDF("fingerprint")
+    with Scratch(spark) as scratch, row_traffic(spark) as traffic:
+        assert rows(linked_components(table, Ring(4), 128, scratch).groupBy("component").count()) == [(0, 1 << 13)]
+    assert traffic["shuffled"] < 100 * table.count()
 
 
 def test_one_row_of_each_class_stays(spark):

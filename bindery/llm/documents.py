@@ -7,10 +7,13 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bindery.operators.joins import broadcast_if_small
+from bindery.operators.joins import fits_broadcast
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
+# A bitmap of keys has at most so many 64-bit words (8 MB), and is of no use with many more keys to a word than this.
+_MAX_BITMAP_WORDS = 1 << 20
+_MAX_KEYS_PER_WORD = 16
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -41,9 +44,10 @@ def words_of(text: Column) -> Column:
 def row_key(*also: str) -> Column:
     """What results are joined back to documents by: the id and a checksum of the text and of ``also``.
 
-    The checksum tells apart rows that share an id, and inside a struct a null id equals itself.
+    The checksum tells apart rows that share an id, and inside a struct a null id equals itself. The cast
+    gives it the very type of a stored key, so that a join can use a partitioning by it.
     """
-    return F.struct(F.col("doc_id"), F.hash(whole_text(), *also).alias("checksum")).alias("key")
+    return F.struct("doc_id", F.hash(whole_text(), *also)).cast("struct<doc_id: bigint, checksum: int>").alias("key")
 
 
 def keyed_rows(docs: DataFrame, *also: str) -> DataFrame:
@@ -51,10 +55,31 @@ def keyed_rows(docs: DataFrame, *also: str) -> DataFrame:
     return docs.select(row_key(*also), F.struct("*").alias("row"))
 
 
+def join_by_key(rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
+    """Join wide rows to a stored table that has the ``key`` of only some. ``how`` is inner, left or left_anti.
+
+    If the table is too large to broadcast, a bitmap of its keys, of bounded size, is broadcast instead, and only
+    the rows that it lets through are shuffled. With too many keys even for that, all rows are.
+    """
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), "key", how)
+    keys = table.count()
+    if keys > _MAX_BITMAP_WORDS * _MAX_KEYS_PER_WORD:
+        return rows.join(table, "key", how)
+
+    word = F.pmod(F.shiftright(F.xxhash64("key"), 6), F.lit(min(keys + 1, _MAX_BITMAP_WORDS)))
+    bit = F.expr("shiftleft(1L, int(xxhash64(key) & 63))")
+    bitmap = F.broadcast(table.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")))
+    is_set = (word == F.col("word")) & (bit.bitwiseAND(F.col("bits")) != 0)
+    joined = rows.join(bitmap, is_set, "left_semi").join(table, "key", how)
+    if how == "inner":
+        return joined
+    return joined.unionByName(rows.join(bitmap, is_set, "left_anti"), allowMissingColumns=True)
+
+
 def without_rows(docs: DataFrame, unwanted: DataFrame, *also: str) -> DataFrame:
     """The documents whose ``row_key(*also)`` is not a ``key`` of ``unwanted``, with all their columns."""
-    keys = broadcast_if_small(unwanted.select("key").distinct())
-    return keyed_rows(docs, *also).join(keys, "key", "left_anti").select("row.*")
+    return join_by_key(keyed_rows(docs, *also), unwanted.select("key"), "left_anti").select("row.*")
 
 
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:

@@ -23,8 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bindery.llm.batches import in_chunks, with_fields
-from bindery.llm.documents import bind, row_key, text_bytes
-from bindery.operators.joins import broadcast_if_small, lookup_join
+from bindery.llm.documents import bind, join_by_key, row_key, text_bytes
+from bindery.operators.joins import lookup_join
 from bindery.sources.scratch import Scratch
 
 # A text is anchored in blocks of so many windows, which also bounds the length of a piece.
@@ -84,8 +84,7 @@ class RepeatSearch:
             texts = docs.select(row_key(), text_bytes(), F.lit(1).alias("copies"))
             spans = scratch.result(self._find(texts, anchor_lengths, scratch), "repeated-spans")
         rows = docs.select(row_key(), text_bytes(), carried.alias("carried"))
-        rows = rows.join(broadcast_if_small(spans), "key", "left").drop("key")
-        rows = rows.withColumn("spans", F.coalesce("spans", F.array()))
+        rows = join_by_key(rows, spans, "left").drop("key").withColumn("spans", F.coalesce("spans", F.array()))
         schema = with_fields(rows, "carried", "length long, spans array<struct<start: int, end: int>>, kept binary")
         return rows.mapInArrow(cut, schema)
 
@@ -100,7 +99,7 @@ class RepeatSearch:
         wanted = scratch.table(wanted, "wanted-runs")
         scratch.release(runs, shared)
 
-        placed = scratch.table(self._pieces(texts.join(broadcast_if_small(wanted), "key")), "placed-pieces")
+        placed = scratch.table(self._pieces(join_by_key(texts, wanted)), "placed-pieces")
         pieces = placed.groupBy("piece", "anchor", "offset", "text").agg(F.sum("copies").alias("copies"))
         pieces = scratch.table(pieces, "pieces")
         places = scratch.table(placed.select("key", "piece", F.col("start").alias("shift")), "places")

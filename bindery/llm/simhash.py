@@ -22,11 +22,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bindery.llm.batches import in_chunks, whole_groups, with_fields
-from bindery.llm.documents import keyed_rows, row_key, text_bytes
+from bindery.llm.documents import join_by_key, keyed_rows, row_key, text_bytes, without_rows
 from bindery.operators.graphs import connected_components
 from bindery.operators.joins import lookup_join
 from bindery.operators.ranking import first_per_group
-from bindery.sources.scratch import Scratch
+from bindery.sources.scratch import Scratch, write_table
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -57,9 +57,14 @@ def drop_near_duplicates(
 
     A row that is repeated stays once, and a row with a null id only if its class has no other.
     """
-    firsts = _classes(docs, shingle_words, max_distance, TILE_SIZE).select(F.col("first").alias("key")).distinct()
-    distinct_rows = first_per_group(keyed_rows(docs), ["key"], [F.xxhash64(F.col("row").cast("string"))])
-    return distinct_rows.join(firsts, "key").select("row.*")
+    classes = _classes(docs, shingle_words, max_distance, TILE_SIZE)
+    keys = classes.groupBy("key", (F.col("key") == F.col("first")).alias("stays")).count()
+    affected = write_table(keys.where("NOT stays OR count > 1"), "duplicates")
+    untouched, repeated = without_rows(docs, affected), affected.where("stays").select("key")
+    if repeated.isEmpty():
+        return untouched
+    copies = join_by_key(keyed_rows(docs), repeated)
+    return untouched.union(first_per_group(copies, ["key"], [F.xxhash64(F.col("row").cast("string"))]).select("row.*"))
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:

@@ -56,7 +56,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     is_full = (F.col("type") == "response") & (F.col("status") == 200) & header(fields, "warc-truncated").isNull()
     not_modified = (F.col("status") == 304) | header(fields, "warc-profile").endswith("/server-not-modified")
     is_revisit = F.col("type").isin("revisit", "response") & not_modified
-    capture = F.struct("date", "record_id", F.xxhash64("url", "fields", "headers", "payload").alias("checksum"))
+    capture = F.struct("date", "record_id", F.xxhash64("url", "fields", "headers", "payload"))
+    capture = capture.cast("struct<date: timestamp, record_id: string, checksum: bigint>")
 
     with Scratch(records.sparkSession) as scratch:
         index = records.select(
@@ -71,7 +72,10 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 
     stored = F.struct("headers", "payload", _validators().alias("validators")).alias("original")
     originals = records.select(F.inline(F.when(is_full, F.array(F.struct(capture.alias("capture"), stored)))))
-    joined = HotKeys.find(dated, "capture").join(dated, originals.dropDuplicates(["capture"]), "revisit", "left")
+    # Repeats are dropped shard by shard, which takes no shuffle beyond that of the join.
+    hot = HotKeys.find(dated, "capture")
+    originals = hot.replicate(originals).dropDuplicates(hot.join_columns)
+    joined = hot.spread(dated, "revisit").join(originals, hot.join_columns, "left")
     resolved = F.col("outcome") == "resolved"
     return joined.withColumn("outcome", _outcome(F.col("revisit.validators"), F.col("original.validators"))).select(
         "revisit.record_id",

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable
 from dataclasses import dataclass
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,8 @@ _MAX_HOT_KEYS = 10_000
 # A scan whose share of its files is so many times the broadcast limit is not worth measuring.
 _PLAINLY_HUGE = 10
 
+_known_hot_keys: WeakKeyDictionary[DataFrame, dict[tuple, HotKeys]] = WeakKeyDictionary()
+
 
 def is_plainly_small(table: DataFrame) -> bool:
     """Whether the sizes of its files alone show that a table may be broadcast."""
@@ -79,9 +82,18 @@ class HotKeys:
 
     @classmethod
     def find(cls, rows: DataFrame, *keys: str) -> HotKeys:
-        """Estimate key sizes from a sample. The list is bounded: any key beyond it holds under 0.01%."""
-        spark = rows.sparkSession
-        rows_per_shard = int(spark.conf.get(ROWS_PER_SHARD_SETTING, str(_DEFAULT_ROWS_PER_SHARD)))
+        """Estimate key sizes from a sample. The list is bounded: any key beyond it holds under 0.01%.
+
+        A DataFrame is sampled once for the same keys, however often it is joined.
+        """
+        rows_per_shard = int(rows.sparkSession.conf.get(ROWS_PER_SHARD_SETTING, str(_DEFAULT_ROWS_PER_SHARD)))
+        known = _known_hot_keys.setdefault(rows, {})
+        if (keys, rows_per_shard) not in known:
+            known[keys, rows_per_shard] = cls._sample(rows, keys, rows_per_shard)
+        return known[keys, rows_per_shard]
+
+    @classmethod
+    def _sample(cls, rows: DataFrame, keys: tuple[str, ...], rows_per_shard: int) -> HotKeys:
         if estimated_bytes(rows) < rows_per_shard * _BYTES_PER_ROW:
             return cls(keys, None)
         fraction = min(1.0, _SAMPLED_ROWS_PER_SHARD / rows_per_shard)
@@ -95,7 +107,7 @@ class HotKeys:
             .limit(_MAX_HOT_KEYS)
             .toArrow()
         )
-        return cls(keys, spark.createDataFrame(hottest) if hottest.num_rows else None)
+        return cls(keys, rows.sparkSession.createDataFrame(hottest) if hottest.num_rows else None)
 
     def __bool__(self) -> bool:
         return self.shard_counts is not None

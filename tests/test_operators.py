@@ -299,3 +299,14 @@ def test_constraints_let_nulls_pass_and_count_keys_or_rows(spark):
     ]
     counts = dict(rows(count_violations(tables.get, constraints), "constraint_name", "violation_count"))
     assert counts == {"pair": 1, "name": 2, "parent": 2, "small": 2, "never broken": 0}
+
+
+def test_a_table_is_sampled_for_hot_keys_once_however_often_it_is_joined(spark, as_if_large):
+    table = spark.range(3000).withColumn("key", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")))
+    wanted = spark.range(2).toDF("key")
+    first = lookup_join(table, wanted, "key", spread_by="id")
+    with row_traffic(spark) as traffic:
+        second = lookup_join(table, wanted, "key", spread_by="id", how="left_anti")
+    assert not traffic.total()
+    assert (first.count(), second.count()) == (1001, 1999)
+    assert HotKeys.find(table, "key") and not HotKeys.find(table, "id")

@@ -49,10 +49,10 @@ def write_export(folder: Path, tables: Mapping[str, Iterable[Mapping]]) -> str:
     return str(folder)
 
 
-def run_sql(folder: str, query: str) -> list[dict]:
+def run_sql(folder: str, query: str, tables: Iterable[str] = EXPORT_SCHEMAS) -> list[dict]:
     """Run DuckDB SQL over the tables of an exported folder."""
     with duckdb.connect() as connection:
-        for name in EXPORT_SCHEMAS:
+        for name in tables:
             connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
         result = connection.sql(query)
         return [dict(zip(result.columns, row)) for row in result.fetchall()]

@@ -3,7 +3,8 @@
 The 64 bits form a ring of m = t + 1 segments. If two fingerprints differ in at most t bits, there is a
 segment from which every chain of l consecutive segments differs in at most l * t / m bits (Qin and Xiao,
 "Pigeonring", VLDB 2018). The first two links of that chain, no difference and then one at most, make the
-key on which fingerprints meet. Longer chains prune within a bucket, before the full Hamming check.
+key on which fingerprints meet. Longer chains prune within a bucket, before the full Hamming check. Billions
+of fingerprints would often meet by chance on such a key, so theirs has more links.
 
 Copies share a fingerprint and are searched once, and tasks return only a spanning forest of their links.
 A crowded bucket is first searched tile by tile, which already connects most of a group of near copies; only
@@ -13,7 +14,7 @@ the fingerprints outside its largest component then meet all its tiles. No link
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import count, repeat
+from itertools import combinations, count, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +33,12 @@ SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 SEED = 42
 TILE_SIZE = 1024
-# The one bit that may differ in a chain's second segment lies in one of so many parts; each key leaves one out.
+# A segment has so many parts, and a key leaves out one part for each bit that may differ in its chain.
 _PARTS = 4
+# Roughly how many pairs can be compared in the time that it takes to shuffle one key.
+_PAIRS_PER_KEY = 64
+# Keys are expressions in the plan, so they get no further link once that would make more than this.
+_MAX_KEYS = 1024
 _SHINGLES_PER_VOTE = 1 << 15
 
 
@@ -82,27 +87,46 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 class Ring:
-    """The segments of a fingerprint, as bit masks, for one greatest distance."""
+    """The segments of a fingerprint, as bit masks, for one greatest distance and keys of ``links`` segments."""
 
-    def __init__(self, max_distance: int):
+    def __init__(self, max_distance: int, links: int = 2):
         if not 0 <= max_distance < 64:
             raise ValueError("max_distance must be from 0 to 63")
         self.max_distance, self.size = max_distance, max_distance + 1
+        self.links = min(links, self.size)
         self._segments = np.array_split(np.arange(64), self.size) * 2
         self._chains = {
             length: np.array([_mask(*self._segments[start : start + length]) for start in range(self.size)])
             for length in range(1, self.size + 1)
         }
 
+    @classmethod
+    def sized_for(cls, fingerprints: int, max_distance: int) -> Ring:
+        """The ring that searches so many distinct fingerprints with the least work. All rings find the same links."""
+        ring = cls(max_distance)
+        while True:
+            longer = cls(max_distance, ring.links + 1)
+            if len(longer.keys()) > _MAX_KEYS or longer.work(fingerprints) >= ring.work(fingerprints):
+                return ring
+            ring = longer
+
+    def work(self, fingerprints: int) -> float:
+        """What each of so many random fingerprints costs, in comparisons: its keys, and its chance meetings."""
+        widths = [(mask % 2**64).bit_count() for _, mask in self.keys()]
+        return sum(_PAIRS_PER_KEY + fingerprints / 2 ** (width + 1) for width in widths)
+
     def keys(self) -> list[tuple[int, int]]:
         """Pairs of a chain's first segment and a signed mask. Close fingerprints agree under some mask."""
-        if self.size == 1:
-            return [(0, -1)]
-        return [
-            (start, int((self._chains[2][start] & ~_mask(part)).astype(np.int64)))
-            for start in range(self.size)
-            for part in np.array_split(self._segments[start + 1], _PARTS)
-        ]
+        keys = []
+        for start in range(self.size):
+            first, *later = self._segments[start : start + self.links]
+            parts = [part for segment in later for part in np.array_split(segment, _PARTS)]
+            for left_out in combinations(range(len(parts)), len(later)):
+                # Each link adds one bit to the budget, so the n-th difference lies in the n-th later link or beyond.
+                if all(number // _PARTS >= spent for spent, number in enumerate(left_out)):
+                    compared = (part for number, part in enumerate(parts) if number not in left_out)
+                    keys.append((start, int(_mask(first, *compared).astype(np.int64))))
+        return keys
 
     def close(self, differences: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """The indexes of the XORed pairs whose chains from ``starts`` keep their budgets and that are close."""
@@ -190,7 +214,7 @@ def _classes(docs: DataFrame, shingle_words: int, max_distance: int, tile_size:
     with Scratch(docs.sparkSession) as scratch:
         rows = scratch.table(texts.mapInArrow(fingerprint_all, schema), "fingerprints")
         distinct = scratch.table(rows.select("fingerprint").distinct(), "distinct-fingerprints")
-        components = linked_components(distinct, Ring(max_distance), tile_size, scratch)
+        components = linked_components(distinct, Ring.sized_for(distinct.count(), max_distance), tile_size, scratch)
         members = lookup_join(rows, components, "fingerprint", spread_by="key", how="left")
         members = scratch.result(members.withColumn("component", F.coalesce("component", "fingerprint")), "members")
         lowest = F.min(F.struct(F.isnull("key.doc_id"), "key"))["key"]

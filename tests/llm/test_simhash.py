@@ -56,9 +56,10 @@ def test_classes_of_near_copies_and_odd_rows_match_brute_force(spark, as_if_larg
     assert in_order((doc_id, value % 2**64, first) for doc_id, value, first in found) == in_order(brute_force(corpus()))
 
 
+@pytest.mark.parametrize("links", [2, 3, 4])
 @pytest.mark.parametrize("distance", [0, 1, 3, 4, 9, 40])
-def test_every_close_pair_has_a_key_and_a_chain_that_let_it_through(distance):
-    ring, draw = Ring(distance), random.Random(distance)
+def test_every_close_pair_has_a_key_and_a_chain_that_let_it_through(distance, links):
+    ring, draw = Ring(distance, links), random.Random(distance)
     sizes = [draw.randint(0, distance + 2) for _ in range(5000)]
     differences = np.array([sum(1 << bit for bit in draw.sample(range(64), size)) for size in sizes], np.uint64)
     passed = set()
@@ -68,12 +69,19 @@ def test_every_close_pair_has_a_key_and_a_chain_that_let_it_through(distance):
     assert passed == {index for index, size in enumerate(sizes) if size <= distance}
 
 
-def test_a_crowd_of_close_fingerprints_is_tiled_without_losing_a_link(spark):
+def test_keys_grow_with_the_corpus_so_that_chance_meetings_stay_few():
+    assert [Ring.sized_for(size, 4).links for size in (0, 10**8, 10**11, 10**14)] == [2, 2, 3, 4]
+    assert Ring.sized_for(10**11, 4).work(10**11) < Ring(4).work(10**11) / 20
+    assert Ring.sized_for(10**11, 0).keys() == [(0, -1)]
+
+
+@pytest.mark.parametrize("links", [2, 3])
+def test_a_crowd_of_close_fingerprints_is_tiled_without_losing_a_link(spark, links):
     draw = random.Random(0)
     values = {sum(1 << bit for bit in draw.sample(range(0, 63, 2), draw.randint(0, 7))) for _ in range(900)}
     table = small_table(spark, [(value,) for value in values], "fingerprint long")
     with Scratch(spark) as scratch:
-        found = rows(linked_components(table, Ring(4), 12, scratch))
+        found = rows(linked_components(table, Ring(4, links), 12, scratch))
     assert classes(values, found) == classes(values, close_pairs(values, 4))
 
 

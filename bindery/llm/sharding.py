@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bindery.llm.documents import bind, whole_text
+from bindery.operators.joins import broadcast_if_small
+from bindery.session import shuffle_partitions
 from bindery.sources.scratch import new_folder, write_table
 
 BUCKET_BYTES = 16 << 20
@@ -20,6 +22,8 @@ BUCKET_ROWS = 20_000
 # Even a small corpus is spread over this many buckets, so that it keeps all cores busy.
 _MIN_BUCKETS = 256
 _BUCKETS_PER_BLOCK = 4096
+# Chance does not give a bucket twice its share and so many rows more; only a much repeated id does.
+_CHANCE_ROWS = 64
 
 
 def shuffle_into_shards(
@@ -29,19 +33,17 @@ def shuffle_into_shards(
 
     The shards' row counts differ by one at most. The order depends on the rows and the arguments, but not
     on how the input is partitioned. Rows are scattered by id, or by text if they have none, so copies of
-    a text part ways; rows that repeat an id share a bucket, and each gets its own slot.
+    a text part ways. Each of the rows that repeat an id gets its own slot, and if they are so many as to
+    crowd a bucket, they are told apart and scattered one by one, even where all their columns are equal.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")
     total, size = docs.agg(F.count("*"), F.sum(F.octet_length(whole_text()))).first()
     buckets = max(_MIN_BUCKETS, math.ceil((size or 0) / bucket_bytes), math.ceil(total / bucket_rows))
     identity = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64(whole_text()))
-    scattered = docs.drop("shard", "slot").select(
-        F.pmod(F.xxhash64(F.lit("scatter"), F.lit(seed), identity), F.lit(buckets)).alias("bucket"),
-        F.struct("*").alias("row"),
-    )
+    rows = docs.drop("shard", "slot").select(identity.alias("identity"), F.struct("*").alias("row"))
+    scattered, sizes = scatter(rows, total, buckets, seed)
 
-    sizes = write_table(scattered.groupBy("bucket").agg(F.count("*").alias("size")), "bucket-sizes")
     orders = fisher_yates(sizes, seed).join(_first_positions(sizes), "bucket")
     arrival = Window.partitionBy("bucket").orderBy("row.doc_id", F.xxhash64(F.col("row").cast("string")))
     placed = scattered.withColumn("step", F.row_number().over(arrival) - 1).join(orders.hint("merge"), "bucket")
@@ -61,6 +63,24 @@ def write_shards(docs: DataFrame, shards: int, target: str | None = None, seed:
     return spark.read.schema(shuffled.schema).parquet(target)
 
 
+def scatter(rows: DataFrame, total: int, buckets: int, seed: int) -> tuple[DataFrame, DataFrame]:
+    """Each of ``total`` values of ``row`` with a ``bucket`` drawn from its ``identity``, and each bucket's ``size``."""
+    bucket = F.pmod(F.xxhash64(F.lit("scatter"), F.lit(seed), "identity"), F.lit(buckets)).alias("bucket")
+
+    def sizes_of(table: DataFrame) -> DataFrame:
+        return write_table(table.groupBy(bucket).agg(F.count("*").alias("size")), "bucket-sizes")
+
+    sizes = sizes_of(rows)
+    crowded = sizes.where(F.col("size") > 2 * total / buckets + _CHANCE_ROWS).select("bucket")
+    if not crowded.isEmpty():
+        drawn, crowded = rows.select("*", bucket), broadcast_if_small(crowded)
+        ordinary, crowd = (drawn.join(crowded, "bucket", how) for how in ("left_anti", "left_semi"))
+        # The other rows draw anew too, or none of them would land in the buckets that were crowded.
+        rows = ordinary.select(F.xxhash64("identity").alias("identity"), "row").union(_told_apart(crowd))
+        sizes = sizes_of(rows)
+    return rows.select(bucket, "row"), sizes
+
+
 def swap_partner(seed: int, bucket: Column, step: Column) -> Column:
     """The place, from 0 to ``step``, with which a step of a bucket's shuffle swaps place ``step``."""
     return F.pmod(F.xxhash64(F.lit("swap"), F.lit(seed), bucket, step), step + 1).cast("int")
@@ -103,6 +123,22 @@ def fisher_yates(sizes: DataFrame, seed: int) -> DataFrame:
     return lists.select("bucket", places.alias("places"))
 
 
+def _told_apart(rows: DataFrame) -> DataFrame:
+    """Each ``row`` with an ``identity`` of its own. Equal rows are counted, then dealt out in numbered blocks."""
+    counted = write_table(rows.groupBy("row").agg((F.count("*") - 1).alias("last")), "repeated-rows")
+    blocks = counted.withColumns(
+        {
+            "digest": F.xxhash64(F.col("row").cast("string")),
+            "first": F.explode(F.sequence(F.lit(0), "last", F.lit(BUCKET_ROWS))),
+        }
+    )
+    numbers = F.sequence("first", F.least(F.col("first") + BUCKET_ROWS - 1, "last"))
+    # Blocks are few but grow, so their partitions are given by number, which Spark will not coalesce.
+    spread = blocks.repartition(shuffle_partitions(rows.sparkSession), "digest", "first")
+    copies = spread.withColumn("copy", F.explode(numbers))
+    return copies.select(F.xxhash64("digest", "copy").alias("identity"), "row")
+
+
 def _first_positions(sizes: DataFrame) -> DataFrame:
     """The number of rows before each bucket, summed block by block so that no task sees all buckets."""
 

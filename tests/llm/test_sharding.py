@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bindery.llm import queries
-from bindery.llm.sharding import fisher_yates, shuffle_into_shards, swap_partner, write_shards
+from bindery.llm.sharding import fisher_yates, scatter, shuffle_into_shards, swap_partner, write_shards
 from bindery.sources.tables import small_table
 from tests.llm.corpora import documents, odd_documents
 from tests.support import physical_plan, rows
@@ -57,6 +57,30 @@ def test_the_seed_decides_the_order_and_the_partitioning_does_not(spark):
     assert not re.search("Python|Arrow", physical_plan(shuffle_into_shards(docs, 7)))
 
 
+def test_much_repeated_rows_and_ids_do_not_crowd_a_bucket(spark):
+    """A third of the rows are all alike, and another third share an id."""
+    kind = F.col("id") % 3
+    table = spark.range(75_000).select(
+        F.when(kind < 2, kind).otherwise(F.col("id")).alias("identity"),
+        F.struct(F.when(kind > 0, F.col("id")).alias("value")).alias("row"),
+    )
+    scattered, sizes = scatter(table, 75_000, 50, 0)
+    assert rows(sizes) == rows(scattered.groupBy("bucket").count())
+    assert [size for _, size in rows(sizes)] == pytest.approx([1500] * 50, abs=200)
+    assert rows(scattered, "row.value") == rows(table, "row.value")
+
+
+def test_a_crowd_of_copies_is_mixed_in_whatever_the_partitioning(spark):
+    docs = documents(spark, [*((doc_id, "own") for doc_id in range(1200)), *[(None, "copy")] * 600])
+    columns = ("shard", "slot", *docs.columns)
+    placed = rows(shuffle_into_shards(docs, 4), *columns)
+    assert placed == rows(shuffle_into_shards(docs.repartition(5), 4), *columns)
+    assert Counter(row[2:] for row in placed) == Counter(rows(docs))
+    assert_even_and_gapless([row[:2] for row in placed], 4)
+    copies = Counter(shard for shard, _, doc_id, *_ in placed if doc_id is None)
+    assert list(copies.values()) == pytest.approx([150] * 4, abs=45)
+
+
 def test_no_documents_give_no_rows(spark):
     assert write_shards(documents(spark, []), 4).isEmpty()
 

@@ -1,4 +1,4 @@
-"""An add-one unigram model over words: the baseline that any language model should beat.
+"""An add-one unigram model over words: a baseline that pays nothing for case, spacing or spelling.
 
 The vocabulary is a table, since it grows with the corpus. Its most frequent words, a bounded number, are
 looked up in the scan, which also keeps them out of the shuffle; all other words are joined to the table.

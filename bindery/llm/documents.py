@@ -44,10 +44,12 @@ def words_of(text: Column) -> Column:
 def row_key(*also: str) -> Column:
     """What results are joined back to documents by: the id and a checksum of the text and of ``also``.
 
-    The checksum tells apart rows that share an id, and inside a struct a null id equals itself. The cast
-    gives it the very type of a stored key, so that a join can use a partitioning by it.
+    The checksum tells apart rows that share an id, and inside a struct a null id equals itself. It has 64 bits,
+    since 32 would collide among a hundred thousand rows without ids. Hashes skip nulls, so their places are
+    hashed too. The cast gives the very type of a stored key, so that a join can use a partitioning by it.
     """
-    return F.struct("doc_id", F.hash(whole_text(), *also)).cast("struct<doc_id: bigint, checksum: int>").alias("key")
+    checksum = F.xxhash64(whole_text(), *also, *map(F.isnull, also))
+    return F.struct("doc_id", checksum).cast("struct<doc_id: bigint, checksum: bigint>").alias("key")
 
 
 def keyed_rows(docs: DataFrame, *also: str) -> DataFrame:

@@ -1,10 +1,12 @@
 """Joining results back to documents."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from bindery.llm import documents as joining
-from bindery.llm.documents import join_by_key, row_key
+from bindery.llm.documents import join_by_key, row_key, without_rows
 from bindery.sources.scratch import write_table
+from bindery.sources.tables import small_table
 from tests.llm.corpora import documents, odd_documents
 from tests.support import row_traffic, rows
 
@@ -21,3 +23,17 @@ def test_screening_spares_shuffles_and_changes_no_row(
     with row_traffic(spark) as traffic:
         found = rows(join_by_key(keyed, table, how).drop("key"))
     assert found == rows(keyed.join(table, "key", how).drop("key")) and traffic["shuffled"] < most_shuffled
+
+
+@pytest.mark.parametrize("shared_id", [None, 7])
+def test_dropping_some_of_many_rows_with_one_id_leaves_all_the_others(spark, shared_id):
+    text = F.sha1(F.col("id").cast("string")).alias("text")
+    docs = spark.range(400_000).select("id", F.lit(shared_id).cast("long").alias("doc_id"), text)
+    unwanted = write_table(docs.where("id % 2 = 0").select(row_key()), "unwanted")
+    assert without_rows(docs, unwanted).count() == 200_000
+
+
+def test_a_key_tells_which_column_is_null(spark):
+    schema = "doc_id long, text string, lang string, source string"
+    docs = small_table(spark, [(1, "text", "en", None), (1, "text", None, "en")], schema)
+    assert docs.select(row_key("lang", "source")).distinct().count() == 2

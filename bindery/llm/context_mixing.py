@@ -21,6 +21,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bindery.llm.batches import CHUNK_BYTES, in_chunks, offsets_of, with_fields
+from bindery.llm.copies import told_apart
+from bindery.operators.joins import broadcast_if_small
+from bindery.sources.scratch import Scratch
 
 ORDERS = (0, 1, 2, 3, 4)
 TABLE_BITS = 22
@@ -132,6 +135,24 @@ def event_batches(texts: Iterable[bytes], size: int) -> Iterator[np.ndarray]:
         yield _events(pending)
 
 
+def training_shards(texts: DataFrame, shard_bytes: int) -> DataFrame:
+    """Every ``text`` as bytes, in partitions of about ``shard_bytes`` that are ordered by a ``draw`` from its ``key``.
+
+    A row that is repeated often enough to fill a shard draws once for each copy.
+    """
+    drawn = texts.select(F.xxhash64("key").alias("draw"), F.col("text").cast("binary"))
+    with Scratch(texts.sparkSession) as scratch:
+        sizes = drawn.groupBy("draw").agg(F.sum(F.length("text") + 1).alias("size"), F.count("*").alias("copies"))
+        sizes = scratch.table(sizes, "draw-sizes")
+        shards = max(_MIN_SHARDS, math.ceil((sizes.agg(F.sum("size")).first()[0] or 0) / shard_bytes))
+        crowded = sizes.where((F.col("size") > shard_bytes) & (F.col("copies") > 1)).select("draw")
+        if not crowded.isEmpty():
+            crowded = broadcast_if_small(scratch.result(crowded, "crowded-draws"))
+            ordinary, crowd = (drawn.join(crowded, "draw", how) for how in ("left_anti", "left_semi"))
+            drawn = ordinary.union(told_apart(crowd.select(F.struct("*").alias("row"))).select("identity", "row.text"))
+    return drawn.repartitionById(shards, F.pmod("draw", F.lit(shards)).cast("int")).sortWithinPartitions("draw")
+
+
 def train(texts: DataFrame, shard_bytes: int = SHARD_BYTES) -> ContextMixer:
     """Learn from every ``text`` (valid UTF-8). A hash of ``key`` fixes shards and order, so training repeats."""
     slots = 1 << TABLE_BITS
@@ -148,13 +169,9 @@ def train(texts: DataFrame, shard_bytes: int = SHARD_BYTES) -> ContextMixer:
         weighted = np.rint(model.parameters * _FIXED_POINT).astype(np.int64) * say
         yield pa.record_batch([slots + np.arange(len(say)), weighted, say], ["slot", "first", "second"])
 
-    size = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0]
-    if not size:
+    if texts.isEmpty():
         return ContextMixer()
-    shards = max(_MIN_SHARDS, math.ceil(size / shard_bytes))
-    drawn = texts.select(F.xxhash64("key").alias("draw"), F.col("text").cast("binary"))
-    dealt = drawn.repartitionById(shards, F.pmod("draw", F.lit(shards)).cast("int")).sortWithinPartitions("draw")
-    learnt = dealt.mapInArrow(learn, "slot long, first long, second long")
+    learnt = training_shards(texts, shard_bytes).mapInArrow(learn, "slot long, first long, second long")
     totals = learnt.groupBy(F.col("slot").cast("int")).agg(F.sum("first").cast("float"), F.sum("second").cast("float"))
 
     slot, first, second = (column.to_numpy() for column in totals.toArrow().columns)

@@ -12,9 +12,9 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bindery.llm.copies import told_apart
 from bindery.llm.documents import bind, whole_text
 from bindery.operators.joins import broadcast_if_small
-from bindery.session import shuffle_partitions
 from bindery.sources.scratch import new_folder, write_table
 
 BUCKET_BYTES = 16 << 20
@@ -76,7 +76,7 @@ def scatter(rows: DataFrame, total: int, buckets: int, seed: int) -> tuple[DataF
         drawn, crowded = rows.select("*", bucket), broadcast_if_small(crowded)
         ordinary, crowd = (drawn.join(crowded, "bucket", how) for how in ("left_anti", "left_semi"))
         # The other rows draw anew too, or none of them would land in the buckets that were crowded.
-        rows = ordinary.select(F.xxhash64("identity").alias("identity"), "row").union(_told_apart(crowd))
+        rows = ordinary.select(F.xxhash64("identity").alias("identity"), "row").union(told_apart(crowd))
         sizes = sizes_of(rows)
     return rows.select(bucket, "row"), sizes
 
@@ -123,22 +123,6 @@ def fisher_yates(sizes: DataFrame, seed: int) -> DataFrame:
     return lists.select("bucket", places.alias("places"))
 
 
-def _told_apart(rows: DataFrame) -> DataFrame:
-    """Each ``row`` with an ``identity`` of its own. Equal rows are counted, then dealt out in numbered blocks."""
-    counted = write_table(rows.groupBy("row").agg((F.count("*") - 1).alias("last")), "repeated-rows")
-    blocks = counted.withColumns(
-        {
-            "digest": F.xxhash64(F.col("row").cast("string")),
-            "first": F.explode(F.sequence(F.lit(0), "last", F.lit(BUCKET_ROWS))),
-        }
-    )
-    numbers = F.sequence("first", F.least(F.col("first") + BUCKET_ROWS - 1, "last"))
-    # Blocks are few but grow, so their partitions are given by number, which Spark will not coalesce.
-    spread = blocks.repartition(shuffle_partitions(rows.sparkSession), "digest", "first")
-    copies = spread.withColumn("copy", F.explode(numbers))
-    return copies.select(F.xxhash64("digest", "copy").alias("identity"), "row")
-
-
 def _first_positions(sizes: DataFrame) -> DataFrame:
     """The number of rows before each bucket, summed block by block so that no task sees all buckets."""
 

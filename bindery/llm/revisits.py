@@ -22,20 +22,28 @@ HOP_BY_HOP = "connection keep-alive proxy-authenticate proxy-authorization proxy
 DESCRIBE_PAYLOAD = "content-encoding content-length content-md5 content-range content-type transfer-encoding".split()
 # Query parameters that only track visitors.
 _TRACKING = r"^(utm_[^=]*|fbclid|gclid)(=|$)"
+# Scheme, host with port, path and query.
+_URL_PARTS = r"^\s*([A-Za-z][\w+.-]*://)(?:[^/?#]*@)?([^/?#\s]+)([^?#\s]*)\??([^#\s]*)"
+# Characters that mean the same whether or not they are escaped (RFC 3986, section 2.3).
+_UNRESERVED = r"[A-Za-z0-9._~-]"
 
 
 def canonical_url(url: Column) -> Column:
     """One spelling for the URLs of a resource; null for what is not an absolute URL.
 
     Scheme and host go to lower case and parameters into order. Credentials, a default port, tracking
-    parameters and the fragment are dropped, and an empty path becomes a slash.
+    parameters and the fragment are dropped, and an empty path becomes a slash. Percent-escapes and the
+    segments ``.`` and ``..`` are normalised as in RFC 3986, section 6.2.2, and inner spaces are escaped.
     """
-    parts = r"^\s*([A-Za-z][\w+.-]*://)(?:[^/?#]*@)?([^/?#\s]+)([^?#\s]*)\??([^#\s]*)"
-    scheme, host, path, query = (F.regexp_extract(url, parts, group) for group in range(1, 5))
-    origin = F.regexp_replace(F.lower(F.concat(scheme, host)), r"^(http://.*):80$|^(https://.*):443$", "$1$2")
-    parameters = F.sort_array(F.filter(F.split(query, "&"), lambda pair: (pair != "") & ~pair.rlike(_TRACKING)))
-    rest = F.concat(F.lit("/"), F.substr(path, F.lit(2)), F.lit("?"), F.array_join(parameters, "&"))
-    return F.when(scheme != "", F.concat(origin, F.regexp_replace(rest, r"^([^?]*)\?$", "$1")))
+
+    def rebuild(plain: Column) -> Column:
+        scheme, host, path, query = (F.regexp_extract(plain, _URL_PARTS, group) for group in range(1, 5))
+        origin = F.regexp_replace(F.lower(F.concat(scheme, host)), r"^(http://.*):80$|^(https://.*):443$|:$", "$1$2")
+        parameters = F.sort_array(F.filter(F.split(query, "&"), lambda pair: (pair != "") & ~pair.rlike(_TRACKING)))
+        rest = F.concat(bind(path, _without_dot_segments), F.lit("?"), F.array_join(parameters, "&"))
+        return F.when(scheme != "", F.concat(origin, F.regexp_replace(rest, r"^([^?]*)\?$", "$1")))
+
+    return bind(_with_plain_escapes(F.replace(F.btrim(url, F.lit(" \t\r\n")), F.lit(" "), F.lit("%20"))), rebuild)
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
@@ -99,6 +107,29 @@ def merge_headers(stored: Column, fresh: Column) -> Column:
     return bind(F.coalesce(updates, F.array()), replace)
 
 
+def _with_plain_escapes(url: Column) -> Column:
+    """With unreserved characters unescaped and all other escapes in upper case. A stray percent sign stays."""
+
+    def respell(piece: Column) -> Column:
+        character = F.char(F.conv(F.substring(piece, 2, 2), 16, 10).cast("int"))
+        escape = F.when(character.rlike(_UNRESERVED), character).otherwise(F.upper(F.substring(piece, 1, 3)))
+        return F.when(piece.rlike("^%[0-9A-Fa-f]{2}"), F.concat(escape, F.substr(piece, F.lit(4)))).otherwise(piece)
+
+    return F.when(url.contains("%"), F.array_join(F.transform(F.split(url, "(?=%)"), respell), "")).otherwise(url)
+
+
+def _without_dot_segments(path: Column) -> Column:
+    """The path from the root that a path leads to. Nothing lies above the root."""
+
+    def walk(so_far: Column, segment: Column) -> Column:
+        parent = F.slice(so_far, 1, F.greatest(F.size(so_far) - 1, F.lit(0)))
+        return F.when(segment == "..", parent).when(segment == ".", so_far).otherwise(F.array_append(so_far, segment))
+
+    segments = F.split(F.substr(F.regexp_replace(path, r"/\.\.?$", "$0/"), F.lit(2)), "/")
+    walked = F.array_join(F.aggregate(segments, F.array().cast("array<string>"), walk), "/")
+    return F.concat(F.lit("/"), F.when(path.contains("/."), walked).otherwise(F.substr(path, F.lit(2))))
+
+
 def _end_to_end(headers: Column) -> Column:
     """Without the hop-by-hop headers, which include those that ``Connection`` names."""
     named = F.concat_ws(",", F.filter(headers, lambda entry: entry["name"] == "connection")["value"])

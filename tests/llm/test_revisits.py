@@ -53,6 +53,12 @@ def test_urls_of_one_resource_get_one_spelling(spark):
         "HTTP://guest@Example.ORG:80?b=2&utm_source=x&a=1#top": "http://example.org/?a=1&b=2",
         "https://example.org:443/A/?": "https://example.org/A/",
         "https://example.org:80/a?q=why?": "https://example.org:80/a?q=why?",
+        "http://example.org:/%7Eann/caf%c3%a9%2fx?%62=%3d&a=100%": "http://example.org/~ann/caf%C3%A9%2Fx?a=100%&b=%3D",
+        "http://example.org/%2541%zz": "http://example.org/%2541%zz",
+        "http://example.org/a/b/./../c/%2E%2e/d?to=/../x": "http://example.org/a/d?to=/../x",
+        "http://example.org/../a//b/..": "http://example.org/a//",
+        "http://example.org/.well-known/..x/.": "http://example.org/.well-known/..x/",
+        " http://example.org/two words?q=a b ": "http://example.org/two%20words?q=a%20b",
         "example.org/a": None,
         None: None,
     }

@@ -31,6 +31,8 @@ def in_chunks(
             last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + size, side="right")) - 1)
             yield batch.slice(first, last - first)
             first = last
+        # Workers outlive their tasks, and Arrow's pool would keep what it has freed from NumPy and the JVM.
+        pa.default_memory_pool().release_unused()
 
 
 def each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:

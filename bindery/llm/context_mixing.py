@@ -45,6 +45,8 @@ _CELLS = 256 * (2 * _MAX_LEVEL + 1)
 _LEARNING_RATE = 0.05
 _FIRST_BATCH_BYTES = 1 << 10
 _EVENTS_PER_STEP = 2048
+# A shard reports its counts in so many batches, of under 2 MB each.
+_REPORT_BATCHES = 64
 # Shards report their weights as whole numbers, whose sums do not depend on the order of addition.
 _FIXED_POINT = 1 << 16
 
@@ -93,7 +95,7 @@ class ContextMixer:
         """Take one batch: predict it, follow the error in small steps (AdaGrad), and then count it."""
         events, times = np.unique_counts(events)
         shuffled = np.random.default_rng(len(events)).permutation(len(events))
-        counted = []
+        counted = self.counts.copy()
         for step in _steps(shuffled):
             bits, weight = _BITS[events[step] & 0xFF], times[step, None].astype(np.float32)
             guess, share = self.predict(events[step]), weight / weight.sum()
@@ -102,9 +104,9 @@ class ContextMixer:
             gradient = np.concatenate([*by_gate, np.bincount(guess.cells.ravel(), final_error.ravel(), _CELLS)])
             self._squared_gradients += gradient**2
             self.parameters += _LEARNING_RATE * gradient / np.sqrt(self._squared_gradients)
-            counted.append((guess.slots.astype(np.int32) * 2 + bits, weight))
-        for entries, weight in counted:
-            np.add.at(self.counts.ravel(), entries.ravel(), np.broadcast_to(weight, entries.shape).ravel())
+            entries = guess.slots * 2 + bits
+            np.add.at(counted.ravel(), entries.ravel(), np.broadcast_to(weight, entries.shape).ravel())
+        self.counts = counted
 
     def bits(self, texts: list[bytes]) -> np.ndarray:
         """The number of bits that each text costs, with its end."""
@@ -163,8 +165,8 @@ def train(texts: DataFrame, shard_bytes: int = SHARD_BYTES) -> ContextMixer:
         for events in event_batches(stream, _FIRST_BATCH_BYTES):
             model.learn(events)
             seen += len(events)
-        used = np.flatnonzero(model.counts[:, 0] + model.counts[:, 1])
-        yield pa.record_batch([used, *model.counts[used].astype(np.int64).T], ["slot", "first", "second"])
+        for used in np.array_split(np.flatnonzero(model.counts[:, 0] + model.counts[:, 1]), _REPORT_BATCHES):
+            yield pa.record_batch([used, *model.counts[used].astype(np.int64).T], ["slot", "first", "second"])
         say = np.full(len(model.parameters), math.ceil(seen / 1024))
         weighted = np.rint(model.parameters * _FIXED_POINT).astype(np.int64) * say
         yield pa.record_batch([slots + np.arange(len(say)), weighted, say], ["slot", "first", "second"])

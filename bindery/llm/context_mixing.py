@@ -1,12 +1,17 @@
 """A byte-level language model by online logistic context mixing (Mahoney, 2005).
 
-A text is predicted bit by bit. One predictor per order hashes the preceding bytes, and the bits of the
+A text is predicted bit by bit. One predictor per order maps the preceding bytes, and the bits of the
 current one, to a pair of bit counts. A gate picks a set of weights, by the bit's place and by how much the
 long contexts have seen, and mixes the predictors' log-odds. An adaptive map then refines the result.
 
 Learning is online: each batch of text is first predicted with the counts so far, the weights and the map
 follow the error, and only then is the batch counted. Shards of the corpus learn side by side; their counts
-are added and their weights averaged. The model has a fixed size, 32 MB, whatever that of the corpus.
+are added and their weights averaged.
+
+Counts are kept under the order and the very bytes of their context, so no two contexts share any. They are a
+table, since they grow with the corpus. Scoring joins that table to the distinct events of the texts, to find
+what each costs. The costs of the most frequent events, a bounded number, are looked up in the scan; all other
+events are joined to theirs.
 """
 
 from __future__ import annotations
@@ -20,13 +25,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bindery.llm.batches import CHUNK_BYTES, in_chunks, offsets_of, with_fields
+from bindery.llm.batches import CHUNK_BYTES, in_chunks, list_array, offsets_of, with_fields
 from bindery.llm.copies import told_apart
-from bindery.operators.joins import broadcast_if_small
+from bindery.llm.unigrams import most_frequent
+from bindery.operators.joins import broadcast_if_small, lookup_join
+from bindery.session import partitions_for
 from bindery.sources.scratch import Scratch
+from bindery.sources.tables import small_table
 
 ORDERS = (0, 1, 2, 3, 4)
-TABLE_BITS = 22
+FREQUENT_EVENTS = 1 << 19
 SHARD_BYTES = 32 << 20
 _MIN_SHARDS = 8
 
@@ -36,6 +44,9 @@ _PADDING = bytes([_PAD] * 7)
 # For each byte and each of its bits: the bits before it with a leading one, and the bit itself.
 _NODES = ((np.arange(256, 512)[:, None] >> np.arange(8, 0, -1))).astype(np.int32)
 _BITS = (np.arange(256)[:, None] >> np.arange(7, -1, -1) & 1).astype(np.int32)
+# For each order: the part of an event that its gram keeps, and the mark that sets it apart from other orders.
+_GRAM_PARTS = [((1 << 8 * order + 8) - 1, order << 56) for order in ORDERS]
+_NOTHING = np.zeros(0, np.int64)
 
 _PRIOR = np.float32(0.3)
 _CONFIDENCE_STEPS = (3, 12, 60)
@@ -45,8 +56,9 @@ _CELLS = 256 * (2 * _MAX_LEVEL + 1)
 _LEARNING_RATE = 0.05
 _FIRST_BATCH_BYTES = 1 << 10
 _EVENTS_PER_STEP = 2048
-# A shard reports its counts in so many batches, of under 2 MB each.
-_REPORT_BATCHES = 64
+_EVENTS_PER_LOOKUP = 32 * _EVENTS_PER_STEP
+_EVENTS_PER_BLOCK = 1 << 18
+_GRAMS_PER_REPORT = 1 << 16
 # Shards report their weights as whole numbers, whose sums do not depend on the order of addition.
 _FIXED_POINT = 1 << 16
 
@@ -54,7 +66,6 @@ _FIXED_POINT = 1 << 16
 class Prediction(NamedTuple):
     """What the model made of some bytes, with an entry for each of their eight bits."""
 
-    slots: np.ndarray
     inputs: np.ndarray
     gates: np.ndarray
     mixed: np.ndarray
@@ -62,12 +73,55 @@ class Prediction(NamedTuple):
     refined: np.ndarray
 
 
+class CorpusModel(NamedTuple):
+    """What all shards have learnt: a table with the ``count`` of each ``gram``, and the mixer's parameters."""
+
+    counts: DataFrame
+    parameters: np.ndarray
+
+
+class GramCounts:
+    """Exact counts of *grams*: integers that hold an order, a context of so many bytes, and the byte that followed.
+
+    In sorted order, the grams that share a context and the first bits of their byte lie side by side, so each bit
+    count is the difference of two running totals.
+    """
+
+    def __init__(self, grams: np.ndarray = _NOTHING, times: np.ndarray = _NOTHING):
+        ordered = np.argsort(grams, kind="stable")
+        lasts = np.diff(grams[ordered], append=-1) != 0
+        self.grams, self._totals = grams[ordered[lasts]], np.append(0, times[ordered].cumsum()[lasts])
+
+    def times(self) -> np.ndarray:
+        """How often each of ``grams`` was seen."""
+        return np.diff(self._totals)
+
+    def plus(self, events: np.ndarray, times: np.ndarray) -> GramCounts:
+        """These counts, and each event so many times more."""
+        added = GramCounts(_grams(events).ravel(), np.tile(times, len(ORDERS)))
+        return GramCounts(np.append(self.grams, added.grams), np.append(self.times(), added.times()))
+
+    def of_bits(self, events: np.ndarray) -> np.ndarray:
+        """For each order, event and bit: the numbers of zeros and of ones that were seen in its context."""
+        grams, places = np.unique_inverse(_grams(events))
+        counts = np.empty((len(grams), 8, 2), np.float32)
+        low, high = self._below(grams & ~0xFF), self._below((grams | 0xFF) + 1)
+        for bit, shift in enumerate(range(7, -1, -1)):
+            middle, is_one = self._below((grams >> shift | 1) << shift), grams >> shift & 1
+            counts[:, bit, 0], counts[:, bit, 1] = middle - low, high - middle
+            low, high = np.where(is_one, middle, low), np.where(is_one, high, middle)
+        return counts.take(places, axis=0)
+
+    def _below(self, grams: np.ndarray) -> np.ndarray:
+        return self._totals[np.searchsorted(self.grams, grams)]
+
+
 class ContextMixer:
-    """The model. Its *events* are integers that hold a byte below the bytes that came before it."""
+    """The model within one task. Its *events* are integers that hold a byte below the bytes that came before it."""
 
-    def __init__(self, counts: np.ndarray | None = None, parameters: np.ndarray | None = None):
+    def __init__(self, counts: GramCounts | None = None, parameters: np.ndarray | None = None):
         size = len(ORDERS) * _GATES
-        self.counts = np.zeros((1 << TABLE_BITS, 2), np.float32) if counts is None else counts
+        self.counts = GramCounts() if counts is None else counts
         untrained = np.append(np.full(size, 1 / len(ORDERS)), np.zeros(_CELLS))
         self.parameters = (untrained if parameters is None else parameters).astype(np.float32)
         self._weights, self._refinements = self.parameters[:size].reshape(len(ORDERS), _GATES), self.parameters[size:]
@@ -75,53 +129,55 @@ class ContextMixer:
 
     def predict(self, events: np.ndarray) -> Prediction:
         """The log-odds of a one for each bit of each event, before and after refinement."""
-        nodes = _NODES[events & 0xFF]
-        contexts = np.stack([events >> 8 & (1 << 8 * order) - 1 | order + 1 << 56 for order in ORDERS])
-        scrambled = contexts.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-        slots = (scrambled >> np.uint64(64 - TABLE_BITS)).view(np.int64)[..., None] ^ nodes
-        counts = self.counts.take(slots, axis=0)
-        zeros, ones = counts[..., 0], counts[..., 1]
-        inputs, seen = np.log((ones + _PRIOR) / (zeros + _PRIOR)), zeros + ones
-
-        confidence = (seen > 0).sum(axis=0, dtype=np.uint8)
-        for step in _CONFIDENCE_STEPS:
-            confidence += seen[-1] >= step
-        gates = confidence * 8 + np.arange(8)
-        mixed = (self._weights.take(gates, axis=1) * inputs).sum(axis=0).clip(-2 * _MAX_LEVEL, 2 * _MAX_LEVEL)
-        cells = (np.rint(mixed.clip(-_MAX_LEVEL, _MAX_LEVEL)).astype(np.int64) + _MAX_LEVEL) * 256 + nodes
-        return Prediction(slots, inputs, gates, mixed, cells, mixed + self._refinements.take(cells))
+        return self._mix(events, self.counts.of_bits(events))
 
     def learn(self, events: np.ndarray) -> None:
         """Take one batch: predict it, follow the error in small steps (AdaGrad), and then count it."""
         events, times = np.unique_counts(events)
         shuffled = np.random.default_rng(len(events)).permutation(len(events))
-        counted = self.counts.copy()
-        for step in _steps(shuffled):
+        for step, guess in zip(_steps(shuffled), self._predict_in_steps(events[shuffled])):
             bits, weight = _BITS[events[step] & 0xFF], times[step, None].astype(np.float32)
-            guess, share = self.predict(events[step]), weight / weight.sum()
+            share = weight / weight.sum()
             mixing_error, final_error = ((bits - _squash(odds)) * share for odds in (guess.mixed, guess.refined))
             by_gate = [np.bincount(guess.gates.ravel(), (each * mixing_error).ravel(), _GATES) for each in guess.inputs]
             gradient = np.concatenate([*by_gate, np.bincount(guess.cells.ravel(), final_error.ravel(), _CELLS)])
             self._squared_gradients += gradient**2
             self.parameters += _LEARNING_RATE * gradient / np.sqrt(self._squared_gradients)
-            entries = guess.slots * 2 + bits
-            np.add.at(counted.ravel(), entries.ravel(), np.broadcast_to(weight, entries.shape).ravel())
-        self.counts = counted
+        self.counts = self.counts.plus(events, times)
+
+    def costs(self, events: np.ndarray) -> np.ndarray:
+        """The number of bits that each event costs."""
+        odds = np.concatenate([guess.refined for guess in self._predict_in_steps(events)])
+        against = odds * (1 - 2 * _BITS[events & 0xFF]).astype(np.float32)
+        return np.log1p(np.exp(against)).sum(axis=1, dtype=np.float64) / math.log(2)
 
     def bits(self, texts: list[bytes]) -> np.ndarray:
         """The number of bits that each text costs, with its end."""
-        totals, ends, done = np.zeros(len(texts)), offsets_of([len(text) + 1 for text in texts]), 0
-        for events in event_batches(texts, 2 * CHUNK_BYTES):
-            distinct = pa.array(events).dictionary_encode()
-            costs = np.concatenate([self._cost(step) for step in _steps(distinct.dictionary.to_numpy())])
-            owners = np.repeat(np.arange(len(texts)), np.diff(ends.clip(done, done + len(events))))
-            totals += np.bincount(owners, costs.take(distinct.indices.to_numpy()), len(texts))
-            done += len(events)
+        totals = np.zeros(len(texts))
+        for distinct, places, owners in _owned_events(texts):
+            totals += np.bincount(owners, self.costs(distinct).take(places), len(texts))
         return totals
 
-    def _cost(self, events: np.ndarray) -> np.ndarray:
-        against = self.predict(events).refined * (1 - 2 * _BITS[events & 0xFF]).astype(np.float32)
-        return np.log1p(np.exp(against)).sum(axis=1, dtype=np.float64) / math.log(2)
+    def _predict_in_steps(self, events: np.ndarray) -> Iterator[Prediction]:
+        """Each step's prediction, by the weights as they are when it is drawn. Many steps share a look-up."""
+        for many in _steps(events, _EVENTS_PER_LOOKUP):
+            counts = self.counts.of_bits(many)
+            for start in range(0, len(many), _EVENTS_PER_STEP):
+                step = slice(start, start + _EVENTS_PER_STEP)
+                yield self._mix(many[step], counts[:, step])
+
+    def _mix(self, events: np.ndarray, counts: np.ndarray) -> Prediction:
+        nodes = _NODES[events & 0xFF]
+        zeros, ones = counts[..., 0], counts[..., 1]
+        inputs, seen = np.log((ones + _PRIOR) / (zeros + _PRIOR)), zeros + ones
+
+        confidence = (seen > 0).sum(axis=0, dtype=np.uint8)
+        for step in _CONFIDENCE_STEPS:
+            confidence += seen[-1] >= step
+        gates = confidence * 8 + np.arange(8)
+        mixed = (self._weights.take(gates, axis=1) * inputs).sum(axis=0).clip(-2 * _MAX_LEVEL, 2 * _MAX_LEVEL)
+        cells = (np.rint(mixed.clip(-_MAX_LEVEL, _MAX_LEVEL)).astype(np.int64) + _MAX_LEVEL) * 256 + nodes
+        return Prediction(inputs, gates, mixed, cells, mixed + self._refinements.take(cells))
 
 
 def event_batches(texts: Iterable[bytes], size: int) -> Iterator[np.ndarray]:
@@ -155,9 +211,8 @@ def training_shards(texts: DataFrame, shard_bytes: int) -> DataFrame:
     return drawn.repartitionById(shards, F.pmod("draw", F.lit(shards)).cast("int")).sortWithinPartitions("draw")
 
 
-def train(texts: DataFrame, shard_bytes: int = SHARD_BYTES) -> ContextMixer:
+def train(texts: DataFrame, scratch: Scratch, shard_bytes: int = SHARD_BYTES) -> CorpusModel:
     """Learn from every ``text`` (valid UTF-8). A hash of ``key`` fixes shards and order, so training repeats."""
-    slots = 1 << TABLE_BITS
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, seen = ContextMixer(), 0
@@ -165,34 +220,103 @@ def train(texts: DataFrame, shard_bytes: int = SHARD_BYTES) -> ContextMixer:
         for events in event_batches(stream, _FIRST_BATCH_BYTES):
             model.learn(events)
             seen += len(events)
-        for used in np.array_split(np.flatnonzero(model.counts[:, 0] + model.counts[:, 1]), _REPORT_BATCHES):
-            yield pa.record_batch([used, *model.counts[used].astype(np.int64).T], ["slot", "first", "second"])
-        say = np.full(len(model.parameters), math.ceil(seen / 1024))
-        weighted = np.rint(model.parameters * _FIXED_POINT).astype(np.int64) * say
-        yield pa.record_batch([slots + np.arange(len(say)), weighted, say], ["slot", "first", "second"])
-
+        for report in zip(*(_steps(each, _GRAMS_PER_REPORT) for each in (model.counts.grams, model.counts.times()))):
+            yield pa.record_batch(list(report), ["gram", "count"])
+        # No gram is negative, so those numbers carry the weighted parameters and, last, their weight.
+        say = math.ceil(seen / 1024)
+        weighted = np.append(np.rint(model.parameters * _FIXED_POINT).astype(np.int64), 1) * say
+        yield pa.record_batch([np.arange(-len(weighted), 0), weighted], ["gram", "count"])
+
+    schema = "gram long, count long"
     if texts.isEmpty():
-        return ContextMixer()
-    learnt = training_shards(texts, shard_bytes).mapInArrow(learn, "slot long, first long, second long")
-    totals = learnt.groupBy(F.col("slot").cast("int")).agg(F.sum("first").cast("float"), F.sum("second").cast("float"))
+        return CorpusModel(small_table(texts.sparkSession, [], schema), ContextMixer().parameters)
+    learnt = training_shards(texts, shard_bytes).mapInArrow(learn, schema)
+    totals = scratch.table(learnt.groupBy("gram").agg(F.sum("count").alias("count")), "gram-counts")
+    sums = totals.where("gram < 0").toArrow().sort_by("gram")["count"].to_numpy()
+    return CorpusModel(totals.where("gram >= 0"), sums[:-1] / sums[-1] / _FIXED_POINT)
 
-    slot, first, second = (column.to_numpy() for column in totals.toArrow().columns)
-    table = np.zeros((slot.max() + 1, 2), np.float32)
-    table[slot, 0], table[slot, 1] = first, second
-    return ContextMixer(table[:slots], table[slots:, 0] / table[slots:, 1] / _FIXED_POINT)
 
+def code_lengths(texts: DataFrame, model: CorpusModel, frequent_events: int = FREQUENT_EVENTS) -> DataFrame:
+    """The ``key``, ``n_bytes`` and ``bits`` of each ``text``. The model stays as it is, so no text sways another.
+
+    ``frequent_events`` decides only where a cost is looked up, never what it is.
+    """
+    with Scratch(texts.sparkSession) as scratch:
+        events = scratch.table(_event_counts(texts), "event-counts")
+        costs = scratch.table(_event_costs(events, model), "event-costs")
+        frequent = most_frequent(costs, frequent_events).select("event", "cost").toArrow().sort_by("event")
+        scanned = scratch.table(_look_up(texts, frequent), "frequent-event-bits")
 
-def code_lengths(texts: DataFrame, model: ContextMixer) -> DataFrame:
-    """The ``key``, ``n_bytes`` and ``bits`` of each ``text``. The model stays as it is, so no text sways another."""
-    shared = texts.sparkSession.sparkContext.broadcast((model.counts, model.parameters))
+        rare = scanned.where(F.size("rare") > 0).select("key", "rare")
+        every, once = (rows.select("key", F.explode("rare").alias("event")) for rows in (rare, rare.distinct()))
+        rest = lookup_join(once, costs.select("event", "cost"), "event", spread_by="key", like=every)
+        coded = scanned.join(rest.groupBy("key").agg(F.sum("cost").alias("rest")), "key", "left")
+        bits = F.col("bits") + F.coalesce("rest", F.lit(0.0))
+        return scratch.result(coded.select("key", "n_bytes", bits.alias("bits")), "code-lengths")
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frozen = ContextMixer(*shared.value)
+
+def _event_counts(texts: DataFrame) -> DataFrame:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        stream = (text for chunk in in_chunks(batches) for text in chunk["text"].to_pylist())
+        for events in event_batches(stream, 2 * CHUNK_BYTES):
+            yield pa.record_batch(pa.array(events).value_counts().flatten(), ["event", "count"])
+
+    counts = texts.select(F.col("text").cast("binary")).mapInArrow(count, "event long, count long")
+    return counts.groupBy("event").agg(F.sum("count").alias("count"))
+
+
+def _event_costs(events: DataFrame, model: CorpusModel) -> DataFrame:
+    """Each ``event`` and its ``count`` with its ``cost``. Blocks of events fetch the counts of just their contexts."""
+    parameters = model.parameters
+
+    def price(block: pa.Table) -> pa.Table:
+        own, fetched = (block.select([kind, "count"]).drop_null() for kind in ("event", "gram"))
+        frozen = ContextMixer(GramCounts(fetched["gram"].to_numpy(), fetched["count"].to_numpy()), parameters)
+        return own.append_column("cost", pa.array(frozen.costs(own["event"].to_numpy())))
+
+    # Events that agree in all contexts but the longest, 65,536 at most, share a block and so what it fetches.
+    blocks = max(partitions_for(events), math.ceil(events.count() / _EVENTS_PER_BLOCK))
+    contexts = [F.col("event").bitwiseAND(kept & ~0xFF).bitwiseOR(mark) for kept, mark in _GRAM_PARTS]
+    dealt = events.withColumn("block", F.pmod(F.xxhash64(contexts[-2]), F.lit(blocks)))
+    wanted = dealt.select("block", F.explode(F.array(contexts)).alias("context")).distinct()
+    counts = wanted.join(model.counts.withColumn("context", F.col("gram").bitwiseAND(~0xFF)), "context")
+    both = dealt.unionByName(counts.drop("context"), allowMissingColumns=True)
+    return both.groupBy("block").applyInArrow(price, "event long, count long, cost double")
+
+
+def _look_up(texts: DataFrame, frequent: pa.Table) -> DataFrame:
+    """Each text's ``n_bytes``, the ``bits`` of its events among the sorted ``frequent`` ones, and the ``rare`` rest."""
+    shared = texts.sparkSession.sparkContext.broadcast(frequent)
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A last entry above all events gives every search a place to end.
+        listed = np.append(shared.value["event"].to_numpy(), np.iinfo(np.int64).max)
+        costs = np.append(shared.value["cost"].to_numpy(), 0)
         for chunk in in_chunks(batches):
             own = chunk["text"].cast(pa.binary()).to_pylist()
-            yield pa.record_batch({"key": chunk["key"], "n_bytes": list(map(len, own)), "bits": frozen.bits(own)})
-
-    return texts.mapInArrow(score, with_fields(texts, "key", "n_bytes long, bits double"))
+            bits, n_rare, rare = np.zeros(len(own)), np.zeros(len(own), np.int64), []
+            for distinct, places, owners in _owned_events(own):
+                entries = np.searchsorted(listed, distinct)
+                found = listed[entries] == distinct
+                bits += np.bincount(owners, np.where(found, costs[entries], 0).take(places), len(own))
+                missed = ~found.take(places)
+                n_rare += np.bincount(owners[missed], minlength=len(own))
+                rare.append(distinct[places[missed]])
+            lists = list_array(np.concatenate(rare), offsets_of(n_rare))
+            yield pa.record_batch([chunk["key"], list(map(len, own)), bits, lists], schema.names)
+
+    schema = with_fields(texts, "key", "n_bytes long, bits double, rare array<long>")
+    return texts.mapInArrow(scan, schema)
+
+
+def _owned_events(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """In batches: the distinct events, and for each event its place among them and the number of its text."""
+    ends, done = offsets_of([len(text) + 1 for text in texts]), 0
+    for events in event_batches(texts, 2 * CHUNK_BYTES):
+        encoded = pa.array(events).dictionary_encode()
+        owners = np.repeat(np.arange(len(texts)), np.diff(ends.clip(done, done + len(events))))
+        yield encoded.dictionary.to_numpy(), encoded.indices.to_numpy(), owners
+        done += len(events)
 
 
 def _events(stream: bytearray) -> np.ndarray:
@@ -202,8 +326,12 @@ def _events(stream: bytearray) -> np.ndarray:
     return (eights & (1 << 8 * max(ORDERS) + 8) - 1)[wanted]
 
 
-def _steps(values: np.ndarray) -> Iterator[np.ndarray]:
-    return (values[start : start + _EVENTS_PER_STEP] for start in range(0, len(values), _EVENTS_PER_STEP))
+def _grams(events: np.ndarray) -> np.ndarray:
+    return np.stack([events & kept | mark for kept, mark in _GRAM_PARTS])
+
+
+def _steps(values: np.ndarray, size: int = _EVENTS_PER_STEP) -> Iterator[np.ndarray]:
+    return (values[start : start + size] for start in range(0, len(values), size))
 
 
 def _squash(log_odds: np.ndarray) -> np.ndarray:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from bindery.llm import context_mixing
 from bindery.llm.documents import row_key, valid_text
 from bindery.llm.unigrams import unigram_scores
+from bindery.sources.scratch import Scratch
 
 
 def in_fold(fold: int, folds: int) -> Column:
@@ -28,7 +29,8 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     texts = docs.select(row_key().withField("held_out", F.coalesce(held_out, F.lit(False))).alias("key"), valid_text())
     training = texts.where(~F.col("key.held_out"))
     baseline = unigram_scores(texts, training)
-    coded = context_mixing.code_lengths(texts, context_mixing.train(training))
+    with Scratch(docs.sparkSession) as scratch:
+        coded = context_mixing.code_lengths(texts, context_mixing.train(training, scratch))
     return coded.join(baseline, "key").select(
         "key.doc_id",
         "key.held_out",

@@ -36,7 +36,9 @@ def unigram_scores(texts: DataFrame, training: DataFrame, frequent_words: int =
         distinct, words = counts.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
         log_denominator = math.log10(words + ends + distinct + (ends > 0) + 1)
 
-        scanned = _look_up(texts, _most_frequent(counts, frequent_words)).dropDuplicates(["key"])
+        short = counts.where(F.octet_length("word") <= _MAX_FREQUENT_WORD_BYTES)
+        frequent = most_frequent(short, frequent_words).toArrow().combine_chunks()
+        scanned = _look_up(texts, frequent).dropDuplicates(["key"])
         scanned = scratch.table(scanned, "frequent-word-scores")
         rare = lookup_join(scanned.select("key", F.explode("rare").alias("word")), counts, "word", spread_by="key")
         rare = rare.select("key", F.lit(1).alias("known"), F.log10(F.col("count") + 1).alias("log_counts"))
@@ -55,6 +57,15 @@ def unigram_scores(texts: DataFrame, training: DataFrame, frequent_words: int =
         return scratch.result(scores, "unigram-scores")
 
 
+def most_frequent(counts: DataFrame, limit: int) -> DataFrame:
+    """At most ``limit`` rows, chosen by the binary magnitude of their ``count``, which spares sorting them."""
+    counts = counts.withColumn("magnitude", F.length(F.bin("count")))
+    histogram = counts.groupBy("magnitude").agg(F.count("*").alias("rows"))
+    from_top = histogram.withColumn("rows", F.sum("rows").over(Window.orderBy(F.desc("magnitude"))))
+    least = from_top.where(F.col("rows") <= limit).agg(F.min("magnitude")).first()[0]
+    return counts.where(F.col("magnitude") >= F.lit(least)).drop("magnitude")
+
+
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The words of all texts, and the number of the text that each comes from."""
     split = pc.ascii_split_whitespace(pc.ascii_lower(texts))
@@ -72,16 +83,6 @@ def _word_counts(texts: DataFrame) -> DataFrame:
     return counts.groupBy("word").agg(F.sum("count").alias("count"))
 
 
-def _most_frequent(counts: DataFrame, limit: int) -> pa.Table:
-    """At most ``limit`` short words, chosen by the binary magnitude of their counts, which spares sorting them."""
-    short = counts.where(F.octet_length("word") <= _MAX_FREQUENT_WORD_BYTES)
-    short = short.withColumn("magnitude", F.length(F.bin("count")))
-    histogram = short.groupBy("magnitude").agg(F.count("*").alias("words"))
-    from_top = histogram.withColumn("words", F.sum("words").over(Window.orderBy(F.desc("magnitude"))))
-    least = from_top.where(F.col("words") <= limit).agg(F.min("magnitude")).first()[0]
-    return short.where(F.col("magnitude") >= F.lit(least)).select("word", "count").toArrow().combine_chunks()
-
-
 def _look_up(texts: DataFrame, frequent: pa.Table) -> DataFrame:
     """Each text's number of ``words``, the ``known`` ones with their ``log_counts``, and the ``rare`` rest."""
     shared = texts.sparkSession.sparkContext.broadcast(frequent)

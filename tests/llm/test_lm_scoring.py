@@ -10,10 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from bindery.llm import queries
-from bindery.llm.context_mixing import ContextMixer, event_batches
+from bindery.llm.context_mixing import ContextMixer, GramCounts, code_lengths, event_batches, train
 from bindery.llm.documents import row_key, valid_text
 from bindery.llm.lm_scoring import in_fold, score_documents
 from bindery.llm.unigrams import unigram_scores
+from bindery.sources.scratch import Scratch
 from tests.llm.corpora import documents, odd_documents, prose
 from tests.support import assert_same_rows, records, rows
 
@@ -71,6 +72,57 @@ def test_neither_held_out_texts_nor_the_partitioning_sway_the_model(spark, score
     assert_same_rows(again, [row for row in scores if not row["held_out"]])
 
 
+def test_a_context_has_its_own_bit_counts_and_those_of_no_other():
+    # Random letters, made up for the test, give many contexts.
+    seen, unseen = (bytes(random.Random(seed).choices(range(64, 128), k=30_000)) for seed in (0, 1))
+    learner = ContextMixer()
+    for events in event_batches([seen], 1024):
+        learner.learn(events)
+
+    def contexts(event):
+        bits = f"{event:040b}"
+        return [(order, bits[32 - 8 * order : end], bits[end]) for order in range(5) for end in range(32, 40)]
+
+    counts = Counter(entry for event in next(event_batches([seen], 1 << 20)).tolist() for entry in contexts(event))
+    asked = next(event_batches([seen[:200], unseen[:200]], 1 << 20))
+    expected = [
+        math.log((counts[order, before, "1"] + 0.3) / (counts[order, before, "0"] + 0.3))
+        for event in asked.tolist()
+        for order, before, _ in contexts(event)
+    ]
+    assert learner.predict(asked).inputs.swapaxes(0, 1).ravel().tolist() == pytest.approx(expected, abs=1e-5)
+
+
+def test_the_stored_counts_are_exact_and_grow_with_the_corpus(spark):
+    sizes = []
+    for size in (5, 40):
+        # Random letters, made up for the test, keep bringing new contexts.
+        corpus = [bytes(random.Random(seed).choices(range(64, 127), k=500)) for seed in range(size)]
+        texts = documents(spark, list(enumerate(map(bytes.decode, corpus)))).select(row_key(), valid_text())
+        with Scratch(spark) as scratch:
+            stored = dict(rows(train(texts, scratch).counts))
+        assert stored == Counter(
+            order << 56 | int.from_bytes(padded[end - order : end + 1])
+            for padded in (b"\xff" * 4 + text + b"\xfe" for text in corpus)
+            for end in range(4, len(padded))
+            for order in range(5)
+        )
+        sizes.append(len(stored))
+    assert sizes[1] > 5 * sizes[0]
+
+
+def test_events_beyond_the_frequent_ones_are_joined_and_cost_the_same(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr("bindery.llm.context_mixing._EVENTS_PER_BLOCK", 500)
+    texts = documents(spark, DOCS).select(row_key(), valid_text())
+    with Scratch(spark) as scratch:
+        learnt = train(texts.where("key.doc_id BETWEEN 0 AND 40"), scratch)
+        whole = ContextMixer(GramCounts(*np.array(rows(learnt.counts)).T), learnt.parameters)
+        bits = whole.bits([(text or "").encode() for _, text in DOCS]).tolist()
+        for frequent_events in (0, 500):
+            found = records(code_lengths(texts, learnt, frequent_events).select("key.doc_id", "bits"))
+            assert_same_rows(found, [{"doc_id": doc_id, "bits": own} for (doc_id, _), own in zip(DOCS, bits)])
+
+
 def test_the_probabilities_of_all_next_bytes_add_up_to_one(model):
     for context in (b"kato", b"\xff\xff\xff\xff", b"zzzz"):
         events = int.from_bytes(context) << 8 | np.arange(256)

@@ -42,7 +42,8 @@ def judge_quality(
     A document that fails the fixed rules, as null and empty ones do, is not kept, has no distance and shapes
     no estimate. The others are measured against those of their ``lang`` and ``source``, where null is a value
     like any other, or against their whole language if there are fewer than ``min_cohort``. If the language
-    has too few as well, they have no distance and are kept. Repeated rows count as often as they occur.
+    has too few as well, they are measured against all that pass the fixed rules, however few these are.
+    Repeated rows count as often as they occur.
     """
     return _verdicts(docs, false_alarm_rate, min_cohort).select("key.doc_id", "*").drop("key")
 
@@ -91,19 +92,24 @@ def _verdicts(docs: DataFrame, false_alarm_rate: float, min_cohort: int) -> Data
 
         limit = robust_covariance.chi_squared_quantile(1 - false_alarm_rate, dimensions) ** 0.5
         distance = F.sqrt(robust_covariance.squared_distance(dimensions)).alias("distance")
-        kept = ~F.col("base_failed") & F.coalesce(F.col("distance") <= limit, F.lit(True))
+        kept = ~F.col("base_failed") & (F.col("distance") <= limit)
         judged = fitted.select(*measured.drop("origin").columns, distance).withColumn("kept", kept)
         return scratch.result(judged, "quality")
 
 
 def _cohorts(eligible: DataFrame, min_cohort: int) -> DataFrame:
     """For each ``origin``, the ``cohort`` that it is measured against, and those that it is a ``member_of``."""
-    own = F.col("origin").withField("pooled", F.lit(False))
-    language = F.col("origin").withField("source", F.lit(None).cast("string")).withField("pooled", F.lit(True))
+    unnamed = F.lit(None).cast("string")
+    own = F.col("origin").withField("level", F.lit("source"))
+    language = own.withField("source", unnamed).withField("level", F.lit("language"))
+    corpus = language.withField("lang", unnamed).withField("level", F.lit("corpus"))
     origins = eligible.groupBy("origin").agg(F.count("*").alias("size")).withColumn("language", language)
-    is_used = (F.min("size") < min_cohort) & (F.sum("size") >= min_cohort)
-    pools = origins.groupBy("language").agg(is_used.alias("used"))
-    choices = F.when(F.col("size") >= min_cohort, own), F.when(F.col("used"), F.col("language"))
+    is_rare = F.sum("size") < min_cohort
+    is_used = (F.min("size") < min_cohort) & ~is_rare
+    pools = origins.groupBy("language").agg(is_used.alias("used"), is_rare.alias("rare"))
+    choices = [F.when(F.col("size") >= min_cohort, own), F.when(F.col("used"), F.col("language"))]
+    if not pools.where("rare").isEmpty():
+        choices.append(corpus)
     return origins.join(pools, "language").select(
         "origin", F.coalesce(*choices).alias("cohort"), F.array_compact(F.array(*choices)).alias("member_of")
     )

@@ -35,7 +35,7 @@ def test_statistics_match_brute_force_on_odd_rows(spark, as_if_large):
     docs = [*enumerate(texts), *odd_documents()]
     judged = judge_quality(documents(spark, docs))
     assert rows(judged, *BASE) == in_order(brute_force(*doc) for doc in docs)
-    assert judged.where("kept = base_failed OR distance IS NOT NULL").isEmpty()
+    assert judged.where("kept IS NULL OR kept = base_failed OR (distance IS NULL) != base_failed").isEmpty()
 
 
 def test_the_estimate_is_that_of_its_own_nearest_half_and_ignores_a_third_of_copies(spark):
@@ -74,7 +74,18 @@ def test_each_source_is_judged_by_its_own_kind_and_small_ones_by_their_language(
     table = small_table(spark, docs, "doc_id long, text string, lang string, source string").withColumn("key", F.lit(1))
     kept = drop_low_quality(table)
     assert kept.dtypes == table.dtypes
-    assert {doc[0] for doc in docs} - {row.doc_id for row in kept.collect()} == {300, 301, 302, 305}
+    assert {doc[0] for doc in docs} - {row.doc_id for row in kept.collect()} == {300, 301, 302, 304, 305}
+
+
+@pytest.mark.parametrize("common", [12, 80])
+def test_rare_languages_are_judged_against_the_whole_corpus_however_small(spark, common):
+    docs = [(seed, prose(seed, 120), "en", "books") for seed in range(common)]
+    for seed, lang in enumerate(["de", "enn", None], 100):
+        # The symbol junk is made up for the test.
+        docs += [(seed, prose(seed, 120), lang, "web"), (-seed, " $#* ".join(prose(seed, 60).split()), lang, "web")]
+    judged = judge_quality(small_table(spark, docs, "doc_id long, text string, lang string, source string"))
+    assert rows(judged.where("NOT kept"), "doc_id") == [(-102,), (-101,), (-100,)]
+    assert judged.where("base_failed OR distance IS NULL").isEmpty()
 
 
 def test_no_documents_give_no_rows(spark):

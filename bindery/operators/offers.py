@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bindery.operators.joins import HotKeys
+from bindery.operators.joins import HotKeys, lookup_join
 from bindery.operators.ranking import top_per_group
 
+# A task holds a total for each of its owners' candidates, twice while it sorts them: some 200 bytes an offer.
+OFFERS_PER_TASK = 500_000
+# A task buffers the lists that it hands out until they are shuffled, at 32 bytes an offer.
+LISTS_PER_TASK = 200_000
+
 
 def offer(candidate: str, weight: Column | str) -> Column:
     """An element of ``offers``. Weights are whole numbers, so their sums do not depend on the order of addition."""
@@ -20,11 +27,19 @@ def veto(candidate: str) -> Column:
     return offer(candidate, F.lit(None))
 
 
+def attach_offers(rows: DataFrame, lists: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
+    """Give narrow ``rows`` the short array ``offers`` that ``lists`` has for their key, a bounded number per task."""
+    return lookup_join(rows, lists, key, spread_by, how, partitions=_tasks(rows, rows.count(), LISTS_PER_TASK))
+
+
 def best_offers(rows: DataFrame, owners: HotKeys, limit: int) -> DataFrame:
     """Each owner's best candidates with their ``place``, total ``weight`` and number of ``offers``.
 
     ``rows`` have the owner's key and a short array ``offers``. The arrays are taken apart only after the
     shuffle, so the number of rows shuffled is that of ``rows``. Ties go to the lowest candidate.
+
+    The size of that shuffle says little about the work behind it, so a first pass over ``rows`` counts the
+    offers, and there are as many tasks as they need.
     """
 
     def rank(part: DataFrame) -> DataFrame:
@@ -36,4 +51,9 @@ def best_offers(rows: DataFrame, owners: HotKeys, limit: int) -> DataFrame:
         allowed = totals.where("offers = entries").drop("entries")
         return top_per_group(allowed, owners.keys, [F.desc("weight"), "candidate"], limit)
 
-    return owners.summarize(rows, rank)
+    offers = rows.agg(F.sum(F.array_size("offers"))).first()[0] or 0
+    return owners.summarize(rows, rank, _tasks(rows, offers, OFFERS_PER_TASK))
+
+
+def _tasks(rows: DataFrame, load: int, load_per_task: int) -> int:
+    return max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(load / load_per_task))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from bindery.functions.scores import is_positive, mean_score, score_totals
 from bindery.operators.joins import HotKeys, lookup_join
-from bindery.operators.offers import best_offers, offer, veto
+from bindery.operators.offers import attach_offers, best_offers, offer, veto
 from bindery.operators.overlaps import closest_items, frequent_sets, overlapping_pairs
 from bindery.plans.serving.also_liked import LIST_LENGTH, MINIMUM_SHARED_READERS
 from bindery.plans.serving.views import book_genres
@@ -52,7 +52,7 @@ def reading_history(ratings: DataFrame) -> DataFrame:
 
 def offers_from_history(history: DataFrame, lists: DataFrame) -> DataFrame:
     """Each rated book rules itself out for its reader; a liked one also makes its short list of ``offers``."""
-    listed = lookup_join(history, lists, "book_id", spread_by="reader_id", how="left")
+    listed = attach_offers(history, lists, "book_id", spread_by="reader_id", how="left")
     made = F.coalesce(F.when(F.col("liked"), F.col("offers")), F.array())
     return listed.select("reader_id", F.concat(made, F.array(veto("book_id"))).alias("offers"))
 

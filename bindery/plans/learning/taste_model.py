@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bindery.operators.joins import HotKeys, lookup_join
-from bindery.operators.offers import best_offers, offer
+from bindery.operators.offers import attach_offers, best_offers, offer
 from bindery.operators.overlaps import closest_items
 from bindery.operators.ranking import rank_in_groups
 from bindery.plans.affinity.shared_readers import offers_from_history, reading_history
@@ -82,7 +82,7 @@ class TasteModel:
         pages = self.popularity.groupBy(F.ceil(F.col("rank") / _PAGE_LENGTH).alias("page")).agg(listed)
         readers = history.groupBy("reader_id").agg(F.bool_or("liked").alias("liked"), F.count("*").alias("rated"))
         needed = F.explode(F.sequence(F.lit(1), F.ceil((F.col("rated") + limit) / _PAGE_LENGTH))).alias("page")
-        popular = lookup_join(readers.where("liked").select("reader_id", needed), pages, "page", spread_by="reader_id")
+        popular = attach_offers(readers.where("liked").select("reader_id", needed), pages, "page", "reader_id")
 
         best = best_offers(personal.unionByName(popular.drop("page")), HotKeys.find(history, "reader_id"), limit)
         preference = (F.col("weight") * _WEIGHT_UNIT).alias("preference")

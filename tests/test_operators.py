@@ -18,7 +18,7 @@ from bindery.operators.offers import best_offers, offer, veto
 from bindery.operators.overlaps import closest_items, frequent_sets, overlapping_pairs
 from bindery.operators.ranking import rank_in_groups
 from bindery.operators.surrogate_ids import assign_ids, attach_ids
-from bindery.plans.affinity.shared_readers import also_liked_lists
+from bindery.plans.affinity.shared_readers import also_liked_lists, offers_from_history
 from bindery.session import session_settings
 from bindery.sources.scratch import checkpoint, write_table
 from bindery.sources.tables import Model, small_table
@@ -287,6 +287,32 @@ def test_offers_add_up_for_hot_and_ordinary_owners_and_a_veto_wins(spark, as_if_
     assert owners and rows(best, "owner", "place", "candidate", "weight") == expected
 
 
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10mb"])
+def test_a_longer_history_gets_its_offers_in_more_tasks(spark, broadcast_limit):
+    history = spark.range(0, 1_600_000, 1, 2).selectExpr("id AS reader_id", "id % 1000 AS book_id", "true AS liked")
+    lists = spark.range(900).select(F.col("id").alias("book_id"), F.array(offer("id", "id")).alias("offers"))
+    settings = {"spark.sql.shuffle.partitions": "2", "spark.sql.autoBroadcastJoinThreshold": broadcast_limit}
+    with session_settings(spark, settings):
+        made = offers_from_history(history, lists).withColumn("task", F.spark_partition_id())
+        _, sizes, entries = zip(*rows(made.groupBy("task").agg(F.count("*"), F.sum(F.size("offers")))))
+    assert (sum(sizes), sum(entries)) == (1_600_000, 1_600_000 + 1_440_000)
+    assert max(sizes) < 300_000
+
+
+@pytest.mark.parametrize("hot_rows", [0, 100])
+def test_more_offers_make_more_tasks_instead_of_larger_ones(spark, as_if_large, hot_rows):
+    """8,000 owners get 1,000 offers each, in a session that gives every shuffle two partitions."""
+    table = spark.range(-hot_rows, 8_000).select(F.greatest("id", F.lit(0)).alias("owner"))
+    offers = F.expr("transform(sequence(1L, 1000L), item -> struct(item AS candidate, item AS weight))")
+    owners = HotKeys.find(table, "owner")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        best = best_offers(table.withColumn("offers", offers), owners, 1)
+        found = rows(best.select("owner", "candidate", F.spark_partition_id()))
+    assert bool(owners) == bool(hot_rows)
+    assert [row[:2] for row in found] == [(owner, 1000) for owner in range(8_000)]
+    assert max(Counter(task for _, _, task in found).values()) < 700
+
+
 def test_constraints_let_nulls_pass_and_count_keys_or_rows(spark):
     children = [(1, "a"), (1, "a"), (1, "a"), (7, None), (7, None), (None, "b"), (None, "b")]
     tables = {"child": small_table(spark, children, "id bigint, name string"), "parent": spark.range(3)}

@@ -18,7 +18,7 @@ from bindery.operators.offers import best_offers, offer, veto
 from bindery.operators.overlaps import closest_items, frequent_sets, overlapping_pairs
 from bindery.operators.ranking import rank_in_groups
 from bindery.operators.surrogate_ids import assign_ids, attach_ids
-from bindery.plans.affinity.shared_readers import also_liked_lists, offers_from_history
+from bindery.plans.affinity.shared_readers import also_liked_lists, offers_from_history, recommend_from_lists
 from bindery.session import session_settings
 from bindery.sources.scratch import checkpoint, write_table
 from bindery.sources.tables import Model, small_table
@@ -313,6 +313,17 @@ def test_more_offers_make_more_tasks_instead_of_larger_ones(spark, as_if_large,
     assert max(Counter(task for _, _, task in found).values()) < 700
 
 
+def test_more_readers_to_recommend_to_make_more_tasks(spark):
+    """4,000 readers like the same book, which lists 1,000 others, and have each rated the best of those."""
+    rated = "inline(array(struct(0L AS book_id, 5 AS score), struct(1000L AS book_id, 2 AS score)))"
+    ratings = spark.range(4_000).selectExpr("id AS reader_id", rated)
+    lists = spark.range(1, 1001).selectExpr("0L AS seed_book_id", "id AS book_id", "id AS shared_positive_readers")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        found = rows(recommend_from_lists(ratings, lists, 1).select("reader_id", "book_id", F.spark_partition_id()))
+    assert [row[:2] for row in found] == [(reader, 999) for reader in range(4_000)]
+    assert max(Counter(task for _, _, task in found).values()) < 700
+
+
 def test_constraints_let_nulls_pass_and_count_keys_or_rows(spark):
     children = [(1, "a"), (1, "a"), (1, "a"), (7, None), (7, None), (None, "b"), (None, "b")]
     tables = {"child": small_table(spark, children, "id bigint, name string"), "parent": spark.range(3)}

@@ -18,9 +18,10 @@ from bindery.plans.quality.signatures import compare_signatures, mismatches, mod
 from bindery.plans.refresh.archive import archive_of, archive_runs, retired_runs
 from bindery.plans.refresh.end_to_end import load_and_refresh
 from bindery.plans.refresh.issue_log import ISSUE_TABLE, audit_with_counts, count_rows, replace_issues
-from bindery.plans.refresh.store import ModelStore
+from bindery.plans.refresh.store import ModelStore, Publication
 from bindery.plans.resolve.resolution import resolve_feeds
 from bindery.schemas import FEEDS, MODEL_TABLES, RATINGS
+from bindery.session import run_together
 from bindery.sources.scratch import checkpoint, new_folder, write_table
 from bindery.sources.snapshots import open_snapshot
 from bindery.sources.tables import EXPORT_YEAR, read_operations, read_staging, small_table, union_all
@@ -83,9 +84,17 @@ def refresh_repeatability(spark: SparkSession, sf_dir: str, target: str | None =
     """
     store = ModelStore(spark, target or new_folder(spark, "warehouse"))
     staging = read_staging(spark, sf_dir)
-    first = store.refresh(staging, current_year=EXPORT_YEAR)
-    second = store.refresh(staging, current_year=EXPORT_YEAR)
-    comparison = checkpoint(compare_signatures(model_signatures(first.model), model_signatures(second.model)))
+
+    def refresh() -> Publication:
+        return store.refresh(staging, current_year=EXPORT_YEAR)
+
+    def measure(published: Publication) -> DataFrame:
+        return checkpoint(model_signatures(published.model))
+
+    # A published version never changes, so the first is measured on the cores that the second refresh leaves idle.
+    first = refresh()
+    signatures = run_together(spark, [lambda: measure(first), lambda: measure(refresh())])
+    comparison = checkpoint(compare_signatures(*signatures))
     if differing := mismatches(comparison):
         warnings.warn(f"Two refreshes of the same runs differ in {', '.join(differing)}", RuntimeWarning, stacklevel=2)
     return comparison

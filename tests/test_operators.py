@@ -266,6 +266,17 @@ def test_a_table_is_read_twice_however_many_constraints_it_has(spark):
     assert [found for _, _, found in counts] == [995, 995, 0, 10, 0, 0] and traffic["read"] == 2000
 
 
+def test_unique_columns_at_the_ends_of_a_foreign_key_are_shuffled_once(spark):
+    """The child has 0 to 999 and again 0 to 2; the parent has 2 to 999 and again 995 to 999."""
+    tables = {"child": spark.range(1000).union(spark.range(3))}
+    tables["parent"] = spark.range(2, 1000).union(spark.range(995, 1000))
+    constraints = [*(Unique(name, name, ["id"]) for name in tables), ForeignKey("link", "child", "id", "parent")]
+    with row_traffic(spark) as traffic:
+        counts = dict(rows(count_violations(tables.get, constraints), "constraint_name", "violation_count"))
+    assert counts == {"child": 3, "parent": 5, "link": 4}
+    assert traffic["shuffled"] < 2100
+
+
 def test_offers_add_up_for_hot_and_ordinary_owners_and_a_veto_wins(spark, as_if_large):
     dice = random.Random(6)
     made = [(dice.choice([0, dice.randrange(40)]), dice.randrange(30), dice.randrange(1, 9)) for _ in range(600)]

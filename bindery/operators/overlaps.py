@@ -6,6 +6,7 @@ shared members sets its ``n - 1`` busiest aside, in a short array. Two items mee
 least one of them has not set it aside, and every pair with enough overlap still does. The members that both
 have set aside are counted by intersecting the arrays. The very busiest members therefore cause no meetings
 at all, and the meetings of any other are cut into tiles of bounded size, which spread over the cluster.
+The more meetings there are, the more tasks list and count them, so a task's memory does not grow with the input.
 
 Where only each item's closest others are wanted, many items that have the same giant members set all of
 them aside. What those items share through the giants alone is then worked out once for the whole class.
@@ -13,6 +14,7 @@ them aside. What those items share through the giants alone is then worked out o
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -30,6 +32,8 @@ GIANT_ABOVE = 256
 MAX_ASIDE = 64
 MIN_CLASS_SIZE = 16
 TILE_SIZE = 256
+POPULAR_ABOVE = 250_000
+COMPARISONS_PER_TASK = 1_000_000
 
 
 def overlapping_pairs(
@@ -151,7 +155,9 @@ def _meeting_pairs(
     """The qualifying pairs that meet through some member. Their totals lack the members in ``both_aside``."""
     briefs = items.select("item", "size", F.col("aside_links.member").alias("aside"))
     described = lookup_join(links, briefs, "item", spread_by="member")
-    meetings = _meetings(checkpoint(described.withColumn("is_aside", F.array_contains("aside", F.col("member")))))
+    described = checkpoint(described.withColumn("is_aside", F.array_contains("aside", F.col("member"))))
+    meetings, partitions = _meetings(described)
+    meetings = meetings.where((F.col("a.size") >= needed("b.size")) & (F.col("b.size") >= needed("a.size")))
 
     in_order = F.col("a.item") < F.col("b.item")
     sides = [
@@ -160,27 +166,39 @@ def _meeting_pairs(
         for name in ("item", "size", *totals)
     ]
     side_totals = [F.sum(f"{name}_{side}").alias(f"{name}_{side}") for side in "ab" for name in totals]
-    pairs = (
-        meetings.where((F.col("a.size") >= needed("b.size")) & (F.col("b.size") >= needed("a.size")))
-        .select(*sides, F.array_intersect("a.aside", "b.aside").alias("both_aside"))
-        .groupBy("item_a", "item_b", "size_a", "size_b", "both_aside")
-        .agg((F.count("*") + F.size("both_aside")).alias("shared"), *side_totals)
-        .where(F.col("shared") >= F.greatest(needed("size_a"), needed("size_b")))
-    )
+    both_aside = F.array_intersect("a.aside", "b.aside").alias("both_aside")
+
+    def count(met: DataFrame) -> DataFrame:
+        return (
+            met.groupBy("item_a", "item_b", "size_a", "size_b", "both_aside")
+            .agg((F.count("*") + F.size("both_aside")).alias("shared"), *side_totals)
+            .where(F.col("shared") >= F.greatest(needed("size_a"), needed("size_b")))
+        )
+
+    # Only two popular items can meet often enough to crowd a task, so their meetings are pre-aggregated apart.
+    popular = (F.col("a.size") > POPULAR_ABOVE) & (F.col("b.size") > POPULAR_ABOVE)
+    pairs = count(meetings.where(~popular).select(*sides, both_aside).repartition(partitions, "item_a", "item_b"))
+    if items.where(F.col("size") > POPULAR_ABOVE).count() > 1:
+        pairs = pairs.unionByName(count(meetings.where(popular).select(*sides, both_aside)))
     return _both_directions(pairs, totals)
 
 
-def _meetings(links: DataFrame) -> DataFrame:
-    """Each two links ``a`` and ``b`` of one member, once, unless both are set aside."""
-    strips = (
-        links.groupBy("member")
+def _meetings(links: DataFrame) -> tuple[DataFrame, int]:
+    """Each two links ``a`` and ``b`` of one member, once, unless both are set aside; and the partitions they need."""
+    members = (
+        links.where(F.col("member").isNotNull())
+        .groupBy("member")
         .agg(F.count_if(~F.col("is_aside")).alias("a"), F.count("*").alias("b"))
-        .where(F.col("b") > TILE_SIZE)
-        .select("member", *(F.ceil(F.col(side) / TILE_SIZE).alias(f"strips_{side}") for side in "ab"))
+    )
+    comparisons = members.agg(F.sum(F.col("a") * F.col("b"))).first()[0] or 0
+    partitions = max(partitions_for(links), math.ceil(comparisons / COMPARISONS_PER_TASK))
+
+    strips = members.where(F.col("b") > TILE_SIZE).select(
+        "member", *(F.ceil(F.col(side) / TILE_SIZE).alias(f"strips_{side}") for side in "ab")
     )
     cut = lookup_join(links, checkpoint(strips), "member", spread_by="item", how="left")
     cut = cut.fillna(1, ["strips_a", "strips_b"]).where(F.col("strips_a") > 0)
-    tile, partitions = ["member", "strip_a", "strip_b"], partitions_for(links)
+    tile = ["member", "strip_a", "strip_b"]
 
     def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
         places = {
@@ -191,7 +209,7 @@ def _meetings(links: DataFrame) -> DataFrame:
         return rows.withColumns(places).repartition(partitions, *tile).alias(own)
 
     met = tiled(cut.where(~F.col("is_aside")), "a", "b").join(tiled(cut, "b", "a").hint("merge"), tile)
-    return met.where(F.col("b.is_aside") | (F.col("a.item") < F.col("b.item")))
+    return met.where(F.col("b.is_aside") | (F.col("a.item") < F.col("b.item"))), partitions
 
 
 def _both_directions(pairs: DataFrame, totals: Sequence[str]) -> DataFrame:

@@ -113,6 +113,37 @@ def test_members_with_every_item_do_not_make_the_work_quadratic(spark):
     assert rows(overlapping_pairs(links, 5).groupBy("shared").count()) == [(5, 200_000)]
 
 
+def test_more_pairs_make_more_tasks_instead_of_larger_ones(spark):
+    """150 members have 200 items each, in a session that gives every shuffle two partitions."""
+    links = checkpoint(spark.range(30_000).selectExpr("id AS item", "id DIV 200 AS member"))
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        pairs = overlapping_pairs(links, 1).withColumn("task", F.spark_partition_id())
+        _, sizes = zip(*rows(pairs.groupBy("task").count()))
+    assert sum(sizes) == 30_000 * 199
+    assert max(sizes) < 1_200_000
+
+
+def test_links_without_a_member_make_neither_pairs_nor_tasks(spark):
+    links = checkpoint(spark.range(10_000).selectExpr("id AS item", "if(id < 10, 1L, NULL) AS member"))
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        found = rows(overlapping_pairs(links, 1).select("item", "other", F.spark_partition_id()))
+    assert [row[:2] for row in found] == list(permutations(range(10), 2))
+    assert {task for _, _, task in found} <= {0, 1}
+
+
+@pytest.mark.parametrize("popular_above", [0, 8])
+def test_pairs_of_popular_items_are_counted_once_and_in_full(spark, members, monkeypatch, popular_above):
+    monkeypatch.setattr(overlaps, "BUSY_ABOVE", 12)
+    monkeypatch.setattr(overlaps, "POPULAR_ABOVE", popular_above)
+    expected = [
+        (item, other, len(shared), sum(other + member for member in shared))
+        for item, other in permutations(members, 2)
+        if len(shared := members[item] & members[other]) >= 5
+    ]
+    pairs = overlapping_pairs(_links(spark, members), 5, totals=["weight"])
+    assert rows(pairs, "item", "other", "shared", "weight") == expected
+
+
 @pytest.mark.parametrize("tuning", [(12, 12, 16, 1), (3, 3, 6, 2), (32, 256, 64, 16)])
 def test_closest_items_are_exact_however_they_are_tuned(spark, members, monkeypatch, tuning):
     for name, value in zip(("BUSY_ABOVE", "GIANT_ABOVE", "MAX_ASIDE", "MIN_CLASS_SIZE"), tuning):
